@@ -1 +1,5 @@
-"""Column expressions. They all run in the JVM and ignore the session's time zone."""
+"""Column expressions. They all run in the JVM and ignore the session's time zone.
+
+Where an argument is a string, it is a column name or any SQL expression. Formulas are written as
+SQL text: they read like the mathematics, and reach the JVM in one call instead of hundreds.
+"""

@@ -14,7 +14,7 @@ def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     if value.tzinfo is not None:
         raise ValueError(f"Expected a UTC time without a zone, got {value}")
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def minutes(count: int) -> Column:
@@ -24,17 +24,17 @@ def minutes(count: int) -> Column:
 
 def event_date() -> Column:
     """The date on which an event happened, named ``event_date``."""
-    return F.to_date("time").alias("event_date")
+    return F.expr("to_date(time) AS event_date")
 
 
-def quarter_hour(time: Column | str = "time") -> Column:
-    """The start of the clock quarter hour that holds ``time``, named ``ts``."""
-    return F.window(time, "15 minutes")["start"].alias("ts")
+def quarter_hour() -> Column:
+    """The start of the clock quarter hour in which an event happened, named ``ts``."""
+    return F.expr("window(time, '15 minutes').start AS ts")
 
 
-def clock_hour(time: Column | str = "time") -> Column:
-    """The start of the clock hour that holds ``time``, named ``ts``."""
-    return F.window(time, "1 hour")["start"].alias("ts")
+def clock_hour() -> Column:
+    """The start of the clock hour in which an event happened, named ``ts``."""
+    return F.expr("window(time, '1 hour').start AS ts")
 
 
 def week_start(day: Column) -> Column:

@@ -4,40 +4,43 @@ Spark treats calls by reflection as non-deterministic, so select these as column
 aggregating or joining on them.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Beyond this many degrees of freedom the incomplete beta function loses digits, while the
-# normalising transform used instead is accurate to better than 1e-10.
-_NEARLY_NORMAL_DF = 1e5
+# normalising transform that is used instead is accurate to better than 1e-10.
+_NEARLY_NORMAL_DF = 100_000
 
 
-def normal_tail(z: Column) -> Column:
+def normal_tail(z: str) -> Column:
     """P(Z > z) for a standard normal Z."""
-    return _special("Erf", "erfc", z / math.sqrt(2)) / 2
+    return F.expr(_normal_tail(z))
 
 
-def chi_square_tail(statistic: Column) -> Column:
+def chi_square_tail(statistic: str) -> Column:
     """P(X > statistic) for a chi-square X with one degree of freedom."""
-    return 2 * normal_tail(F.sqrt(statistic))
+    return F.expr(f"2 * {_normal_tail(f'sqrt({statistic})')}")
 
 
-def student_t_two_sided(t: Column, df: Column) -> Column:
+def student_t_two_sided(t: str, df: str) -> Column:
     """P(|T| > |t|) for Student's T with ``df`` degrees of freedom."""
-    exact = _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
-    nearly_normal = 2 * normal_tail(F.sqrt((df - 0.5) * F.log1p(t * t / df)))
-    return F.when(df <= _NEARLY_NORMAL_DF, exact).otherwise(nearly_normal)
+    ratio = f"pow({t}, 2) / ({df})"
+    exact = _special("Beta", "regularizedBeta", f"1 / (1 + {ratio})", f"({df}) / 2", "0.5")
+    nearly_normal = _normal_tail(f"sqrt((({df}) - 0.5) * log1p({ratio}))")
+    return F.expr(f"IF({df} <= {_NEARLY_NORMAL_DF}, {exact}, 2 * {nearly_normal})")
 
 
-def log_beta(a: Column, b: Column) -> Column:
+def log_beta(a: str, b: str) -> Column:
     """The logarithm of Euler's beta function."""
-    return _special("Beta", "logBeta", a, b)
+    return F.expr(_special("Beta", "logBeta", a, b))
+
+
+def _normal_tail(z: str) -> str:
+    return f"{_special('Erf', 'erfc', f'({z}) / sqrt(2)')} / 2"
 
 
-def _special(family: str, method: str, *arguments: Column) -> Column:
-    doubles = [argument.cast("double") for argument in arguments]
-    owner = F.lit(f"org.apache.commons.math3.special.{family}")
-    defined = sum(doubles).isNotNull()
-    return F.when(defined, F.reflect(owner, F.lit(method), *doubles).cast("double"))
+def _special(family: str, method: str, *arguments: str) -> str:
+    """A call that is null if any of its arguments is."""
+    doubles = [f"double({argument})" for argument in arguments]
+    call = f"reflect('org.apache.commons.math3.special.{family}', '{method}', {', '.join(doubles)})"
+    return f"IF(isnull({' + '.join(doubles)}), NULL, double({call}))"

@@ -4,37 +4,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def views(where: Column | None = None) -> Column:
+def views(where: str = "true") -> Column:
     """Aggregate: rows whose action is exactly ``view``, among those that satisfy ``where``."""
-    return _count_action("view", where).alias("views")
+    return F.expr(f"count_if(action = 'view' AND ({where})) AS views")
 
 
-def likes(where: Column | None = None) -> Column:
+def likes(where: str = "true") -> Column:
     """Aggregate: rows whose action is exactly ``like``, among those that satisfy ``where``."""
-    return _count_action("like", where).alias("likes")
+    return F.expr(f"count_if(action = 'like' AND ({where})) AS likes")
 
 
-def _count_action(action: str, where: Column | None) -> Column:
-    matches = F.col("action") == action
-    return F.count_if(matches if where is None else matches & where)
+def total(amount: str, where: str = "true") -> Column:
+    """Aggregate: the sum over the rows that satisfy ``where``; 0, not null, if there are none."""
+    return F.expr(_total(amount, where))
 
 
-def total(count: Column | str) -> Column:
-    """Aggregate: the sum of a count, 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(count), F.lit(0))
+def totals(*names: str, where: str = "true") -> list[Column]:
+    """Aggregates: the `total` of each named column, under the same name."""
+    return [F.expr(f"{_total(name, where)} AS {name}") for name in names]
 
 
-def totals(*names: str) -> list[Column]:
-    """Aggregates: the total of each named count, under the same name."""
-    return [total(name).alias(name) for name in names]
+def _total(amount: str, where: str) -> str:
+    return f"coalesce(sum(IF({where}, {amount}, 0)), 0)"
 
 
-def ctr(like_count: Column | str = "likes", view_count: Column | str = "views") -> Column:
+def ctr(like_count: str = "likes", view_count: str = "views") -> Column:
     """Click-through rate: likes per view, null without views. Lost views can push it above 1."""
-    return F.try_divide(like_count, view_count).alias("ctr")
+    return F.expr(f"try_divide({like_count}, {view_count}) AS ctr")
 
 
-def change_pct(value: Column, earlier: Column) -> Column:
+def pooled_ctr(where: str = "true", weight: str = "1") -> Column:
+    """Aggregate: total ``likes`` over total ``views`` of the rows that satisfy ``where``."""
+    return ctr(_total(f"{weight} * likes", where), _total(f"{weight} * views", where))
+
+
+def change_pct(value: str, earlier: str) -> Column:
     """Unsigned percent change: null if either side is null, else 0 if ``earlier`` is 0."""
-    change = 100 * F.abs(value - earlier)
-    return F.when(earlier != 0, change / earlier).when(change.isNotNull(), 0.0)
+    change = f"100 * abs(({value}) - ({earlier}))"
+    return F.expr(f"nvl2({change}, coalesce(try_divide({change}, {earlier}), 0), NULL)")

@@ -1,4 +1,4 @@
-"""Moments, Welch's statistic (Welch, 1947) and decisions on p-values."""
+"""Moments of samples, and decisions on p-values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,59 +6,35 @@ from pyspark.sql import functions as F
 SIGNIFICANCE_LEVEL = 0.05
 
 
-def moments(value: Column, weight: Column | None = None) -> Column:
-    """Aggregate: a struct of ``n``, ``mean`` and sample ``variance`` of the non-null values.
+def moments(value: str, weight: str | None, label: str) -> list[Column]:
+    """Aggregates ``n_<label>``, ``mean_<label>`` and ``var_<label>`` of the non-null values.
 
-    A row with a whole-number ``weight`` stands for that many equal values. The variance is null
-    for fewer than two values and exactly 0 if all are equal.
+    A row with a whole-number ``weight`` stands for that many equal values. The variance is the
+    sample variance: null for fewer than two values, and exactly 0 if all of them are equal.
     """
-    if weight is None:
-        n, mean, variance = F.count(value), F.avg(value), F.var_samp(value)
-    else:
-        n = F.coalesce(F.sum(F.when(value.isNotNull(), weight)), F.lit(0))
-        mean = F.try_divide(F.sum(weight * value), n)
+    n, mean, variance = f"count({value})", f"avg({value})", f"var_samp({value})"
+    if weight is not None:
+        rows, n = n, f"coalesce(sum(IF(isnull({value}), 0, {weight})), 0)"
+        mean = f"try_divide(sum({weight} * {value}), {n})"
         # Sums of squares are precise enough for per-user metrics, which spread about as far as
-        # their mean. Bucket and bootstrap ratios barely spread, but come without repeats.
-        from_sums = F.try_divide(F.sum(weight * value * value) - n * mean * mean, n - 1)
-        variance = F.when(n == F.count(value), F.var_samp(value)).otherwise(F.abs(from_sums))
-    variance = F.when(n >= 2, F.when(F.min(value) == F.max(value), 0.0).otherwise(variance))
-    return F.struct(n.alias("n"), mean.alias("mean"), variance.alias("variance"))
+        # their mean. Bucket and bootstrap ratios barely spread, but they come without repeats.
+        squares = f"sum({weight} * {value} * {value}) - {n} * pow({mean}, 2)"
+        variance = f"IF({n} = {rows}, {variance}, abs({squares}) / ({n} - 1))"
+    variance = f"IF({n} < 2, NULL, IF(min({value}) = max({value}), 0, {variance}))"
+    named = {"n": n, "mean": mean, "var": variance}
+    return [F.expr(f"{formula} AS {name}_{label}") for name, formula in named.items()]
 
 
-def welch(control: Column, treatment: Column) -> Column:
-    """From two `moments`, a struct of both sides' figures, Welch's ``t`` and its ``df``.
-
-    ``t`` is for treatment minus control. It is null if a side has under two values or if neither
-    varies.
-    """
-    control_error = F.try_divide(control["variance"], control["n"])
-    treatment_error = F.try_divide(treatment["variance"], treatment["n"])
-    squared_error = control_error + treatment_error
-    error_spread = F.try_divide(control_error**2, control["n"] - 1) + F.try_divide(
-        treatment_error**2, treatment["n"] - 1
-    )
-    return F.struct(
-        control["n"].alias("n_control"),
-        treatment["n"].alias("n_treatment"),
-        control["mean"].alias("mean_control"),
-        treatment["mean"].alias("mean_treatment"),
-        control["variance"].alias("var_control"),
-        treatment["variance"].alias("var_treatment"),
-        F.try_divide(treatment["mean"] - control["mean"], F.sqrt(squared_error)).alias("t"),
-        F.try_divide(squared_error**2, error_spread).alias("df"),
-    )
-
-
-def rejects(p_value: Column | str, alpha: float) -> Column:
+def rejects(p_value: str, alpha: float) -> Column:
     """Whether a p-value is below the significance level; an undefined test does not reject."""
-    return F.coalesce(p_value, F.lit(1.0)) < alpha
+    return F.expr(f"coalesce({p_value}, 1)") < alpha
 
 
 def verdict(alpha: float) -> Column:
     """From ``p_greater`` and ``p_less``: is the treatment higher, lower, or is there no telling?"""
     return (
-        F.when(F.col("p_greater") < alpha, "higher")
-        .when(F.col("p_less") < alpha, "lower")
+        F.when(rejects("p_greater", alpha), "higher")
+        .when(rejects("p_less", alpha), "lower")
         .otherwise("none")
         .alias("verdict")
     )

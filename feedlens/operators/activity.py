@@ -33,7 +33,7 @@ def daily_feed_kpis(feed: DataFrame) -> DataFrame:
 
 def signed_in(events: DataFrame) -> DataFrame:
     """The events whose user is known."""
-    return events.where(F.col("user_id").isNotNull())
+    return events.where("user_id IS NOT NULL")
 
 
 def feed_per_user(feed: DataFrame, *by: Column | str) -> DataFrame:
@@ -67,10 +67,9 @@ def from_both_ends(messages: DataFrame) -> DataFrame:
 
 def message_counts() -> list[Column]:
     """Aggregates over `from_both_ends`: ``messages_sent`` and ``messages_received``."""
-    is_sender = F.col("is_sender")
     return [
-        F.count_if(is_sender).alias("messages_sent"),
-        F.count_if(~is_sender).alias("messages_received"),
+        F.expr("count_if(is_sender) AS messages_sent"),
+        F.expr("count_if(NOT is_sender) AS messages_received"),
     ]
 
 
@@ -82,22 +81,21 @@ def messages_per_user(messages: DataFrame, *by: Column | str) -> DataFrame:
 def daily_correspondence(messages: DataFrame) -> DataFrame:
     """Messages and exact distinct correspondents per user-day, sent beside received."""
     contacts = messages.groupBy(event_date(), "user_id", "receiver_id").count()
-    is_sender, count = F.col("is_sender"), F.col("count")
     return (
         from_both_ends(contacts)
         .groupBy(*USER_DAY)
         .agg(
-            total(F.when(is_sender, count)).alias("messages_sent"),
-            F.count(F.when(is_sender, F.col("partner_id"))).alias("users_sent"),
-            total(F.when(~is_sender, count)).alias("messages_received"),
-            F.count_if(~is_sender).alias("users_received"),
+            total("count", where="is_sender").alias("messages_sent"),
+            F.expr("count_if(is_sender AND partner_id IS NOT NULL) AS users_sent"),
+            total("count", where="NOT is_sender").alias("messages_received"),
+            F.expr("count_if(NOT is_sender) AS users_received"),
         )
     )
 
 
 def users_of_both(feed_days: DataFrame, message_days: DataFrame) -> DataFrame:
     """The user-days with a feed event and a sent message. Receiving alone is not use."""
-    return feed_days.join(message_days.where(F.col("messages_sent") > 0), list(USER_DAY))
+    return feed_days.join(message_days.where("messages_sent > 0"), list(USER_DAY))
 
 
 def users_of_either(feed_days: DataFrame, message_days: DataFrame) -> DataFrame:
@@ -112,7 +110,7 @@ def combined_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def uses_both() -> Column:
     """Whether a row of merged activity has a feed event and a sent message."""
-    return ((F.col("feed_events") > 0) & (F.col("messages_sent") > 0)).alias("uses_both")
+    return F.expr("feed_events > 0 AND messages_sent > 0 AS uses_both")
 
 
 def daily_app_kpis(user_days: DataFrame, *also: Column) -> DataFrame:
@@ -121,13 +119,12 @@ def daily_app_kpis(user_days: DataFrame, *also: Column) -> DataFrame:
     return (
         user_days.groupBy(F.col("event_date").alias("day"))
         .agg(F.count("*").alias("dau"), *also, *totals(*counts))
-        .withColumns(
-            {
-                "ctr": ctr(),
-                "views_per_user": F.col("views") / F.col("dau"),
-                "likes_per_user": F.col("likes") / F.col("dau"),
-                "messages_per_user": F.col("messages_sent") / F.col("dau"),
-            }
+        .withColumn("ctr", ctr())
+        .selectExpr(
+            "*",
+            "views / dau AS views_per_user",
+            "likes / dau AS likes_per_user",
+            "messages_sent / dau AS messages_per_user",
         )
     )
 
@@ -157,5 +154,5 @@ def latest_profile(events: DataFrame, by: Sequence[str], *counts: Column) -> Dat
 
 def by_segment(df: DataFrame) -> DataFrame:
     """Each row once per profile ``dimension``, with that column's value as text in ``segment``."""
-    segments = [(name, F.coalesce(F.col(name).cast("string"), F.lit("unknown"))) for name in PROFILE]
+    segments = [(name, F.expr(f"coalesce(string({name}), 'unknown')")) for name in PROFILE]
     return for_each(df, ["dimension", "segment"], segments).drop(*PROFILE)

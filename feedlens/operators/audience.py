@@ -38,15 +38,11 @@ def return_gaps(
         .groupBy(period, "previous")
         .agg(
             *(F.count(column).alias(name) for name, column in ids.items()),
-            *(_total_where(F.col("carries_counts"), name) for name in count_names),
+            *totals(*count_names, where="carries_counts"),
         )
     )
 
 
-def _total_where(condition: Column, name: str) -> Column:
-    return total(F.when(condition, F.col(name))).alias(name)
-
-
 def calendar_totals(feed: DataFrame) -> DataFrame:
     """Users, posts, actions, views, likes and CTR for every day, week and month, and in total."""
     gaps = return_gaps(
@@ -57,20 +53,19 @@ def calendar_totals(feed: DataFrame) -> DataFrame:
         views(),
         likes(),
     )
-    day, previous = F.col("day"), F.col("previous")
+    day = F.col("day")
     grains = [
         ("day", day),
         ("week", week_start(day)),
         ("month", F.trunc(day, "month")),
         ("total", F.lit(None).cast("date")),
     ]
-    is_new = previous.isNull() | (previous < F.col("start"))
     return (
         for_each(gaps, ["grain", "start"], grains)
         .groupBy("grain", "start")
         .agg(
             F.coalesce("start", F.min(day)).alias("period_start"),
-            *(_total_where(is_new, name) for name in _USERS_AND_POSTS),
+            *totals("users", "posts", where="previous IS NULL OR previous < start"),
             *totals("actions", "views", "likes"),
         )
         .drop("start")
@@ -81,13 +76,12 @@ def calendar_totals(feed: DataFrame) -> DataFrame:
 def intraday_totals(feed: DataFrame) -> DataFrame:
     """Feed activity per quarter hour, and ``_so_far`` from that day's midnight to its end."""
     gaps = return_gaps(feed.select("*", quarter_hour()), "ts", _USERS_AND_POSTS, views(), likes())
-    first_today = ~F.to_date("previous").eqNullSafe(F.to_date("ts"))
     so_far = Window.partitionBy(F.to_date("ts")).orderBy("ts")
     return (
         gaps.groupBy("ts")
         .agg(
             *totals("users", "posts", "views", "likes"),
-            _total_where(first_today, "users").alias("arrivals"),
+            total("users", where="previous IS NULL OR previous < to_date(ts)").alias("arrivals"),
         )
         .withColumns(
             {
@@ -118,18 +112,17 @@ def active_users(events: DataFrame) -> DataFrame:
     """Exact ``dau``, ``wau``, ``mau`` and ``new_users`` for every day, idle ones included."""
     dated = signed_in(events).withColumn("day", event_date())
     gaps = materialize(return_gaps(dated, "day", {"users": "user_id"}))
-    age, first_ever = F.col("age"), F.col("previous").isNull()
 
     def active_in(days: int) -> Column:
-        first_in_window = first_ever | (F.datediff("day", "previous") >= days)
-        return _total_where((age < days) & first_in_window, "users")
+        first_in_window = f"previous IS NULL OR datediff(day, previous) >= {days}"
+        return total("users", where=f"age < {days} AND ({first_in_window})")
 
     counted = (
         into_following_days(gaps)
         .groupBy("day")
         .agg(
             *(active_in(days).alias(name) for name, days in ACTIVE_WINDOWS.items()),
-            _total_where((age == 0) & first_ever, "users").alias("new_users"),
+            total("users", where="age = 0 AND previous IS NULL").alias("new_users"),
         )
     )
     return complete(counted, every_day(gaps), [*ACTIVE_WINDOWS, "new_users"])

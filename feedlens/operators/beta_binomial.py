@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.distributions import log_beta
+from feedlens.functions.measures import total, totals
 from feedlens.operators.frames import to_long
 from feedlens.operators.ranking import log_scale_block
 from feedlens.session import ship_with_tasks
@@ -30,24 +31,20 @@ def fit_beta_binomial(trials: DataFrame) -> DataFrame:
     a few thousand rows per arm whatever the data; the search runs on them, and Spark then computes
     the exact ``log_likelihood`` of the result over all the trials.
     """
-    hits, misses, weight = F.col("hits"), F.col("misses"), F.col("weight")
-    terms = {"hits": hits, "misses": misses, "views": hits + misses}
+    counts = trials.selectExpr("*", "hits + misses AS views")
     priors = (
-        to_long(trials, ["exp_group", "weight"], terms)
-        .groupBy("exp_group", "metric", log_scale_block(F.col("value"), _RESOLUTION).alias("block"))
-        .agg(
-            (F.sum(weight * F.col("value")) / F.sum(weight)).alias("value"),
-            F.sum(weight).alias("weight"),
-        )
+        to_long(counts, ["exp_group", "weight"], ["hits", "misses", "views"])
+        .groupBy("exp_group", "metric", log_scale_block("value", _RESOLUTION).alias("block"))
+        .agg(F.expr("sum(weight * value) / sum(weight) AS value"), *totals("weight"))
         .groupBy("exp_group")
         .applyInPandas(_best_prior, "exp_group int, prior_ctr double, alpha double")
     )
-    a, b = F.col("prior_ctr") * F.col("alpha"), (1 - F.col("prior_ctr")) * F.col("alpha")
     return (
         trials.join(priors, "exp_group")
-        .withColumn("per_user", log_beta(hits + a, misses + b) - log_beta(a, b))
+        .selectExpr("*", "prior_ctr * alpha AS a", "(1 - prior_ctr) * alpha AS b")
+        .withColumn("per_user", log_beta("hits + a", "misses + b") - log_beta("a", "b"))
         .groupBy(priors.columns)
-        .agg(F.sum(weight).alias("users"), F.sum(weight * F.col("per_user")).alias("log_likelihood"))
+        .agg(total("weight").alias("users"), total("weight * per_user").alias("log_likelihood"))
         .select("exp_group", "users", "prior_ctr", "alpha", "log_likelihood")
     )
 
@@ -93,7 +90,8 @@ def _argmax(
     """Maximise over each range by laying ever finer grids around the best point so far."""
     for _ in range(zooms):
         step = (high - low) / (points - 1)
-        best = np.minimum(low + step * function(np.linspace(low, high, points)).argmax(axis=0), high)
+        winner = function(np.linspace(low, high, points)).argmax(axis=0)
+        best = np.minimum(low + step * winner, high)
         low, high = np.maximum(low, best - step), np.minimum(high, best + step)
     return best
 

@@ -4,12 +4,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from feedlens.functions.hashing import random_key
-from feedlens.functions.measures import ctr
+from feedlens.functions.measures import ctr, pooled_ctr, totals
 from feedlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -39,12 +39,14 @@ def bootstrap_ctr(cells: DataFrame, by: Sequence[str], replicates: int, seed: in
     return (
         cells.repartition(cores, *cell)
         .groupBy(cell)
-        .agg(F.sum("weight").alias("weight"))
+        .agg(*totals("weight"))
         .withColumn("key", random_key(seed, *cell))
         .mapInPandas(weigh, schema)
-        .select(*by, F.posexplode(F.arrays_zip("likes", "views")).alias("index", "sums"))
-        .groupBy(*by, F.col("index").cast("long").alias("replicate"))
-        .agg(F.sum("sums.likes").alias("weighted_likes"), F.sum("sums.views").alias("weighted_views"))
+        .selectExpr(*by, "posexplode(arrays_zip(likes, views)) AS (index, sums)")
+        .groupBy(*by, F.expr("bigint(index) AS replicate"))
+        .agg(
+            F.expr("sum(sums.likes) AS weighted_likes"), F.expr("sum(sums.views) AS weighted_views")
+        )
         .withColumn("ctr", ctr("weighted_likes", "weighted_views"))
     )
 
@@ -60,7 +62,8 @@ def _weighted_sums(cells: pd.DataFrame, replicates: int) -> tuple[np.ndarray, np
 
 def replicate_differences(replicates: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both sides' CTR and their ``difference``, treatment minus control, per replicate."""
-    return _differences(replicates, [*by, "replicate"], "weighted_likes", "weighted_views")
+    counts = replicates.withColumnsRenamed({"weighted_likes": "likes", "weighted_views": "views"})
+    return _differences(counts, [*by, "replicate"], weight="1")
 
 
 def difference_interval(cells: DataFrame, replicates: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -68,33 +71,31 @@ def difference_interval(cells: DataFrame, replicates: DataFrame, by: Sequence[st
 
     Comparisons in which a side has no views are left out.
     """
-    weight, difference = F.col("weight"), F.col("difference")
-    observed = _differences(cells, by, weight * F.col("likes"), weight * F.col("views"))
     # A group holds one value per replicate, so exact percentiles are safe here.
-    spread = replicate_differences(replicates, by).groupBy(*by).agg(
-        F.median(difference).alias("median_diff"),
-        F.percentile(difference, 0.025).alias("ci_low"),
-        F.percentile(difference, 0.975).alias("ci_high"),
-        F.avg((difference > 0).cast("double")).alias("share_positive"),
+    spread = (
+        replicate_differences(replicates, by)
+        .groupBy(*by)
+        .agg(
+            F.expr("median(difference) AS median_diff"),
+            F.expr("percentile(difference, 0.025) AS ci_low"),
+            F.expr("percentile(difference, 0.975) AS ci_high"),
+            F.expr("avg(int(difference > 0)) AS share_positive"),
+        )
     )
     return (
-        observed.where(difference.isNotNull())
-        .select(*by, difference.alias("observed_diff"))
+        _differences(cells, by, "weight")
+        .where("difference IS NOT NULL")
+        .selectExpr(*by, "difference AS observed_diff")
         .join(spread, list(by))
     )
 
 
-def _differences(
-    df: DataFrame, by: Sequence[str], likes: Column | str, views: Column | str
-) -> DataFrame:
-    counts = df.select(*by, "treated", likes, views).toDF(*by, "treated", "likes", "views")
-
-    def pooled_ctr(side: Column) -> Column:
-        return ctr(F.sum(F.when(side, F.col("likes"))), F.sum(F.when(side, F.col("views"))))
-
-    treated = F.col("treated")
+def _differences(counts: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
     return (
         counts.groupBy(*by)
-        .agg(pooled_ctr(~treated).alias("control_ctr"), pooled_ctr(treated).alias("treatment_ctr"))
-        .withColumn("difference", F.col("treatment_ctr") - F.col("control_ctr"))
+        .agg(
+            pooled_ctr("NOT treated", weight).alias("control_ctr"),
+            pooled_ctr("treated", weight).alias("treatment_ctr"),
+        )
+        .selectExpr("*", "treatment_ctr - control_ctr AS difference")
     )

@@ -5,23 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.clock import event_date
 from feedlens.functions.distributions import chi_square_tail
-from feedlens.functions.measures import ctr, total, totals
+from feedlens.functions.measures import ctr, pooled_ctr, total, totals
 from feedlens.operators.activity import by_segment, feed_per_user, signed_in
-from feedlens.operators.frames import broadcast_if_small
-from feedlens.operators.significance import SIZES, compare_means
+from feedlens.operators.frames import broadcast_if_small, to_long
+from feedlens.operators.significance import welch_test
 from feedlens.operators.units import linearized_likes, with_control_totals, with_views
 from feedlens.session import materialize
 from feedlens.sources.schemas import PROFILE
 
 
-def side_sizes() -> list[Column]:
-    """Aggregates over cells: the number of units in the control and in the treatment."""
-    treated, weight = F.col("treated"), F.col("weight")
+def side_units() -> list[Column]:
+    """Aggregates over cells: ``control_units`` and ``treatment_units``."""
     return [
-        total(F.when(~treated, weight)).alias("n_control"),
-        total(F.when(treated, weight)).alias("n_treatment"),
+        total("weight", where="NOT treated").alias("control_units"),
+        total("weight", where="treated").alias("treatment_units"),
     ]
 
 
@@ -29,33 +27,29 @@ def raw_and_linearized_tests(
     cells: DataFrame, by: Sequence[str], max_comparisons: int
 ) -> DataFrame:
     """Per comparison: sizes, pooled CTRs, and two-sided Welch tests of raw and linearized CTR."""
-    treated = F.col("treated")
-
-    def pooled_ctr(side: Column) -> Column:
-        weight = F.when(side, F.col("weight"))
-        return ctr(F.sum(weight * F.col("likes")), F.sum(weight * F.col("views")))
-
-    pooled = [pooled_ctr(~treated).alias("control_ctr"), pooled_ctr(treated).alias("treatment_ctr")]
-    return compare_means(
-        with_control_totals(cells, by, max_comparisons),
-        by,
-        {"ctr": ctr(), "linearized": linearized_likes()},
-        F.col("weight"),
-        also=[*side_sizes(), *pooled],
-    ).select(
-        *by,
-        *SIZES,
-        "control_ctr",
-        "treatment_ctr",
-        F.col("ctr.t").alias("t_ctr"),
-        F.col("ctr.p_two_sided").alias("p_ctr"),
-        F.col("linearized.t").alias("t_linearized"),
-        F.col("linearized.p_two_sided").alias("p_linearized"),
+    metrics = {"ctr": ctr(), "linearized": linearized_likes()}
+    valued = with_control_totals(cells, by, max_comparisons).withColumns(metrics)
+    tests = welch_test(
+        to_long(valued, [*by, "treated", "likes", "views", "weight"], list(metrics)),
+        [*by, "metric"],
+        *side_units(),
+        pooled_ctr("NOT treated", "weight").alias("control_ctr"),
+        pooled_ctr("treated", "weight").alias("treatment_ctr"),
+    )
+    side_by_side = [
+        F.expr(f"max({column}) FILTER (WHERE metric = '{metric}') AS {prefix}_{metric}")
+        for metric in metrics
+        for prefix, column in (("t", "t"), ("p", "p_two_sided"))
+    ]
+    return (
+        tests.groupBy(*by, "control_units", "treatment_units", "control_ctr", "treatment_ctr")
+        .agg(*side_by_side)
+        .withColumnsRenamed({"control_units": "n_control", "treatment_units": "n_treatment"})
     )
 
 
 def cumulative_tests(events: DataFrame) -> DataFrame:
-    """`raw_and_linearized_tests` per ``experiment`` and ``day``, on its events through that day.
+    """`raw_and_linearized_tests` per experiment and ``day``, on `Plans.events` through that day.
 
     A unit's running counts hold from one of its active days until the next. Units that agree in
     counts and in both days are merged before those spans are spread over the days.
@@ -63,16 +57,15 @@ def cumulative_tests(events: DataFrame) -> DataFrame:
     unit = Window.partitionBy("experiment", "treated", "user_id").orderBy("event_date")
     running = {name: F.sum(name).over(unit) for name in ("likes", "views")}
     spans = materialize(
-        feed_per_user(events, "experiment", "treated", event_date())
+        feed_per_user(events, "experiment", "treated", "event_date")
         .withColumns({**running, "next_date": F.lead("event_date").over(unit)})
         .groupBy("experiment", "treated", "event_date", "next_date", "likes", "views")
         .agg(F.count("*").alias("weight"))
     )
-    looks = spans.select("experiment", F.col("event_date").alias("day")).distinct()
+    looks = spans.selectExpr("experiment", "event_date AS day").distinct()
     look_count = looks.count()
-    day, next_date = F.col("day"), F.col("next_date")
     cells = spans.join(broadcast_if_small(looks, look_count), "experiment").where(
-        (day >= F.col("event_date")) & (next_date.isNull() | (day < next_date))
+        "day >= event_date AND (next_date IS NULL OR day < next_date)"
     )
     return raw_and_linearized_tests(cells, ["experiment", "day"], look_count)
 
@@ -84,24 +77,23 @@ def segment_tests(events: DataFrame) -> DataFrame:
         .groupBy("dimension", "segment", "treated", "user_id")
         .agg(*totals("likes", "views"))
     )
-    tests = compare_means(with_views(per_segment), ["dimension", "segment"], {"ctr": ctr()})
-    return tests.select("dimension", "segment", "ctr.*")
+    return welch_test(with_views(per_segment).withColumn("value", ctr()), ["dimension", "segment"])
 
 
 def split_balance(events: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per comparison: the users of each side, those on both, and a test of an even split."""
-    treated, in_control, in_treatment = F.col("treated"), F.col("in_control"), F.col("in_treatment")
-    n_control, n_treatment = F.col("n_control"), F.col("n_treatment")
     return (
         signed_in(events)
         .groupBy(*by, "user_id")
-        .agg(F.bool_or(~treated).alias("in_control"), F.bool_or(treated).alias("in_treatment"))
+        .agg(F.expr("any(NOT treated) AS in_control"), F.expr("any(treated) AS in_treatment"))
         .groupBy(*by)
         .agg(
-            F.count_if(in_control).alias("n_control"),
-            F.count_if(in_treatment).alias("n_treatment"),
-            F.count_if(in_control & in_treatment).alias("shared_users"),
+            F.expr("count_if(in_control) AS n_control"),
+            F.expr("count_if(in_treatment) AS n_treatment"),
+            F.expr("count_if(in_control AND in_treatment) AS shared_users"),
+        )
+        .selectExpr(
+            "*", "pow(n_control - n_treatment, 2) / (n_control + n_treatment) AS chi_square"
         )
-        .withColumn("chi_square", (n_control - n_treatment) ** 2 / (n_control + n_treatment))
-        .withColumn("p_value", chi_square_tail(F.col("chi_square")))
+        .withColumn("p_value", chi_square_tail("chi_square"))
     )

@@ -3,32 +3,28 @@
 The samples are read more than once, so pass in a materialized table. Null values are skipped.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.measures import total, totals
 from feedlens.functions.statistics import moments
 from feedlens.operators.frames import to_long
 from feedlens.operators.ranking import log_scale_block, with_offsets
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Keeps a value that lies on a bin edge on paper from slipping into the bin below.
-_EDGE_TOLERANCE = 1e-9
+# Keeps a number that is whole on paper from being rounded the wrong way.
+_TOLERANCE = 1e-9
 _MAX_BINS = 2**31 - 1
 
 
-def to_samples(
-    df: DataFrame, by: Sequence[str], metrics: Sequence[str] | Mapping[str, Column]
-) -> DataFrame:
+def to_samples(df: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """How often each ``value`` of each ``metric`` occurs among units, or among weighted cells."""
     weighted = df if "weight" in df.columns else df.withColumn("weight", F.lit(1))
-    return (
-        to_long(weighted, [*by, "weight"], metrics)
-        .groupBy(*by, "metric", "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    values = to_long(weighted, [*by, "weight"], metrics)
+    return values.groupBy(*by, "metric", "value").agg(*totals("weight"))
 
 
 def describe(samples: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -37,27 +33,37 @@ def describe(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     Spark's exact ``percentile`` would hold all of a group's values in one task's memory. Here each
     value learns its rank from `with_offsets`, and the quartiles are picked out while aggregating.
     """
-    value, weight = F.col("value"), F.col("weight")
-    distinct = samples.where(value.isNotNull()).groupBy(*by, "value").agg(F.sum(weight).alias("weight"))
-    ranked = with_offsets(distinct, by, log_scale_block(value), ["value"])
-
-    def at_rank(rank: Column) -> Column:
-        return F.max(F.when(F.col("offset") <= rank, value))
-
-    def quantile(share: float) -> Column:
-        position = share * (F.col("total_weight") - 1)
-        below, above = at_rank(F.floor(position)), at_rank(F.ceil(position))
-        return below + F.max(position - F.floor(position)) * (above - below)
-
-    summary = moments(value, weight)
-    return ranked.groupBy(*by).agg(
-        summary["n"].alias("n"),
-        summary["mean"].alias("mean_value"),
-        F.sqrt(summary["variance"]).alias("std_dev"),
-        F.min(value).alias("min_value"),
-        *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-        F.max(value).alias("max_value"),
+    ranked = with_offsets(
+        samples.where("value IS NOT NULL"), by, log_scale_block("value"), ["value"]
     )
+    return (
+        ranked.groupBy(*by)
+        .agg(
+            *moments("value", "weight", "value"),
+            *_extremes(),
+            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+        )
+        .selectExpr(
+            *by,
+            "n_value AS n",
+            "mean_value",
+            "sqrt(var_value) AS std_dev",
+            "min_value",
+            *QUARTILES,
+            "max_value",
+        )
+    )
+
+
+def _extremes() -> list[Column]:
+    return [F.expr("min(value) AS min_value"), F.expr("max(value) AS max_value")]
+
+
+def _quantile(share: float) -> Column:
+    position = f"double({share}) * (total_weight - 1)"
+    below = f"max(IF(offset <= floor({position}), value, NULL))"
+    above = f"max(IF(offset <= ceil({position}), value, NULL))"
+    return F.expr(f"{below} + max({position} % 1) * ({above} - {below})")
 
 
 def histogram(
@@ -69,35 +75,22 @@ def histogram(
     which its ``split_by`` subgroups share. Unless ``bins`` is given, their width is the smaller
     of those that the Sturges and Freedman-Diaconis rules suggest.
     """
-    low, span = F.col("min_value"), F.col("max_value") - F.col("min_value")
     if bins is None:
-        summaries, bin_count = describe(samples, by), _automatic_bin_count(span)
+        summaries = describe(samples, by)
+        width = "least(span / (log2(n) + 1), 2 * nullif(p75 - p25, 0) / cbrt(n))"
+        bin_count = f"ceil(least(span / {width} - {_TOLERANCE}, {_MAX_BINS}))"
     else:
-        extremes = F.min("value").alias("min_value"), F.max("value").alias("max_value")
-        summaries, bin_count = samples.groupBy(*by).agg(*extremes), F.lit(bins)
-    grids = summaries.select(
-        *by,
-        low.alias("low"),
-        span.alias("span"),
-        F.when(span > 0, bin_count).otherwise(1).cast("int").alias("bins"),
+        summaries, bin_count = samples.groupBy(*by).agg(*_extremes()), f"{bins:d}"
+    grids = summaries.selectExpr("*", "max_value - min_value AS span").selectExpr(
+        *by, "min_value", "span", f"int(IF(span > 0, {bin_count}, 1)) AS bins"
     )
-
-    low, span, bin_count = F.col("low"), F.col("span"), F.col("bins")
-    position = F.try_divide(bin_count * (F.col("value") - low), span) + _EDGE_TOLERANCE
-    bin_low = low + F.col("bin") * span / bin_count
+    position = f"IF(span > 0, floor(bins * (value - min_value) / span + {_TOLERANCE}), 0)"
     return (
-        samples.where(F.col("value").isNotNull())
+        samples.where("value IS NOT NULL")
         .join(grids, list(by))
-        .withColumn("bin", F.least(bin_count - 1, F.floor(position)).cast("int"))
-        .withColumns({"bin_low": bin_low, "bin_high": bin_low + span / bin_count})
+        .selectExpr("*", f"int(least({position}, bins - 1)) AS bin")
+        .selectExpr("*", "min_value + bin * span / bins AS bin_low")
+        .selectExpr("*", "bin_low + span / bins AS bin_high")
         .groupBy(*by, *split_by, "bin", "bins", "bin_low", "bin_high")
-        .agg(F.sum("weight").alias("count"))
+        .agg(total("weight").alias("count"))
     )
-
-
-def _automatic_bin_count(span: Column) -> Column:
-    n, interquartile = F.col("n"), F.col("p75") - F.col("p25")
-    sturges = span / (F.log2(n) + 1)
-    freedman_diaconis = F.when(interquartile > 0, 2 * interquartile / F.cbrt(n))
-    suggested = F.try_divide(span, F.least(sturges, freedman_diaconis))
-    return F.ceil(F.least(suggested - _EDGE_TOLERANCE, F.lit(_MAX_BINS)))

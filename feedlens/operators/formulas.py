@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.measures import ctr
+from feedlens.functions.measures import pooled_ctr
 
 # A SQL expression over `likes`, `views` and `day_ctr`, or a function of those three columns.
 Formula = str | Callable[[Column, Column, Column], Column]
@@ -34,9 +34,7 @@ def apply_formula(user_days: DataFrame, formula: Formula) -> DataFrame:
         value = F.expr(formula)
     else:
         value = formula(F.col("likes"), F.col("views"), day_ctr)
-    one_row_per_date = user_days.groupBy("event_date").agg(
-        ctr(F.sum("likes"), F.sum("views")).alias("day_ctr")
-    )
+    one_row_per_date = user_days.groupBy("event_date").agg(pooled_ctr().alias("day_ctr"))
     return user_days.join(F.broadcast(one_row_per_date), "event_date").withColumn(
         "metric", F.when(day_ctr.isNotNull(), value.cast("double"))
     )

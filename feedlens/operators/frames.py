@@ -1,8 +1,8 @@
 """Small reshaping and joining helpers."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # With the narrow rows that are broadcast here, this stays under about 100 MB.
@@ -16,16 +16,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 def for_each(df: DataFrame, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
     """Repeat every row once for each of a few ``rows`` of values or columns, called ``names``."""
-    structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row, strict=True)))
-        for row in rows
-    ]
-    return df.select("*", F.inline(F.array(*structs)))
+    values = [F.lit(value) for row in rows for value in row]
+    return df.select("*", F.stack(F.lit(len(values) // len(names)), *values).alias(*names))
 
 
 def literal_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
     """A few constant rows, built in the JVM without starting Python workers."""
-    return for_each(spark.range(0, 1, numPartitions=1), names, rows).select(*names)
+    return for_each(spark.range(0, 1, numPartitions=1), names, rows).drop("id")
 
 
 def complete(result: DataFrame, expected: DataFrame, zeros: Sequence[str] = ()) -> DataFrame:
@@ -34,10 +31,7 @@ def complete(result: DataFrame, expected: DataFrame, zeros: Sequence[str] = ())
     return completed.fillna(0, list(zeros)) if zeros else completed
 
 
-def to_long(
-    df: DataFrame, keys: Sequence[str], metrics: Sequence[str] | Mapping[str, Column]
-) -> DataFrame:
-    """Turn metric columns or expressions into ``(keys, metric, value)`` rows, keeping nulls."""
-    named = metrics if isinstance(metrics, Mapping) else {name: F.col(name) for name in metrics}
-    wide = df.select(*keys, *(value.cast("double").alias(name) for name, value in named.items()))
-    return wide.unpivot(list(keys), list(named), "metric", "value")
+def to_long(df: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Turn metric columns into ``(keys, metric, value)`` rows, keeping null values."""
+    wide = df.selectExpr(*keys, *(f"double({name}) AS {name}" for name in metrics))
+    return wide.unpivot(list(keys), None, "metric", "value")

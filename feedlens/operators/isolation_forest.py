@@ -39,10 +39,12 @@ def with_scores(
     def score(history: pa.Array, value: pa.Array, key: pa.Array) -> pa.Array:
         return _score_batch(history, value, key, trees)
 
-    arguments = F.sort_array("history"), F.col("value").cast("double")
-    return points.withColumns(
-        {"n_history": F.size("history"), "score": score(*arguments, random_key(seed, *series, "ts"))}
-    ).withColumn("is_alert", exceeds(F.lit(DEFAULT_THRESHOLD)))
+    key = random_key(seed, *series, "ts")
+    return (
+        points.withColumn("n_history", F.size("history"))
+        .withColumn("score", score(F.sort_array("history"), F.expr("double(value)"), key))
+        .withColumn("is_alert", exceeds(F.lit(DEFAULT_THRESHOLD)))
+    )
 
 
 def exceeds(threshold: Column) -> Column:
@@ -65,12 +67,12 @@ def learn_thresholds(scores: DataFrame, alert_rate: float) -> DataFrame:
 
 def _score_batch(history: pa.ListArray, value: pa.Array, key: pa.Array, trees: int) -> pa.Array:
     sizes = history.value_lengths().to_numpy()
-    values = value.to_numpy(zero_copy_only=False)
+    values, keys = value.to_numpy(zero_copy_only=False), key.to_numpy()
     padded = np.full((len(sizes), sizes.max(initial=0)), np.inf)
     padded[np.arange(padded.shape[1]) < sizes[:, None]] = history.flatten().to_numpy()
 
     judged = (sizes >= 2) & ~np.isnan(values)
-    paths = _path_lengths(padded[judged], sizes[judged], values[judged], key.to_numpy()[judged], trees)
+    paths = _path_lengths(padded[judged], sizes[judged], values[judged], keys[judged], trees)
     scores = np.zeros(len(sizes))
     scores[judged] = 2 ** -(paths.mean(axis=1) / _average_path(sizes[judged]))
     # Without rounding, a score of exactly 0.5 could come out a hair above the threshold.

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.measures import total, totals
 from feedlens.operators.ranking import log_scale_block
 from feedlens.session import ship_with_tasks
 
@@ -31,15 +32,12 @@ def fit_two_populations(trials: DataFrame) -> DataFrame:
     the data, and EM runs there from many starts. The winner takes one more step over the exact
     trials, over which its ``log_likelihood`` is computed as well.
     """
-    weight = F.col("weight")
     counts = ("hits", "misses")
-    blocks = [log_scale_block(F.col(name), _RESOLUTION).alias(f"{name}_block") for name in counts]
+    blocks = [log_scale_block(name, _RESOLUTION).alias(f"{name}_block") for name in counts]
+    means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in counts]
     rough = (
         trials.groupBy("exp_group", *blocks)
-        .agg(
-            *((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in counts),
-            F.sum(weight).alias("weight"),
-        )
+        .agg(*means, *totals("weight"))
         .groupBy("exp_group")
         .applyInPandas(_best_of_many_starts, _MODEL)
     )
@@ -47,53 +45,55 @@ def fit_two_populations(trials: DataFrame) -> DataFrame:
     return (
         _with_likelihood(trials, models)
         .groupBy(models.columns)
-        .agg(F.sum(weight).alias("users"), F.sum(weight * F.col("log_any")).alias("log_likelihood"))
+        .agg(total("weight").alias("users"), total("weight * log_any").alias("log_likelihood"))
         .select("exp_group", "users", "low_share", "low_ctr", "high_ctr", "log_likelihood")
     )
 
 
 def _with_likelihood(trials: DataFrame, models: DataFrame) -> DataFrame:
-    """Add a trial's log-probability with the low population (``log_low``) and with any."""
+    """Add a trial's log-probability with each population, and with either (``log_any``)."""
 
-    def log_joint(share: Column, rate: Column) -> Column:
-        log_share = F.coalesce(F.log(share), F.lit(-np.inf))
-        return log_share + F.col("hits") * F.log(rate) + F.col("misses") * F.log1p(-rate)
+    def log_joint(share: str, rate: str) -> str:
+        log_share = f"coalesce(ln({share}), double('-inf'))"
+        return f"{log_share} + hits * ln({rate}) + misses * log1p(-{rate})"
 
-    low, high = F.col("log_low"), F.col("log_high")
     return (
         trials.join(models, "exp_group")
-        .withColumns(
-            {
-                "log_low": log_joint(F.col("low_share"), F.col("low_ctr")),
-                "log_high": log_joint(1 - F.col("low_share"), F.col("high_ctr")),
-            }
+        .selectExpr(
+            "*",
+            f"{log_joint('low_share', 'low_ctr')} AS log_low",
+            f"{log_joint('1 - low_share', 'high_ctr')} AS log_high",
+        )
+        .selectExpr(
+            "*", "greatest(log_low, log_high) + log1p(exp(-abs(log_low - log_high))) AS log_any"
         )
-        .withColumn("log_any", F.greatest(low, high) + F.log1p(F.exp(-F.abs(low - high))))
     )
 
 
 def _exact_step(trials: DataFrame, models: DataFrame) -> DataFrame:
-    def rate(members: Column, current: str) -> Column:
-        hits, misses = F.sum(members * F.col("hits")), F.sum(members * F.col("misses"))
-        pooled = F.coalesce(F.try_divide(hits, hits + misses), F.max(current))
-        return F.least(F.greatest(pooled, F.lit(CTR_RANGE[0])), F.lit(CTR_RANGE[1]))
-
-    weight = F.col("weight")
-    in_low = weight * F.exp(F.col("log_low") - F.col("log_any"))
-    share, first, second = F.col("share"), F.col("first"), F.col("second")
+    def rate(members: str, current: str) -> Column:
+        pooled = f"try_divide(sum({members} * hits), sum({members} * (hits + misses)))"
+        least, most = CTR_RANGE
+        return F.expr(f"least(greatest(coalesce({pooled}, max({current})), {least}), {most})")
+
     return (
         _with_likelihood(trials, models)
+        .selectExpr(
+            "*",
+            "weight * exp(log_low - log_any) AS in_low",
+            "weight * exp(log_high - log_any) AS in_high",
+        )
         .groupBy("exp_group")
         .agg(
-            F.least(F.sum(in_low) / F.sum(weight), F.lit(1.0)).alias("share"),
-            rate(in_low, "low_ctr").alias("first"),
-            rate(weight - in_low, "high_ctr").alias("second"),
+            F.expr("least(sum(in_low) / sum(weight), 1) AS share"),
+            rate("in_low", "low_ctr").alias("one"),
+            rate("in_high", "high_ctr").alias("other"),
         )
-        .select(
+        .selectExpr(
             "exp_group",
-            F.when(first <= second, share).otherwise(1 - share).alias("low_share"),
-            F.least(first, second).alias("low_ctr"),
-            F.greatest(first, second).alias("high_ctr"),
+            "IF(one <= other, share, 1 - share) AS low_share",
+            "least(one, other) AS low_ctr",
+            "greatest(one, other) AS high_ctr",
         )
     )
 

@@ -1,90 +1,77 @@
 """Defects in event tables, and the effect of late events on published metrics."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.clock import event_date, minutes, quarter_hour
+from feedlens.functions.clock import event_date, quarter_hour
 from feedlens.functions.measures import likes, total, totals, views
 from feedlens.sources.schemas import PROFILE
 
-ALLOWED_LATENESS_MINUTES = 15
-
+ALLOWED_LATENESS = "15 minutes"
 
-def missed_its_quarter_hour() -> Column:
-    """Whether a row was loaded after its quarter hour ``ts`` ended and the allowance ran out."""
-    return F.col("loaded_at") >= F.col("ts") + minutes(15 + ALLOWED_LATENESS_MINUTES)
+# Whether a row was loaded before the allowance after the end of its quarter hour `ts` ran out.
+IN_TIME = f"loaded_at < ts + (INTERVAL 15 minutes + INTERVAL {ALLOWED_LATENESS})"
 
 
 def audit_feed(feed: DataFrame) -> DataFrame:
     """Daily counts of feed rows with each kind of defect."""
-    is_known = F.col("action").isin("view", "like")
-    return _audit(
-        feed,
-        target="post_id",
-        own_checks={
-            "missing_arm": F.col("exp_group").isNull(),
-            "unknown_action": ~is_known.eqNullSafe(True),
-        },
-    )
+    unknown_action = "action IS NULL OR action NOT IN ('view', 'like')"
+    return _audit(feed, "feed", "post_id", _any_null("exp_group"), unknown_action)
 
 
 def audit_messages(messages: DataFrame) -> DataFrame:
     """Daily counts of message rows with each kind of defect, in the columns of `audit_feed`."""
-    never = F.lit(False)
-    return _audit(
-        messages, target="receiver_id", own_checks={"missing_arm": never, "unknown_action": never}
-    )
+    return _audit(messages, "messenger", "receiver_id", missing_arm="false", unknown_action="false")
 
 
-def _audit(events: DataFrame, target: str, own_checks: Mapping[str, Column]) -> DataFrame:
+def _audit(
+    events: DataFrame, source: str, target: str, missing_arm: str, unknown_action: str
+) -> DataFrame:
     content = events.drop("loaded_at").columns
-    time, loaded_at = F.col("time"), F.col("loaded_at")
     copies = events.groupBy(content).agg(
-        F.count("*").alias("events"),
-        F.count_if(loaded_at > time + minutes(ALLOWED_LATENESS_MINUTES)).alias("late"),
-        F.count_if(loaded_at < time).alias("early"),
+        F.expr("count(*) AS events"),
+        F.expr(f"count_if(loaded_at > time + INTERVAL {ALLOWED_LATENESS}) AS late"),
+        F.expr("count_if(loaded_at < time) AS early"),
     )
     checks = {
-        "missing_user": F.col("user_id").isNull(),
-        "missing_target": F.col(target).isNull(),
+        "missing_user": _any_null("user_id"),
+        "missing_target": _any_null(target),
         "missing_profile": _any_null(*PROFILE),
-        **own_checks,
-        "complete": ~_any_null(*content),
+        "missing_arm": missing_arm,
+        "unknown_action": unknown_action,
+        "complete": f"NOT ({_any_null(*content)})",
     }
-    return copies.groupBy(event_date().alias("day")).agg(
+    return copies.groupBy(F.lit(source).alias("source"), event_date().alias("day")).agg(
         *totals("events"),
-        *(total(F.when(check, F.col("events"))).alias(name) for name, check in checks.items()),
-        total(F.col("events") - 1).alias("repeats"),
+        *(total("events", where=check).alias(name) for name, check in checks.items()),
+        total("events - 1").alias("repeats"),
         *totals("late", "early"),
     )
 
 
-def _any_null(*names: str) -> Column:
-    return F.greatest(*(F.col(name).isNull() for name in names))
+def _any_null(*names: str) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in names)
 
 
 def first_and_final_metrics(feed: DataFrame) -> DataFrame:
     """Per quarter hour: ``late_rows``, the feed metrics without them (``first_``) and with them."""
-    in_time = ~missed_its_quarter_hour()
     per_user = (
         feed.select("*", quarter_hour())
-        .withColumn("in_time", in_time)
+        .selectExpr("*", f"{IN_TIME} AS in_time")
         .groupBy("ts", "user_id")
         .agg(
-            F.count_if(~F.col("in_time")).alias("late_rows"),
-            F.bool_or("in_time").alias("seen_in_time"),
-            views(F.col("in_time")).alias("first_views"),
-            likes(F.col("in_time")).alias("first_likes"),
+            F.expr("count_if(NOT in_time) AS late_rows"),
+            F.expr("any(in_time) AS seen_in_time"),
+            views("in_time").alias("first_views"),
+            likes("in_time").alias("first_likes"),
             views(),
             likes(),
         )
     )
     return per_user.groupBy("ts").agg(
         *totals("late_rows"),
-        F.count(F.when(F.col("seen_in_time"), F.col("user_id"))).alias("first_users"),
+        F.expr("count_if(seen_in_time AND user_id IS NOT NULL) AS first_users"),
         *totals("first_views", "first_likes"),
-        F.count("user_id").alias("users"),
+        F.expr("count(user_id) AS users"),
         *totals("views", "likes"),
     )

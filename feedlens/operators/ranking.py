@@ -17,13 +17,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()
     return candidates.select(*by, rank.alias("rank"), *others).where(F.col("rank") <= k)
 
 
-def log_scale_block(value: Column, resolution: int = 1024) -> Column:
+def log_scale_block(value: str, resolution: int = 1024) -> Column:
     """A block number that never falls as ``value`` grows, found without looking at the data.
 
     Blocks are ``1 / resolution`` wide near zero and that share of the value further out, which
     suits both rates and long-tailed counts. All 64-bit counts fit in ``44 * resolution`` blocks.
     """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+    return F.expr(f"floor(signum({value}) * log1p(abs({value})) * {resolution})")
 
 
 def total_before(amount: str, by: Sequence[str], order: Sequence[str]) -> Column:
@@ -38,25 +38,19 @@ def with_offsets(
     """Lay the rows of each group end to end, each as long as its ``weight``.
 
     Rows are ordered by ``block`` and then by ``order``. Adds ``offset``, the weight of all rows
-    before, and the group's ``total_weight`` and ``total_rows``. Each block is sorted by a task of
-    its own; only one subtotal per block meets in a single place.
+    before, and the group's ``total_weight``. Blocks are sorted separately, spread over the
+    cluster; only one subtotal per block meets the others in a single place.
     """
     blocked = df.withColumn("block", block)
-    group = Window.partitionBy(*by)
     subtotals = (
         blocked.groupBy(*by, "block")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
-        .select(
-            *by,
-            "block",
-            total_before("weight", by, ["block"]).alias("block_offset"),
-            F.sum("weight").over(group).alias("total_weight"),
-            F.sum("rows").over(group).alias("total_rows"),
-        )
+        .agg(F.expr("sum(weight) AS block_weight"))
+        .withColumn("block_offset", total_before("block_weight", by, ["block"]))
+        .withColumn("total_weight", F.sum("block_weight").over(Window.partitionBy(*by)))
     )
     offset = F.col("block_offset") + total_before("weight", [*by, "block"], order)
     return (
         blocked.join(subtotals, [*by, "block"])
         .withColumn("offset", offset)
-        .drop("block", "block_offset")
+        .drop("block", "block_weight", "block_offset")
     )

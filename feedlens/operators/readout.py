@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.measures import ctr
+from feedlens.functions.measures import ctr, total
 from feedlens.operators.bootstrap import bootstrap_ctr, difference_interval, replicate_differences
 from feedlens.operators.descriptive import describe, histogram, to_samples
 from feedlens.operators.significance import both_tests
 from feedlens.operators.units import (
+    UNIT_METRICS,
     hash_buckets,
     linearized_likes,
     smoothed_ctr,
@@ -21,33 +22,27 @@ from feedlens.operators.units import (
 )
 from feedlens.session import materialize, run_together
 
-CTR_FORMS = ("ctr", "smoothed_ctr", "linearized_likes", "bucket_ctr")
-METRICS = ("views", "likes", "posts", *CTR_FORMS)
+USER_METRICS = (*UNIT_METRICS, "smoothed_ctr", "linearized_likes")
 
+# Tests of the last metric take bootstrap replicates as if they were observations. They are a
+# diagnostic only, since their p-values shrink without limit as replicates are added.
+METRICS = (*USER_METRICS, "bucket_ctr", "bootstrap_ctr")
 
-def cell_samples(cells: DataFrame, by: Sequence[str], max_comparisons: int) -> DataFrame:
-    """Samples of all six per-user metrics per arm and side, from cells that keep ``posts`` apart."""
+_ARM = ("exp_group", "treated")
+
+
+def user_samples(cells: DataFrame, by: Sequence[str], max_comparisons: int) -> DataFrame:
+    """Samples of the `USER_METRICS` per arm and side, from cells that keep ``posts`` apart."""
     with_totals = with_control_totals(
         with_arm_totals(cells, [*by, "treated"], 2 * max_comparisons), by, max_comparisons
     )
-    metrics = {
-        "views": F.col("views"),
-        "likes": F.col("likes"),
-        "posts": F.col("posts"),
-        "ctr": ctr(),
-        "smoothed_ctr": smoothed_ctr(),
-        "linearized_likes": linearized_likes(),
-    }
-    return to_samples(with_totals, [*by, "exp_group", "treated"], metrics)
-
+    valued = with_totals.select("*", ctr(), smoothed_ctr(), linearized_likes())
+    return to_samples(valued, [*by, *_ARM], USER_METRICS)
 
-def replicate_tests(replicates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`both_tests` with bootstrap replicates taken as if they were observations.
 
-    Diagnostic only: the p-values shrink without limit as replicates are added. The valid result of
-    a bootstrap is `difference_interval`.
-    """
-    return both_tests(replicates.withColumns({"value": F.col("ctr"), "weight": F.lit(1)}), by)
+def is_diagnostic() -> Column:
+    """Whether a test's ``metric`` is the one whose p-values must not decide anything."""
+    return F.expr("metric = 'bootstrap_ctr' AS is_diagnostic")
 
 
 @dataclass(frozen=True)
@@ -64,34 +59,40 @@ class Readout:
         cls, units: DataFrame, by: Sequence[str], max_comparisons: int, replicates: int, seed: int
     ) -> Self:
         """Condense materialized units that carry ``by``, ``exp_group`` and ``treated``."""
-        side = [*by, "exp_group", "treated"]
+        side = [*by, *_ARM]
         cells = materialize(to_cells(units, [*side, "posts"]))
-        samples = cell_samples(cells, by, max_comparisons).unionByName(
-            to_samples(hash_buckets(units, side), side, ["bucket_ctr"])
-        )
-        stored = run_together(
-            units.sparkSession,
-            lambda: materialize(samples),
-            lambda: materialize(bootstrap_ctr(cells, side, replicates, seed)),
-        )
-        return cls(by, cells, *stored)
+
+        def observed() -> DataFrame:
+            buckets = _each_once(hash_buckets(units, side), side, "bucket_ctr", "bucket_ctr")
+            return materialize(user_samples(cells, by, max_comparisons).unionByName(buckets))
+
+        def bootstrapped() -> DataFrame:
+            return materialize(bootstrap_ctr(cells, side, replicates, seed))
+
+        samples, resampled = run_together(units.sparkSession, observed, bootstrapped)
+        samples = samples.unionByName(_each_once(resampled, side, "bootstrap_ctr", "ctr"))
+        return cls(by, cells, samples, resampled)
 
     def tests(self) -> DataFrame:
-        """`both_tests` of every metric."""
+        """`both_tests` of each of the `METRICS`."""
         return both_tests(self.samples, [*self.by, "metric"])
 
     def supporting_tables(self) -> dict[str, DataFrame]:
         """What an analyst reads beside the tests, by name."""
-        by, arm = list(self.by), ["exp_group", "treated"]
+        by = self.by
         differences = replicate_differences(self.replicates, by)
-        replicate_samples = to_samples(differences, by, ["control_ctr", "treatment_ctr", "difference"])
-        diagnostic = replicate_tests(self.replicates, by).withColumn("is_diagnostic", F.lit(True))
+        charted = self.samples.unionByName(
+            _each_once(differences, by, "bootstrap_difference", "difference"),
+            allowMissingColumns=True,
+        )
         return {
-            "unit_counts": self.cells.groupBy(*by, *arm).agg(F.sum("weight").alias("units")),
-            "summaries": describe(self.samples, [*by, "metric", *arm]),
-            "histograms": histogram(self.samples, [*by, "metric"], arm),
+            "unit_counts": self.cells.groupBy(*by, *_ARM).agg(total("weight").alias("units")),
+            "summaries": describe(self.samples, [*by, "metric", *_ARM]),
+            "histograms": histogram(charted, [*by, "metric"], _ARM),
             "bootstrap_replicates": differences,
             "bootstrap_interval": difference_interval(self.cells, self.replicates, by),
-            "bootstrap_histograms": histogram(replicate_samples, [*by, "metric"]),
-            "bootstrap_tests": diagnostic,
         }
+
+
+def _each_once(df: DataFrame, keys: Sequence[str], metric: str, value: str) -> DataFrame:
+    return df.selectExpr(*keys, f"'{metric}' AS metric", f"{value} AS value", "1L AS weight")

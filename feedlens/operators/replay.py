@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.measures import total
+from feedlens.functions.measures import totals
 from feedlens.operators.frames import broadcast_if_small
 from feedlens.periods import Period
 
@@ -31,7 +31,8 @@ def standing_runs(log: DataFrame, job: str, slot: Column, days_back: int) -> Run
         .agg(F.max(F.struct("started_at", "run_id", "scheduled_at")).alias("run"))
         .select("run.*")
     )
-    count, first, last = runs.agg(F.count("*"), F.min("scheduled_at"), F.max("scheduled_at")).first()
+    extent = runs.selectExpr("count(*)", "min(scheduled_at)", "max(scheduled_at)")
+    count, first, last = extent.first()
     if count == 0:
         return Runs(runs, 0, Period(datetime.max, datetime.max))
     return Runs(runs, count, Period(Period.days_before(first, days_back).start, last))
@@ -64,7 +65,7 @@ def metrics_as_seen(
     names = partials.columns[-len(counts) :]
     increments = partials.groupBy(period, "started_at").agg(
         F.count("user_id").alias(users),
-        *(total(F.when(F.col("carries_counts"), F.col(name))).alias(name) for name in names),
+        *totals(*names, where="carries_counts"),
     )
     until_start = Window.partitionBy(period).orderBy("started_at")
     return (
@@ -84,22 +85,19 @@ def _with_first_sighting(
     Most events arrive before their period is first read and cost one lookup. Only the others
     search the gaps between later starts.
     """
-    first_starts = readings.groupBy(period).agg(F.min("started_at").alias("first_start"))
-    gaps = readings.select(
-        F.col(period).alias("gap_period"),
-        F.lag("started_at").over(Window.partitionBy(period).orderBy("started_at")).alias("after"),
-        F.col("started_at").alias("until"),
+    first_starts = readings.groupBy(period).agg(F.expr("min(started_at) AS first_start"))
+    gaps = readings.selectExpr(
+        f"{period} AS gap_period",
+        f"lag(started_at) OVER (PARTITION BY {period} ORDER BY started_at) AS gap_start",
+        "started_at AS gap_end",
     )
-    loaded_at, first_start = F.col("loaded_at"), F.col("first_start")
-    is_late = loaded_at > first_start
-    in_gap = (
-        (F.when(is_late, F.col(period)) == F.col("gap_period"))
-        & (loaded_at > F.col("after"))
-        & (loaded_at <= F.col("until"))
+    in_gap = F.expr(
+        f"IF(loaded_at > first_start, {period}, NULL) = gap_period"
+        " AND loaded_at > gap_start AND loaded_at <= gap_end"
     )
     return (
         events.join(broadcast_if_small(first_starts, max_readings), period)
         .join(broadcast_if_small(gaps, max_readings), in_gap, "left")
-        .select(*events.columns, F.when(is_late, F.col("until")).otherwise(first_start).alias("seen_at"))
-        .where(F.col("seen_at").isNotNull())
+        .selectExpr(*events.columns, "IF(loaded_at > first_start, gap_end, first_start) AS seen_at")
+        .where("seen_at IS NOT NULL")
     )

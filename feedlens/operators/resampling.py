@@ -1,22 +1,21 @@
 """Samples of an exact size drawn with replacement, and Welch tests on many such samples."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.hashing import random_key
+from feedlens.functions.measures import totals
 from feedlens.operators.frames import broadcast_if_small, for_each
-from feedlens.operators.ranking import with_offsets
-from feedlens.operators.significance import compare_means
+from feedlens.operators.ranking import total_before, with_offsets
+from feedlens.operators.significance import welch_test
+from feedlens.session import materialize
 
 P_VALUE_BINS = 50
 
 _NUMBERING_BLOCKS = 4096
 
-# A group has fewer than four strips per row, and every row can begin in the middle of one.
-_MAX_ENTRIES_PER_ROW = 5
-
 
 def draw_with_replacement(
     population: DataFrame,
@@ -29,101 +28,87 @@ def draw_with_replacement(
 ) -> DataFrame:
     """For each group, ``sample_size`` and ``replicate``, draw that many rows, numbered by ``draw``.
 
-    A row's chance is proportional to its ``weight``. ``identity`` must tell the rows of a group
-    apart, and ``population`` should be materialized, as it is read more than once.
+    A row's chance is proportional to its ``weight``. Rows of a group that agree in ``identity``
+    must be interchangeable. ``population`` is read more than once, so materialize it first.
 
     The rows of a group are laid end to end and every draw hashes to a position on that line. To
     find the row at a position with an equi-join, the line is cut into strips about half as long
-    as the average row, and each row is listed under the strips that it overlaps.
+    as the average row, and each row is listed under the strips that it overlaps. Strips are
+    numbered consecutively across groups, which lets Spark look them up in a plain array.
     """
-    groups, rows = population.select(F.count_distinct(*by), F.count("*")).first()
-    entries, draws = _entries(population, by, identity), _draws(population, by, sizes, replicates, seed)
-    entry_count, draw_count = rows * _MAX_ENTRIES_PER_ROW, groups * replicates * sum(sizes)
+    lines = materialize(
+        population.groupBy(*by)
+        .agg(F.expr("sum(weight) AS length"), F.expr("count(*) AS members"))
+        .selectExpr("*", "greatest(length div (2 * members), 1) AS strip_length")
+        .selectExpr("*", "(length - 1) div strip_length + 1 AS strips")
+        .withColumn("first_strip", total_before("strips", by=[], order=by))
+    )
+    groups, members, strips = lines.agg(F.count("*"), *totals("members", "strips")).first()
+    entries = _strip_entries(population, by, identity, broadcast_if_small(lines, groups))
+    draws = _positions(lines, by, sizes, replicates, seed)
+    entry_count, draw_count = members + strips, groups * replicates * sum(sizes)
     if entry_count <= draw_count:
         entries = broadcast_if_small(entries, entry_count)
     else:
         draws = broadcast_if_small(draws, draw_count)
-    into_row = F.col("position") - F.col("offset")
     return (
-        draws.join(entries, [*by, "strip"])
-        .where((into_row >= 0) & (into_row < F.col("weight")))
-        .select("sample_size", "replicate", "draw", *population.drop("weight").columns)
+        draws.join(entries, "strip")
+        .where("position >= offset AND position < offset + weight")
+        .drop("strip", "position", "offset", "weight")
     )
 
 
-def _entries(population: DataFrame, by: Sequence[str], identity: Sequence[str]) -> DataFrame:
+def _strip_entries(
+    population: DataFrame, by: Sequence[str], identity: Sequence[str], lines: DataFrame
+) -> DataFrame:
     block = F.pmod(F.xxhash64(*identity), _NUMBERING_BLOCKS)
-    first, last = F.col("offset"), F.col("offset") + F.col("weight") - 1
+    overlapped = f"sequence({_strip_at('offset')}, {_strip_at('offset + weight - 1')})"
     return (
         with_offsets(population, by, block, identity)
-        .withColumn("strip_length", _strip_length())
-        .withColumn("strip", F.explode(F.sequence(_strip_at(first), _strip_at(last))))
-        .select(*population.columns, "offset", "strip")
+        .join(lines, list(by))
+        .selectExpr(*population.drop(*by).columns, "offset", f"explode({overlapped}) AS strip")
     )
 
 
-def _draws(
-    population: DataFrame, by: Sequence[str], sizes: Sequence[int], replicates: int, seed: int
+def _positions(
+    lines: DataFrame, by: Sequence[str], sizes: Sequence[int], replicates: int, seed: int
 ) -> DataFrame:
-    groups = population.groupBy(*by).agg(
-        F.sum("weight").alias("total_weight"), F.count("*").alias("total_rows")
-    )
-    # The rows are tiny until they are exploded, so Spark must be told to use every core.
-    cores = population.sparkSession.sparkContext.defaultParallelism
+    sample = [*by, "sample_size", "replicate"]
+    # The rows are few until they are exploded, so Spark must be told to use every core.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     return (
-        for_each(groups, ["sample_size"], zip(sizes))
-        .withColumn("replicate", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicates - 1))))
-        .withColumns(
-            {
-                "strip_length": _strip_length(),
-                "sample_key": random_key(seed, *by, "sample_size", "replicate"),
-            }
-        )
+        for_each(lines, ["sample_size"], zip(sizes))
+        .selectExpr("*", f"explode(sequence(0L, {replicates - 1:d})) AS replicate")
+        .withColumn("sample_key", random_key(seed, *sample))
         .repartition(cores, "replicate")
-        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.col("sample_size") - 1)))
-        .withColumn("position", F.pmod(F.xxhash64("sample_key", "draw"), F.col("total_weight")))
-        .withColumn("strip", _strip_at(F.col("position")))
+        .selectExpr("*", "explode(sequence(0, sample_size - 1)) AS draw")
+        .selectExpr("*", "pmod(xxhash64(sample_key, draw), length) AS position")
+        .selectExpr(*sample, "draw", "position", f"{_strip_at('position')} AS strip")
     )
 
 
-def _strip_length() -> Column:
-    return F.greatest(F.expr("total_weight div (2 * total_rows)"), F.lit(1))
-
-
-def _strip_at(position: Column) -> Column:
-    return F.call_function("div", position, F.col("strip_length"))
+def _strip_at(position: str) -> str:
+    return f"first_strip + ({position}) div strip_length"
 
 
 def resampled_tests(
-    cells: DataFrame,
-    by: Sequence[str],
-    metrics: Mapping[str, Column],
-    *,
-    sizes: Sequence[int],
-    replicates: int,
-    seed: int,
+    samples: DataFrame, by: Sequence[str], *, sizes: Sequence[int], replicates: int, seed: int
 ) -> DataFrame:
-    """Welch tests of ``metrics`` on fresh draws of units from both sides of each comparison.
+    """A `welch_test` per comparison, ``sample_size`` and ``replicate``, on fresh draws of values.
 
-    There is a row per comparison, ``sample_size`` and ``replicate``, with a struct per metric as in
-    `compare_means`. Comparisons that lack a side have no rows.
+    ``samples`` must be weighted, materialized and free of null values. Comparisons that lack a
+    side have no rows.
     """
     drawn = draw_with_replacement(
-        cells.withColumns(dict(metrics)),
+        samples.select(*by, "treated", "value", "weight"),
         [*by, "treated"],
-        ["likes", "views"],
+        ["value"],
         sizes=sizes,
         replicates=replicates,
         seed=seed,
     )
-    has_both_sides = (F.count("*") == 2 * F.col("sample_size")).alias("has_both_sides")
-    tests = compare_means(
-        drawn,
-        [*by, "sample_size", "replicate"],
-        {name: F.col(name) for name in metrics},
-        also=[has_both_sides],
-    )
-    return tests.where("has_both_sides").drop("has_both_sides")
+    tests = welch_test(drawn, [*by, "sample_size", "replicate"])
+    return tests.where("n_control > 0 AND n_treatment > 0")
 
 
 def p_value_histogram(tests: DataFrame, by: Sequence[str], bins: int = P_VALUE_BINS) -> DataFrame:
@@ -131,13 +116,12 @@ def p_value_histogram(tests: DataFrame, by: Sequence[str], bins: int = P_VALUE_B
 
     An undefined test counts as a p-value of 1.
     """
-    filled_bin = F.least(F.floor(bins * F.col("p_value")), F.lit(bins - 1)).cast("int")
-    counts = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
+    filled_bin = f"int(least(floor({bins:d} * coalesce(p_value, 1)), {bins - 1})) AS bin"
     return (
-        tests.groupBy(*by, filled_bin.alias("bin"))
+        tests.groupBy(*by, F.expr(filled_bin))
         .count()
         .groupBy(*by)
-        .agg(counts.alias("counts"))
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .select(*by, "bin", F.coalesce(F.try_element_at("counts", "bin"), F.lit(0)).alias("tests"))
+        .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS counts"))
+        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
+        .selectExpr(*by, "bin", "coalesce(try_element_at(counts, bin), 0) AS tests")
     )

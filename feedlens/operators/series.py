@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import minutes, quarter_hour, seconds_between, time_label
-from feedlens.functions.measures import change_pct, ctr, likes, total, views
+from feedlens.functions.measures import change_pct, ctr, likes, totals, views
 from feedlens.operators.frames import for_each, to_long
 
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
@@ -25,22 +25,20 @@ def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
     ``user_id`` is set on feed events only, since only the feed's users are monitored.
     """
-    times = ["time", "loaded_at"]
-    from_feed = feed.select(*times, F.lit(False).alias("is_message"), "user_id", "action")
-    from_messenger = messages.select(*times, F.lit(True).alias("is_message"), "receiver_id")
+    from_feed = feed.selectExpr("time", "loaded_at", "false AS is_message", "user_id", "action")
+    from_messenger = messages.selectExpr("time", "loaded_at", "true AS is_message", "receiver_id")
     events = from_feed.unionByName(from_messenger, allowMissingColumns=True)
     return events.select("*", quarter_hour())
 
 
 def app_counts() -> list[Column]:
     """Aggregates over `app_events`: everything additive that the monitored metrics need."""
-    is_message = F.col("is_message")
     return [
-        F.count_if(~is_message).alias("feed_events"),
+        F.expr("count_if(NOT is_message) AS feed_events"),
         views(),
         likes(),
-        F.count_if(is_message).alias("messages_sent"),
-        F.count("receiver_id").alias("messages_received"),
+        F.expr("count_if(is_message) AS messages_sent"),
+        F.expr("count(receiver_id) AS messages_received"),
     ]
 
 
@@ -55,7 +53,7 @@ def app_quarter_hours(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def with_both_services(quarter_hours: DataFrame) -> DataFrame:
     """The quarter hours in which neither service was silent; only these are monitored."""
-    return quarter_hours.where((F.col("feed_events") > 0) & (F.col("messages_sent") > 0))
+    return quarter_hours.where("feed_events > 0 AND messages_sent > 0")
 
 
 def monitored_points(quarter_hours: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -82,16 +80,17 @@ def with_history(points: DataFrame, series: Sequence[str] = ("metric",)) -> Data
             "history": F.collect_list(F.col("value").cast("double")).over(before),
             "recent": F.collect_list(F.struct("ts", "value")).over(charted),
         }
-    ).withColumn("change_pct", change_pct(F.col("value"), F.col("previous")))
+    ).withColumn("change_pct", change_pct("value", "previous"))
 
 
 def chart_points(points: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``recent`` points of each given point as rows, with ``points_back`` 0 for the newest."""
-    return points.select(
-        *keys, F.posexplode(F.reverse("recent")).alias("points_back", "point")
-    ).withColumns(
-        {"ts": F.col("point.ts"), "hm": time_label("point.ts"), "value": F.col("point.value")}
-    ).drop("point")
+    newest_first = F.expr("posexplode(reverse(recent)) AS (points_back, point)")
+    return (
+        points.select(*keys, newest_first)
+        .select("*", "point.ts", time_label("point.ts").alias("hm"), "point.value")
+        .drop("point")
+    )
 
 
 def silent_spans(quarter_hours: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def silent_spans(quarter_hours: DataFrame) -> DataFrame:
         .agg(
             F.min(F.when(is_active, ts_end).otherwise(F.col("ts"))).alias("start_ts"),
             F.max("next_ts").alias("end_ts"),
-            total(F.when(~is_active, F.col("other_rows"))).alias("other_rows"),
+            *totals("other_rows", where="NOT is_active"),
         )
         .withColumn("quarters", (seconds / (15 * 60)).cast("long"))
         .where(F.col("quarters") > 0)

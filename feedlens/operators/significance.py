@@ -1,63 +1,59 @@
 """Two-sample tests, any number of them in one pass.
 
-A table of *samples* has the columns ``by``, which tell one test from another, and ``treated``,
-``value`` and ``weight``, the number of times the value occurs. Null values are skipped. Results
-always describe the treatment relative to the control.
+A table of *samples* has the columns ``by``, which tell one test from another, ``treated`` and
+``value``. It may also have a ``weight``, the number of times that the value occurs. Null values
+are skipped. Results always describe the treatment relative to the control.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.distributions import normal_tail, student_t_two_sided
 from feedlens.functions.measures import total, totals
-from feedlens.functions.statistics import moments, welch
+from feedlens.functions.statistics import moments
 from feedlens.operators.ranking import log_scale_block, total_before
 
 SIZES = ("n_control", "n_treatment")
 TESTS = ("welch", "mann_whitney")
 
 
-def compare_means(
-    rows: DataFrame,
-    by: Sequence[str],
-    metrics: Mapping[str, Column],
-    weight: Column | None = None,
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    """Welch tests of several metrics of the same rows, beside any other aggregates in ``also``.
+def side_moments(weight: str | None) -> list[Column]:
+    """Aggregates over samples: the `moments` of the ``control`` and of the ``treatment``."""
+    return [
+        *moments("IF(treated, NULL, value)", weight, "control"),
+        *moments("IF(treated, value, NULL)", weight, "treatment"),
+    ]
 
-    Each metric becomes a struct column with the fields of `welch` and ``p_two_sided``.
-    """
-    treated = F.col("treated")
-
-    def sides(name: str) -> Column:
-        control = moments(F.when(~treated, F.col(name)), weight).alias("control")
-        treatment = moments(F.when(treated, F.col(name)), weight).alias("treatment")
-        return F.struct(control, treatment).alias(name)
 
-    def with_p_value(test: Column) -> Column:
-        return test.withField("p_two_sided", student_t_two_sided(test["t"], test["df"]))
+def welch_test(samples: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    """The t-test for unequal variances (Welch, 1947), beside any other aggregates in ``also``.
 
+    Gives the `side_moments`, ``t``, ``df``, ``p_two_sided``, ``p_greater`` and ``p_less``. The
+    last five are null if a side has under two values or if neither side varies.
+    """
+    weight = "weight" if "weight" in samples.columns else None
     return (
-        rows.withColumns(dict(metrics))
-        .groupBy(*by)
-        .agg(*also, *(sides(name) for name in metrics))
-        .withColumns({m: welch(F.col(m)["control"], F.col(m)["treatment"]) for m in metrics})
-        .withColumns({name: with_p_value(F.col(name)) for name in metrics})
-    )
-
-
-def welch_test(samples: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Welch's unequal-variance t-test: the fields of `welch` and all three p-values."""
-    tested = compare_means(samples, by, {"value": F.col("value")}, F.col("weight"))
-    t, one_tail = F.col("t"), F.col("p_two_sided") / 2
-    return tested.select(*by, "value.*").withColumns(
-        {
-            "p_greater": F.when(t > 0, one_tail).otherwise(1 - one_tail),
-            "p_less": F.when(t < 0, one_tail).otherwise(1 - one_tail),
-        }
+        samples.groupBy(*by)
+        .agg(*side_moments(weight), *also)
+        .selectExpr(
+            "*",
+            "try_divide(var_control, n_control) AS a",
+            "try_divide(var_treatment, n_treatment) AS b",
+        )
+        .selectExpr(
+            "* EXCEPT (a, b)",
+            "try_divide(mean_treatment - mean_control, sqrt(a + b)) AS t",
+            "IF(a + b > 0, pow(a + b, 2) / (a * a / (n_control - 1) + b * b / (n_treatment - 1)),"
+            " NULL) AS df",
+        )
+        .withColumn("p_two_sided", student_t_two_sided("t", "df"))
+        .selectExpr(
+            "*",
+            "IF(t > 0, p_two_sided / 2, 1 - p_two_sided / 2) AS p_greater",
+            "IF(t < 0, p_two_sided / 2, 1 - p_two_sided / 2) AS p_less",
+        )
     )
 
 
@@ -67,22 +63,24 @@ def mann_whitney_test(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     ``u`` is exact. The p-values use the normal approximation with tie and continuity corrections,
     and are null if a side is empty or all values are equal.
     """
-    n_control, n_treatment = F.col("n_control").cast("double"), F.col("n_treatment")
-    pairs, n = n_control * n_treatment, n_control + n_treatment
-    variance = pairs / 12 * (n + 1 - F.try_divide("ties", n * (n - 1)))
-    deviation = F.when((pairs > 0) & (F.col("distinct_values") > 1), F.sqrt(variance))
-    excess = F.col("u") - pairs / 2
-    doubled = 2 * F.least("p_greater", "p_less")
     return (
         _rank_sums(samples, by)
-        .withColumns(
-            {
-                "p_greater": normal_tail(F.try_divide(excess - 0.5, deviation)),
-                "p_less": normal_tail(F.try_divide(-excess - 0.5, deviation)),
-            }
+        .selectExpr("*", "double(n_control) * n_treatment AS pairs", "n_control + n_treatment AS n")
+        .selectExpr(
+            "*",
+            "IF(pairs > 0 AND distinct_values > 1, sqrt(pairs / 12 * (n + 1 - ties / n / (n - 1))),"
+            " NULL) AS deviation",
+        )
+        .withColumn("p_greater", normal_tail("try_divide(u - pairs / 2 - 0.5, deviation)"))
+        .withColumn("p_less", normal_tail("try_divide(pairs / 2 - u - 0.5, deviation)"))
+        .selectExpr(
+            *by,
+            *SIZES,
+            "u",
+            "nvl2(deviation, least(2 * p_greater, 2 * p_less, 1), NULL) AS p_two_sided",
+            "p_greater",
+            "p_less",
         )
-        .withColumn("p_two_sided", F.when(doubled > 1, 1.0).otherwise(doubled))
-        .select(*by, *SIZES, "u", "p_two_sided", "p_greater", "p_less")
     )
 
 
@@ -92,23 +90,21 @@ def _rank_sums(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     Equal values are merged and cut into narrow blocks. Wins within a block are counted where the
     block lies; wins over lower blocks then follow from the blocks' sizes alone.
     """
-    treated, weight = F.col("treated"), F.when(F.col("value").isNotNull(), F.col("weight"))
-    n_control, n_treatment = F.col("n_control").cast("double"), F.col("n_treatment").cast("double")
-    tied = n_control + n_treatment
+    weight = "weight" if "weight" in samples.columns else "1"
     blocks = (
         samples.groupBy(*by, "value")
         .agg(
-            total(F.when(~treated, weight)).alias("n_control"),
-            total(F.when(treated, weight)).alias("n_treatment"),
+            total(weight, where="value IS NOT NULL AND NOT treated").alias("n_control"),
+            total(weight, where="value IS NOT NULL AND treated").alias("n_treatment"),
         )
-        .withColumn("block", log_scale_block(F.col("value")))
+        .withColumn("block", log_scale_block("value"))
         .withColumn("beaten", total_before("n_control", [*by, "block"], ["value"]))
         .groupBy(*by, "block")
         .agg(
             *totals(*SIZES),
-            F.sum(n_treatment * (F.col("beaten") + n_control / 2)).alias("u"),
-            F.sum(tied**3 - tied).alias("ties"),
-            F.count("value").alias("distinct_values"),
+            F.expr("sum(n_treatment * (beaten + n_control / 2)) AS u"),
+            F.expr("sum(pow(n_control + n_treatment, 3) - n_control - n_treatment) AS ties"),
+            F.expr("count(value) AS distinct_values"),
         )
     )
     return (
@@ -116,7 +112,7 @@ def _rank_sums(samples: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by)
         .agg(
             *totals(*SIZES, "ties", "distinct_values"),
-            F.sum(F.col("u") + n_treatment * F.col("beaten")).alias("u"),
+            F.expr("sum(u + double(n_treatment) * beaten) AS u"),
         )
     )
 
@@ -127,15 +123,15 @@ def both_tests(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     The two tests are shown on equal terms: no result unless both sides have two values or more
     and the statistic has any variance.
     """
+    is_defined = "least(n_control, n_treatment) >= 2 AND p_greater IS NOT NULL"
 
     def rows_of(results: DataFrame, test: str, statistic: str) -> DataFrame:
-        is_defined = (F.least(*SIZES) >= 2) & F.col("p_greater").isNotNull()
         shown = {"statistic": statistic, "p_greater": "p_greater", "p_less": "p_less"}
-        return results.select(
+        return results.selectExpr(
             *by,
-            F.lit(test).alias("test"),
+            f"'{test}' AS test",
             *SIZES,
-            *(F.when(is_defined, F.col(column)).alias(name) for name, column in shown.items()),
+            *(f"IF({is_defined}, {column}, NULL) AS {name}" for name, column in shown.items()),
         )
 
     return rows_of(welch_test(samples, by), "welch", "t").unionByName(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.clock import event_date
 from feedlens.functions.hashing import hash_bucket
-from feedlens.functions.measures import ctr, likes, totals, views
+from feedlens.functions.measures import ctr, likes, total, totals, views
 from feedlens.operators.activity import signed_in
 from feedlens.operators.frames import broadcast_if_small, for_each
 from feedlens.periods import Period
@@ -50,7 +50,7 @@ class Plans:
         return self.table.select("experiment")
 
     def events(self, feed: DataFrame) -> DataFrame:
-        """Feed events, once for each ``experiment`` and side whose arm and dates they fit."""
+        """Feed events with their ``event_date``, once for each ``experiment`` and side they fit."""
         sides = for_each(self.table, ["treated"], [(False,), (True,)])
         return self._match(feed, sides.withColumn("exp_group", _arm_of_side()))
 
@@ -61,8 +61,9 @@ class Plans:
 
     def _match(self, feed: DataFrame, arms: DataFrame) -> DataFrame:
         return (
-            feed.join(broadcast_if_small(arms, 2 * self.count), "exp_group")
-            .where(event_date().between(F.col("start_date"), F.col("end_date")))
+            feed.select("*", event_date())
+            .join(broadcast_if_small(arms, 2 * self.count), "exp_group")
+            .where("event_date BETWEEN start_date AND end_date")
             .drop("start_date", "end_date", *PAIR)
         )
 
@@ -74,7 +75,7 @@ def paired(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
 
 
 def _arm_of_side() -> Column:
-    return F.when(F.col("treated"), F.col("treatment_group")).otherwise(F.col("control_group"))
+    return F.expr("IF(treated, treatment_group, control_group)")
 
 
 def experiment_units(feed: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
@@ -94,51 +95,45 @@ def to_cells(units: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
 
 def with_views(df: DataFrame) -> DataFrame:
     """The units or cells whose CTR is defined."""
-    return df.where(F.col("views") > 0)
+    return df.where("views > 0")
 
 
 def to_trials(cells: DataFrame) -> DataFrame:
     """Cells with views as ``hits`` and ``misses``. Likes beyond the views count as no more hits."""
-    hits = F.least("likes", "views")
-    return with_views(cells).select(
-        "exp_group", hits.alias("hits"), (F.col("views") - hits).alias("misses"), "weight"
+    return with_views(cells).selectExpr(
+        "exp_group", "least(likes, views) AS hits", "greatest(views - likes, 0) AS misses", "weight"
     )
 
 
 def with_arm_totals(df: DataFrame, by: Sequence[str], max_arms: int) -> DataFrame:
     """Give units or cells the ``arm_likes`` and ``arm_views`` of the arm that ``by`` names."""
-    return _with_totals(df, by, max_arms, "arm", _weight(df))
+    return _with_totals(df, by, max_arms, prefix="arm", where="true")
 
 
 def with_control_totals(df: DataFrame, by: Sequence[str], max_comparisons: int) -> DataFrame:
     """Give both sides of each comparison its ``control_likes`` and ``control_views``."""
-    return _with_totals(df, by, max_comparisons, "control", F.when(~F.col("treated"), _weight(df)))
-
-
-def _weight(df: DataFrame) -> Column:
-    return F.col("weight") if "weight" in df.columns else F.lit(1)
+    return _with_totals(df, by, max_comparisons, prefix="control", where="NOT treated")
 
 
 def _with_totals(
-    df: DataFrame, by: Sequence[str], max_groups: int, prefix: str, weight: Column
+    df: DataFrame, by: Sequence[str], max_groups: int, prefix: str, where: str
 ) -> DataFrame:
+    weight = "weight" if "weight" in df.columns else "1"
     sums = [
-        F.sum(weight * F.col(name)).cast("double").alias(f"{prefix}_{name}")
+        total(f"double({weight} * {name})", where).alias(f"{prefix}_{name}")
         for name in ("likes", "views")
     ]
     return df.join(broadcast_if_small(df.groupBy(*by).agg(*sums), max_groups), list(by))
 
 
-def smoothed_ctr(strength: Column | float = SMOOTHING_STRENGTH) -> Column:
+def smoothed_ctr(strength: float | str = SMOOTHING_STRENGTH) -> Column:
     """``(likes + strength * g) / (views + strength)``, ``g`` being the arm's pooled CTR.
 
     Needs `with_arm_totals`. It is one division of whole numbers, so values that are equal on
     paper are equal here, and a test can tell an arm that does not vary from rounding noise.
     """
-    arm_likes, arm_views = F.col("arm_likes"), F.col("arm_views")
-    return F.try_divide(
-        F.col("likes") * arm_views + strength * arm_likes, (F.col("views") + strength) * arm_views
-    ).alias("smoothed_ctr")
+    numerator = f"likes * arm_views + {strength} * arm_likes"
+    return F.expr(f"try_divide({numerator}, (views + {strength}) * arm_views) AS smoothed_ctr")
 
 
 def linearized_likes() -> Column:
@@ -146,10 +141,8 @@ def linearized_likes() -> Column:
 
     Needs `with_control_totals`, and is one division for the same reason as `smoothed_ctr`.
     """
-    control_likes, control_views = F.col("control_likes"), F.col("control_views")
-    return F.try_divide(
-        F.col("likes") * control_views - F.col("views") * control_likes, control_views
-    ).alias("linearized_likes")
+    numerator = "likes * control_views - views * control_likes"
+    return F.expr(f"try_divide({numerator}, control_views) AS linearized_likes")
 
 
 def hash_buckets(units: DataFrame, by: Sequence[str], buckets: int = HASH_BUCKETS) -> DataFrame:

@@ -1 +1 @@
-"""Datasets for dashboards. Those that are stored go under ``dashboards``; a refresh replaces them."""
+"""Datasets for dashboards. Stored ones go under ``dashboards``, and a refresh replaces them."""

@@ -12,7 +12,7 @@ from feedlens.operators.bootstrap import REPLICATES
 from feedlens.operators.comparisons import raw_and_linearized_tests, segment_tests
 from feedlens.operators.descriptive import histogram, to_samples
 from feedlens.operators.frames import complete, for_each, literal_rows
-from feedlens.operators.readout import Readout
+from feedlens.operators.readout import Readout, is_diagnostic
 from feedlens.operators.significance import SIZES, welch_test
 from feedlens.operators.units import (
     PAIR,
@@ -25,7 +25,7 @@ from feedlens.operators.units import (
 )
 from feedlens.plans.defaults import AB_END, AB_PAIR, AB_PAIRS, AB_START, SEED
 from feedlens.plans.experiments.inputs import read_arms, read_pair_cells, read_pair_units
-from feedlens.session import materialize, output_folder
+from feedlens.session import materialize, output_folder, run_together
 from feedlens.sinks.datasets import replace_datasets
 
 SCORECARD_ROWS = (
@@ -56,18 +56,25 @@ def ab_test_scorecard(
     Under ``ab_test`` it also publishes what an analyst reads beside the scorecard: a count and a
     preview of the units, summaries and histograms of every metric, and the Poisson bootstrap.
     """
+    folder = f"{output_folder(spark, output_dir)}/ab_test"
     units = materialize(paired(read_pair_units(spark, data_dir, start, end, [pair]), [pair]))
     readout = Readout.of(units, PAIR, 1, replicates, seed)
-    rows = literal_rows(spark, ["metric", "test"], SCORECARD_ROWS)
-    published = replace_datasets(
-        {
-            "unit_preview": units.orderBy("exp_group", "user_id").limit(_PREVIEW_ROWS),
-            **readout.supporting_tables(),
-            "scorecard": complete(readout.tests().drop(*PAIR), rows, SIZES).select("*", verdict(alpha)),
-        },
-        f"{output_folder(spark, output_dir)}/ab_test",
-    )
-    return published["scorecard"]
+
+    def publish_tests() -> DataFrame:
+        tests = materialize(readout.tests().drop(*PAIR))
+        rows = literal_rows(spark, ["metric", "test"], SCORECARD_ROWS)
+        outputs = {
+            "scorecard": complete(tests, rows, SIZES).select("*", verdict(alpha)),
+            "bootstrap_tests": tests.select("*", is_diagnostic()).where("is_diagnostic"),
+        }
+        return replace_datasets(outputs, folder)["scorecard"]
+
+    def publish_the_rest() -> None:
+        preview = units.orderBy("exp_group", "user_id").limit(_PREVIEW_ROWS)
+        replace_datasets({"unit_preview": preview, **readout.supporting_tables()}, folder)
+
+    scorecard, _ = run_together(spark, publish_tests, publish_the_rest)
+    return scorecard
 
 
 def linearized_likes_test(
@@ -98,11 +105,8 @@ def linearized_likes_test(
         rejects("p_ctr", alpha).alias("reject_ctr"),
         (F.abs("t_linearized") > F.abs("t_ctr")).alias("linearized_stronger"),
     )
-    samples = to_samples(
-        with_control_totals(cells, PAIR, len(pairs)),
-        [*PAIR, "exp_group"],
-        {"ctr": ctr(), "linearized_likes": linearized_likes()},
-    )
+    valued = with_control_totals(cells, PAIR, len(pairs)).select("*", ctr(), linearized_likes())
+    samples = to_samples(valued, [*PAIR, "exp_group"], ["ctr", "linearized_likes"])
     histograms = histogram(materialize(samples), [*PAIR, "metric"], ["exp_group"])
     published = replace_datasets(
         {"comparison": comparison, "histograms": histograms},
@@ -123,9 +127,7 @@ def smoothing_strength_tests(
 ) -> DataFrame:
     """Show how the verdict on smoothed CTR depends on the smoothing strength ``alpha``."""
     cells = with_arm_totals(read_pair_cells(spark, data_dir, start, end, [pair]), ["treated"], 2)
-    samples = for_each(cells, ["alpha"], zip(strengths)).withColumn(
-        "value", smoothed_ctr(F.col("alpha"))
-    )
+    samples = for_each(cells, ["alpha"], zip(strengths)).withColumn("value", smoothed_ctr("alpha"))
     tests = complete(welch_test(samples, ["alpha"]), literal_rows(spark, ["alpha"], zip(strengths)))
     return tests.select(
         "alpha", "mean_control", "mean_treatment", "t", "p_greater", "p_less", verdict(significance)
@@ -142,7 +144,9 @@ def segment_effect_tests(
     alpha: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
     """Test the effect on CTR within each gender, age and os, uncorrected for multiple tests."""
-    tests = segment_tests(paired(read_arms(spark, data_dir, start, end, pair), [pair]))
+    _, treatment = pair
+    events = read_arms(spark, data_dir, start, end, pair)
+    tests = segment_tests(events.withColumn("treated", F.col("exp_group") == treatment))
     return tests.select(
         "dimension",
         "segment",

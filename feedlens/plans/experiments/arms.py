@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import event_date
-from feedlens.functions.measures import ctr, likes, totals, views
+from feedlens.functions.measures import ctr, likes, pooled_ctr, totals, views
 from feedlens.operators.activity import feed_per_user, signed_in
 from feedlens.operators.descriptive import describe, histogram, to_samples
-from feedlens.operators.readout import cell_samples
+from feedlens.operators.readout import user_samples
 from feedlens.operators.units import (
     HASH_BUCKETS,
     PAIR,
@@ -40,7 +40,7 @@ def arm_daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("users"),
             *totals("views", "likes"),
-            ctr(F.sum("likes"), F.sum("views")).alias("pooled_ctr"),
+            pooled_ctr().alias("pooled_ctr"),
             F.avg(ctr()).alias("mean_user_ctr"),
         )
     )
@@ -96,7 +96,7 @@ def arm_metric_histograms(
     """Bin six per-user metrics for control and treatment, on edges that the two arms share."""
     units = read_pair_units(spark, data_dir, start, end, [pair])
     cells = materialize(paired(to_cells(units, ["exp_group", "posts"]), [pair]))
-    samples = materialize(cell_samples(cells, PAIR, max_comparisons=1))
+    samples = materialize(user_samples(cells, PAIR, max_comparisons=1))
     return histogram(samples, ["metric"], ["exp_group"], bins).withColumnRenamed("count", "users")
 
 
@@ -168,7 +168,7 @@ def post_arm_comparison(
     """Explain a result post by post: what each arm was shown, and how often it liked it."""
 
     def counts(side: str, arm: int) -> list[Column]:
-        in_arm = F.col("exp_group") == arm
+        in_arm = f"exp_group = {arm:d}"
         return [views(in_arm).alias(f"{side}_views"), likes(in_arm).alias(f"{side}_likes")]
 
     control, treatment = pair

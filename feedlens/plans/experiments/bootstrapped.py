@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.bootstrap import REPLICATES, bootstrap_ctr, difference_interval
-from feedlens.operators.readout import replicate_tests
-from feedlens.operators.significance import SIZES
+from feedlens.operators.significance import SIZES, both_tests
 from feedlens.operators.units import PAIR, Pair, experiment_units, to_cells
 from feedlens.plans.defaults import AB_END, AB_PAIR, AB_PAIRS, AB_START, SEED
 from feedlens.plans.experiments.inputs import read_arms, read_pair_cells
@@ -61,20 +60,17 @@ def bootstrap_replicate_tests(
     The p-values shrink as replicates are added; decide by `bootstrap_difference` instead.
     """
     cells = read_pair_cells(spark, data_dir, start, end, [pair])
-    resampled = materialize(bootstrap_ctr(cells, [*PAIR, "treated"], replicates, seed))
-
-    def of_side(treated: bool) -> Column:
-        return F.when(F.col("treated") == treated, F.col("ctr"))
-
-    one_row = resampled.groupBy(*PAIR).agg(
-        F.avg(of_side(False)).alias("mean_control"),
-        F.avg(of_side(True)).alias("mean_treatment"),
-        F.stddev_samp(of_side(False)).alias("sd_control"),
-        F.stddev_samp(of_side(True)).alias("sd_treatment"),
+    resampled = bootstrap_ctr(cells, [*PAIR, "treated"], replicates, seed)
+    samples = materialize(resampled.withColumnRenamed("ctr", "value"))
+    one_row = samples.groupBy(*PAIR).agg(
+        F.expr("avg(value) FILTER (WHERE NOT treated) AS mean_control"),
+        F.expr("avg(value) FILTER (WHERE treated) AS mean_treatment"),
+        F.expr("stddev_samp(value) FILTER (WHERE NOT treated) AS sd_control"),
+        F.expr("stddev_samp(value) FILTER (WHERE treated) AS sd_treatment"),
     )
     return (
-        replicate_tests(resampled, PAIR)
-        .where(F.least(*SIZES) > 0)
+        both_tests(samples, PAIR)
+        .where("n_control > 0 AND n_treatment > 0")
         .join(F.broadcast(one_row), list(PAIR))
         .select("test", *SIZES, *one_row.drop(*PAIR).columns, "statistic", "p_greater", "p_less")
     )

@@ -10,8 +10,8 @@ from feedlens.functions.statistics import SIGNIFICANCE_LEVEL, rejects, verdict
 from feedlens.operators.bootstrap import REPLICATES
 from feedlens.operators.comparisons import cumulative_tests, split_balance
 from feedlens.operators.descriptive import QUARTILES
-from feedlens.operators.frames import complete, for_each, to_long
-from feedlens.operators.readout import METRICS, Readout
+from feedlens.operators.frames import broadcast_if_small, complete, for_each, to_long
+from feedlens.operators.readout import METRICS, Readout, is_diagnostic
 from feedlens.operators.significance import (
     SIZES,
     TESTS,
@@ -22,14 +22,13 @@ from feedlens.operators.significance import (
 from feedlens.operators.units import (
     HASH_BUCKETS,
     UNIT_METRICS,
-    Plans,
     experiment_units,
     hash_buckets,
 )
 from feedlens.plans.defaults import SEED
 from feedlens.plans.experiments.inputs import read_planned
 from feedlens.session import materialize, output_folder, run_together
-from feedlens.sinks.datasets import publish_partitions, replace_partitions
+from feedlens.sinks.datasets import replace_partitions
 
 SIDE = ("experiment", "treated")
 
@@ -43,8 +42,12 @@ def experiment_user_metrics(
     """Store the likes, views, posts and CTR of every unit, split by experiment."""
     plans, feed = read_planned(spark, data_dir)
     units = experiment_units(plans.events_by_arm(feed), ["experiment", "exp_group"])
-    folder = f"{output_folder(spark, output_dir)}/experiment_units"
-    return publish_partitions(units, folder, "experiment")
+    path = f"{output_folder(spark, output_dir)}/experiment_units"
+    replace_partitions(units, path, "experiment")
+    # A partition with an empty name reads back as null.
+    stored = spark.read.schema(units.schema).parquet(path).fillna({"experiment": ""})
+    planned = broadcast_if_small(plans.experiments, plans.count)
+    return stored.join(planned, "experiment", "left_semi")
 
 
 def approx_arm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +74,18 @@ def welch_metric_tests(
 ) -> DataFrame:
     """Run Welch tests of views, likes, posts and CTR per user for every experiment."""
     samples, expected = _unit_samples(spark, data_dir)
-    tests = welch_test(samples, expected.columns).drop("var_control", "var_treatment")
-    return complete(tests, expected, SIZES).withColumn("reject", rejects("p_two_sided", alpha))
+    return complete(welch_test(samples, expected.columns), expected, SIZES).select(
+        *expected.columns,
+        *SIZES,
+        "mean_control",
+        "mean_treatment",
+        "t",
+        "df",
+        "p_two_sided",
+        "p_greater",
+        "p_less",
+        rejects("p_two_sided", alpha).alias("reject"),
+    )
 
 
 def mann_whitney_metric_tests(
@@ -88,8 +101,8 @@ def _unit_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """The samples of the four unit metrics, and every experiment and metric that needs a result."""
     plans, feed = read_planned(spark, data_dir)
     units = experiment_units(plans.events(feed), SIDE)
-    samples = to_long(units, SIDE, UNIT_METRICS).withColumn("weight", F.lit(1))
-    return samples, for_each(plans.experiments, ["metric"], zip(UNIT_METRICS))
+    expected = for_each(plans.experiments, ["metric"], zip(UNIT_METRICS))
+    return to_long(units, SIDE, UNIT_METRICS), expected
 
 
 def bucket_ctr_tests(
@@ -102,8 +115,8 @@ def bucket_ctr_tests(
     """Test pooled CTR through user-hash buckets, with both tests, for every experiment."""
     plans, feed = read_planned(spark, data_dir)
     per_bucket = hash_buckets(experiment_units(plans.events(feed), SIDE), SIDE, buckets)
-    samples = per_bucket.select(*SIDE, F.col("bucket_ctr").alias("value"), F.lit(1).alias("weight"))
-    tests = both_tests(materialize(samples), ["experiment"])
+    samples = materialize(per_bucket.selectExpr(*SIDE, "bucket_ctr AS value"))
+    tests = both_tests(samples, ["experiment"])
     expected = for_each(plans.experiments, ["test"], zip(TESTS))
     return complete(tests, expected, SIZES).select("*", verdict(alpha))
 
@@ -120,7 +133,7 @@ def cumulative_daily_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_balance_check(
     spark: SparkSession, data_dir: str, *, alpha: float = SIGNIFICANCE_LEVEL
 ) -> DataFrame:
-    """Check for every experiment whether its arms are equally large and whether they share users."""
+    """Check the split of every experiment: are its arms equally large, and do they share users?"""
     plans, feed = read_planned(spark, data_dir)
     balance = split_balance(plans.events(feed), ["experiment"])
     return complete(balance, plans.experiments, [*SIZES, "shared_users"]).withColumn(
@@ -140,26 +153,25 @@ def experiment_readouts(
     """Refresh the full readout of every experiment: summaries, histograms, bootstrap and tests.
 
     Each table under ``readouts`` is split by experiment. Planned experiments are replaced, and
-    those no longer planned are kept. Returns both tests of all seven metrics with their verdicts.
+    those no longer planned are kept. Returns both tests of every metric with their verdicts.
     """
     plans, feed = read_planned(spark, data_dir)
     units = materialize(experiment_units(plans.events(feed), [*SIDE, "exp_group"]))
     readout = Readout.of(units, ["experiment"], plans.count, replicates, seed)
-    expected = for_each(plans.experiments, ["metric", "test"], product(METRICS, TESTS))
-    tests = complete(readout.tests(), expected, SIZES).select("*", verdict(alpha))
-
     folder = f"{output_folder(spark, output_dir)}/readouts"
-    published, *_ = run_together(
-        spark,
-        partial(publish_partitions, tests, f"{folder}/tests", "experiment"),
-        *(
-            partial(_replace_experiments, table, plans, f"{folder}/{name}")
-            for name, table in readout.supporting_tables().items()
-        ),
-    )
-    return published
-
 
-def _replace_experiments(table: DataFrame, plans: Plans, path: str) -> None:
-    # An experiment without results is stored as a row of nulls, which displaces its old rows.
-    replace_partitions(complete(table, plans.experiments), path, "experiment")
+    def publish(name: str, table: DataFrame) -> None:
+        # An experiment without results is stored as a row of nulls, which displaces its old rows.
+        rows = complete(table, plans.experiments)
+        replace_partitions(rows, f"{folder}/{name}", "experiment", small=True)
+
+    def publish_tests() -> DataFrame:
+        expected = for_each(plans.experiments, ["metric", "test"], product(METRICS, TESTS))
+        tests = complete(readout.tests(), expected, SIZES)
+        tests = materialize(tests.select("*", verdict(alpha), is_diagnostic()))
+        publish("tests", tests)
+        return tests
+
+    supporting = [partial(publish, *named) for named in readout.supporting_tables().items()]
+    tests, *_ = run_together(spark, publish_tests, *supporting)
+    return tests

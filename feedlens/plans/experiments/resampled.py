@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.measures import ctr
 from feedlens.functions.statistics import SIGNIFICANCE_LEVEL, rejects
-from feedlens.operators.comparisons import side_sizes
+from feedlens.operators.comparisons import side_units
 from feedlens.operators.descriptive import histogram, to_samples
-from feedlens.operators.frames import complete, literal_rows, to_long
+from feedlens.operators.frames import complete, literal_rows
 from feedlens.operators.resampling import (
     draw_with_replacement,
     p_value_histogram,
     resampled_tests,
 )
-from feedlens.operators.significance import compare_means
+from feedlens.operators.significance import SIZES, side_moments
 from feedlens.operators.units import (
     PAIR,
     Pair,
@@ -31,7 +31,7 @@ from feedlens.operators.units import (
 )
 from feedlens.plans.defaults import AA_END, AA_PAIR, AA_START, AB_END, AB_PAIRS, AB_START, SEED
 from feedlens.plans.experiments.inputs import read_arms, read_pair_cells
-from feedlens.session import materialize, output_folder
+from feedlens.session import materialize, output_folder, run_together
 from feedlens.sinks.datasets import replace_dataset, replace_datasets
 
 AA_TESTS = 10_000
@@ -72,14 +72,14 @@ def aa_pvalues(
     seed: int = SEED,
 ) -> DataFrame:
     """List the resampled Welch tests of the A/A check. Columns end in the number of their arm."""
-    cells = with_views(read_pair_cells(spark, data_dir, start, end, [pair]))
+    samples = _ctr_samples(read_pair_cells(spark, data_dir, start, end, [pair]))
     first, second = pair
-    return _ctr_tests(cells, tests, sample_size, seed).select(
+    return _p_values(samples, tests, sample_size, seed).selectExpr(
         "replicate",
-        F.col("mean_control").alias(f"mean_{first}"),
-        F.col("mean_treatment").alias(f"mean_{second}"),
-        F.col("var_control").alias(f"var_{first}"),
-        F.col("var_treatment").alias(f"var_{second}"),
+        f"mean_control AS mean_{first}",
+        f"mean_treatment AS mean_{second}",
+        f"var_control AS var_{first}",
+        f"var_treatment AS var_{second}",
         "t",
         "p_value",
     )
@@ -105,39 +105,45 @@ def aa_split_check(
     under ``aa_check``.
     """
     folder = f"{output_folder(spark, output_dir)}/aa_check"
-    cells = with_views(read_pair_cells(spark, data_dir, start, end, [pair]))
-    p_values = replace_dataset(
-        _ctr_tests(cells, tests, sample_size, seed).select(*PAIR, "replicate", "t", "p_value"),
-        f"{folder}/p_values",
-    )
+    samples = _ctr_samples(read_pair_cells(spark, data_dir, start, end, [pair]))
+
+    def publish_ctr_histogram() -> None:
+        replace_dataset(histogram(samples, PAIR, ["exp_group"]), f"{folder}/ctr_histogram")
+
+    def publish_tests() -> DataFrame:
+        p_values = replace_dataset(
+            _p_values(samples, tests, sample_size, seed).select(*PAIR, "replicate", "t", "p_value"),
+            f"{folder}/p_values",
+        )
+        outputs = {
+            "p_value_histogram": p_value_histogram(p_values, PAIR),
+            "result": _rejection_rate(samples, p_values, pair, alpha),
+        }
+        return replace_datasets(outputs, folder)["result"]
+
+    result, _ = run_together(spark, publish_tests, publish_ctr_histogram)
+    return result
+
+
+def _rejection_rate(samples: DataFrame, p_values: DataFrame, pair: Pair, alpha: float) -> DataFrame:
     first, second = pair
-    arms = compare_means(cells, PAIR, {"ctr": ctr()}, F.col("weight")).select(*PAIR, "ctr.*")
+    arms = samples.groupBy(*PAIR).agg(*side_moments("weight"))
     outcomes = p_values.groupBy(*PAIR).agg(
         F.count("*").alias("tests"), F.count_if(F.col("p_value") <= alpha).alias("rejected")
     )
-    result = complete(
+    return complete(
         arms.join(outcomes, list(PAIR), "left"),
-        literal_rows(spark, PAIR, [pair]),
-        zeros=["n_control", "n_treatment", "tests", "rejected"],
-    ).select(
-        F.col("n_control").alias(f"users_{first}"),
-        F.col("n_treatment").alias(f"users_{second}"),
-        F.col("mean_control").alias(f"mean_ctr_{first}"),
-        F.col("mean_treatment").alias(f"mean_ctr_{second}"),
+        literal_rows(samples.sparkSession, PAIR, [pair]),
+        zeros=[*SIZES, "tests", "rejected"],
+    ).selectExpr(
+        f"n_control AS users_{first}",
+        f"n_treatment AS users_{second}",
+        f"mean_control AS mean_ctr_{first}",
+        f"mean_treatment AS mean_ctr_{second}",
         "tests",
         "rejected",
-        F.try_divide(100 * F.col("rejected"), "tests").alias("rejection_pct"),
+        "try_divide(100 * rejected, tests) AS rejection_pct",
     )
-    ctr_samples = to_samples(cells, ["exp_group"], {"ctr": ctr()})
-    published = replace_datasets(
-        {
-            "ctr_histogram": histogram(ctr_samples, ["metric"], ["exp_group"]),
-            "p_value_histogram": p_value_histogram(p_values, PAIR),
-            "result": result,
-        },
-        folder,
-    )
-    return published["result"]
 
 
 def aa_pvalue_histograms(
@@ -151,29 +157,31 @@ def aa_pvalue_histograms(
     sample_size: int = AA_SAMPLE_SIZE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Run the A/A check on every pair of ``arms``; a sound pair has a flat histogram of p-values."""
+    """Run the A/A check on every pair of ``arms``; the p-values of a sound pair are flat."""
     pairs = list(combinations(sorted(arms), 2))
-    cells = with_views(read_pair_cells(spark, data_dir, start, end, pairs))
-    one_row_per_pair = cells.groupBy(*PAIR).agg(*side_sizes())
+    samples = _ctr_samples(read_pair_cells(spark, data_dir, start, end, pairs))
+    one_row_per_pair = samples.groupBy(*PAIR).agg(*side_units())
     return (
-        p_value_histogram(_ctr_tests(cells, tests, sample_size, seed), PAIR)
+        p_value_histogram(_p_values(samples, tests, sample_size, seed), PAIR)
         .join(F.broadcast(one_row_per_pair), list(PAIR))
-        .select(
-            F.col("control_group").alias("group_a"),
-            F.col("treatment_group").alias("group_b"),
+        .selectExpr(
+            "control_group AS group_a",
+            "treatment_group AS group_b",
             "bin",
-            F.col("n_control").alias("users_a"),
-            F.col("n_treatment").alias("users_b"),
+            "control_units AS users_a",
+            "treatment_units AS users_b",
             "tests",
         )
     )
 
 
-def _ctr_tests(cells: DataFrame, tests: int, sample_size: int, seed: int) -> DataFrame:
-    results = resampled_tests(
-        cells, PAIR, {"ctr": ctr()}, sizes=[sample_size], replicates=tests, seed=seed
-    )
-    return results.select(*PAIR, "replicate", "ctr.*").withColumnRenamed("p_two_sided", "p_value")
+def _ctr_samples(cells: DataFrame) -> DataFrame:
+    return with_views(cells).withColumn("value", ctr())
+
+
+def _p_values(samples: DataFrame, tests: int, sample_size: int, seed: int) -> DataFrame:
+    results = resampled_tests(samples, PAIR, sizes=[sample_size], replicates=tests, seed=seed)
+    return results.withColumnRenamed("p_two_sided", "p_value")
 
 
 def resampled_test_power(
@@ -190,15 +198,10 @@ def resampled_test_power(
 ) -> DataFrame:
     """Measure how often raw CTR and linearized likes detect the effect at each sample size."""
     cells = with_views(read_pair_cells(spark, data_dir, start, end, pairs))
-    metrics = {"ctr": ctr(), "linearized_likes": linearized_likes()}
-    results = resampled_tests(
-        materialize(with_control_totals(cells, PAIR, len(pairs))),
-        PAIR,
-        metrics,
-        sizes=sample_sizes,
-        replicates=tests,
-        seed=seed,
+    valued = with_control_totals(cells, PAIR, len(pairs)).select("*", ctr(), linearized_likes())
+    samples = materialize(to_samples(valued, [*PAIR, "treated"], ["ctr", "linearized_likes"]))
+    return (
+        resampled_tests(samples, [*PAIR, "metric"], sizes=sample_sizes, replicates=tests, seed=seed)
+        .groupBy(*PAIR, "sample_size", "metric")
+        .agg(F.avg(rejects("p_two_sided", alpha).cast("int")).alias("power"))
     )
-    keys = [*PAIR, "sample_size"]
-    rejections = {name: rejects(f"{name}.p_two_sided", alpha) for name in metrics}
-    return to_long(results, keys, rejections).groupBy(*keys, "metric").agg(F.avg("value").alias("power"))

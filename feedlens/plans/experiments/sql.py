@@ -26,7 +26,8 @@ _POOLED = """pooled AS (
              / nullif(sum(views) FILTER (NOT treated) OVER pair, 0) AS control_ctr,
            (likes + 5 * arm_ctr) / (views + 5) AS smoothed_ctr,
            likes - control_ctr * views AS linearized_likes
-    FROM sides WINDOW pair AS (PARTITION BY experiment), arm AS (PARTITION BY experiment, treated))"""
+    FROM sides
+    WINDOW pair AS (PARTITION BY experiment), arm AS (PARTITION BY experiment, treated))"""
 
 # The five primes of the XXH64 algorithm.
 _P1 = "11400714785074694791::UHUGEINT"
@@ -59,7 +60,8 @@ def _both_tests(samples: str, keys: str) -> str:
         return f"""
         SELECT {keys}, '{test}' AS test, n_control, n_treatment,
                if({defined}, {statistic}, NULL) AS statistic,
-               if({defined}, r.p_greater, NULL) AS p_greater, if({defined}, r.p_less, NULL) AS p_less
+               if({defined}, r.p_greater, NULL) AS p_greater,
+               if({defined}, r.p_less, NULL) AS p_less
         FROM ({results}) r"""
 
     welch_rows = rows("welch", "t", welch(samples, keys))

@@ -45,7 +45,9 @@ def message_export_load(
 def _store(parsed: DataFrame, folder: str, line_keys: Sequence[str]) -> None:
     spark, status = parsed.sparkSession, F.col("status")
     good = parsed.where(status == OK).drop("status", "raw_line").select("*", event_date())
-    bad = parsed.where(~status.isin(OK, HEADER)).select(*line_keys, "raw_line", status.alias("reason"))
+    bad = parsed.where(~status.isin(OK, HEADER)).selectExpr(
+        *line_keys, "raw_line", "status AS reason"
+    )
     run_together(
         spark,
         lambda: DatedTable(spark, f"{folder}/events", "event_date").append_new(good, line_keys),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens import files
 from feedlens.functions.clock import event_date
-from feedlens.functions.measures import ctr, likes, totals, views
+from feedlens.functions.measures import ctr, likes, pooled_ctr, totals, views
 from feedlens.operators.activity import USER_DAY, signed_in
 from feedlens.operators.quality import audit_feed, audit_messages, first_and_final_metrics
 from feedlens.periods import Period
@@ -24,10 +24,8 @@ def event_quality_audit(
     """Count missing values, unknown actions, repeats and late rows per event table and day."""
     feed = audit_feed(read_feed(spark, data_dir))
     messages = audit_messages(read_messages(spark, data_dir))
-    audit = feed.select(F.lit("feed").alias("source"), "*").unionByName(
-        messages.select(F.lit("messenger").alias("source"), "*")
-    )
-    return replace_dataset(audit, f"{output_folder(spark, output_dir)}/event_quality")
+    path = f"{output_folder(spark, output_dir)}/event_quality"
+    return replace_dataset(feed.unionByName(messages), path)
 
 
 def user_day_upsert(
@@ -68,7 +66,7 @@ def _fold_user_days(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*USER_DAY).agg(
         *totals("views", "likes"),
         F.count_distinct("post_id").alias("posts"),
-        ctr(F.sum("likes"), F.sum("views")),
+        pooled_ctr(),
         F.count_distinct("load").alias("loads"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
@@ -82,7 +80,8 @@ def late_bucket_repair(
     Quarter hours that ``feed_quarter_hours`` lacks are first stored as they were published, without
     their late rows. Those with late rows are then upserted; the others are left as they are.
     """
-    table = DatedTable(spark, f"{output_folder(spark, output_dir)}/feed_quarter_hours", "day")
+    path = f"{output_folder(spark, output_dir)}/feed_quarter_hours"
+    table = DatedTable(spark, path, "day", small=True)
     metrics = materialize(first_and_final_metrics(read_feed(spark, data_dir)))
     repaired = metrics.where(F.col("late_rows") > 0).withColumn("ctr", ctr())
 

@@ -115,11 +115,8 @@ def alert_run_replay(
         read_table(spark, data_dir, REPORT_RUNS), "alert_check", F.col("scheduled_at"), days_back=1
     )
     start_of_yesterday = F.date_sub(F.to_date("scheduled_at"), 1).cast("timestamp_ntz")
-    readings = (
-        checks.table.withColumn(
-            "ts", F.explode(F.sequence(start_of_yesterday, "scheduled_at", minutes(15)))
-        )
-    ).where(F.col("ts") + minutes(15) <= F.col("scheduled_at"))
+    closed = F.sequence(start_of_yesterday, F.col("scheduled_at") - minutes(15), minutes(15))
+    readings = checks.table.withColumn("ts", F.explode(closed))
     events = app_events(
         read_feed(spark, data_dir, checks.period), read_messages(spark, data_dir, checks.period)
     )
@@ -151,7 +148,8 @@ def _store_replayed(checks: DataFrame, judged: DataFrame, path: str) -> None:
         .groupBy(F.to_date("scheduled_at").alias("scheduled_date"), "scheduled_at", "run_id")
         .agg(F.sort_array(F.collect_list(alert)).alias("alerts"))
     )
-    DatedTable(checks.sparkSession, path, "scheduled_date").upsert(per_check, ["scheduled_at"])
+    table = DatedTable(checks.sparkSession, path, "scheduled_date", small=True)
+    table.upsert(per_check, ["scheduled_at"])
 
 
 def anomaly_backtest(

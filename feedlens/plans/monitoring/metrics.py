@@ -65,4 +65,5 @@ def monitored_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_service_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a service logged nothing, which the monitored series skip."""
-    return silent_spans(app_quarter_hours(read_feed(spark, data_dir), read_messages(spark, data_dir)))
+    feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
+    return silent_spans(app_quarter_hours(feed, messages))

@@ -39,7 +39,7 @@ def _with_history(points: str, series: str) -> str:
     FROM ({points}) WINDOW in_order AS (PARTITION BY {series} ORDER BY ts)"""
 
 
-def monitored_series_query(checks: str = "SELECT 0 AS run_id", sees: str = "true") -> str:
+def six_series(checks: str = "SELECT 0 AS run_id", sees: str = "true") -> str:
     """The six series per ``run_id`` of ``checks``, from the rows that satisfy ``sees``."""
     points = f"""
     SELECT run_id, ts,
@@ -57,9 +57,9 @@ def monitored_series_query(checks: str = "SELECT 0 AS run_id", sees: str = "true
 
 MONITORED_SERIES_SQL = f"""
 SELECT metric, ts, position, value, previous, change_pct, history, is_latest
-FROM ({monitored_series_query()})"""
+FROM ({six_series()})"""
 
-_CHECKED_SERIES = monitored_series_query(sees="time >= '2023-03-16' AND time < '2023-03-17 11:00:00'")
+_CHECKED_SERIES = six_series(sees="time >= '2023-03-16' AND time < '2023-03-17 11:00:00'")
 
 CHECKED_POINTS_SQL = f"""
 SELECT metric, ts, value, previous, change_pct, history FROM ({_CHECKED_SERIES}) WHERE is_latest"""
@@ -71,14 +71,15 @@ FROM ({_CHECKED_SERIES}) QUALIFY points_back < 20"""
 
 _CHECKS = """
     FROM report_runs WHERE job = 'alert_check' AND outcome = 'success'
-    QUALIFY row_number() OVER (PARTITION BY scheduled_at ORDER BY started_at DESC, run_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY scheduled_at ORDER BY started_at DESC, run_id DESC) = 1
+"""
 
 _SEEN_BY_CHECK = """loaded_at <= started_at AND time >= scheduled_at::DATE - 1
     AND time < time_bucket(INTERVAL 15 MINUTES, scheduled_at)"""
 
 REPLAYED_POINTS_SQL = f"""
 SELECT scheduled_at, metric, run_id, ts, value, history
-FROM ({monitored_series_query(_CHECKS, _SEEN_BY_CHECK)}) JOIN report_runs USING (run_id) WHERE is_latest"""
+FROM ({six_series(_CHECKS, _SEEN_BY_CHECK)}) JOIN report_runs USING (run_id) WHERE is_latest"""
 
 _OS_SERIES = f"""
     SELECT os, ts, unnest(['feed_users', 'views', 'likes', 'ctr']) AS metric,

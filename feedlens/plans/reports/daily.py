@@ -169,12 +169,8 @@ def feed_kpi_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         to_long(kpis, ["day"], list(FEED_CHART))
         .withColumns({"day_before": earlier(1), "week_before": earlier(7)})
-        .withColumns(
-            {
-                "day_change_pct": change_pct(F.col("value"), F.col("day_before")),
-                "week_change_pct": change_pct(F.col("value"), F.col("week_before")),
-            }
-        )
+        .withColumn("day_change_pct", change_pct("value", "day_before"))
+        .withColumn("week_change_pct", change_pct("value", "week_before"))
     )
 
 
@@ -203,6 +199,6 @@ def feed_report_reruns(
     ).select("report_date", "day", "run_id", "dau", "views", "likes", ctr())
 
     folder = f"{output_folder(spark, output_dir)}/feed_report_archive"
-    archive = DatedTable(spark, folder, "report_date")
+    archive = DatedTable(spark, folder, "report_date", small=True)
     archive.replace_dates(reports)
     return archive.read(reports.schema)

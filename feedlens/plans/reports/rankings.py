@@ -15,8 +15,8 @@ from feedlens.operators.activity import (
 from feedlens.operators.leaders import daily_top_posts, highest_mean_ctr, rolling_top_users
 from feedlens.periods import Period
 from feedlens.plans.defaults import APP_REPORT_DAYS, REPORT_DATE, TOP_K
-from feedlens.session import output_folder
-from feedlens.sinks.datasets import publish_partitions, replace_ranking_csv
+from feedlens.session import materialize, output_folder
+from feedlens.sinks.datasets import replace_partitions, replace_ranking_csv
 from feedlens.sources.tables import read_feed, read_messages
 
 
@@ -63,9 +63,10 @@ def top_posts_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = TOP_K
 ) -> DataFrame:
     """Rank the most liked posts of every day in the history, and store the lists by day."""
-    rankings = daily_top_posts(read_feed(spark, data_dir), k)
-    folder = f"{output_folder(spark, output_dir)}/top_posts_history"
-    return publish_partitions(rankings, folder, "day")
+    rankings = materialize(daily_top_posts(read_feed(spark, data_dir), k))
+    path = f"{output_folder(spark, output_dir)}/top_posts_history"
+    replace_partitions(rankings, path, "day", small=True)
+    return rankings
 
 
 def top_users_backfill(
@@ -81,5 +82,7 @@ def top_users_backfill(
         feed_per_user(read_feed(spark, data_dir), event_date()),
         sent_per_user(read_messages(spark, data_dir), event_date()),
     ).select("event_date", "user_id", "views", "likes")
-    folder = f"{output_folder(spark, output_dir)}/top_users_history"
-    return publish_partitions(rolling_top_users(user_days, days, k), folder, "report_date")
+    rankings = materialize(rolling_top_users(user_days, days, k))
+    path = f"{output_folder(spark, output_dir)}/top_users_history"
+    replace_partitions(rankings, path, "report_date", small=True)
+    return rankings

@@ -107,7 +107,8 @@ def welch(samples: str, keys: str) -> str:
                        (mean_treatment - mean_control) / sqrt(error) AS t,
                        error ** 2 / (error_control ** 2 / (n_control - 1)
                                      + error_treatment ** 2 / (n_treatment - 1)) AS df
-                FROM (SELECT {keys}, {side("control", "NOT treated")}, {side("treatment", "treated")}
+                FROM (SELECT {keys}, {side("control", "NOT treated")},
+                             {side("treatment", "treated")}
                       FROM {samples} GROUP BY {keys})))"""
 
 

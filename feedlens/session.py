@@ -62,7 +62,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_on_demand(df: DataFrame) -> Callable[[], DataFrame]:
-    """A function that materializes ``df`` when first called; concurrent callers share the result."""
+    """A function that materializes ``df`` when first called; all callers share the result."""
     lock, compute = Lock(), cache(lambda: materialize(df))
 
     def shared() -> DataFrame:

@@ -13,5 +13,5 @@ def append_alerts(alerts: DataFrame, charts: DataFrame, folder: str) -> None:
     a later check that found no newer point. Charts go first, so no alert is seen without one.
     """
     for name, rows, ts in (("alert_charts", charts, "alert_ts"), ("alerts", alerts, "ts")):
-        table = DatedTable(alerts.sparkSession, f"{folder}/{name}", "alert_date")
+        table = DatedTable(alerts.sparkSession, f"{folder}/{name}", "alert_date", small=True)
         table.append_new(rows.withColumn("alert_date", F.to_date(ts)), ["metric", ts])

@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from feedlens import files
-from feedlens.session import materialize, run_together
+from feedlens.session import run_together
 
 
 def replace_dataset(df: DataFrame, path: str) -> DataFrame:
@@ -22,25 +22,22 @@ def replace_datasets(datasets: Mapping[str, DataFrame], folder: str) -> dict[str
     return dict(zip(datasets, run_together(spark, *writes)))
 
 
-def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the partitions for which ``df`` has rows, and leave all others alone.
+def partitioned(df: DataFrame, columns: Sequence[str], small: bool) -> DataFrameWriter:
+    """A writer that splits ``df`` into a folder for each value of ``columns``.
 
-    Rebalancing gives a small partition a single file and spreads a large one over many tasks.
+    Say ``small`` only if a partition's size is bounded whatever the data, as that of a ranking is;
+    each then gets one file. Otherwise Spark spreads large partitions over as many tasks as they
+    need.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def publish_partitions(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """`replace_partitions`, computing ``df`` only once for both the table and the caller."""
-    rows = materialize(df)
-    replace_partitions(rows, path, *partition_by)
-    return rows
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    arranged = df.repartition(cores, *columns) if small else df.hint("rebalance", *columns)
+    return arranged.write.partitionBy(*columns)
+
+
+def replace_partitions(df: DataFrame, path: str, *columns: str, small: bool = False) -> None:
+    """Replace the partitions for which ``df`` has rows, and leave all others alone."""
+    writer = partitioned(df, columns, small).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
 
 
 def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from feedlens import files
 from feedlens.session import materialize, no_rows
-from feedlens.sinks.datasets import replace_partitions
+from feedlens.sinks.datasets import partitioned, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -18,18 +18,23 @@ class DatedTable:
 
     Every operation lists and reads only the dates that it concerns, so its cost does not grow
     with the table's age. There must be one writer at a time. Rows that are passed in may be
-    evaluated more than once; materialize them first if they are costly.
+    evaluated more than once; materialize them first if they are costly. See `partitioned` for
+    the meaning of ``small``.
     """
 
     spark: SparkSession
     path: str
     date_column: str
+    small: bool = False
 
     def dates(self) -> list[date]:
         """The stored dates, oldest first."""
         prefix = f"{self.date_column}="
-        folders = [name for name in files.children(self.spark, self.path) if name.startswith(prefix)]
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in folders]
+        return [
+            date.fromisoformat(name.removeprefix(prefix))
+            for name in files.children(self.spark, self.path)
+            if name.startswith(prefix)
+        ]
 
     def read(self, schema: StructType, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``dates``, or of all dates. A table not yet written has no rows."""
@@ -44,9 +49,9 @@ class DatedTable:
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose ``keys`` are not stored yet, and leave stored rows as they are."""
         if self.dates():
-            rows = rows.join(self._same_dates_as(rows), list(keys), "left_anti").select(rows.columns)
-        balanced = rows.hint("rebalance", self.date_column)
-        balanced.write.mode("append").partitionBy(self.date_column).parquet(self.path)
+            new = rows.join(self._same_dates_as(rows), list(keys), "left_anti")
+            rows = new.select(rows.columns)
+        partitioned(rows, [self.date_column], self.small).mode("append").parquet(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows with new ``keys`` and let the others take the stored rows' place."""
@@ -55,7 +60,7 @@ class DatedTable:
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates for which there are ``rows``."""
-        replace_partitions(rows, self.path, self.date_column)
+        replace_partitions(rows, self.path, self.date_column, small=self.small)
 
     def _same_dates_as(self, rows: DataFrame) -> DataFrame:
         return self.read(rows.schema, distinct_dates(rows, self.date_column))

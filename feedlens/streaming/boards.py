@@ -49,7 +49,7 @@ def stream_top_posts(
         newest = contenders.groupBy("post_id").agg(
             *(F.max(name).alias(name) for name in ("views", "likes", "last_time"))
         )
-        board = most_liked(newest, k).select("rank", "post_id", "views", "likes", ctr(), "last_time")
+        board = most_liked(newest.select("post_id", "views", "likes", ctr(), "last_time"), k)
         replace_dataset(last_board.leave(board, batch_id), path)
 
     writer = posts.writeStream.outputMode("update").foreachBatch(publish)

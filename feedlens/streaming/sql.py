@@ -3,7 +3,7 @@
 from feedlens.plans.monitoring.sql import (
     FEED_QUARTER_HOURS_SQL,
     MESSAGE_QUARTER_HOURS_SQL,
-    monitored_series_query,
+    six_series,
 )
 from feedlens.plans.sql import (
     ENGAGEMENT,
@@ -53,7 +53,7 @@ FROM (SELECT {QUARTER_HOUR} AS ts, count(*) AS events, count(DISTINCT user_id) A
 WHERE {_closed_by("feed_actions")}"""
 
 CLOSED_POINTS_SQL = f"""
-SELECT metric, ts, value, history FROM ({monitored_series_query(sees=_IN_TIME)})
+SELECT metric, ts, value, history FROM ({six_series(sees=_IN_TIME)})
 WHERE {_closed_by(_BOTH_TABLES)}"""
 
 LIVE_TOP_POSTS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import event_date, quarter_hour
-from feedlens.functions.measures import ctr, likes, totals, views
+from feedlens.functions.measures import likes, pooled_ctr, totals, views
 from feedlens.operators.activity import (
     USER_DAY,
     from_both_ends,
@@ -94,7 +94,7 @@ def stream_metrics_15m(
             .agg(
                 F.count(F.when(F.col("feed_events") > 0, user)).alias("feed_users"),
                 *totals("views", "likes"),
-                ctr(F.sum("likes"), F.sum("views")),
+                pooled_ctr(),
                 F.count(F.when(F.greatest(*messages) > 0, user)).alias("message_users"),
                 *totals(*messages),
             )

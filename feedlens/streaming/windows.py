@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from feedlens.functions.clock import quarter_hour, utc_instant
 from feedlens.functions.measures import ctr, likes, totals, views
 from feedlens.operators.isolation_forest import with_scores
-from feedlens.operators.quality import ALLOWED_LATENESS_MINUTES, missed_its_quarter_hour
+from feedlens.operators.quality import ALLOWED_LATENESS, IN_TIME
 from feedlens.operators.ranking import top_k
 from feedlens.operators.series import (
     HISTORY_POINTS,
@@ -42,18 +42,17 @@ def closed_quarter_hours(events: DataFrame, counts: Sequence[Column]) -> DataFra
     A quarter hour closes when a row arrives that both happened and was loaded after its allowed
     lateness ran out; a device with a fast clock cannot close it early. Its state is dropped then.
     """
-    counted = events.where(~missed_its_quarter_hour())
-
-    def watermarked_by(time: Column) -> DataFrame:
-        clocked = counted.withColumn("clock", utc_instant(time))
-        return clocked.withWatermark("clock", f"{ALLOWED_LATENESS_MINUTES} minutes")
-
-    # Spark closes windows at the earlier of two watermarks. The second branch gives no rows and
-    # only holds the watermark back to what has really been loaded.
-    holdback = watermarked_by(F.least("time", "loaded_at")).where(F.col("clock").isNull())
+    watermarked = (
+        events.where(IN_TIME)
+        .withColumn("clock", utc_instant(F.least("time", "loaded_at")))
+        .withWatermark("clock", ALLOWED_LATENESS)
+    )
+    # The watermark follows what has been loaded, but a row belongs to the window of its own time.
+    # Spark marks the event-time column in its metadata, so that mark is moved to the new column.
+    mark = watermarked.schema["clock"].metadata
+    event_time = utc_instant(F.col("ts")).alias("clock", metadata=mark)
     per_user = (
-        watermarked_by(F.col("ts"))
-        .unionByName(holdback)
+        watermarked.select(*events.columns, event_time)
         .groupBy(F.window("clock", "15 minutes"), "ts", "user_id")
         .agg(*counts)
     )
@@ -103,18 +102,24 @@ def stream_alerts(
 
 def _judge_batch(closed: DataFrame, batch_id: int, folder: str, seed: int) -> None:
     history = Handover(checkpoint_of(folder, "alerts_history"))
-    points = history.added_to(closed.withColumn("is_new", F.lit(True)), batch_id)
-    scored = materialize(with_scores(with_history(points), seed))
-    judged = scored.where("is_new")
-    newest = top_k(scored, [F.desc("ts")], HISTORY_POINTS, ["metric"]).select(closed.columns)
+    points = materialize(history.added_to(closed.withColumn("is_new", F.lit(True)), batch_id))
+
+    def keep_history() -> None:
+        newest = top_k(points, [F.desc("ts")], HISTORY_POINTS, ["metric"]).drop("rank")
+        history.leave(newest.withColumn("is_new", F.lit(False)), batch_id)
+
+    if points.where("is_new").count() == 0:
+        keep_history()
+        return
+    judged = materialize(with_scores(with_history(points).where("is_new"), seed))
     scores = judged.select("metric", *SCORE_COLUMNS, F.to_date("ts").alias("day"))
     run_together(
         closed.sparkSession,
+        keep_history,
         lambda: _scores_table(closed.sparkSession, folder).append_new(scores, ["metric", "ts"]),
         lambda: publish_alerts(judged, folder),
-        lambda: history.leave(newest.withColumn("is_new", F.lit(False)), batch_id),
     )
 
 
 def _scores_table(spark: SparkSession, folder: str) -> DatedTable:
-    return DatedTable(spark, f"{folder}/alert_scores", "day")
+    return DatedTable(spark, f"{folder}/alert_scores", "day", small=True)

@@ -36,7 +36,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Assert the same columns in the same order, the same types and the same rows."""
     columns, rows = run_sql(sql, data_dir)
     assert result.dtypes == columns
-    assert_same_rows(result.collect(), rows)
+    try:
+        assert_same_rows(result.collect(), rows)
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
