@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from feedlens.functions.measures import pooled_ctr
 
@@ -21,7 +22,7 @@ def python_formula(function: Callable[[int, int, float], float | None]) -> Formu
         result = None if day_ctr is None else function(likes, views, day_ctr)
         return None if result is None else float(result)
 
-    return F.udf(guarded, "double", useArrow=True)
+    return F.udf(guarded, DoubleType(), useArrow=True)
 
 
 def apply_formula(user_days: DataFrame, formula: Formula) -> DataFrame:

@@ -86,6 +86,11 @@ POST_DAYS_SQL = f"""
 SELECT time::DATE AS day, post_id, count(DISTINCT user_id) AS coverage, {ENGAGEMENT}
 FROM feed_actions WHERE post_id IS NOT NULL GROUP BY ALL"""
 
+EXACT_POST_COVERAGE_SQL = f"""
+SELECT post_id, min(time)::DATE AS first_day, max(time)::DATE AS last_day, {VIEWS} AS views,
+       {LIKES} AS likes, count(DISTINCT user_id) AS coverage
+FROM feed_actions WHERE post_id IS NOT NULL GROUP BY ALL"""
+
 DAILY_TOP_POSTS_SQL = f"""
 SELECT day, (row_number() OVER (PARTITION BY day ORDER BY likes DESC, post_id))::INT AS rank,
        * EXCLUDE (day)

@@ -5,6 +5,7 @@ import random
 from functools import cache
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_rows, sql_records
@@ -37,6 +38,10 @@ def with_views(arm: np.ndarray) -> np.ndarray:
     return arm[arm["views"] > 0]
 
 
+def hash_bucket(user_id: int, buckets: int) -> int:
+    return xxhash.xxh64_intdigest(user_id.to_bytes(8, "little", signed=True)) % buckets
+
+
 def two_sided_p(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     """Student's two tails, by Gauss-Legendre integration of the density between them."""
     nodes, weights = np.polynomial.legendre.leggauss(200)
