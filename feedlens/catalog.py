@@ -8,7 +8,7 @@ from feedlens.plans import morning
 from feedlens.plans.dashboards import feed, services
 from feedlens.plans.experiments import ab_tests, arms, bootstrapped, models, planned, resampled
 from feedlens.plans.ingestion import exports, upkeep
-from feedlens.plans.monitoring import alerts, metrics
+from feedlens.plans.monitoring import alerts, metrics, replay
 from feedlens.plans.reports import activity, daily, rankings
 from feedlens.streaming import boards, tables, windows
 
@@ -42,15 +42,18 @@ _ALL = (
     metrics.feed_metrics_15m,
     metrics.user_messages_15m,
     metrics.message_metrics_15m,
+    metrics.app_metrics_15m,
     metrics.monitored_series,
     metrics.silent_service_spans,
     alerts.anomaly_alert_run,
     alerts.alert_context,
-    alerts.alert_run_replay,
     alerts.anomaly_backtest,
     alerts.calibrated_alerts,
     alerts.segment_anomaly_scores,
     alerts.post_anomaly_scores,
+    replay.alert_run_replay,
+    replay.late_data_alerts,
+    arms.arm_ctr,
     arms.arm_daily_ctr,
     arms.arm_crossover_users,
     arms.arm_metric_summary,
@@ -77,6 +80,7 @@ _ALL = (
     resampled.aa_pvalue_histograms,
     resampled.resampled_test_power,
     bootstrapped.poisson_bootstrap,
+    bootstrapped.bootstrap_paired_replicates,
     bootstrapped.bootstrap_difference,
     bootstrapped.bootstrap_replicate_tests,
     models.smoothing_prior_fit,

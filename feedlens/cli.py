@@ -39,11 +39,12 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="the folder that holds the input tables")
     _spark, _data_dir, *options = inspect.signature(job).parameters.values()
     for option in options:
-        kind, takes_several = option.annotation, typing.get_origin(option.annotation) is Sequence
+        form, members = typing.get_origin(option.annotation), typing.get_args(option.annotation)
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
-            type=_parser_of(typing.get_args(kind)[0] if takes_several else kind),
-            nargs="+" if takes_several else None,
+            type=_parser_of(members[0] if form is Sequence else option.annotation),
+            nargs="+" if form is Sequence else None,
+            choices=members if form is typing.Literal else None,
             default=option.default,
             help=f"default: {option.default}",
         )

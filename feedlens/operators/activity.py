@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import event_date
-from feedlens.functions.measures import ctr, likes, total, totals, views
+from feedlens.functions.measures import ctr, likes, pooled_ctr, total, totals, views
 from feedlens.operators.frames import for_each
 from feedlens.sources.schemas import PROFILE
 
 USER_DAY = ("event_date", "user_id")
 
+ACTIVITY_COUNTS = ("views", "likes", "messages_sent", "messages_received", "feed_events")
+
 # The counts that the combined report adds up over users or days. The last two are distinct
 # within one user-day only, so their sums count a correspondent again on every day.
 APP_COUNTS = ("views", "likes", "messages_sent", "users_sent", "users_received")
@@ -78,6 +80,29 @@ def messages_per_user(messages: DataFrame, *by: Column | str) -> DataFrame:
     return from_both_ends(messages).groupBy(*by, "user_id").agg(*message_counts())
 
 
+def app_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Feed events, on which ``is_sender`` is null, together with messages `from_both_ends`."""
+    ends = from_both_ends(messages).select("time", "user_id", "is_sender")
+    return feed.select("time", "user_id", "action").unionByName(ends, allowMissingColumns=True)
+
+
+def activity_per_user(activity: DataFrame, *by: Column | str) -> DataFrame:
+    """The `ACTIVITY_COUNTS` of `app_activity` per group and user, the signed-out as one null."""
+    feed_events = F.expr("count_if(is_sender IS NULL) AS feed_events")
+    return activity.groupBy(*by, "user_id").agg(views(), likes(), *message_counts(), feed_events)
+
+
+def service_metrics(per_user: DataFrame, *by: str) -> DataFrame:
+    """Each service's users and totals per group, from `activity_per_user`."""
+    return per_user.groupBy(*by).agg(
+        F.expr("count_if(feed_events > 0 AND user_id IS NOT NULL) AS feed_users"),
+        *totals("views", "likes"),
+        pooled_ctr(),
+        F.expr("count_if(messages_sent + messages_received > 0) AS message_users"),
+        *totals("messages_sent", "messages_received"),
+    )
+
+
 def daily_correspondence(messages: DataFrame) -> DataFrame:
     """Messages and exact distinct correspondents per user-day, sent beside received."""
     contacts = messages.groupBy(event_date(), "user_id", "receiver_id").count()

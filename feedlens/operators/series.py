@@ -5,6 +5,7 @@ one series is bounded by the calendar. Gaps are not filled: neighbours go by pos
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ MONITORED_METRICS = (*FEED_METRICS, "messages_sent", "messages_received")
 HISTORY_POINTS = 19
 CHART_POINTS = 20
 
+# Which quarter hours are monitored: those with events in both services, or in any. With "any" a
+# silent service shows as zeros and can raise an alert; with "both" its silence is skipped.
+Services = Literal["both", "any"]
+
 
 def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both services' events as one table or stream, with their quarter hour as ``ts``.
@@ -52,33 +57,40 @@ def app_quarter_hours(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def with_both_services(quarter_hours: DataFrame) -> DataFrame:
-    """The quarter hours in which neither service was silent; only these are monitored."""
+    """The quarter hours in which neither service was silent."""
     return quarter_hours.where("feed_events > 0 AND messages_sent > 0")
 
 
-def monitored_points(quarter_hours: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def monitored_points(
+    quarter_hours: DataFrame, keys: Sequence[str] = (), services: Services = "both"
+) -> DataFrame:
     """The six monitored series, from rows like those of `app_quarter_hours`."""
-    monitored = with_both_services(quarter_hours).withColumn("ctr", ctr())
-    return to_long(monitored, [*keys, "ts"], MONITORED_METRICS)
+    monitored = {"both": with_both_services(quarter_hours), "any": quarter_hours}[services]
+    return to_long(monitored.withColumn("ctr", ctr()), [*keys, "ts"], MONITORED_METRICS)
 
 
-def with_history(points: DataFrame, series: Sequence[str] = ("metric",)) -> DataFrame:
+def with_history(
+    points: DataFrame,
+    series: Sequence[str] = ("metric",),
+    history: int = HISTORY_POINTS,
+    charted: int = CHART_POINTS,
+) -> DataFrame:
     """Describe each point's place in its series. Spark computes only the columns that are used.
 
     ``position`` counts from 0 and ``is_latest`` marks the newest point. ``previous`` and
-    ``change_pct`` compare with the point before. ``history`` holds the non-null values among the
-    `HISTORY_POINTS` points before, oldest first, and ``recent`` the points of its chart.
+    ``change_pct`` compare with the point before. ``history`` holds the non-null values among that
+    many points before, oldest first, and ``recent`` the last ``charted`` points up to this one.
     """
     in_order = Window.partitionBy(*series).orderBy("ts")
-    before = in_order.rowsBetween(-HISTORY_POINTS, -1)
-    charted = in_order.rowsBetween(1 - CHART_POINTS, 0)
+    before = in_order.rowsBetween(-history, -1)
+    on_chart = in_order.rowsBetween(1 - charted, 0)
     return points.withColumns(
         {
             "position": (F.row_number().over(in_order) - 1).cast("long"),
             "is_latest": F.lead("ts").over(in_order).isNull(),
             "previous": F.lag("value").over(in_order),
             "history": F.collect_list(F.col("value").cast("double")).over(before),
-            "recent": F.collect_list(F.struct("ts", "value")).over(charted),
+            "recent": F.collect_list(F.struct("ts", "value")).over(on_chart),
         }
     ).withColumn("change_pct", change_pct("value", "previous"))
 

@@ -26,6 +26,9 @@ from feedlens.periods import Period
 Pair = tuple[int, int]
 PAIR = ("control_group", "treatment_group")
 
+# The columns that name one side of a planned experiment.
+SIDE = ("experiment", "treated")
+
 UNIT_METRICS = ("views", "likes", "posts", "ctr")
 
 SMOOTHING_STRENGTH = 5

@@ -1,5 +1,7 @@
 """Dashboards on how the feed and the messenger are used together. Receiving is not use."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from feedlens.operators.audience import (
     weekly_moves,
 )
 from feedlens.operators.sketches import daily_user_sketches, estimated_active_users
+from feedlens.periods import Period
 from feedlens.session import output_folder
 from feedlens.sinks.datasets import replace_dataset
+from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.tables import read_feed, read_messages
 
 
@@ -47,18 +51,21 @@ def dashboard_service_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_audience(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date = date.min
 ) -> DataFrame:
     """Estimate daily, weekly and monthly active users of each service and of the whole app.
 
-    One sketch per service and day is stored, and every window is answered from those alone.
+    One sketch per service and day is stored, and every window is answered from those alone. A
+    regular refresh therefore needs to read events only ``since`` the oldest day that may have
+    changed.
     """
-    sketches = replace_dataset(
-        daily_user_sketches(_service_events(spark, data_dir)),
-        f"{output_folder(spark, output_dir)}/dashboards/user_sketches",
-    )
-    return estimated_active_users(sketches)
+    path = f"{output_folder(spark, output_dir)}/dashboards/user_sketches"
+    stored = DatedTable(spark, path, "day", small=True)
+    sketches = daily_user_sketches(_service_events(spark, data_dir, Period.dates(since, date.max)))
+    stored.replace_dates(sketches)
+    return estimated_active_users(stored.read(sketches.schema))
 
 
-def _service_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return service_events(read_feed(spark, data_dir), read_messages(spark, data_dir))
+def _service_events(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    feed, messages = read_feed(spark, data_dir, period), read_messages(spark, data_dir, period)
+    return service_events(feed, messages)

@@ -32,11 +32,23 @@ from feedlens.session import materialize
 from feedlens.sources.tables import read_feed
 
 
+def arm_ctr(
+    spark: SparkSession, data_dir: str, *, start: date = AB_START, end: date = AB_END
+) -> DataFrame:
+    """Give every arm's users, pooled CTR and mean user CTR over the dates of a test."""
+    return _ctr_both_ways(read_arms(spark, data_dir, start, end), "exp_group")
+
+
 def arm_daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every arm's pooled CTR and mean user CTR day by day, in and out of tests."""
+    events = _assigned_events(spark, data_dir).withColumn("day", event_date())
+    return _ctr_both_ways(events, "day", "exp_group")
+
+
+def _ctr_both_ways(events: DataFrame, *by: str) -> DataFrame:
     return (
-        feed_per_user(_assigned_events(spark, data_dir), event_date().alias("day"), "exp_group")
-        .groupBy("day", "exp_group")
+        feed_per_user(events, *by)
+        .groupBy(*by)
         .agg(
             F.count("*").alias("users"),
             *totals("views", "likes"),

@@ -6,7 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.bootstrap import REPLICATES, bootstrap_ctr, difference_interval
+from feedlens.operators.bootstrap import (
+    REPLICATES,
+    bootstrap_ctr,
+    difference_interval,
+    replicate_differences,
+)
 from feedlens.operators.significance import SIZES, both_tests
 from feedlens.operators.units import PAIR, Pair, experiment_units, to_cells
 from feedlens.plans.defaults import AB_END, AB_PAIR, AB_PAIRS, AB_START, SEED
@@ -29,6 +34,21 @@ def poisson_bootstrap(
     return bootstrap_ctr(cells, ["exp_group"], replicates, seed)
 
 
+def bootstrap_paired_replicates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = AB_START,
+    end: date = AB_END,
+    pairs: Sequence[Pair] = AB_PAIRS,
+    replicates: int = REPLICATES,
+    seed: int = SEED,
+) -> DataFrame:
+    """List both arms' CTR and their difference in each replicate behind `bootstrap_difference`."""
+    cells = read_pair_cells(spark, data_dir, start, end, pairs)
+    return replicate_differences(bootstrap_ctr(cells, [*PAIR, "treated"], replicates, seed), PAIR)
+
+
 def bootstrap_difference(
     spark: SparkSession,
     data_dir: str,

@@ -21,6 +21,7 @@ from feedlens.operators.significance import (
 )
 from feedlens.operators.units import (
     HASH_BUCKETS,
+    SIDE,
     UNIT_METRICS,
     experiment_units,
     hash_buckets,
@@ -28,12 +29,10 @@ from feedlens.operators.units import (
 from feedlens.plans.defaults import SEED
 from feedlens.plans.experiments.inputs import read_planned
 from feedlens.session import materialize, output_folder, run_together
-from feedlens.sinks.datasets import replace_partitions
+from feedlens.sinks.experiments import read_experiments, replace_experiments
 
-SIDE = ("experiment", "treated")
-
-# Quartiles from a sketch of this accuracy are off by at most 0.01% of the ranks.
-_QUANTILE_ACCURACY = 10_000
+# Quartiles from a sketch of this accuracy are off by at most 0.05% of the ranks.
+_QUANTILE_ACCURACY = 2000
 
 
 def experiment_user_metrics(
@@ -43,11 +42,9 @@ def experiment_user_metrics(
     plans, feed = read_planned(spark, data_dir)
     units = experiment_units(plans.events_by_arm(feed), ["experiment", "exp_group"])
     path = f"{output_folder(spark, output_dir)}/experiment_units"
-    replace_partitions(units, path, "experiment")
-    # A partition with an empty name reads back as null.
-    stored = spark.read.schema(units.schema).parquet(path).fillna({"experiment": ""})
+    replace_experiments(units, path)
     planned = broadcast_if_small(plans.experiments, plans.count)
-    return stored.join(planned, "experiment", "left_semi")
+    return read_experiments(spark, path, units.schema).join(planned, "experiment", "left_semi")
 
 
 def approx_arm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +159,7 @@ def experiment_readouts(
 
     def publish(name: str, table: DataFrame) -> None:
         # An experiment without results is stored as a row of nulls, which displaces its old rows.
-        rows = complete(table, plans.experiments)
-        replace_partitions(rows, f"{folder}/{name}", "experiment", small=True)
+        replace_experiments(complete(table, plans.experiments), f"{folder}/{name}", small=True)
 
     def publish_tests() -> DataFrame:
         expected = for_each(plans.experiments, ["metric", "test"], product(METRICS, TESTS))

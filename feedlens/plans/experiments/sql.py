@@ -71,6 +71,13 @@ def _both_tests(samples: str, keys: str) -> str:
 EXPERIMENT_UNITS_SQL = f"""
 WITH {PLANNED_UNITS} SELECT experiment, exp_group, user_id, likes, views, posts, ctr FROM units"""
 
+ARM_CTR_SQL = f"""
+SELECT exp_group, count(*) AS users, sum(views)::BIGINT AS views, sum(likes)::BIGINT AS likes,
+       sum(likes) / nullif(sum(views), 0) AS pooled_ctr, avg(ctr) AS mean_user_ctr
+FROM (SELECT exp_group, user_id, {ENGAGEMENT} FROM feed_actions
+      WHERE {_IN_AB_WEEK} AND user_id IS NOT NULL AND exp_group IS NOT NULL GROUP BY ALL)
+GROUP BY ALL"""
+
 ARM_DAILY_CTR_SQL = f"""
 SELECT day, exp_group, count(*) AS users, sum(views)::BIGINT AS views, sum(likes)::BIGINT AS likes,
        sum(likes) / nullif(sum(views), 0) AS pooled_ctr, avg(ctr) AS mean_user_ctr

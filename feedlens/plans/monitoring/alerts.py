@@ -1,4 +1,4 @@
-"""Judging the monitored series: the regular check, its replay, and backtests of the detector."""
+"""Judging the monitored series: the regular check, and backtests of the detector."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,28 +6,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.clock import clock_hour, minutes, moment, quarter_hour
+from feedlens.functions.clock import clock_hour, moment, quarter_hour
 from feedlens.functions.text import alert_message
 from feedlens.operators.activity import feed_metrics
 from feedlens.operators.frames import to_long
 from feedlens.operators.isolation_forest import (
     DEFAULT_THRESHOLD,
+    SCORE_COLUMNS,
     TREES,
     exceeds,
     learn_thresholds,
     with_scores,
 )
 from feedlens.operators.ranking import top_k
-from feedlens.operators.replay import metrics_as_seen, standing_runs
 from feedlens.operators.series import (
+    CHART_POINTS,
     FEED_METRICS,
     HISTORY_POINTS,
     MONITORED_METRICS,
-    app_counts,
-    app_events,
+    Services,
     chart_points,
-    monitored_points,
-    with_both_services,
     with_history,
 )
 from feedlens.periods import Period
@@ -36,13 +34,7 @@ from feedlens.plans.monitoring.metrics import read_monitored_points
 from feedlens.session import materialize, output_folder
 from feedlens.sinks.alerts import append_alerts
 from feedlens.sinks.datasets import replace_dataset
-from feedlens.sinks.dated_table import DatedTable
-from feedlens.sources.schemas import REPORT_RUNS
-from feedlens.sources.tables import read_feed, read_messages, read_table
-
-SCORE_COLUMNS = ("ts", "value", "n_history", "score", "is_alert")
-
-_QUARTERS_IN_TWO_DAYS = 2 * 24 * 4
+from feedlens.sources.tables import read_feed
 
 
 def anomaly_alert_run(
@@ -51,22 +43,27 @@ def anomaly_alert_run(
     output_dir: str | None = None,
     *,
     as_of: datetime = AS_OF,
-    seed: int = SEED,
+    services: Services = "both",
+    history: int = HISTORY_POINTS,
     trees: int = TREES,
+    threshold: float = DEFAULT_THRESHOLD,
     thresholds_dir: str | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
     """Judge the newest closed quarter hour of each monitored metric, and publish what fires.
 
-    ``thresholds_dir`` may name the ``alert_thresholds`` that `calibrated_alerts` learned; metrics
-    without a threshold use the forest's own 0.5. Returns all six judgements.
+    A metric fires if its score is above ``threshold`` or, if ``thresholds_dir`` names the
+    ``alert_thresholds`` of `calibrated_alerts`, above the one learned for it. Returns all six
+    judgements.
     """
-    points = read_monitored_points(spark, data_dir, Period.closed_quarters(as_of))
-    judged = with_scores(points.where("is_latest"), seed, trees=trees)
+    points = read_monitored_points(spark, data_dir, Period.closed_quarters(as_of), services)
+    newest = with_history(points, history=history).where("is_latest")
+    scored = with_scores(newest, seed, trees=trees)
+    limit = F.lit(threshold)
     if thresholds_dir is not None:
-        judged = judged.join(spark.read.parquet(thresholds_dir), "metric", "left").withColumn(
-            "is_alert", exceeds(F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
-        )
-    judged = materialize(judged)
+        scored = scored.join(spark.read.parquet(thresholds_dir), "metric", "left")
+        limit = F.coalesce("threshold", limit)
+    judged = materialize(scored.withColumn("is_alert", exceeds(limit)))
     publish_alerts(judged, output_folder(spark, output_dir))
     return judged.select(
         "metric",
@@ -95,68 +92,28 @@ def alert_context(
     *,
     as_of: datetime = AS_OF,
     metrics: Sequence[str] = MONITORED_METRICS,
+    points: int = CHART_POINTS,
 ) -> DataFrame:
-    """List the recent points that go with an alert as its chart, for each of ``metrics``."""
+    """List the recent ``points`` that go with an alert as its chart, for each of ``metrics``."""
     if unknown := sorted(set(metrics) - set(MONITORED_METRICS)):
         raise ValueError(f"Not monitored: {', '.join(unknown)}")
-    points = read_monitored_points(spark, data_dir, Period.closed_quarters(as_of))
-    return chart_points(points.where(F.col("is_latest") & F.col("metric").isin(*metrics)), "metric")
-
-
-def alert_run_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
-) -> DataFrame:
-    """Replay every scheduled check on the events it could see, to audit alerts from late data.
-
-    ``replayed_alerts`` gets one row per check with the list of its alerts that fired, so replaying
-    a check replaces its earlier alerts even with none.
-    """
-    checks = standing_runs(
-        read_table(spark, data_dir, REPORT_RUNS), "alert_check", F.col("scheduled_at"), days_back=1
-    )
-    start_of_yesterday = F.date_sub(F.to_date("scheduled_at"), 1).cast("timestamp_ntz")
-    closed = F.sequence(start_of_yesterday, F.col("scheduled_at") - minutes(15), minutes(15))
-    readings = checks.table.withColumn("ts", F.explode(closed))
-    events = app_events(
-        read_feed(spark, data_dir, checks.period), read_messages(spark, data_dir, checks.period)
-    )
-    seen = metrics_as_seen(
-        events,
-        readings,
-        "ts",
-        *app_counts(),
-        users="feed_users",
-        max_readings=checks.count * _QUARTERS_IN_TWO_DAYS,
-    )
-    newest = top_k(with_both_services(seen), [F.desc("ts")], HISTORY_POINTS + 1, ["scheduled_at"])
-    points = with_history(
-        monitored_points(newest, ["scheduled_at", "run_id"]), ["scheduled_at", "metric"]
-    )
-    judged = materialize(
-        with_scores(points.where("is_latest"), seed).select(
-            "scheduled_at", "metric", "run_id", *SCORE_COLUMNS
-        )
-    )
-    _store_replayed(checks.table, judged, f"{output_folder(spark, output_dir)}/replayed_alerts")
-    return judged
-
-
-def _store_replayed(checks: DataFrame, judged: DataFrame, path: str) -> None:
-    alert = F.when(F.col("is_alert"), F.struct("metric", "ts", "value", "score"))
-    per_check = (
-        checks.join(judged, ["scheduled_at", "run_id"], "left")
-        .groupBy(F.to_date("scheduled_at").alias("scheduled_date"), "scheduled_at", "run_id")
-        .agg(F.sort_array(F.collect_list(alert)).alias("alerts"))
-    )
-    table = DatedTable(checks.sparkSession, path, "scheduled_date", small=True)
-    table.upsert(per_check, ["scheduled_at"])
+    monitored = read_monitored_points(spark, data_dir, Period.closed_quarters(as_of))
+    series = with_history(monitored, charted=points)
+    return chart_points(series.where(F.col("is_latest") & F.col("metric").isin(*metrics)), "metric")
 
 
 def anomaly_backtest(
-    spark: SparkSession, data_dir: str, *, seed: int = SEED, trees: int = TREES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    services: Services = "both",
+    history: int = HISTORY_POINTS,
+    trees: int = TREES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Score every past point of the monitored series, to see what would have been flagged."""
-    scores = with_scores(read_monitored_points(spark, data_dir), seed, trees=trees)
+    points = read_monitored_points(spark, data_dir, services=services)
+    scores = with_scores(with_history(points, history=history), seed, trees=trees)
     return scores.select("metric", *SCORE_COLUMNS)
 
 

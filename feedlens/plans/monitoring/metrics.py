@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.clock import quarter_hour, time_label
 from feedlens.functions.measures import totals
-from feedlens.operators.activity import feed_metrics, messages_per_user
+from feedlens.operators.activity import (
+    activity_per_user,
+    app_activity,
+    feed_metrics,
+    messages_per_user,
+    service_metrics,
+)
 from feedlens.operators.series import (
+    Services,
     app_quarter_hours,
     monitored_points,
     silent_spans,
@@ -27,7 +34,7 @@ def user_messages_15m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give messenger users, messages and the busiest user's share for every quarter hour."""
+    """Give messenger users, messages and the busiest users' counts for every quarter hour."""
     per_quarter_hour = (
         user_messages_15m(spark, data_dir)
         .groupBy("ts")
@@ -48,17 +55,25 @@ def _labelled(quarter_hours: DataFrame) -> DataFrame:
     return quarter_hours.select("ts", *labels, *quarter_hours.drop("ts").columns)
 
 
+def app_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put both services side by side for every quarter hour, a silent one showing zeros."""
+    activity = app_activity(read_feed(spark, data_dir), read_messages(spark, data_dir))
+    return service_metrics(activity_per_user(activity, quarter_hour()), "ts")
+
+
 def read_monitored_points(
-    spark: SparkSession, data_dir: str, period: Period | None = None
+    spark: SparkSession, data_dir: str, period: Period | None = None, services: Services = "both"
 ) -> DataFrame:
-    """The points of the six monitored series, with all the columns of `with_history`."""
+    """The ``metric``, ``ts`` and ``value`` of the six monitored series."""
     feed, messages = read_feed(spark, data_dir, period), read_messages(spark, data_dir, period)
-    return with_history(monitored_points(app_quarter_hours(feed, messages)))
+    return monitored_points(app_quarter_hours(feed, messages), services=services)
 
 
-def monitored_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitored_series(
+    spark: SparkSession, data_dir: str, *, services: Services = "both"
+) -> DataFrame:
     """List every monitored point with its predecessor and the history it is judged against."""
-    return read_monitored_points(spark, data_dir).select(
+    return with_history(read_monitored_points(spark, data_dir, services=services)).select(
         "metric", "ts", "position", "value", "previous", "change_pct", "history", "is_latest"
     )
 

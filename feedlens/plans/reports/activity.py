@@ -18,6 +18,7 @@ from feedlens.operators.activity import (
     latest_profile,
     message_counts,
     user_totals,
+    users_of_both,
     users_of_either,
     uses_both,
 )
@@ -82,22 +83,26 @@ def app_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     The profile is that of the user's own last event of the day, in either service.
     """
     feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
-    own = [event_date(), "user_id", "time", *PROFILE]
-    profiles = latest_profile(feed.select(own).unionByName(messages.select(own)), USER_DAY)
-    return (
-        combined_user_days(feed, messages)
-        .join(profiles, list(USER_DAY))
-        .select(
-            *USER_DAY,
-            *PROFILE,
-            "views",
-            "likes",
-            ctr(),
-            "messages_sent",
-            "messages_received",
-            "users_sent",
-            "users_received",
-        )
+    own_events = feed.withColumn("in_feed", F.lit(True)).unionByName(
+        messages, allowMissingColumns=True
+    )
+    own_days = latest_profile(
+        own_events.select("*", event_date()),
+        USER_DAY,
+        views(),
+        likes(),
+        F.count("in_feed").alias("feed_events"),
+    )
+    return users_of_both(own_days.where("feed_events > 0"), daily_correspondence(messages)).select(
+        *USER_DAY,
+        *PROFILE,
+        "views",
+        "likes",
+        ctr(),
+        "messages_sent",
+        "messages_received",
+        "users_sent",
+        "users_received",
     )
 
 

@@ -10,11 +10,15 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 # Other spellings under which a declared column is accepted.
 COLUMN_ALIASES = {"reciever_id": "receiver_id"}
 
+# Parquet stores times that have a zone in UTC, which is what times without one mean here.
+_READABLE_AS = {TimestampType(): TimestampNTZType()}
+
 PROFILE = ("gender", "age", "os")
 
 
@@ -107,7 +111,7 @@ def check_schema(stored: StructType, declared: StructType, source: str) -> Struc
         found = by_name.get(field.name)
         if found is None:
             problems.append(f"{field.name} is missing")
-        elif found.dataType != field.dataType:
+        elif field.dataType not in (found.dataType, _READABLE_AS.get(found.dataType)):
             actual, expected = found.dataType.simpleString(), field.dataType.simpleString()
             problems.append(f"{field.name} is {actual}, not {expected}")
     if problems:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens import files
 from feedlens.functions.measures import ctr, likes, views
@@ -10,16 +11,22 @@ from feedlens.operators.comparisons import raw_and_linearized_tests
 from feedlens.operators.frames import complete
 from feedlens.operators.leaders import most_liked
 from feedlens.operators.significance import SIZES
-from feedlens.operators.units import to_cells
+from feedlens.operators.units import SIDE, to_cells
 from feedlens.plans.defaults import TOP_K
 from feedlens.plans.experiments.inputs import read_plans
-from feedlens.plans.experiments.planned import SIDE
-from feedlens.session import materialize, no_rows, output_folder
+from feedlens.session import cached, no_rows, output_folder
 from feedlens.sinks.datasets import replace_dataset
+from feedlens.sinks.experiments import read_experiments, replace_experiments
 from feedlens.sources.schemas import FEED
 from feedlens.sources.tables import read_stream
 from feedlens.streaming.runner import Handover, checkpoint_of, run_streams
 
+_POST_BOARD = (
+    "rank int, post_id bigint, views bigint, likes bigint, ctr double, last_time timestamp_ntz"
+)
+_EXPERIMENT_BOARD = """experiment string, n_control bigint, n_treatment bigint,
+    control_ctr double, treatment_ctr double, t double, p_value double"""
+
 
 def stream_top_posts(
     spark: SparkSession,
@@ -55,8 +62,8 @@ def stream_top_posts(
     writer = posts.writeStream.outputMode("update").foreachBatch(publish)
     run_streams({"top_posts": writer}, folder, every)
     if not files.exists(spark, path):
-        publish(no_rows(spark, posts.schema), batch_id=0)
-    return spark.read.parquet(path)
+        return no_rows(spark, StructType.fromDDL(_POST_BOARD))
+    return spark.read.schema(_POST_BOARD).parquet(path)
 
 
 def stream_experiment_monitor(
@@ -68,24 +75,16 @@ def stream_experiment_monitor(
     """
     folder = output_folder(spark, output_dir)
     path = f"{folder}/live_experiments"
+    schema = StructType.fromDDL(_EXPERIMENT_BOARD)
     plans = read_plans(spark, data_dir)
     units = feed_per_user(plans.events(read_stream(spark, data_dir, FEED)), *SIDE)
 
     def publish(all_units: DataFrame, _batch_id: int) -> None:
-        cells = materialize(to_cells(all_units, SIDE))
-        tests = raw_and_linearized_tests(cells, ["experiment"], plans.count)
-        results = complete(tests, plans.experiments, SIZES).select(
-            "experiment",
-            *SIZES,
-            "control_ctr",
-            "treatment_ctr",
-            F.col("t_linearized").alias("t"),
-            F.col("p_linearized").alias("p_value"),
-        )
-        replace_dataset(results, path)
+        with cached(to_cells(all_units, SIDE)) as cells:
+            tests = raw_and_linearized_tests(cells, ["experiment"], plans.count)
+            results = tests.withColumnsRenamed({"t_linearized": "t", "p_linearized": "p_value"})
+            replace_experiments(results.select(schema.names), path, small=True)
 
     writer = units.writeStream.outputMode("complete").foreachBatch(publish)
     run_streams({"experiments": writer}, folder, every)
-    if not files.exists(spark, path):
-        publish(no_rows(spark, units.schema), 0)
-    return spark.read.parquet(path)
+    return complete(read_experiments(spark, path, schema), plans.experiments, SIZES)

@@ -2,24 +2,28 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import event_date, quarter_hour
-from feedlens.functions.measures import likes, pooled_ctr, totals, views
+from feedlens.functions.measures import totals
 from feedlens.operators.activity import (
+    ACTIVITY_COUNTS,
     USER_DAY,
-    from_both_ends,
-    message_counts,
+    activity_per_user,
+    app_activity,
+    service_metrics,
     signed_in,
     uses_both,
 )
-from feedlens.session import output_folder
+from feedlens.session import cached, output_folder
 from feedlens.sinks.rollup import Rollup
 from feedlens.sources.schemas import FEED, MESSAGES
 from feedlens.sources.tables import read_stream
 from feedlens.streaming.runner import run_streams
 
+_SOURCES = {"feed": FEED, "messenger": MESSAGES}
+
 
 def stream_event_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
@@ -31,22 +35,21 @@ def stream_event_archive(
     """
     folder = output_folder(spark, output_dir)
     archive = f"{folder}/archive"
-    sources = {"feed": FEED, "messenger": MESSAGES}
-    writers = {
-        f"archive_{source}": read_stream(spark, data_dir, table)
-        .select("*", event_date())
-        .writeStream.format("parquet")
-        .partitionBy("event_date")
-        .option("path", table.path(archive))
-        for source, table in sources.items()
-    }
+    writers = {}
+    for source, table in _SOURCES.items():
+        events = read_stream(spark, data_dir, table).select("*", event_date())
+        writer = events.writeStream.format("parquet").partitionBy("event_date")
+        writers[f"archive_{source}"] = writer.option("path", table.path(archive))
     run_streams(writers, folder, every)
+    return _archive_counts(spark, archive)
+
 
+def _archive_counts(spark: SparkSession, archive: str) -> DataFrame:
     feed, messages = (
         spark.read.schema(table.schema)
         .parquet(table.path(archive))
         .select(F.lit(source).alias("source"), event_date(), "user_id", "time", "loaded_at")
-        for source, table in sources.items()
+        for source, table in _SOURCES.items()
     )
     return (
         feed.unionByName(messages)
@@ -67,11 +70,11 @@ def stream_app_user_days(
     """Keep ``live_user_days`` current: each user's daily activity in the feed and the messenger."""
 
     def partials(activity: DataFrame) -> DataFrame:
-        return _per_user(signed_in(activity), event_date())
+        return activity_per_user(signed_in(activity), event_date())
 
     def fold(rows: DataFrame) -> DataFrame:
-        counts = totals("views", "likes", "messages_sent", "messages_received", "feed_events")
-        return rows.groupBy(*USER_DAY).agg(*counts).select("*", uses_both()).drop("feed_events")
+        user_days = rows.groupBy(*USER_DAY).agg(*totals(*ACTIVITY_COUNTS))
+        return user_days.select("*", uses_both()).drop("feed_events")
 
     return _keep_current(spark, data_dir, output_dir, "live_user_days", partials, fold, every)
 
@@ -82,33 +85,16 @@ def stream_metrics_15m(
     """Keep ``live_quarter_hours`` current: both services' metrics, with exact user counts."""
 
     def partials(activity: DataFrame) -> DataFrame:
-        return _per_user(activity, quarter_hour()).withColumn("event_date", F.to_date("ts"))
+        return activity_per_user(activity, quarter_hour()).withColumn("event_date", F.to_date("ts"))
 
     def fold(rows: DataFrame) -> DataFrame:
-        messages = ("messages_sent", "messages_received")
-        user = F.col("user_id")
-        return (
-            rows.groupBy("event_date", "ts", "user_id")
-            .agg(*totals("views", "likes", *messages, "feed_events"))
-            .groupBy("event_date", "ts")
-            .agg(
-                F.count(F.when(F.col("feed_events") > 0, user)).alias("feed_users"),
-                *totals("views", "likes"),
-                pooled_ctr(),
-                F.count(F.when(F.greatest(*messages) > 0, user)).alias("message_users"),
-                *totals(*messages),
-            )
-        )
+        per_user = rows.groupBy("event_date", "ts", "user_id").agg(*totals(*ACTIVITY_COUNTS))
+        return service_metrics(per_user, "event_date", "ts")
 
     table = _keep_current(spark, data_dir, output_dir, "live_quarter_hours", partials, fold, every)
     return table.drop("event_date")
 
 
-def _per_user(activity: DataFrame, period: Column) -> DataFrame:
-    feed_events = F.count_if(F.col("is_sender").isNull()).alias("feed_events")
-    return activity.groupBy(period, "user_id").agg(views(), likes(), *message_counts(), feed_events)
-
-
 def _keep_current(
     spark: SparkSession,
     data_dir: str,
@@ -121,14 +107,11 @@ def _keep_current(
     """Merge each micro-batch of both streams into the `Rollup` called ``name``, and return it."""
     folder = output_folder(spark, output_dir)
     rollup = Rollup(spark, f"{folder}/{name}", fold)
-    feed = read_stream(spark, data_dir, FEED).select("time", "user_id", "action")
-    messages = from_both_ends(read_stream(spark, data_dir, MESSAGES))
-    activity = feed.unionByName(
-        messages.select("time", "user_id", "is_sender"), allowMissingColumns=True
-    )
+    activity = app_activity(*(read_stream(spark, data_dir, table) for table in (FEED, MESSAGES)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rollup.merge(partials(batch).withColumn("load", F.lit(batch_id)))
+        with cached(partials(batch)) as rows:
+            rollup.merge(rows.withColumn("load", F.lit(batch_id)))
 
     run_streams({name: activity.writeStream.foreachBatch(merge)}, folder, every)
     return rollup.table.read(fold(partials(activity)).schema)

@@ -13,18 +13,19 @@ from pyspark.sql.types import StructType
 
 from feedlens.functions.clock import quarter_hour, utc_instant
 from feedlens.functions.measures import ctr, likes, totals, views
-from feedlens.operators.isolation_forest import with_scores
+from feedlens.operators.isolation_forest import SCORE_COLUMNS, with_scores
 from feedlens.operators.quality import ALLOWED_LATENESS, IN_TIME
 from feedlens.operators.ranking import top_k
 from feedlens.operators.series import (
     HISTORY_POINTS,
+    Services,
     app_counts,
     app_events,
     monitored_points,
     with_history,
 )
 from feedlens.plans.defaults import SEED
-from feedlens.plans.monitoring.alerts import SCORE_COLUMNS, publish_alerts
+from feedlens.plans.monitoring.alerts import publish_alerts
 from feedlens.session import materialize, output_folder, run_together
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.schemas import FEED, MESSAGES
@@ -84,6 +85,7 @@ def stream_alerts(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    services: Services = "both",
     seed: int = SEED,
     every: str | None = None,
 ) -> DataFrame:
@@ -94,7 +96,7 @@ def stream_alerts(
     """
     folder = output_folder(spark, output_dir)
     events = app_events(read_stream(spark, data_dir, FEED), read_stream(spark, data_dir, MESSAGES))
-    points = monitored_points(closed_quarter_hours(events, app_counts()))
+    points = monitored_points(closed_quarter_hours(events, app_counts()), services=services)
     writer = points.writeStream.foreachBatch(partial(_judge_batch, folder=folder, seed=seed))
     run_streams({"alerts": writer}, folder, every)
     return _scores_table(spark, folder).read(StructType.fromDDL(_SCORES_SCHEMA))

@@ -46,7 +46,8 @@ def two_sided_p(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     """Student's two tails, by Gauss-Legendre integration of the density between them."""
     nodes, weights = np.polynomial.legendre.leggauss(200)
     t, df = np.abs(np.atleast_1d(t)), np.atleast_1d(df)
-    scale = np.exp([math.lgamma((d + 1) / 2) - math.lgamma(d / 2) for d in df]) / np.sqrt(df * np.pi)
+    gamma_ratio = np.exp([math.lgamma((d + 1) / 2) - math.lgamma(d / 2) for d in df])
+    scale = gamma_ratio / np.sqrt(df * np.pi)
     density = np.exp(-(df[:, None] + 1) / 2 * np.log1p((t[:, None] * nodes) ** 2 / df[:, None]))
     return np.clip(1 - scale * t * (density @ weights), 0, 1)
 

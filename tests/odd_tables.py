@@ -48,7 +48,7 @@ _FEED_LINES = [
 
 _MESSAGE_BODIES = [
     "user_id\treciever_id\ttime\r\n1\t2\t2023-03-01 10:00:00\r\n\r\n1\t\\N\t2023-03-02 10:00:00\r",
-    "os\tx\ttime\treceiver_id\tx\tuser_id\n\\N\ta\t2023-03-01 10:00:00\t2\tb\t1\n\n\t\t\t\t\t\nshort",
+    "os\tx\ttime\treceiver_id\tx\tuser_id\n\\N\ta\t2023-03-01 10:00:00\t2\tb\t1\n\n\t\t\t\t\t\ncut",
     "user_id\treciever_id\treceiver_id\ttime\n1\t2\t2\t2023-03-01 10:00:00",
     "User_id\treceiver_id\ttime\n1\t2\t2023-03-01 10:00:00",
     "user_id\treceiver_id\ttime\tage\n\\N\t2\t2023-03-01 10:00:00\t3\n1\t2\t2023-03-01 10:00:00\t",

@@ -5,14 +5,14 @@ from datetime import timedelta
 import pytest
 
 from feedlens.operators.isolation_forest import with_scores
-from feedlens.plans.monitoring import alerts, metrics, sql
+from feedlens.plans.monitoring import alerts, metrics, replay, sql
 from tests.brute_force import assert_scores_points, infinite_forest_score
 from tests.builders import at, feed_event, message, run
 from tests.compare import assert_same_rows
 
 POINTS = {
     alerts.anomaly_alert_run: sql.CHECKED_POINTS_SQL,
-    alerts.alert_run_replay: sql.REPLAYED_POINTS_SQL,
+    replay.alert_run_replay: sql.REPLAYED_POINTS_SQL,
     alerts.anomaly_backtest: f"SELECT metric, ts, value, history FROM ({sql.MONITORED_SERIES_SQL})",
     alerts.segment_anomaly_scores: sql.OS_POINTS_SQL,
     alerts.post_anomaly_scores: sql.POST_POINTS_SQL,
@@ -35,7 +35,8 @@ def test_each_point_is_scored_against_its_own_history(spark, data_dir, job):
 
 
 def test_a_large_forest_converges_on_the_exact_score(spark):
-    histories = [[1.0, 2.0], [0.0, 0.0, 5.0], [3.0, 1.0, 4.0, 1.0, 5.0], [n**1.5 for n in range(19)]]
+    full = [n**1.5 for n in range(19)]
+    histories = [[1.0, 2.0], [0.0, 0.0, 5.0], [3.0, 1.0, 4.0, 1.0, 5.0], full]
     cases = [(history, value) for history in histories for value in (-9.0, 1.0, 3.3, 500.0)]
     points = spark.createDataFrame(
         [("metric", number, *case) for number, case in enumerate(cases)],
@@ -77,14 +78,35 @@ def test_a_replay_withdraws_an_alert_that_late_data_caused(spark, deliver, out):
 
     deliver(**steady_morning(), runs=[run(1, "alert_check", "03-17 11:00")])
     late = [feed_event("03-17 10:50", loaded_at="03-17 12:00")] * 2
-    alerts.alert_run_replay(spark, deliver(feed=[feed_event("03-17 10:50"), *late]), out)
+    replay.alert_run_replay(spark, deliver(feed=[feed_event("03-17 10:50"), *late]), out)
     assert stored_alerts() == ["views"]
 
     rerun = run(2, "alert_check", "03-17 11:00", "03-17 12:00")
-    alerts.alert_run_replay(spark, deliver(runs=[rerun]), out)
+    replay.alert_run_replay(spark, deliver(runs=[rerun]), out)
     assert stored_alerts() == []
 
 
+@pytest.mark.parametrize(
+    ("in_time", "late", "outcomes"),
+    [(1, 2, ["false_alarm"]), (3, 6, ["missed"]), (8, 1, ["confirmed"]), (3, 0, [])],
+)
+def test_hindsight_tells_what_late_data_did_to_an_alert(spark, deliver, in_time, late, outcomes):
+    deliver(**steady_morning(), runs=[run(1, "alert_check", "03-17 11:00")])
+    delayed = [feed_event("03-17 10:50", loaded_at="03-17 12:00")] * late
+    data_dir = deliver(feed=[feed_event("03-17 10:50")] * in_time + delayed)
+    rows = replay.late_data_alerts(spark, data_dir).collect()
+    found = [(row.metric, row.seen_value, row.final_value, row.outcome) for row in rows]
+    assert found == [("views", in_time, in_time + late, outcome) for outcome in outcomes]
+
+
+def test_a_silent_service_fires_only_if_any_service_is_monitored(spark, deliver):
+    data_dir = deliver(**steady_morning())
+    skipped = alerts.anomaly_alert_run(spark, data_dir).where("metric = 'views'").first()
+    assert skipped.ts == at("03-17 10:30")
+    [fired] = alerts.anomaly_alert_run(spark, data_dir, services="any").where("is_alert").collect()
+    assert (fired.metric, fired.ts, fired.value) == ("views", at("03-17 10:45"), 0)
+
+
 def test_thresholds_are_the_smallest_that_one_percent_exceed(spark, data_dir, out):
     rows = alerts.calibrated_alerts(spark, data_dir, out).collect()
     thresholds = dict(spark.read.parquet(f"{out}/alert_thresholds").collect())

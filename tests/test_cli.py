@@ -14,7 +14,8 @@ def test_options_are_parsed_by_the_types_of_the_job_arguments():
         return cli.build_parser().parse_args(command.split())
 
     options = parse("linearized_likes_test in --start 2023-01-02 --pairs 4,0 1,3 --alpha 0.01")
-    assert (options.start, options.pairs, options.alpha) == (date(2023, 1, 2), [(4, 0), (1, 3)], 0.01)
+    assert (options.start, options.alpha) == (date(2023, 1, 2), 0.01)
+    assert options.pairs == [(4, 0), (1, 3)]
     options = parse("alert_context in --as-of 2023-03-01T10:15 --metrics ctr likes")
     assert (options.as_of, options.metrics) == (at("03-01 10:15"), ["ctr", "likes"])
 

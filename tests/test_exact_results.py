@@ -44,9 +44,11 @@ STATEMENTS = {
     metrics.feed_metrics_15m: monitoring_sql.FEED_QUARTER_HOURS_SQL,
     metrics.user_messages_15m: monitoring_sql.USER_QUARTER_HOURS_SQL,
     metrics.message_metrics_15m: monitoring_sql.MESSAGE_QUARTER_HOURS_SQL,
+    metrics.app_metrics_15m: monitoring_sql.APP_QUARTER_HOURS_SQL,
     metrics.monitored_series: monitoring_sql.MONITORED_SERIES_SQL,
     metrics.silent_service_spans: monitoring_sql.SILENT_SPANS_SQL,
     alerts.alert_context: monitoring_sql.ALERT_CHARTS_SQL,
+    arms.arm_ctr: experiment_sql.ARM_CTR_SQL,
     arms.arm_daily_ctr: experiment_sql.ARM_DAILY_CTR_SQL,
     arms.arm_crossover_users: experiment_sql.CROSSOVER_USERS_SQL,
     arms.arm_metric_summary: experiment_sql.ARM_SUMMARIES_SQL,
@@ -74,7 +76,7 @@ STATEMENTS = {
     services.dashboard_service_moves: dashboard_sql.SERVICE_MOVES_SQL,
     tables.stream_event_archive: streaming_sql.ARCHIVE_COUNTS_SQL,
     tables.stream_app_user_days: streaming_sql.LIVE_USER_DAYS_SQL,
-    tables.stream_metrics_15m: streaming_sql.LIVE_QUARTER_HOURS_SQL,
+    tables.stream_metrics_15m: monitoring_sql.APP_QUARTER_HOURS_SQL,
     windows.stream_closed_windows: streaming_sql.CLOSED_QUARTER_HOURS_SQL,
     boards.stream_top_posts: streaming_sql.LIVE_TOP_POSTS_SQL,
     boards.stream_experiment_monitor: streaming_sql.LIVE_EXPERIMENTS_SQL,

@@ -20,7 +20,7 @@ from tests.builders import at
 def evaluate(spark):
     def values_of(column, schema, *rows):
         tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
-        return [value for (value,) in spark.createDataFrame(tuples, schema).select(column).collect()]
+        return [row[0] for row in spark.createDataFrame(tuples, schema).select(column).collect()]
 
     return values_of
 

@@ -60,7 +60,10 @@ def assert_best_mixture(fit, hits, views) -> None:
 
 @pytest.mark.parametrize(
     ("job", "check"),
-    [(models.smoothing_prior_fit, assert_best_prior), (models.ctr_mixture_fit, assert_best_mixture)],
+    [
+        (models.smoothing_prior_fit, assert_best_prior),
+        (models.ctr_mixture_fit, assert_best_mixture),
+    ],
 )
 def test_no_other_parameters_fit_an_arm_better(spark, data_dir, job, check):
     fits = job(spark, data_dir).collect()
@@ -105,7 +108,8 @@ def test_planted_parameters_are_recovered_from_very_active_users(spark):
     rng = np.random.default_rng(4)
     views = rng.lognormal(5, 1.5, 5000).astype(int) + 1
 
-    [prior] = fit_arms(spark, fit_beta_binomial, [(rng.binomial(views, rng.beta(4, 16, 5000)), views)])
+    rates = rng.beta(4, 16, 5000)
+    [prior] = fit_arms(spark, fit_beta_binomial, [(rng.binomial(views, rates), views)])
     assert (prior.prior_ctr, prior.alpha) == pytest.approx((0.2, 20), rel=0.06)
 
     rates = np.where(rng.random(5000) < 0.3, 0.1, 0.3)

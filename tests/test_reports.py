@@ -110,7 +110,7 @@ def test_messages_of_different_days_are_never_paired(spark, deliver):
 def test_only_those_who_use_the_feed_and_send_count_as_users_of_both(spark, deliver):
     data_dir = deliver(
         feed=[feed_event("03-01 09:00", user, os="Android") for user in (1, 3)],
-        messages=[message("03-01 10:00", 3, to=1, os=None), message("03-01 11:00", 2, to=3, age=60)],
+        messages=[message("03-01 10:00", 3, 1, os=None), message("03-01 11:00", 2, 3, age=60)],
     )
     assert activity.app_user_days(spark, data_dir).collect() == [
         (date(2023, 3, 1), 3, 0, 30, None, 1, 0, 0.0, 1, 1, 1, 1)

@@ -40,7 +40,8 @@ def test_draws_are_the_same_whether_a_side_is_broadcast_or_shuffled(spark, monke
 
 def test_a_row_is_drawn_in_proportion_to_its_weight(spark):
     weights = {0: 3_000_000_001, 1: 1_500_000_000, 2: 500_000_000, 3: 1}
-    population = spark.createDataFrame([(0, *row) for row in weights.items()], ["arm", "id", "weight"])
+    rows = [(0, *row) for row in weights.items()]
+    population = spark.createDataFrame(rows, ["arm", "id", "weight"])
     drawn = draw_with_replacement(population, ["arm"], ["id"], sizes=[20_000], replicates=1, seed=1)
     shares = {id_: n / 20_000 for id_, n in drawn.groupBy("id").count().collect()}
     assert shares == pytest.approx({0: 0.6, 1: 0.3, 2: 0.1}, abs=0.012)
@@ -156,6 +157,15 @@ def test_the_bootstrap_interval_lies_where_a_long_simulation_puts_it(spark, data
         assert row.share_positive == pytest.approx((gaps > 0).mean(), abs=0.05)
 
 
+def test_the_paired_replicates_are_those_behind_the_interval(spark, odd_dir):
+    [interval] = bootstrapped.bootstrap_difference(spark, odd_dir, pairs=[(1, 2)]).collect()
+    paired = bootstrapped.bootstrap_paired_replicates(spark, odd_dir, pairs=[(1, 2)]).toPandas()
+    assert sorted(paired.replicate) == list(range(2000))
+    np.testing.assert_allclose(paired.difference, paired.treatment_ctr - paired.control_ctr)
+    bounds = paired.difference.quantile([0.025, 0.975]).tolist()
+    assert [interval.ci_low, interval.ci_high] == pytest.approx(bounds)
+
+
 def test_tests_on_replicates_follow_from_the_replicates(spark, sample_dir):
     ranks, welch = sorted(bootstrapped.bootstrap_replicate_tests(spark, sample_dir).collect())
     control, treatment = (brute_force.bootstrapped_ctr(ab_units(sample_dir, a), a) for a in (1, 2))

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlens.functions.clock import utc_instant
+from feedlens.periods import Period
 from feedlens.plans.ingestion.database import extract_sent_messages
 from feedlens.plans.ingestion.sql import SENT_MESSAGES_SQL
 from feedlens.plans.reports.daily import app_daily_report
 from feedlens.sources.database import Split, read_query
 from feedlens.sources.schemas import FEED, MESSAGES, SchemaError
 from feedlens.sources.tables import read_feed, read_messages, read_stream, read_table
+from tests.builders import at, feed_event
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -42,6 +45,13 @@ def test_the_other_spelling_and_extra_columns_are_accepted(spark, odd_dir, out):
     assert_same_rows(found.collect(), messages.collect())
 
 
+def test_times_that_were_stored_with_a_zone_are_read_as_utc(spark, deliver, out):
+    plain = read_feed(spark, deliver(feed=[feed_event("03-12 02:30"), feed_event("03-13 02:30")]))
+    plain.withColumn("time", utc_instant(F.col("time"))).write.parquet(FEED.path(out))
+    [event] = read_feed(spark, out, Period.days_before(date(2023, 3, 13), 1)).collect()
+    assert event.time == at("03-12 02:30")
+
+
 @pytest.fixture(scope="module")
 def connection(spark, odd_dir) -> dict[str, str]:
     """The odd messages in a Derby database that is embedded in Spark's own process."""
@@ -58,8 +68,9 @@ def test_the_database_extract_is_whole_and_keeps_64_bit_ids(spark, odd_dir, conn
     assert_matches_sql(extract_sent_messages(spark, connection), SENT_MESSAGES_SQL, odd_dir)
 
 
-@pytest.mark.parametrize("split", [Split("receiver_id", 0, 10, 1), Split("receiver_id", 0, 2000, 5)])
-def test_no_split_loses_or_doubles_a_row(spark, odd_dir, connection, split):
+@pytest.mark.parametrize("parts", [1, 5])
+def test_no_split_loses_or_doubles_a_row(spark, odd_dir, connection, parts):
+    split = Split("receiver_id", 0, 2000, parts)
     schema = StructType.fromDDL("user_id bigint, receiver_id bigint")
     found = read_query(spark, connection, "SELECT * FROM message_actions", schema, split)
     assert found.rdd.getNumPartitions() == split.parts

@@ -7,10 +7,12 @@ from time import sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedlens.plans.monitoring.sql import APP_QUARTER_HOURS_SQL
 from feedlens.sinks import rollup
 from feedlens.sources.schemas import FEED
 from feedlens.sources.tables import read_feed
 from feedlens.streaming import boards, sql, tables, windows
+from feedlens.streaming.runner import checkpoint_of
 from tests.brute_force import assert_scores_points
 from tests.builders import at, data_files, feed_event, message
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -56,7 +58,7 @@ LEDGER_WRITE, BOARD_WRITE = (rollup, "replace_partitions"), (boards, "replace_da
 CASES = {
     tables.stream_event_archive: (sql.ARCHIVE_COUNTS_SQL, in_any_order, None),
     tables.stream_app_user_days: (sql.LIVE_USER_DAYS_SQL, in_any_order, LEDGER_WRITE),
-    tables.stream_metrics_15m: (sql.LIVE_QUARTER_HOURS_SQL, in_any_order, LEDGER_WRITE),
+    tables.stream_metrics_15m: (APP_QUARTER_HOURS_SQL, in_any_order, LEDGER_WRITE),
     boards.stream_top_posts: (sql.LIVE_TOP_POSTS_SQL, in_any_order, BOARD_WRITE),
     boards.stream_experiment_monitor: (sql.LIVE_EXPERIMENTS_SQL, in_any_order, BOARD_WRITE),
     windows.stream_closed_windows: (sql.CLOSED_QUARTER_HOURS_SQL, in_load_order, None),
@@ -97,6 +99,10 @@ def test_a_quarter_hour_closes_on_loaded_time_and_never_changes(spark, deliver,
     assert closed_after(feed_event("03-01 10:30")) == [(at("03-01 10:00"), 2, 1)]
     assert closed_after(too_late) == [(at("03-01 10:00"), 2, 1)]
 
+    state = spark.read.format("statestore").option("operatorId", 1)
+    remembered = state.load(checkpoint_of(out, "closed_quarter_hours")).select("key.ts").collect()
+    assert sorted(remembered) == [(at("03-01 10:30"),), (at("03-01 15:00"),)]
+
 
 def test_a_post_that_enters_the_board_late_brings_its_whole_count(spark, deliver, out):
     def leader_after(likes_by_post: dict[int, int]) -> tuple:
