@@ -33,6 +33,16 @@ def daily_feed_kpis(feed: DataFrame) -> DataFrame:
     return feed_metrics(feed, event_date().alias("day"), users="dau")
 
 
+def post_metrics(feed: DataFrame, *by: Column | str) -> DataFrame:
+    """The users reached, as ``coverage``, and views, likes and CTR per group and post."""
+    return feed_metrics(on_posts(feed), *by, "post_id", users="coverage")
+
+
+def on_posts(feed: DataFrame) -> DataFrame:
+    """The feed events whose post is known."""
+    return feed.where("post_id IS NOT NULL")
+
+
 def signed_in(events: DataFrame) -> DataFrame:
     """The events whose user is known."""
     return events.where("user_id IS NOT NULL")
@@ -138,18 +148,18 @@ def uses_both() -> Column:
     return F.expr("feed_events > 0 AND messages_sent > 0 AS uses_both")
 
 
-def daily_app_kpis(user_days: DataFrame, *also: Column) -> DataFrame:
+def daily_app_kpis(user_days: DataFrame, *also: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per ``day``: users, the summed counts, CTR, averages per user and ``also`` aggregates."""
     counts = [name for name in APP_COUNTS if name in user_days.columns]
     return (
-        user_days.groupBy(F.col("event_date").alias("day"))
-        .agg(F.count("*").alias("dau"), *also, *totals(*counts))
+        user_days.groupBy(*by, F.col("event_date").alias("day"))
+        .agg(F.count("user_id").alias("dau"), *also, *totals(*counts))
         .withColumn("ctr", ctr())
         .selectExpr(
             "*",
-            "views / dau AS views_per_user",
-            "likes / dau AS likes_per_user",
-            "messages_sent / dau AS messages_per_user",
+            "try_divide(views, dau) AS views_per_user",
+            "try_divide(likes, dau) AS likes_per_user",
+            "try_divide(messages_sent, dau) AS messages_per_user",
         )
     )
 

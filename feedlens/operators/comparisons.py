@@ -49,25 +49,25 @@ def raw_and_linearized_tests(
 
 
 def cumulative_tests(events: DataFrame) -> DataFrame:
-    """`raw_and_linearized_tests` per experiment and ``day``, on `Plans.events` through that day.
+    """`raw_and_linearized_tests` per ``plan`` and ``day``, on `Plans.events` through that day.
 
     A unit's running counts hold from one of its active days until the next. Units that agree in
     counts and in both days are merged before those spans are spread over the days.
     """
-    unit = Window.partitionBy("experiment", "treated", "user_id").orderBy("event_date")
+    unit = Window.partitionBy("plan", "treated", "user_id").orderBy("event_date")
     running = {name: F.sum(name).over(unit) for name in ("likes", "views")}
     spans = materialize(
-        feed_per_user(events, "experiment", "treated", "event_date")
+        feed_per_user(events, "plan", "treated", "event_date")
         .withColumns({**running, "next_date": F.lead("event_date").over(unit)})
-        .groupBy("experiment", "treated", "event_date", "next_date", "likes", "views")
+        .groupBy("plan", "treated", "event_date", "next_date", "likes", "views")
         .agg(F.count("*").alias("weight"))
     )
-    looks = spans.selectExpr("experiment", "event_date AS day").distinct()
+    looks = spans.selectExpr("plan", "event_date AS day").distinct()
     look_count = looks.count()
-    cells = spans.join(broadcast_if_small(looks, look_count), "experiment").where(
+    cells = spans.join(broadcast_if_small(looks, look_count), "plan").where(
         "day >= event_date AND (next_date IS NULL OR day < next_date)"
     )
-    return raw_and_linearized_tests(cells, ["experiment", "day"], look_count)
+    return raw_and_linearized_tests(cells, ["plan", "day"], look_count)
 
 
 def segment_tests(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.clock import event_date
 from feedlens.functions.measures import ctr, likes, views
-from feedlens.operators.activity import user_totals
+from feedlens.operators.activity import on_posts, user_totals
 from feedlens.operators.ranking import top_k
 from feedlens.session import materialize
 
@@ -31,7 +31,7 @@ def daily_top_posts(feed: DataFrame, k: int) -> DataFrame:
     Ranking needs plain counts only. Distinct users, which cost a shuffle of every post and user
     pair, are then counted for the winners alone; there are at most ``k`` of those a day.
     """
-    events = feed.where(F.col("post_id").isNotNull()).withColumn("day", event_date())
+    events = on_posts(feed).withColumn("day", event_date())
     winners = most_liked(events.groupBy("day", "post_id").agg(views(), likes()), k, by=["day"])
     return (
         events.join(F.broadcast(winners), ["day", "post_id"])

@@ -12,8 +12,12 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()
     Spark keeps ``k`` rows per group in every task before it shuffles.
     """
     others = [name for name in df.columns if name not in by]
-    candidates = df if by else df.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    if by:
+        candidates, group = df, Window.partitionBy(*by)
+    else:
+        # A limit leaves its rows in one partition.
+        candidates, group = df.orderBy(*order).limit(k), Window.partitionBy(F.spark_partition_id())
+    rank = F.row_number().over(group.orderBy(*order))
     return candidates.select(*by, rank.alias("rank"), *others).where(F.col("rank") <= k)
 
 

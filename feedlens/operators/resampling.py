@@ -33,16 +33,9 @@ def draw_with_replacement(
 
     The rows of a group are laid end to end and every draw hashes to a position on that line. To
     find the row at a position with an equi-join, the line is cut into strips about half as long
-    as the average row, and each row is listed under the strips that it overlaps. Strips are
-    numbered consecutively across groups, which lets Spark look them up in a plain array.
+    as the average row, and each row is listed under the strips that it overlaps.
     """
-    lines = materialize(
-        population.groupBy(*by)
-        .agg(F.expr("sum(weight) AS length"), F.expr("count(*) AS members"))
-        .selectExpr("*", "greatest(length div (2 * members), 1) AS strip_length")
-        .selectExpr("*", "(length - 1) div strip_length + 1 AS strips")
-        .withColumn("first_strip", total_before("strips", by=[], order=by))
-    )
+    lines = materialize(_lines(population, by))
     groups, members, strips = lines.agg(F.count("*"), *totals("members", "strips")).first()
     entries = _strip_entries(population, by, identity, broadcast_if_small(lines, groups))
     draws = _positions(lines, by, sizes, replicates, seed)
@@ -58,6 +51,23 @@ def draw_with_replacement(
     )
 
 
+def _lines(population: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's line and the numbers of its strips, which are unique across groups.
+
+    The groups of a partition are numbered without gaps. As a rule that is all of them, and Spark
+    can then look strips up in a plain array, which is several times faster than hashing.
+    """
+    partition_start = F.expr("shiftleft(bigint(partition_id), 44)")
+    return (
+        population.groupBy(*by)
+        .agg(F.expr("sum(weight) AS length"), F.expr("count(*) AS members"))
+        .selectExpr("*", "greatest(length div (2 * members), 1) AS strip_length")
+        .selectExpr("*", "(length - 1) div strip_length + 1 AS strips")
+        .withColumn("partition_id", F.spark_partition_id())
+        .withColumn("first_strip", partition_start + total_before("strips", ["partition_id"], by))
+    )
+
+
 def _strip_entries(
     population: DataFrame, by: Sequence[str], identity: Sequence[str], lines: DataFrame
 ) -> DataFrame:

@@ -23,6 +23,11 @@ class Period:
         end = datetime.max if last == date.max else _midnight(last) + timedelta(days=1)
         return cls(_midnight(first), end)
 
+    @classmethod
+    def since(cls, first: date) -> Self:
+        """All time from the start of ``first``."""
+        return cls.dates(first, date.max)
+
     @classmethod
     def days_before(cls, as_of: date, days: int) -> Self:
         """The ``days`` whole days that end with the day before ``as_of``."""

@@ -61,7 +61,7 @@ def approx_rolling_audience(
     """
     path = f"{output_folder(spark, output_dir)}/dashboards/user_sketches"
     stored = DatedTable(spark, path, "day", small=True)
-    sketches = daily_user_sketches(_service_events(spark, data_dir, Period.dates(since, date.max)))
+    sketches = daily_user_sketches(_service_events(spark, data_dir, Period.since(since)))
     stored.replace_dates(sketches)
     return estimated_active_users(stored.read(sketches.schema))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.clock import event_date
 from feedlens.functions.measures import ctr, likes, pooled_ctr, totals, views
-from feedlens.operators.activity import feed_per_user, signed_in
+from feedlens.operators.activity import feed_per_user, on_posts, signed_in
 from feedlens.operators.descriptive import describe, histogram, to_samples
 from feedlens.operators.readout import user_samples
 from feedlens.operators.units import (
@@ -185,8 +185,7 @@ def post_arm_comparison(
 
     control, treatment = pair
     return (
-        read_arms(spark, data_dir, start, end, pair)
-        .where(F.col("post_id").isNotNull())
+        on_posts(read_arms(spark, data_dir, start, end, pair))
         .groupBy("post_id")
         .agg(*counts("control", control), *counts("treatment", treatment))
         .withColumn("control_ctr", ctr("control_likes", "control_views"))

@@ -19,13 +19,7 @@ from feedlens.operators.significance import (
     mann_whitney_test,
     welch_test,
 )
-from feedlens.operators.units import (
-    HASH_BUCKETS,
-    SIDE,
-    UNIT_METRICS,
-    experiment_units,
-    hash_buckets,
-)
+from feedlens.operators.units import HASH_BUCKETS, SIDE, UNIT_METRICS, hash_buckets
 from feedlens.plans.defaults import SEED
 from feedlens.plans.experiments.inputs import read_planned
 from feedlens.session import materialize, output_folder, run_together
@@ -40,7 +34,7 @@ def experiment_user_metrics(
 ) -> DataFrame:
     """Store the likes, views, posts and CTR of every unit, split by experiment."""
     plans, feed = read_planned(spark, data_dir)
-    units = experiment_units(plans.events_by_arm(feed), ["experiment", "exp_group"])
+    units = plans.units_by_arm(feed)
     path = f"{output_folder(spark, output_dir)}/experiment_units"
     replace_experiments(units, path)
     planned = broadcast_if_small(plans.experiments, plans.count)
@@ -51,7 +45,7 @@ def approx_arm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of per-user metrics in both arms of every experiment, in one pass."""
     plans, feed = read_planned(spark, data_dir)
     arm = ["experiment", "exp_group"]
-    units = experiment_units(plans.events_by_arm(feed), arm)
+    units = plans.units_by_arm(feed)
     quartiles = F.percentile_approx("value", list(QUARTILES.values()), _QUANTILE_ACCURACY)
     return (
         to_long(units, arm, ["views", "likes", "ctr"])
@@ -97,7 +91,7 @@ def mann_whitney_metric_tests(
 def _unit_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The samples of the four unit metrics, and every experiment and metric that needs a result."""
     plans, feed = read_planned(spark, data_dir)
-    units = experiment_units(plans.events(feed), SIDE)
+    units = plans.units(feed)
     expected = for_each(plans.experiments, ["metric"], zip(UNIT_METRICS))
     return to_long(units, SIDE, UNIT_METRICS), expected
 
@@ -111,7 +105,7 @@ def bucket_ctr_tests(
 ) -> DataFrame:
     """Test pooled CTR through user-hash buckets, with both tests, for every experiment."""
     plans, feed = read_planned(spark, data_dir)
-    per_bucket = hash_buckets(experiment_units(plans.events(feed), SIDE), SIDE, buckets)
+    per_bucket = hash_buckets(plans.units(feed), SIDE, buckets)
     samples = materialize(per_bucket.selectExpr(*SIDE, "bucket_ctr AS value"))
     tests = both_tests(samples, ["experiment"])
     expected = for_each(plans.experiments, ["test"], zip(TESTS))
@@ -124,7 +118,7 @@ def cumulative_daily_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     The p-values are not corrected for looking repeatedly.
     """
     plans, feed = read_planned(spark, data_dir)
-    return cumulative_tests(plans.events(feed)).drop("control_ctr", "treatment_ctr")
+    return plans.named(cumulative_tests(plans.events(feed))).drop("control_ctr", "treatment_ctr")
 
 
 def split_balance_check(
@@ -132,7 +126,7 @@ def split_balance_check(
 ) -> DataFrame:
     """Check the split of every experiment: are its arms equally large, and do they share users?"""
     plans, feed = read_planned(spark, data_dir)
-    balance = split_balance(plans.events(feed), ["experiment"])
+    balance = plans.named(split_balance(plans.events(feed), ["plan"]))
     return complete(balance, plans.experiments, [*SIZES, "shared_users"]).withColumn(
         "unbalanced", rejects("p_value", alpha)
     )
@@ -153,7 +147,7 @@ def experiment_readouts(
     those no longer planned are kept. Returns both tests of every metric with their verdicts.
     """
     plans, feed = read_planned(spark, data_dir)
-    units = materialize(experiment_units(plans.events(feed), [*SIDE, "exp_group"]))
+    units = materialize(plans.units(feed).select(*SIDE, "exp_group", "user_id", *UNIT_METRICS))
     readout = Readout.of(units, ["experiment"], plans.count, replicates, seed)
     folder = f"{output_folder(spark, output_dir)}/readouts"
 

@@ -12,20 +12,25 @@ from feedlens.operators.activity import USER_DAY, signed_in
 from feedlens.operators.quality import audit_feed, audit_messages, first_and_final_metrics
 from feedlens.periods import Period
 from feedlens.session import materialize, output_folder
-from feedlens.sinks.datasets import replace_dataset
+from feedlens.sinks.datasets import replace_partitions
 from feedlens.sinks.dated_table import DatedTable, distinct_dates
 from feedlens.sinks.rollup import Rollup
 from feedlens.sources.tables import read_feed, read_messages
 
 
 def event_quality_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date = date.min
 ) -> DataFrame:
-    """Count missing values, unknown actions, repeats and late rows per event table and day."""
-    feed = audit_feed(read_feed(spark, data_dir))
-    messages = audit_messages(read_messages(spark, data_dir))
+    """Count missing values, unknown actions, repeats and late rows per event table and day.
+
+    The days ``since`` the given one are audited, replaced in ``event_quality`` and returned.
+    """
+    feed = audit_feed(read_feed(spark, data_dir, Period.since(since)))
+    messages = audit_messages(read_messages(spark, data_dir, Period.since(since)))
+    audit = materialize(feed.unionByName(messages))
     path = f"{output_folder(spark, output_dir)}/event_quality"
-    return replace_dataset(feed.unionByName(messages), path)
+    replace_partitions(audit, path, "day", small=True)
+    return audit
 
 
 def user_day_upsert(
@@ -42,8 +47,7 @@ def user_day_upsert(
     progress = f"{rollup.path}_applied"
     events = signed_in(read_feed(spark, data_dir)).withColumn("load", F.to_date("loaded_at"))
     if applied := files.children(spark, progress):
-        resume_from = date.fromisoformat(applied[-1])
-        events = events.where(Period.dates(resume_from, date.max).holds("loaded_at"))
+        events = events.where(Period.since(date.fromisoformat(applied[-1])).holds("loaded_at"))
 
     pending = distinct_dates(events, "load")
     step = max(1, min(dates_per_step, (len(pending) + 1) // 2))
@@ -73,16 +77,17 @@ def _fold_user_days(partials: DataFrame) -> DataFrame:
 
 
 def late_bucket_repair(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date = date.min
 ) -> DataFrame:
     """Correct the stored quarter-hour feed metrics for late events, and list what changed.
 
     Quarter hours that ``feed_quarter_hours`` lacks are first stored as they were published, without
     their late rows. Those with late rows are then upserted; the others are left as they are.
+    Only the days ``since`` the given one are examined.
     """
     path = f"{output_folder(spark, output_dir)}/feed_quarter_hours"
     table = DatedTable(spark, path, "day", small=True)
-    metrics = materialize(first_and_final_metrics(read_feed(spark, data_dir)))
+    metrics = materialize(first_and_final_metrics(read_feed(spark, data_dir, Period.since(since))))
     repaired = metrics.where(F.col("late_rows") > 0).withColumn("ctr", ctr())
 
     def as_stored(rows: DataFrame, prefix: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.clock import clock_hour, moment, quarter_hour
 from feedlens.functions.text import alert_message
-from feedlens.operators.activity import feed_metrics
+from feedlens.operators.activity import feed_metrics, on_posts
 from feedlens.operators.frames import to_long
 from feedlens.operators.isolation_forest import (
     DEFAULT_THRESHOLD,
@@ -169,10 +169,9 @@ def post_anomaly_scores(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, seed: int = SEED
 ) -> DataFrame:
     """Score today's hourly views of every post against its own history, to find sudden surges."""
-    is_post_view = (F.col("action") == "view") & F.col("post_id").isNotNull()
     hourly_views = (
-        read_feed(spark, data_dir, Period(datetime.min, as_of))
-        .where(is_post_view)
+        on_posts(read_feed(spark, data_dir, Period(datetime.min, as_of)))
+        .where("action = 'view'")
         .groupBy("post_id", clock_hour())
         .agg(F.count("*").alias("value"))
     )

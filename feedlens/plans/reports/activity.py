@@ -12,11 +12,12 @@ from feedlens.operators.activity import (
     combined_user_days,
     daily_app_kpis,
     daily_correspondence,
-    feed_metrics,
     feed_per_user,
     from_both_ends,
     latest_profile,
     message_counts,
+    on_posts,
+    post_metrics,
     user_totals,
     users_of_both,
     users_of_either,
@@ -32,15 +33,13 @@ from feedlens.sources.tables import read_feed, read_messages
 
 def post_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the users reached, views, likes and CTR of every post on every day."""
-    posts = read_feed(spark, data_dir).where(F.col("post_id").isNotNull())
-    return feed_metrics(posts, event_date().alias("day"), "post_id", users="coverage")
+    return post_metrics(read_feed(spark, data_dir), event_date().alias("day"))
 
 
 def approx_post_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users each post reached over its whole life."""
     return (
-        read_feed(spark, data_dir)
-        .where(F.col("post_id").isNotNull())
+        on_posts(read_feed(spark, data_dir))
         .groupBy("post_id")
         .agg(
             F.to_date(F.min("time")).alias("first_day"),

@@ -10,12 +10,11 @@ from feedlens.functions.clock import event_date, moment
 from feedlens.functions.measures import change_pct, ctr, likes, views
 from feedlens.functions.text import app_summary, feed_summary
 from feedlens.operators.activity import (
+    USER_DAY,
     combined_user_days,
     daily_app_kpis,
     daily_feed_kpis,
-    feed_per_user,
     sent_per_user,
-    users_of_both,
 )
 from feedlens.operators.frames import for_each, literal_rows, to_long
 from feedlens.operators.replay import metrics_as_seen, standing_runs
@@ -29,6 +28,8 @@ from feedlens.sources.schemas import REPORT_RUNS
 from feedlens.sources.tables import read_feed, read_messages, read_table
 
 # The lines of each report's four-panel chart: metric -> (panel, KPI column).
+Chart = Mapping[str, tuple[str, str]]
+
 FEED_CHART = {name: (name, name) for name in ("dau", "ctr", "views", "likes")}
 APP_CHART = {
     "dau": ("dau", "dau"),
@@ -110,7 +111,7 @@ def app_report_outputs(
 
 
 def _publish_report(
-    kpis: DataFrame, text: Column, chart: Mapping[str, tuple[str, str]], folder: str, as_of: date
+    kpis: DataFrame, text: Column, chart: Chart, folder: str, as_of: date
 ) -> DataFrame:
     is_yesterday = F.col("day") == _day_before(as_of)
     report_date = F.lit(as_of).alias("report_date")
@@ -134,28 +135,39 @@ def _day_before(as_of: date) -> date:
     return as_of - timedelta(days=1)
 
 
-def _chart_series(kpis: DataFrame, chart: Mapping[str, tuple[str, str]]) -> DataFrame:
+def _chart_series(kpis: DataFrame, chart: Chart, *keys: str) -> DataFrame:
     lines = [(panel, metric, F.col(kpi).cast("double")) for metric, (panel, kpi) in chart.items()]
     points = for_each(kpis, ["panel", "metric", "value"], lines)
-    return points.select("panel", "metric", "day", "value")
+    return points.select(*keys, "panel", "metric", "day", "value")
 
 
 def report_chart_series(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """List the points behind the trend charts of both daily reports, as one long table."""
-    feed = read_feed(spark, data_dir, Period.days_before(as_of, FEED_REPORT_DAYS))
-    feed_points = _chart_series(daily_feed_kpis(feed), FEED_CHART)
-
-    period = Period.days_before(as_of, APP_REPORT_DAYS)
-    user_days = users_of_both(
-        feed_per_user(read_feed(spark, data_dir, period), event_date()),
-        sent_per_user(read_messages(spark, data_dir, period), event_date()),
+    feed_period, app_period = (
+        Period.days_before(as_of, days) for days in (FEED_REPORT_DAYS, APP_REPORT_DAYS)
+    )
+    period = min(feed_period, app_period, key=lambda covered: covered.start)
+    sent = sent_per_user(read_messages(spark, data_dir, period), event_date())
+    # One pass serves both reports, so the signed-out stay in as one user who counts for nothing.
+    user_days = (
+        read_feed(spark, data_dir, period)
+        .groupBy(event_date(), "user_id")
+        .agg(views(), likes())
+        .join(sent, list(USER_DAY), "left")
     )
-    app_points = _chart_series(daily_app_kpis(user_days), APP_CHART)
-    return feed_points.select(F.lit("feed").alias("report"), "*").unionByName(
-        app_points.select(F.lit("app").alias("report"), "*")
+    populations = [
+        ("feed", feed_period.touches("event_date")),
+        ("app", app_period.touches("event_date") & F.col("messages_sent").isNotNull()),
+    ]
+    counted = for_each(user_days, ["report", "counts"], populations).where("counts")
+    kpis = materialize(daily_app_kpis(counted, by=["report"]))
+    feed_points, app_points = (
+        _chart_series(kpis.where(F.col("report") == report), chart, "report")
+        for report, chart in (("feed", FEED_CHART), ("app", APP_CHART))
     )
+    return feed_points.unionByName(app_points)
 
 
 def feed_kpi_changes(spark: SparkSession, data_dir: str) -> DataFrame:

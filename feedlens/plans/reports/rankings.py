@@ -8,11 +8,17 @@ from feedlens.functions.clock import event_date
 from feedlens.operators.activity import (
     combined_user_days,
     feed_per_user,
+    post_metrics,
     sent_per_user,
     user_totals,
     users_of_both,
 )
-from feedlens.operators.leaders import daily_top_posts, highest_mean_ctr, rolling_top_users
+from feedlens.operators.leaders import (
+    daily_top_posts,
+    highest_mean_ctr,
+    most_liked,
+    rolling_top_users,
+)
 from feedlens.periods import Period
 from feedlens.plans.defaults import APP_REPORT_DAYS, REPORT_DATE, TOP_K
 from feedlens.session import materialize, output_folder
@@ -27,7 +33,7 @@ def top_users(user_days: DataFrame, k: int) -> DataFrame:
 
 def yesterdays_top_posts(spark: SparkSession, data_dir: str, as_of: date, k: int) -> DataFrame:
     """The rows of the top-posts file."""
-    return daily_top_posts(read_feed(spark, data_dir, Period.days_before(as_of, 1)), k).drop("day")
+    return most_liked(post_metrics(read_feed(spark, data_dir, Period.days_before(as_of, 1))), k)
 
 
 def top_users_export(

@@ -24,8 +24,9 @@ def read_table(
 ) -> DataFrame:
     """Read a table with its declared schema, stopping on missing or mistyped columns.
 
-    ``period`` is pushed down to the files. If the table is split by ``event_date``, as the event
-    archive is, the folders of other dates are skipped altogether.
+    If the table is split by ``event_date``, as the event archive is, only the folders of ``period``
+    are read. Large tables should be: Spark 4.1 hands the filter on ``time`` to the Parquet reader,
+    but that reader skips no row groups for timestamps without a zone.
     """
     path = table.path(data_dir)
     schema = check_schema(spark.read.parquet(path).schema, table.schema, path)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from feedlens import files
 from feedlens.functions.measures import ctr, likes, views
-from feedlens.operators.activity import feed_per_user
+from feedlens.operators.activity import feed_per_user, on_posts
 from feedlens.operators.comparisons import raw_and_linearized_tests
 from feedlens.operators.frames import complete
 from feedlens.operators.leaders import most_liked
@@ -45,8 +45,7 @@ def stream_top_posts(
     path = f"{folder}/live_top_posts"
     last_board = Handover(checkpoint_of(folder, "top_posts_board"))
     posts = (
-        read_stream(spark, data_dir, FEED)
-        .where(F.col("post_id").isNotNull())
+        on_posts(read_stream(spark, data_dir, FEED))
         .groupBy("post_id")
         .agg(views(), likes(), F.max("time").alias("last_time"))
     )

@@ -78,7 +78,7 @@ def odd_tables() -> dict[str, list]:
     return {
         "feed": _with_repeats(rng, [_feed_event(rng) for _ in range(2500)])
         + [feed_event("03-04 10:00", user, "like", arm=5) for user in (1, 2)]
-        + [feed_event("01-20 10:00", user=None)],
+        + [feed_event(day, user=None) for day in ("01-20", "03-14")],
         "messages": _with_repeats(rng, [_message(rng) for _ in range(700)])
         + [message("03-13 10:00", to=None), message("03-20 00:00")],
         "lines": [(n, f"file-{n % 2}.tsv", line) for n, line in enumerate(_FEED_LINES)],

@@ -13,7 +13,7 @@ from feedlens.periods import Period
 from feedlens.plans.ingestion.database import extract_sent_messages
 from feedlens.plans.ingestion.sql import SENT_MESSAGES_SQL
 from feedlens.plans.reports.daily import app_daily_report
-from feedlens.sources.database import Split, read_query
+from feedlens.sources.database import read_query
 from feedlens.sources.schemas import FEED, MESSAGES, SchemaError
 from feedlens.sources.tables import read_feed, read_messages, read_stream, read_table
 from tests.builders import at, feed_event
@@ -70,10 +70,11 @@ def test_the_database_extract_is_whole_and_keeps_64_bit_ids(spark, odd_dir, conn
 
 @pytest.mark.parametrize("parts", [1, 5])
 def test_no_split_loses_or_doubles_a_row(spark, odd_dir, connection, parts):
-    split = Split("receiver_id", 0, 2000, parts)
+    split = {"partitionColumn": "receiver_id", "lowerBound": "0", "upperBound": "2000"}
+    options = connection | split | {"numPartitions": str(parts)}
     schema = StructType.fromDDL("user_id bigint, receiver_id bigint")
-    found = read_query(spark, connection, "SELECT * FROM message_actions", schema, split)
-    assert found.rdd.getNumPartitions() == split.parts
+    found = read_query(spark, options, "SELECT * FROM message_actions", schema)
+    assert found.rdd.getNumPartitions() == parts
     assert_same_rows(found.collect(), read_messages(spark, odd_dir).select(schema.names).collect())
 
 
