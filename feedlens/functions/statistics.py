@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlens.arguments import require_share
+
 SIGNIFICANCE_LEVEL = 0.05
 
 
@@ -27,6 +29,7 @@ def moments(value: str, weight: str | None, label: str) -> list[Column]:
 
 def rejects(p_value: str, alpha: float) -> Column:
     """Whether a p-value is below the significance level; an undefined test does not reject."""
+    require_share(alpha=alpha)
     return F.expr(f"coalesce({p_value}, 1)") < alpha
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from feedlens.arguments import require_positive
 from feedlens.functions.hashing import random_key
 from feedlens.functions.measures import ctr, pooled_ctr, totals
 from feedlens.session import ship_with_tasks
@@ -25,6 +26,7 @@ def bootstrap_ctr(cells: DataFrame, by: Sequence[str], replicates: int, seed: in
     with users. Cells are spread over all cores, each seeded by its own key, and the sums are whole
     numbers, so the result does not depend on how the input is split.
     """
+    require_positive(replicates=replicates)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

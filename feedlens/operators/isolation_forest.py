@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.arguments import require_positive, require_share
 from feedlens.functions.hashing import random_key
 from feedlens.session import ship_with_tasks
 
@@ -36,6 +37,7 @@ def with_scores(
     points of history, and 0.5 if the history is constant. The cuts depend only on the seed, the
     series and ``ts``, so live checks, backtests and replays agree wherever their data does.
     """
+    require_positive(trees=trees)
 
     @F.arrow_udf("double")
     def score(history: pa.Array, value: pa.Array, key: pa.Array) -> pa.Array:
@@ -56,6 +58,7 @@ def exceeds(threshold: Column) -> Column:
 
 def learn_thresholds(scores: DataFrame, alert_rate: float) -> DataFrame:
     """Per metric, the smallest of its scores that at most the share ``alert_rate`` exceed."""
+    require_share(alert_rate=alert_rate)
     metric = Window.partitionBy("metric")
     higher = F.rank().over(metric.orderBy(F.desc("score"))) - 1
     return (

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.arguments import require_positive
 from feedlens.functions.clock import event_date
 from feedlens.functions.measures import ctr, likes, views
 from feedlens.operators.activity import on_posts, user_totals
@@ -43,13 +44,14 @@ def daily_top_posts(feed: DataFrame, k: int) -> DataFrame:
 
 def rolling_top_users(user_days: DataFrame, days: int, k: int) -> DataFrame:
     """For the ``report_date`` after each active day, the top users of the ``days`` before it."""
+    require_positive(days=days)
     user_days = materialize(user_days)
-    report_dates = user_days.select(F.date_add("event_date", 1).alias("report_date")).distinct()
+    one_row_per_date = user_days.selectExpr("date_add(event_date, 1) AS report_date").distinct()
     reported_on = F.sequence(F.date_add("event_date", 1), F.date_add("event_date", days))
     windows = (
         # Partitioning by user first lets each day be repeated after the shuffle, not before it.
         user_days.repartition("user_id")
         .withColumn("report_date", F.explode(reported_on))
-        .join(F.broadcast(report_dates), "report_date", "left_semi")
+        .join(F.broadcast(one_row_per_date), "report_date", "left_semi")
     )
     return highest_mean_ctr(user_totals(windows, ["report_date"]), k, by=["report_date"])

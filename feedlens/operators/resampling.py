@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.arguments import require_positive
 from feedlens.functions.hashing import random_key
 from feedlens.functions.measures import totals
 from feedlens.operators.frames import broadcast_if_small, for_each
@@ -35,6 +36,7 @@ def draw_with_replacement(
     find the row at a position with an equi-join, the line is cut into strips about half as long
     as the average row, and each row is listed under the strips that it overlaps.
     """
+    require_positive(sample_size=min(sizes), replicates=replicates)
     lines = materialize(_lines(population, by))
     groups, members, strips = lines.agg(F.count("*"), *totals("members", "strips")).first()
     entries = _strip_entries(population, by, identity, broadcast_if_small(lines, groups))

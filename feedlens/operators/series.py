@@ -106,7 +106,7 @@ def chart_points(points: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def silent_spans(quarter_hours: DataFrame) -> DataFrame:
-    """Per service, the longest runs of quarter hours without events, from `app_quarter_hours`.
+    """Per service, each unbroken run of quarter hours without events, from `app_quarter_hours`.
 
     Each quarter hour in which a service logged something starts a stretch that lasts until the
     next one. Whatever remains of the stretch after its first quarter hour is silence, so empty

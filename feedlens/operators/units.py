@@ -2,7 +2,7 @@
 
 A *unit* is one user in one arm. Nearly every statistic depends on a unit's likes and views alone,
 so units are folded into *cells*: a row per distinct pair of counts, whose ``weight`` is the number
-of units that have it. A billion users make about a million cells, with nothing lost.
+of units that have it. Nothing is lost, and cells grow far more slowly than users do.
 
 When arms are compared, ``treated`` tells the treatment's rows from the control's.
 """

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlens.arguments import require_positive
 from feedlens.functions.clock import moment
 
 
@@ -31,6 +32,7 @@ class Period:
     @classmethod
     def days_before(cls, as_of: date, days: int) -> Self:
         """The ``days`` whole days that end with the day before ``as_of``."""
+        require_positive(days=days)
         return cls(_midnight(as_of) - timedelta(days=days), _midnight(as_of))
 
     @classmethod

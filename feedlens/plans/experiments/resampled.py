@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.arguments import require_share
 from feedlens.functions.measures import ctr
 from feedlens.functions.statistics import SIGNIFICANCE_LEVEL, rejects
 from feedlens.operators.comparisons import side_units
@@ -104,6 +105,7 @@ def aa_split_check(
     than the samples. Publishes the CTR histogram, the p-values, their histogram and the result
     under ``aa_check``.
     """
+    require_share(alpha=alpha)
     folder = f"{output_folder(spark, output_dir)}/aa_check"
     samples = _ctr_samples(read_pair_cells(spark, data_dir, start, end, [pair]))
 

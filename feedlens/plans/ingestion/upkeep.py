@@ -82,18 +82,17 @@ def late_bucket_repair(
     """Correct the stored quarter-hour feed metrics for late events, and list what changed.
 
     Quarter hours that ``feed_quarter_hours`` lacks are first stored as they were published, without
-    their late rows. Those with late rows are then upserted; the others are left as they are.
-    Only the days ``since`` the given one are examined.
+    their late rows. Those that differ from what all events give are then upserted, and the others
+    left as they are. Only the days ``since`` the given one are examined.
     """
     path = f"{output_folder(spark, output_dir)}/feed_quarter_hours"
     table = DatedTable(spark, path, "day", small=True)
     metrics = materialize(first_and_final_metrics(read_feed(spark, data_dir, Period.since(since))))
-    repaired = metrics.where(F.col("late_rows") > 0).withColumn("ctr", ctr())
 
     def as_stored(rows: DataFrame, prefix: str) -> DataFrame:
         counts = [F.col(prefix + name).alias(name) for name in ("users", "views", "likes")]
         return rows.select(F.to_date("ts").alias("day"), "ts", *counts).withColumn("ctr", ctr())
 
     table.append_new(as_stored(metrics, prefix="first_"), ["ts"])
-    table.upsert(as_stored(repaired, prefix=""), ["ts"])
-    return repaired
+    table.upsert(as_stored(metrics, prefix=""), ["ts"])
+    return metrics.where("late_rows > 0").withColumn("ctr", ctr())

@@ -1,10 +1,10 @@
 """Everything that is due each morning, as one job that can be stopped and resumed."""
 
 import logging
-import time
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def morning_run(
             raise
         except Exception:
             log.exception("Attempt %d failed; retrying in %s s", attempt, retry_delay_seconds)
-            time.sleep(retry_delay_seconds)
+            sleep(retry_delay_seconds)
     return _publish_what_is_missing(spark, data_dir, folder, as_of, seed, retries + 1)
 
 

@@ -27,7 +27,7 @@ from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.schemas import REPORT_RUNS
 from feedlens.sources.tables import read_feed, read_messages, read_table
 
-# The lines of each report's four-panel chart: metric -> (panel, KPI column).
+# For each line of a report's four-panel chart, its panel and the KPI column that it shows.
 Chart = Mapping[str, tuple[str, str]]
 
 FEED_CHART = {name: (name, name) for name in ("dau", "ctr", "views", "likes")}

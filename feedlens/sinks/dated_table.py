@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens import files
@@ -54,9 +55,16 @@ class DatedTable:
         partitioned(rows, [self.date_column], self.small).mode("append").parquet(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows with new ``keys`` and let the others take the stored rows' place."""
-        unchanged = self._same_dates_as(rows).join(rows, list(keys), "left_anti")
-        self.replace_dates(materialize(rows.unionByName(unchanged)))
+        """Insert the rows with new ``keys`` and let the others take the stored rows' place.
+
+        Dates on which this changes nothing are not written again.
+        """
+        if self.dates():
+            stored = self._same_dates_as(rows)
+            merged = rows.unionByName(stored.join(rows, list(keys), "left_anti"))
+            changed = rows.exceptAll(stored).select(self.date_column).distinct()
+            rows = materialize(merged.join(F.broadcast(changed), self.date_column, "left_semi"))
+        self.replace_dates(rows)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates for which there are ``rows``."""

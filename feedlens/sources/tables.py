@@ -8,6 +8,8 @@ from feedlens import files
 from feedlens.periods import Period
 from feedlens.sources.schemas import COLUMN_ALIASES, FEED, MESSAGES, Table, check_schema
 
+MAX_BYTES_PER_BATCH = 2**38
+
 
 def read_feed(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Feed events, optionally only those of ``period``."""
@@ -38,14 +40,21 @@ def read_table(
     return _declared_columns(rows, table)
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Follow a table as a stream: each micro-batch takes the files added since the last one."""
+def read_stream(
+    spark: SparkSession, data_dir: str, table: Table, *, whole_backlog: bool = False
+) -> DataFrame:
+    """Follow a table as a stream: each micro-batch takes files added since the last one.
+
+    A backlog is worked off in batches of bounded size. Streams with a watermark must take the
+    ``whole_backlog`` at once instead, or the first files would make those left behind look late.
+    """
     path = table.path(data_dir)
     schema = check_schema(_stored_schema(spark, path) or table.schema, table.schema, path)
     if files.is_file(spark, path):
         # File streams accept a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{table.name}}}.parquet"
-    return _declared_columns(spark.readStream.schema(schema).parquet(path), table)
+    limit = {} if whole_backlog else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    return _declared_columns(spark.readStream.schema(schema).options(**limit).parquet(path), table)
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType | None:

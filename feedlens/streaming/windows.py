@@ -71,7 +71,7 @@ def stream_closed_windows(
     """Append each quarter hour's feed metrics to ``closed_quarter_hours`` once it has closed."""
     folder = output_folder(spark, output_dir)
     path = f"{folder}/closed_quarter_hours"
-    events = read_stream(spark, data_dir, FEED).select("*", quarter_hour())
+    events = read_stream(spark, data_dir, FEED, whole_backlog=True).select("*", quarter_hour())
     closed = closed_quarter_hours(events, [F.count("*").alias("events"), views(), likes()]).select(
         "ts", "events", "feed_users", "views", "likes", ctr()
     )
@@ -95,7 +95,10 @@ def stream_alerts(
     `anomaly_alert_run` puts them.
     """
     folder = output_folder(spark, output_dir)
-    events = app_events(read_stream(spark, data_dir, FEED), read_stream(spark, data_dir, MESSAGES))
+    events = app_events(
+        read_stream(spark, data_dir, FEED, whole_backlog=True),
+        read_stream(spark, data_dir, MESSAGES, whole_backlog=True),
+    )
     points = monitored_points(closed_quarter_hours(events, app_counts()), services=services)
     writer = points.writeStream.foreachBatch(partial(_judge_batch, folder=folder, seed=seed))
     run_streams({"alerts": writer}, folder, every)

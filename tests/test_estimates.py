@@ -1,17 +1,20 @@
 """Sketch-based results stay within their error bounds of the exact ones."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators.sketches import estimated_active_users, estimated_distinct
+from feedlens.operators.sketches import estimated_distinct
 from feedlens.plans.dashboards.services import approx_rolling_audience
 from feedlens.plans.dashboards.sql import EXACT_ROLLING_AUDIENCE_SQL
 from feedlens.plans.experiments.planned import approx_arm_quartiles
 from feedlens.plans.experiments.sql import EXPERIMENT_UNITS_SQL
 from feedlens.plans.reports.activity import approx_correspondents, approx_post_coverage
 from feedlens.plans.reports.sql import EXACT_POST_COVERAGE_SQL, USER_DAY_MESSAGES_SQL
-from tests.compare import assert_same_rows, sql_records
+from tests.builders import add_rows, feed_event, message
+from tests.compare import sql_records
 
 
 @pytest.mark.parametrize(
@@ -43,10 +46,17 @@ def test_large_distinct_counts_are_within_three_percent(spark):
         assert estimate == pytest.approx(exact, rel=0.03)
 
 
-def test_the_stored_sketches_alone_answer_every_window(spark, odd_dir, out):
-    returned = approx_rolling_audience(spark, odd_dir, out).collect()
-    sketches = spark.read.parquet(f"{out}/dashboards/user_sketches")
-    assert_same_rows(estimated_active_users(sketches).collect(), returned)
+def test_long_windows_are_answered_from_stored_sketches_alone(spark, tmp_path, out):
+    old = [feed_event("03-01", user) for user in (1, 2, 3)]
+    approx_rolling_audience(spark, add_rows(tmp_path / "old", feed=old, messages=[]), out)
+
+    new = add_rows(tmp_path / "new", feed=[feed_event("03-09", 3)], messages=[message("03-09", 4)])
+    audience = approx_rolling_audience(spark, new, out, since=date(2023, 3, 9))
+    assert sorted(audience.where("day = '2023-03-09'").drop("day").collect()) == [
+        ("app", 2, 2, 4),
+        ("feed", 1, 1, 3),
+        ("messenger", 1, 1, 1),
+    ]
 
 
 def test_approximate_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir):

@@ -56,3 +56,19 @@ def test_another_seed_gives_other_draws(spark, odd_dir, name):
 def test_jobs_without_sql_cope_with_empty_tables(spark, empty_dir, name):
     always_reported = {"aa_split_check": 1, "morning_run": 5}
     assert len(JOBS[name](spark, empty_dir).collect()) == always_reported.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    ("name", "argument", "value"),
+    [
+        ("feed_daily_report", "days", 0),
+        ("top_users_backfill", "days", 0),
+        ("arm_resample", "sample_size", 0),
+        ("poisson_bootstrap", "replicates", -1),
+        ("anomaly_backtest", "trees", 0),
+        ("welch_metric_tests", "alpha", 5),
+    ],
+)
+def test_a_senseless_argument_is_refused(spark, odd_dir, name, argument, value):
+    with pytest.raises(ValueError, match=f"{argument} must be"):
+        JOBS[name](spark, odd_dir, **{argument: value})

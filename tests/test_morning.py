@@ -38,7 +38,7 @@ def test_a_run_gives_up_after_two_retries_and_the_next_resumes(spark, odd_dir, o
 
 
 def test_a_wrong_schema_is_not_retried(spark, tmp_path, out, monkeypatch):
-    monkeypatch.setattr(morning.time, "sleep", pytest.fail)
+    monkeypatch.setattr(morning, "sleep", pytest.fail)
     spark.range(1).write.parquet(FEED.path(str(tmp_path)))
     with pytest.raises(SchemaError):
         morning.morning_run(spark, str(tmp_path), out)

@@ -54,13 +54,16 @@ def run_through(spark, job, deliveries, deliver, out, fault=None):
     return result
 
 
-LEDGER_WRITE, BOARD_WRITE = (rollup, "replace_partitions"), (boards, "replace_dataset")
+LEDGER_WRITE = rollup, "replace_partitions"
+BOARD_WRITE = boards, "replace_dataset"
+RESULT_WRITE = boards, "replace_experiments"
+
 CASES = {
     tables.stream_event_archive: (sql.ARCHIVE_COUNTS_SQL, in_any_order, None),
     tables.stream_app_user_days: (sql.LIVE_USER_DAYS_SQL, in_any_order, LEDGER_WRITE),
     tables.stream_metrics_15m: (APP_QUARTER_HOURS_SQL, in_any_order, LEDGER_WRITE),
     boards.stream_top_posts: (sql.LIVE_TOP_POSTS_SQL, in_any_order, BOARD_WRITE),
-    boards.stream_experiment_monitor: (sql.LIVE_EXPERIMENTS_SQL, in_any_order, BOARD_WRITE),
+    boards.stream_experiment_monitor: (sql.LIVE_EXPERIMENTS_SQL, in_any_order, RESULT_WRITE),
     windows.stream_closed_windows: (sql.CLOSED_QUARTER_HOURS_SQL, in_load_order, None),
 }
 
@@ -119,6 +122,15 @@ def test_a_post_that_enters_the_board_late_brings_its_whole_count(spark, deliver
     assert leader_after({2: 2}) == (2, 4)
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, odd_dir, deliver, out, monkeypatch):
+    monkeypatch.setattr("feedlens.sources.tables.MAX_BYTES_PER_BATCH", 1)
+    *_, data_dir = (deliver(**delivery) for delivery in in_any_order())
+    result = tables.stream_app_user_days(spark, data_dir, out)
+    assert_matches_sql(result, sql.LIVE_USER_DAYS_SQL, odd_dir)
+    batches = spark.read.parquet(f"{out}/live_user_days_partials").select("load").distinct()
+    assert batches.count() == 3
+
+
 def test_a_batch_rewrites_only_the_dates_that_it_touches(spark, deliver, out):
     data_dir = deliver(feed=[feed_event("03-01"), feed_event("03-02")], messages=[])
     tables.stream_app_user_days(spark, data_dir, out)
