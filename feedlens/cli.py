@@ -7,12 +7,14 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from feedlens.catalog import JOBS, Job
 from feedlens.operators.units import Pair
 from feedlens.session import build_session
 
+_REQUIRED_DATES = ("start", "end", "training_end")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
@@ -29,7 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedlens", description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("`", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
@@ -45,13 +47,23 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             type=_parser_of(members[0] if form is Sequence else option.annotation),
             nargs="+" if form is Sequence else None,
             choices=members if form is typing.Literal else None,
-            default=option.default,
-            help=f"default: {option.default}",
+            **_default_of(option),
         )
     command.add_argument("--save-to", help="write the result to this new Parquet folder")
     command.add_argument("--show", type=int, default=20, help="or print this many rows of it")
 
 
+def _default_of(option: inspect.Parameter) -> dict[str, object]:
+    """A scheduled command must not fall back on fixed dates: it runs as of now, or names them."""
+    if option.name == "as_of":
+        now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+        default = now if option.annotation is datetime else now.date()
+        return {"default": default, "help": "in UTC; default: now"}
+    if option.name in _REQUIRED_DATES:
+        return {"required": True, "help": "YYYY-MM-DD"}
+    return {"default": option.default, "help": f"default: {option.default}"}
+
+
 def _parser_of(kind: type) -> Callable[[str], object]:
     parsers = {
         int: int,

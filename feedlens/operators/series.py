@@ -5,12 +5,13 @@ one series is bounded by the calendar. Gaps are not filled: neighbours go by pos
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.clock import minutes, quarter_hour, seconds_between, time_label
+from feedlens.functions.clock import minutes, moment, quarter_hour, seconds_between, time_label
 from feedlens.functions.measures import change_pct, ctr, likes, totals, views
 from feedlens.operators.frames import for_each, to_long
 
@@ -95,6 +96,19 @@ def with_history(
     ).withColumn("change_pct", change_pct("value", "previous"))
 
 
+def with_history_since(points: DataFrame, series: Sequence[str], start: datetime) -> DataFrame:
+    """`with_history` for the points from ``start`` on, without building the others' histories.
+
+    Series that end earlier are dropped first, as are points too old to be in a wanted history.
+    """
+    wanted = F.col("ts") >= moment(start)
+    newest_first = Window.partitionBy(*series).orderBy(F.desc("ts"))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, 0)
+    needed = F.first(wanted).over(so_far) & (F.count_if(~wanted).over(so_far) <= HISTORY_POINTS)
+    relevant = points.withColumn("needed", needed).where("needed").drop("needed")
+    return with_history(relevant, series).where(wanted)
+
+
 def chart_points(points: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``recent`` points of each given point as rows, with ``points_back`` 0 for the newest."""
     newest_first = F.expr("posexplode(reverse(recent)) AS (points_back, point)")

@@ -18,7 +18,6 @@ from feedlens.operators.isolation_forest import (
     learn_thresholds,
     with_scores,
 )
-from feedlens.operators.ranking import top_k
 from feedlens.operators.series import (
     CHART_POINTS,
     FEED_METRICS,
@@ -27,6 +26,7 @@ from feedlens.operators.series import (
     Services,
     chart_points,
     with_history,
+    with_history_since,
 )
 from feedlens.periods import Period
 from feedlens.plans.defaults import AS_OF, CALIBRATION_END, SEED
@@ -175,9 +175,7 @@ def post_anomaly_scores(
         .groupBy("post_id", clock_hour())
         .agg(F.count("*").alias("value"))
     )
-    # Today's hours and the history of the first of them: no older point can affect a score.
-    relevant = top_k(hourly_views, [F.desc("ts")], as_of.hour + 1 + HISTORY_POINTS, ["post_id"])
-    today = with_history(relevant, ["post_id"]).where(Period.today(as_of).holds("ts"))
+    today = with_history_since(hourly_views, ["post_id"], Period.today(as_of).start)
     return with_scores(today, seed, ["post_id"]).select(
         "post_id", "ts", "value", "previous", "n_history", "score", "is_alert"
     )

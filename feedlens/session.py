@@ -10,7 +10,7 @@ from functools import cache
 from threading import Lock
 from typing import TypeVar
 
-from pyspark import SparkContext, cloudpickle, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,12 +41,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
-        context.setCheckpointDir(configured or _single_machine_folder(context))
+        context.setCheckpointDir(configured or _single_machine_folder(spark))
     return context.getCheckpointDir()
 
 
-def _single_machine_folder(context: SparkContext) -> str:
-    if context.master.partition("[")[0] != "local":
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
     return tempfile.mkdtemp(prefix="feedlens-")
 

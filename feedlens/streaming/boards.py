@@ -59,7 +59,7 @@ def stream_top_posts(
         replace_dataset(last_board.leave(board, batch_id), path)
 
     writer = posts.writeStream.outputMode("update").foreachBatch(publish)
-    run_streams({"top_posts": writer}, folder, every)
+    run_streams(spark, {"top_posts": writer}, folder, every)
     if not files.exists(spark, path):
         return no_rows(spark, StructType.fromDDL(_POST_BOARD))
     return spark.read.schema(_POST_BOARD).parquet(path)
@@ -85,5 +85,5 @@ def stream_experiment_monitor(
             replace_experiments(results.select(schema.names), path, small=True)
 
     writer = units.writeStream.outputMode("complete").foreachBatch(publish)
-    run_streams({"experiments": writer}, folder, every)
+    run_streams(spark, {"experiments": writer}, folder, every)
     return complete(read_experiments(spark, path, schema), plans.experiments, SIZES)

@@ -1,13 +1,16 @@
 """Running streaming queries, and handing small results from one micro-batch to the next."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedlens.session import is_single_machine
 from feedlens.sinks.datasets import replace_dataset
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
 
 
@@ -15,7 +18,9 @@ def checkpoint_of(folder: str, name: str) -> str:
     return f"{folder}/_checkpoints/{name}"
 
 
-def run_streams(writers: Mapping[str, DataStreamWriter], folder: str, every: str | None) -> None:
+def run_streams(
+    spark: SparkSession, writers: Mapping[str, DataStreamWriter], folder: str, every: str | None
+) -> None:
     """Run named streams until they have caught up or, given an interval, until they are stopped.
 
     If one of them fails, the others are stopped and its error is raised.
@@ -23,9 +28,10 @@ def run_streams(writers: Mapping[str, DataStreamWriter], folder: str, every: str
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     queries = []
     try:
-        for name, writer in writers.items():
-            writer = writer.option("checkpointLocation", checkpoint_of(folder, name))
-            queries.append(writer.trigger(**trigger).start())
+        with _fitted_to_one_machine(spark):
+            for name, writer in writers.items():
+                resumable = writer.option("checkpointLocation", checkpoint_of(folder, name))
+                queries.append(resumable.trigger(**trigger).start())
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
@@ -34,6 +40,23 @@ def run_streams(writers: Mapping[str, DataStreamWriter], folder: str, every: str
             query.stop()
 
 
+@contextmanager
+def _fitted_to_one_machine(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start streams with a partition per core unless a number was chosen.
+
+    Spark cannot merge the partitions of a stateful stream, and commits each in every batch. Its
+    default of 200 makes even an empty batch take many seconds there.
+    """
+    applies = is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None
+    if applies:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(_PARTITIONS)
+
+
 @dataclass(frozen=True)
 class Handover:
     """A small table that each micro-batch leaves for the next.

@@ -40,7 +40,7 @@ def stream_event_archive(
         events = read_stream(spark, data_dir, table).select("*", event_date())
         writer = events.writeStream.format("parquet").partitionBy("event_date")
         writers[f"archive_{source}"] = writer.option("path", table.path(archive))
-    run_streams(writers, folder, every)
+    run_streams(spark, writers, folder, every)
     return _archive_counts(spark, archive)
 
 
@@ -113,5 +113,5 @@ def _keep_current(
         with cached(partials(batch)) as rows:
             rollup.merge(rows.withColumn("load", F.lit(batch_id)))
 
-    run_streams({name: activity.writeStream.foreachBatch(merge)}, folder, every)
+    run_streams(spark, {name: activity.writeStream.foreachBatch(merge)}, folder, every)
     return rollup.table.read(fold(partials(activity)).schema)

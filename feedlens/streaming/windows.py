@@ -76,7 +76,7 @@ def stream_closed_windows(
         "ts", "events", "feed_users", "views", "likes", ctr()
     )
     writer = closed.writeStream.format("parquet").option("path", path)
-    run_streams({"closed_quarter_hours": writer}, folder, every)
+    run_streams(spark, {"closed_quarter_hours": writer}, folder, every)
     return spark.read.schema(closed.schema).parquet(path)
 
 
@@ -101,7 +101,7 @@ def stream_alerts(
     )
     points = monitored_points(closed_quarter_hours(events, app_counts()), services=services)
     writer = points.writeStream.foreachBatch(partial(_judge_batch, folder=folder, seed=seed))
-    run_streams({"alerts": writer}, folder, every)
+    run_streams(spark, {"alerts": writer}, folder, every)
     return _scores_table(spark, folder).read(StructType.fromDDL(_SCORES_SCHEMA))
 
 

@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -8,13 +8,23 @@ from feedlens import cli
 from feedlens.catalog import JOBS
 from tests.builders import at
 
+WEEK = "--start 2023-03-02 --end 2023-03-08"
+
+
+def parse(command: str):
+    return cli.build_parser().parse_args(command.split())
 
-def test_options_are_parsed_by_the_types_of_the_job_arguments():
-    def parse(command: str):
-        return cli.build_parser().parse_args(command.split())
 
-    options = parse("linearized_likes_test in --start 2023-01-02 --pairs 4,0 1,3 --alpha 0.01")
-    assert (options.start, options.alpha) == (date(2023, 1, 2), 0.01)
+def test_dates_come_from_the_clock_or_the_caller_but_never_from_a_constant():
+    before = datetime.now(UTC).date()
+    assert before <= parse("feed_daily_report in").as_of <= datetime.now(UTC).date()
+    with pytest.raises(SystemExit, match="2"):
+        parse("ab_test_scorecard in")
+
+
+def test_options_are_parsed_by_the_types_of_the_job_arguments():
+    options = parse(f"linearized_likes_test in {WEEK} --pairs 4,0 1,3 --alpha 0.01")
+    assert (options.start, options.alpha) == (date(2023, 3, 2), 0.01)
     assert options.pairs == [(4, 0), (1, 3)]
     options = parse("alert_context in --as-of 2023-03-01T10:15 --metrics ctr likes")
     assert (options.as_of, options.metrics) == (at("03-01 10:15"), ["ctr", "likes"])
@@ -35,5 +45,6 @@ def test_a_job_runs_publishes_and_prints(spark, odd_dir, out, capsys, monkeypatc
     assert "News feed on 2023-03-03" in capsys.readouterr().out
     assert spark.read.parquet(f"{out}/feed_report/summary").first().report_date == date(2023, 3, 4)
 
-    cli.main(["hash_bucket_ctr", odd_dir, "--buckets", "1", "--save-to", f"{out}/saved"])
+    options = [*WEEK.split(), "--buckets", "1", "--save-to", f"{out}/saved"]
+    cli.main(["hash_bucket_ctr", odd_dir, *options])
     assert spark.read.parquet(f"{out}/saved").count() == 2

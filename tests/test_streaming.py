@@ -161,3 +161,13 @@ def test_a_job_can_start_on_an_empty_folder_and_keep_running(spark, tmp_path, de
         finally:
             query.stop()
     assert [(row.post_id, row.likes) for row in job.result().collect()] == [(100, 1)]
+
+
+def test_one_machine_keeps_state_in_a_partition_per_core_by_default(spark, odd_dir, out):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    boards.stream_top_posts(session, odd_dir, out)
+
+    [state] = spark.read.format("state-metadata").load(checkpoint_of(out, "top_posts")).collect()
+    assert state.numPartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
