@@ -17,6 +17,7 @@ _REQUIRED_DATES = ("start", "end", "training_end")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     name, data_dir = arguments.pop("job"), arguments.pop("data_dir")
     save_to, show = arguments.pop("save_to"), arguments.pop("show")
@@ -28,6 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for every job."""
     parser = argparse.ArgumentParser(prog="feedlens", description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():

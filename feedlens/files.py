@@ -4,11 +4,13 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
 

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize
 from feedlens.functions.clock import event_date, quarter_hour, week_start
 from feedlens.functions.measures import ctr, likes, total, totals, views
 from feedlens.operators.activity import signed_in, uses_both
 from feedlens.operators.frames import complete, for_each
-from feedlens.session import materialize
 
 # Days in the window of each active-user measure.
 ACTIVE_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
@@ -138,12 +138,22 @@ def service_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
-    """From `service_events`: how many of each first-day cohort were active ``days_since`` later."""
-    active_days = signed_in(events).distinct()
-    cohort_date = F.min("day").over(Window.partitionBy("service", "user_id"))
+    """From `service_events`: how many of each first-day cohort were active ``days_since`` later.
+
+    A user's active days travel through the shuffles as bits, 64 days to a row.
+    """
+    pages = (
+        signed_in(events)
+        .groupBy("service", "user_id", F.expr("day - pmod(unix_date(day), 64) AS page_start"))
+        .agg(F.expr("bit_or(1L << pmod(unix_date(day), 64)) AS bits"), F.min("day").alias("first"))
+    )
+    cohort_date = F.min("first").over(Window.partitionBy("service", "user_id"))
     cohort = Window.partitionBy("service", "cohort_date").orderBy("days_since")
     return (
-        active_days.withColumn("cohort_date", cohort_date)
+        pages.withColumn("cohort_date", cohort_date)
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("bit_get(bits, bit) = 1")
+        .withColumn("day", F.date_add("page_start", "bit"))
         .groupBy("service", "cohort_date", F.datediff("day", "cohort_date").alias("days_since"))
         .agg(F.count("*").alias("users"))
         .withColumn("cohort_size", F.first("users").over(cohort))

@@ -15,8 +15,6 @@ from feedlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-REPLICATES = 2000
-
 
 def bootstrap_ctr(cells: DataFrame, by: Sequence[str], replicates: int, seed: int) -> DataFrame:
     """``weighted_likes``, ``weighted_views`` and ``ctr`` per group and ``replicate``.

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize
 from feedlens.functions.distributions import chi_square_tail
 from feedlens.functions.measures import ctr, pooled_ctr, total, totals
 from feedlens.operators.activity import by_segment, feed_per_user, signed_in
 from feedlens.operators.frames import broadcast_if_small, to_long
 from feedlens.operators.significance import welch_test
 from feedlens.operators.units import linearized_likes, with_control_totals, with_views
-from feedlens.session import materialize
 from feedlens.sources.schemas import PROFILE
 
 

@@ -20,6 +20,7 @@ from feedlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Trees per forest, and the score above which the method itself calls a point an outlier.
 TREES = 10
 DEFAULT_THRESHOLD = 0.5
 

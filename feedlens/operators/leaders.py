@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.arguments import require_positive
+from feedlens.checkpoints import materialize
 from feedlens.functions.clock import event_date
 from feedlens.functions.measures import ctr, likes, views
 from feedlens.operators.activity import on_posts, user_totals
+from feedlens.operators.frames import broadcast_if_small
 from feedlens.operators.ranking import top_k
-from feedlens.session import materialize
 
 
 def most_liked(posts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -30,12 +31,13 @@ def daily_top_posts(feed: DataFrame, k: int) -> DataFrame:
     """Each day's ``k`` most liked posts, with the number of users they reached as ``coverage``.
 
     Ranking needs plain counts only. Distinct users, which cost a shuffle of every post and user
-    pair, are then counted for the winners alone; there are at most ``k`` of those a day.
+    pair, are then counted for the winners alone.
     """
     events = on_posts(feed).withColumn("day", event_date())
-    winners = most_liked(events.groupBy("day", "post_id").agg(views(), likes()), k, by=["day"])
+    posts = events.groupBy("day", "post_id").agg(views(), likes())
+    winners = materialize(most_liked(posts, k, by=["day"]))
     return (
-        events.join(F.broadcast(winners), ["day", "post_id"])
+        events.join(broadcast_if_small(winners, winners.count()), ["day", "post_id"])
         .groupBy(winners.columns)
         .agg(F.count_distinct("user_id").alias("coverage"))
         .select("day", "rank", "post_id", "coverage", "views", "likes", ctr())

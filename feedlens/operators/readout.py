@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize
 from feedlens.functions.measures import ctr, total
 from feedlens.operators.bootstrap import bootstrap_ctr, difference_interval, replicate_differences
 from feedlens.operators.descriptive import describe, histogram, to_samples
@@ -20,7 +21,7 @@ from feedlens.operators.units import (
     with_arm_totals,
     with_control_totals,
 )
-from feedlens.session import materialize, run_together
+from feedlens.session import run_together
 
 USER_METRICS = (*UNIT_METRICS, "smoothed_ctr", "linearized_likes")
 

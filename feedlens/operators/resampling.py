@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.arguments import require_positive
+from feedlens.checkpoints import materialize
 from feedlens.functions.hashing import random_key
 from feedlens.functions.measures import totals
 from feedlens.operators.frames import broadcast_if_small, for_each
 from feedlens.operators.ranking import total_before, with_offsets
 from feedlens.operators.significance import welch_test
-from feedlens.session import materialize
 
 P_VALUE_BINS = 50
 

@@ -18,6 +18,7 @@ from feedlens.operators.frames import for_each, to_long
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
 MONITORED_METRICS = (*FEED_METRICS, "messages_sent", "messages_received")
 
+# A point is judged against this many points before it, and charted together with them.
 HISTORY_POINTS = 19
 CHART_POINTS = 20
 

@@ -15,13 +15,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize
 from feedlens.functions.clock import event_date
 from feedlens.functions.hashing import hash_bucket
 from feedlens.functions.measures import ctr, likes, total, totals, views
 from feedlens.operators.activity import signed_in
 from feedlens.operators.frames import broadcast_if_small, for_each
 from feedlens.periods import Period
-from feedlens.session import materialize
 
 # The control arm and the treatment arm, and the columns that name them.
 Pair = tuple[int, int]
@@ -32,6 +32,7 @@ SIDE = ("experiment", "treated")
 
 UNIT_METRICS = ("views", "likes", "posts", "ctr")
 
+# The views at the arm's CTR that smoothing adds to each user, and the user buckets per arm.
 SMOOTHING_STRENGTH = 5
 HASH_BUCKETS = 50
 

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import time_label
 from feedlens.functions.measures import ctr, likes, totals, views
 from feedlens.operators.activity import by_segment, latest_profile, signed_in
 from feedlens.operators.audience import active_users, calendar_totals, intraday_totals
 from feedlens.periods import Period
 from feedlens.plans.defaults import AS_OF
-from feedlens.session import materialize, output_folder
 from feedlens.sinks.datasets import replace_dataset
 from feedlens.sources.tables import read_feed
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import output_folder
 from feedlens.functions.clock import event_date
 from feedlens.functions.measures import totals
 from feedlens.operators.activity import feed_per_user, sent_per_user, users_of_either
@@ -16,7 +17,6 @@ from feedlens.operators.audience import (
 )
 from feedlens.operators.sketches import daily_user_sketches, estimated_active_users
 from feedlens.periods import Period
-from feedlens.session import output_folder
 from feedlens.sinks.datasets import replace_dataset
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.tables import read_feed, read_messages

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.measures import ctr
 from feedlens.functions.statistics import SIGNIFICANCE_LEVEL, rejects, verdict
-from feedlens.operators.bootstrap import REPLICATES
 from feedlens.operators.comparisons import raw_and_linearized_tests, segment_tests
 from feedlens.operators.descriptive import histogram, to_samples
 from feedlens.operators.frames import complete, for_each, literal_rows
@@ -23,9 +23,9 @@ from feedlens.operators.units import (
     with_arm_totals,
     with_control_totals,
 )
-from feedlens.plans.defaults import AB_END, AB_PAIR, AB_PAIRS, AB_START, SEED
+from feedlens.plans.defaults import AB_END, AB_PAIR, AB_PAIRS, AB_START, REPLICATES, SEED
 from feedlens.plans.experiments.inputs import read_arms, read_pair_cells, read_pair_units
-from feedlens.session import materialize, output_folder, run_together
+from feedlens.session import run_together
 from feedlens.sinks.datasets import replace_datasets
 
 SCORECARD_ROWS = (

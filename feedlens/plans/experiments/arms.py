@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize
 from feedlens.functions.clock import event_date
 from feedlens.functions.measures import ctr, likes, pooled_ctr, totals, views
 from feedlens.operators.activity import feed_per_user, on_posts, signed_in
@@ -28,7 +29,6 @@ from feedlens.operators.units import (
 )
 from feedlens.plans.defaults import AB_END, AB_PAIR, AB_PAIRS, AB_START
 from feedlens.plans.experiments.inputs import read_arms, read_pair_units
-from feedlens.session import materialize
 from feedlens.sources.tables import read_feed
 
 

@@ -6,17 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.bootstrap import (
-    REPLICATES,
-    bootstrap_ctr,
-    difference_interval,
-    replicate_differences,
-)
+from feedlens.checkpoints import materialize
+from feedlens.operators.bootstrap import bootstrap_ctr, difference_interval, replicate_differences
 from feedlens.operators.significance import SIZES, both_tests
 from feedlens.operators.units import PAIR, Pair, experiment_units, to_cells
-from feedlens.plans.defaults import AB_END, AB_PAIR, AB_PAIRS, AB_START, SEED
+from feedlens.plans.defaults import AB_END, AB_PAIR, AB_PAIRS, AB_START, REPLICATES, SEED
 from feedlens.plans.experiments.inputs import read_arms, read_pair_cells
-from feedlens.session import materialize
 
 
 def poisson_bootstrap(

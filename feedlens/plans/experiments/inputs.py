@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize
 from feedlens.operators.units import Pair, Plans, experiment_units, paired, to_cells
 from feedlens.periods import Period
-from feedlens.session import materialize
 from feedlens.sources.schemas import EXPERIMENT_PLANS
 from feedlens.sources.tables import read_feed, read_table
 
@@ -38,6 +38,7 @@ def read_pair_cells(
 
 
 def read_plans(spark: SparkSession, data_dir: str) -> Plans:
+    """The planned experiments."""
     return Plans.of(read_table(spark, data_dir, EXPERIMENT_PLANS))
 
 

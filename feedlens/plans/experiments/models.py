@@ -5,12 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.checkpoints import materialize
 from feedlens.operators.beta_binomial import fit_beta_binomial
 from feedlens.operators.mixture import fit_two_populations
 from feedlens.operators.units import experiment_units, to_cells, to_trials
-from feedlens.plans.defaults import AB_END, AB_START
+from feedlens.plans.defaults import AB_END, AB_START, TEST_ARMS
 from feedlens.plans.experiments.inputs import read_arms
-from feedlens.session import materialize
 
 
 def smoothing_prior_fit(
@@ -26,7 +26,7 @@ def ctr_mixture_fit(
     *,
     start: date = AB_START,
     end: date = AB_END,
-    arms: Sequence[int] = (0, 1, 2, 3),
+    arms: Sequence[int] = TEST_ARMS,
 ) -> DataFrame:
     """Fit each arm's users as two populations, one with low and one with high CTR.
 

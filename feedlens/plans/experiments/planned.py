@@ -6,23 +6,17 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.statistics import SIGNIFICANCE_LEVEL, rejects, verdict
-from feedlens.operators.bootstrap import REPLICATES
 from feedlens.operators.comparisons import cumulative_tests, split_balance
 from feedlens.operators.descriptive import QUARTILES
 from feedlens.operators.frames import broadcast_if_small, complete, for_each, to_long
 from feedlens.operators.readout import METRICS, Readout, is_diagnostic
-from feedlens.operators.significance import (
-    SIZES,
-    TESTS,
-    both_tests,
-    mann_whitney_test,
-    welch_test,
-)
+from feedlens.operators.significance import SIZES, TESTS, both_tests, mann_whitney_test, welch_test
 from feedlens.operators.units import HASH_BUCKETS, SIDE, UNIT_METRICS, hash_buckets
-from feedlens.plans.defaults import SEED
+from feedlens.plans.defaults import REPLICATES, SEED
 from feedlens.plans.experiments.inputs import read_planned
-from feedlens.session import materialize, output_folder, run_together
+from feedlens.session import run_together
 from feedlens.sinks.experiments import read_experiments, replace_experiments
 
 # Quartiles from a sketch of this accuracy are off by at most 0.05% of the ranks.

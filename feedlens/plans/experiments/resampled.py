@@ -11,16 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.arguments import require_share
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.measures import ctr
 from feedlens.functions.statistics import SIGNIFICANCE_LEVEL, rejects
 from feedlens.operators.comparisons import side_units
 from feedlens.operators.descriptive import histogram, to_samples
 from feedlens.operators.frames import complete, literal_rows
-from feedlens.operators.resampling import (
-    draw_with_replacement,
-    p_value_histogram,
-    resampled_tests,
-)
+from feedlens.operators.resampling import draw_with_replacement, p_value_histogram, resampled_tests
 from feedlens.operators.significance import SIZES, side_moments
 from feedlens.operators.units import (
     PAIR,
@@ -30,14 +27,22 @@ from feedlens.operators.units import (
     with_control_totals,
     with_views,
 )
-from feedlens.plans.defaults import AA_END, AA_PAIR, AA_START, AB_END, AB_PAIRS, AB_START, SEED
+from feedlens.plans.defaults import (
+    AA_END,
+    AA_PAIR,
+    AA_SAMPLE_SIZE,
+    AA_START,
+    AA_TESTS,
+    AB_END,
+    AB_PAIRS,
+    AB_START,
+    SEED,
+    TEST_ARMS,
+)
 from feedlens.plans.experiments.inputs import read_arms, read_pair_cells
-from feedlens.session import materialize, output_folder, run_together
+from feedlens.session import run_together
 from feedlens.sinks.datasets import replace_dataset, replace_datasets
 
-AA_TESTS = 10_000
-AA_SAMPLE_SIZE = 500
-
 
 def arm_resample(
     spark: SparkSession,
@@ -154,7 +159,7 @@ def aa_pvalue_histograms(
     *,
     start: date = AA_START,
     end: date = AA_END,
-    arms: Sequence[int] = (0, 1, 2, 3),
+    arms: Sequence[int] = TEST_ARMS,
     tests: int = AA_TESTS,
     sample_size: int = AA_SAMPLE_SIZE,
     seed: int = SEED,

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import event_date
-from feedlens.session import materialize, output_folder, run_together
+from feedlens.session import run_together
 from feedlens.sinks.datasets import append_new_rows
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.exports import HEADER, OK, parse_feed_lines, parse_message_batches

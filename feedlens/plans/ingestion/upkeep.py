@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import files
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import event_date
-from feedlens.functions.measures import ctr, likes, pooled_ctr, totals, views
+from feedlens.functions.measures import ctr, likes, totals, views
 from feedlens.operators.activity import USER_DAY, signed_in
 from feedlens.operators.quality import audit_feed, audit_messages, first_and_final_metrics
 from feedlens.periods import Period
-from feedlens.session import materialize, output_folder
 from feedlens.sinks.datasets import replace_partitions
-from feedlens.sinks.dated_table import DatedTable, distinct_dates
+from feedlens.sinks.dated_table import DatedTable
 from feedlens.sinks.rollup import Rollup
 from feedlens.sources.tables import read_feed, read_messages
 
@@ -49,16 +49,24 @@ def user_day_upsert(
     if applied := files.children(spark, progress):
         events = events.where(Period.since(date.fromisoformat(applied[-1])).holds("loaded_at"))
 
-    pending = distinct_dates(events, "load")
+    touched_by = _event_dates_by_load(events)
+    pending = sorted(touched_by)
     step = max(1, min(dates_per_step, (len(pending) + 1) // 2))
     for start in range(0, len(pending), step):
         loads = pending[start : start + step]
         loaded = events.where(Period.dates(loads[0], loads[-1]).holds("loaded_at"))
-        rollup.merge(_partial_user_days(loaded))
+        touched = {day for load in loads for day in touched_by[load]}
+        rollup.merge(_partial_user_days(loaded), touched)
         files.touch(spark, f"{progress}/{loads[-1]}")
     return rollup.table.read(_fold_user_days(_partial_user_days(events)).schema)
 
 
+def _event_dates_by_load(events: DataFrame) -> dict[date, list[date]]:
+    """The event dates in each load. The calendar bounds both, however many events there are."""
+    pairs = events.select("load", event_date()).distinct()
+    return dict(pairs.groupBy("load").agg(F.collect_list("event_date")).collect())
+
+
 def _partial_user_days(events: DataFrame) -> DataFrame:
     # Posts stay rows rather than a set per user, so no user's history has to fit in one value.
     return events.groupBy(event_date(), "load", "user_id", "post_id").agg(
@@ -67,13 +75,17 @@ def _partial_user_days(events: DataFrame) -> DataFrame:
 
 
 def _fold_user_days(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*USER_DAY).agg(
+    # Two distinct counts in one aggregation would have Spark shuffle every partial in full.
+    user_days = partials.groupBy(*USER_DAY)
+    posts = user_days.agg(F.count_distinct("post_id").alias("posts"))
+    the_rest = user_days.agg(
         *totals("views", "likes"),
-        F.count_distinct("post_id").alias("posts"),
-        pooled_ctr(),
         F.count_distinct("load").alias("loads"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
+    return posts.join(the_rest, list(USER_DAY)).select(
+        *USER_DAY, "views", "likes", "posts", ctr(), "loads", "last_loaded_at"
+    )
 
 
 def late_bucket_repair(

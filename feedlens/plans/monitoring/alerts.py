@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import clock_hour, moment, quarter_hour
 from feedlens.functions.text import alert_message
 from feedlens.operators.activity import feed_metrics, on_posts
@@ -31,7 +32,6 @@ from feedlens.operators.series import (
 from feedlens.periods import Period
 from feedlens.plans.defaults import AS_OF, CALIBRATION_END, SEED
 from feedlens.plans.monitoring.metrics import read_monitored_points
-from feedlens.session import materialize, output_folder
 from feedlens.sinks.alerts import append_alerts
 from feedlens.sinks.datasets import replace_dataset
 from feedlens.sources.tables import read_feed

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import minutes, moment
 from feedlens.operators.isolation_forest import SCORE_COLUMNS, with_scores
 from feedlens.operators.ranking import top_k
@@ -18,7 +19,6 @@ from feedlens.operators.series import (
     with_history,
 )
 from feedlens.plans.defaults import SEED
-from feedlens.session import materialize, output_folder
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.schemas import REPORT_RUNS
 from feedlens.sources.tables import read_feed, read_messages, read_table

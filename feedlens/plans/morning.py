@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import files
+from feedlens.checkpoints import output_folder
 from feedlens.functions.clock import moment
 from feedlens.plans.defaults import AS_OF, SEED
 from feedlens.plans.monitoring.alerts import anomaly_alert_run
 from feedlens.plans.reports.daily import app_report_outputs, feed_daily_report
-from feedlens.session import output_folder, run_together
+from feedlens.session import run_together
 from feedlens.sinks.datasets import replace_dataset
 from feedlens.sources.schemas import SchemaError
 

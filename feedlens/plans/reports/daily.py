@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize, materialize_on_demand, output_folder
 from feedlens.functions.clock import event_date, moment
 from feedlens.functions.measures import change_pct, ctr, likes, views
 from feedlens.functions.text import app_summary, feed_summary
@@ -21,7 +22,7 @@ from feedlens.operators.replay import metrics_as_seen, standing_runs
 from feedlens.periods import Period
 from feedlens.plans.defaults import APP_REPORT_DAYS, FEED_REPORT_DAYS, REPORT_DATE, TOP_K
 from feedlens.plans.reports.rankings import top_users, yesterdays_top_posts
-from feedlens.session import materialize, materialize_on_demand, output_folder, run_together
+from feedlens.session import run_together
 from feedlens.sinks.datasets import replace_datasets, replace_ranking_csv
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.schemas import REPORT_RUNS

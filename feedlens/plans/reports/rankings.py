@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import event_date
 from feedlens.operators.activity import (
     combined_user_days,
@@ -21,7 +22,6 @@ from feedlens.operators.leaders import (
 )
 from feedlens.periods import Period
 from feedlens.plans.defaults import APP_REPORT_DAYS, REPORT_DATE, TOP_K
-from feedlens.session import materialize, output_folder
 from feedlens.sinks.datasets import replace_partitions, replace_ranking_csv
 from feedlens.sources.tables import read_feed, read_messages
 

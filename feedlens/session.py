@@ -1,24 +1,15 @@
-"""The Spark session and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, and how jobs hand work to it."""
 
 import sys
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import cache
-from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
-
 # No result depends on these settings, so jobs also run in a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,62 +27,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return this application's folder under ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
-        context.setCheckpointDir(configured or _single_machine_folder(spark))
-    return context.getCheckpointDir()
-
-
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _single_machine_folder(spark: SparkSession) -> str:
-    if not is_single_machine(spark):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="feedlens-")
-
-
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Return ``output_dir``, or a new folder in the checkpoint folder for a trial run."""
-    return output_dir or f"{checkpoint_dir(spark)}/output-{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder, where it outlives any executor."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
-def materialize_on_demand(df: DataFrame) -> Callable[[], DataFrame]:
-    """A function that materializes ``df`` when first called; all callers share the result."""
-    lock, compute = Lock(), cache(lambda: materialize(df))
-
-    def shared() -> DataFrame:
-        with lock:
-            return compute()
-
-    return shared
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a block. Unlike `materialize`, this leaves no files behind."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

@@ -3,12 +3,27 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens import files
 from feedlens.session import run_together
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).limit(0)
+
+
+def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a Parquet dataset. One that has not been written yet has none."""
+    if not files.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
 def replace_dataset(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet dataset at ``path`` and return it as stored."""
     df.write.mode("overwrite").parquet(path)
@@ -42,10 +57,8 @@ def replace_partitions(df: DataFrame, path: str, *columns: str, small: bool = Fa
 
 def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append to an unpartitioned dataset the rows whose ``keys`` it does not hold yet."""
-    spark = rows.sparkSession
-    if files.exists(spark, path):
-        rows = rows.join(spark.read.schema(rows.schema).parquet(path), list(keys), "left_anti")
-    rows.hint("rebalance").write.mode("append").parquet(path)
+    new = rows.join(read_dataset(rows.sparkSession, path, rows.schema), list(keys), "left_anti")
+    new.hint("rebalance").write.mode("append").parquet(path)
 
 
 def replace_ranking_csv(ranking: DataFrame, path: str) -> DataFrame:

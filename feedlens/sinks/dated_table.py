@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens import files
-from feedlens.session import materialize, no_rows
-from feedlens.sinks.datasets import partitioned, replace_partitions
+from feedlens.checkpoints import materialize
+from feedlens.sinks.datasets import no_rows, partitioned, replace_partitions
 
 
 @dataclass(frozen=True)

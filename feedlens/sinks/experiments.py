@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedlens import files
-from feedlens.session import no_rows
-from feedlens.sinks.datasets import replace_partitions
+from feedlens.sinks.datasets import read_dataset, replace_partitions
 
 
 def replace_experiments(rows: DataFrame, path: str, small: bool = False) -> None:
@@ -15,7 +13,5 @@ def replace_experiments(rows: DataFrame, path: str, small: bool = False) -> None
 
 def read_experiments(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of all stored experiments. A table not yet written has none."""
-    if not files.exists(spark, path):
-        return no_rows(spark, schema)
     # The folder of an experiment with an empty name reads back as null.
-    return spark.read.schema(schema).parquet(path).fillna({"experiment": ""}).select(schema.names)
+    return read_dataset(spark, path, schema).fillna({"experiment": ""})

@@ -1,19 +1,20 @@
 """A table of daily aggregates that stays exact while loads arrive late, twice or out of order."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.sinks.datasets import replace_partitions
-from feedlens.sinks.dated_table import DatedTable, distinct_dates
+from feedlens.sinks.dated_table import DatedTable
 
 
 @dataclass(frozen=True)
 class Rollup:
     """Aggregates split by ``event_date``, kept current from partial aggregates of each load.
 
-    The partial aggregates are stored beside the table, by event date and load, and ``fold``
+    The partial aggregates are stored beside the table, by date and ``load``, and ``fold``
     combines those of a date into its rows. Merging a load replaces that load's partials and then
     folds the dates that it touches. Both steps give the same result however often they run, so
     an interrupted merge is repaired by running it again. History lives in files rather than in
@@ -28,9 +29,8 @@ class Rollup:
     def table(self) -> DatedTable:
         return DatedTable(self.spark, self.path, "event_date")
 
-    def merge(self, partials: DataFrame) -> None:
-        """Merge whole loads, given as partials with the columns ``event_date`` and ``load``."""
-        touched = distinct_dates(partials, "event_date")
+    def merge(self, partials: DataFrame, touched: Collection[date]) -> None:
+        """Merge the ``partials`` of whole loads, which fall on the ``touched`` event dates."""
         if not touched:
             return
         ledger = DatedTable(self.spark, f"{self.path}_partials", "event_date")

@@ -32,10 +32,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(line_id, file_name, line)`` rows, whose fields come in a fixed order."""
     names = FEED_FIELDS.names
     fields = F.col("fields")
-    layout_problem = (
-        F.when(fields == F.lit(names), HEADER)
-        .when(fields.isNull() | (F.size(fields) != len(names)), BAD_SHAPE)
-    )
+    wrong_shape = fields.isNull() | (F.size(fields) != len(names))
+    layout_problem = F.when(fields == F.lit(names), HEADER).when(wrong_shape, BAD_SHAPE)
     return _typed_rows(
         lines.withColumn("fields", split_fields(F.col("line"))),
         keep=["line_id", "file_name"],

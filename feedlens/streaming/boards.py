@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens import files
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.measures import ctr, likes, views
 from feedlens.operators.activity import feed_per_user, on_posts
 from feedlens.operators.comparisons import raw_and_linearized_tests
@@ -14,8 +14,7 @@ from feedlens.operators.significance import SIZES
 from feedlens.operators.units import SIDE, to_cells
 from feedlens.plans.defaults import TOP_K
 from feedlens.plans.experiments.inputs import read_plans
-from feedlens.session import cached, no_rows, output_folder
-from feedlens.sinks.datasets import replace_dataset
+from feedlens.sinks.datasets import read_dataset, replace_dataset
 from feedlens.sinks.experiments import read_experiments, replace_experiments
 from feedlens.sources.schemas import FEED
 from feedlens.sources.tables import read_stream
@@ -60,9 +59,7 @@ def stream_top_posts(
 
     writer = posts.writeStream.outputMode("update").foreachBatch(publish)
     run_streams(spark, {"top_posts": writer}, folder, every)
-    if not files.exists(spark, path):
-        return no_rows(spark, StructType.fromDDL(_POST_BOARD))
-    return spark.read.schema(_POST_BOARD).parquet(path)
+    return read_dataset(spark, path, StructType.fromDDL(_POST_BOARD))
 
 
 def stream_experiment_monitor(
@@ -79,10 +76,10 @@ def stream_experiment_monitor(
     units = feed_per_user(plans.events(read_stream(spark, data_dir, FEED)), *SIDE)
 
     def publish(all_units: DataFrame, _batch_id: int) -> None:
-        with cached(to_cells(all_units, SIDE)) as cells:
-            tests = raw_and_linearized_tests(cells, ["experiment"], plans.count)
-            results = tests.withColumnsRenamed({"t_linearized": "t", "p_linearized": "p_value"})
-            replace_experiments(results.select(schema.names), path, small=True)
+        cells = materialize(to_cells(all_units, SIDE))
+        tests = raw_and_linearized_tests(cells, ["experiment"], plans.count)
+        results = tests.withColumnsRenamed({"t_linearized": "t", "p_linearized": "p_value"})
+        replace_experiments(results.select(schema.names), path, small=True)
 
     writer = units.writeStream.outputMode("complete").foreachBatch(publish)
     run_streams(spark, {"experiments": writer}, folder, every)

@@ -15,6 +15,7 @@ _POLL_SECONDS = 1
 
 
 def checkpoint_of(folder: str, name: str) -> str:
+    """Where the stream called ``name`` keeps its progress within an output folder."""
     return f"{folder}/_checkpoints/{name}"
 
 

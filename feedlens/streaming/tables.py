@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import cached, output_folder
 from feedlens.functions.clock import event_date, quarter_hour
 from feedlens.functions.measures import totals
 from feedlens.operators.activity import (
@@ -16,7 +17,7 @@ from feedlens.operators.activity import (
     signed_in,
     uses_both,
 )
-from feedlens.session import cached, output_folder
+from feedlens.sinks.dated_table import distinct_dates
 from feedlens.sinks.rollup import Rollup
 from feedlens.sources.schemas import FEED, MESSAGES
 from feedlens.sources.tables import read_stream
@@ -111,7 +112,8 @@ def _keep_current(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(partials(batch)) as rows:
-            rollup.merge(rows.withColumn("load", F.lit(batch_id)))
+            touched = distinct_dates(rows, "event_date")
+            rollup.merge(rows.withColumn("load", F.lit(batch_id)), touched)
 
     run_streams(spark, {name: activity.writeStream.foreachBatch(merge)}, folder, every)
     return rollup.table.read(fold(partials(activity)).schema)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import quarter_hour, utc_instant
 from feedlens.functions.measures import ctr, likes, totals, views
 from feedlens.operators.isolation_forest import SCORE_COLUMNS, with_scores
@@ -26,7 +27,7 @@ from feedlens.operators.series import (
 )
 from feedlens.plans.defaults import SEED
 from feedlens.plans.monitoring.alerts import publish_alerts
-from feedlens.session import materialize, output_folder, run_together
+from feedlens.session import run_together
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.schemas import FEED, MESSAGES
 from feedlens.sources.tables import read_stream

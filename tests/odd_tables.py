@@ -28,6 +28,7 @@ _DELAYS = [timedelta(seconds=5)] * 12 + [
     timedelta(days=3),
 ]
 
+# Export text that is made up for the tests, and corrupted on purpose.
 _GOOD_LINE = "1\t2\tview\t2023-03-12 02:30:00\t0\t30\tiOS\t1"
 _FEED_LINES = [
     "user_id\tpost_id\taction\ttime\tgender\tage\tos\texp_group\r",

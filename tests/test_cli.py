@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -48,3 +50,9 @@ def test_a_job_runs_publishes_and_prints(spark, odd_dir, out, capsys, monkeypatc
     options = [*WEEK.split(), "--buckets", "1", "--save-to", f"{out}/saved"]
     cli.main(["hash_bucket_ctr", odd_dir, *options])
     assert spark.read.parquet(f"{out}/saved").count() == 2
+
+
+def test_the_readme_lists_exactly_the_jobs():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    section = readme.partition("\n## Jobs")[2].partition("\n## ")[0]
+    assert sorted(re.findall(r"^\| `(\w+)`", section, re.MULTILINE)) == sorted(JOBS)

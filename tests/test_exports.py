@@ -26,6 +26,7 @@ def line(**changed: str) -> str:
     return "\t".join((GOOD_FIELDS | changed).values())
 
 
+# Fields that are made up for the tests, and corrupted on purpose.
 BAD_INTEGERS = ["", " 1", "1 ", "+1", "1.0", "1e3", "0x1", "--1", "-", "１", "1\n", "\\n", "NULL"]
 BAD_TIMES = [
     "\\N",

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from feedlens.catalog import JOBS
+from feedlens.checkpoints import checkpoint_dir, output_folder
 from feedlens.operators import frames
 from feedlens.operators.ranking import log_scale_block
 from feedlens.plans.experiments.sql import CUMULATIVE_TESTS_SQL
 from feedlens.plans.reports.sql import FEED_REPORT_ARCHIVE_SQL
-from feedlens.session import checkpoint_dir, output_folder
 from feedlens.sources.schemas import FEED
 from feedlens.sources.tables import read_feed
 from tests.compare import assert_matches_sql
