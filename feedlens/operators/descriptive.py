@@ -40,7 +40,8 @@ def describe(samples: DataFrame, by: Sequence[str]) -> DataFrame:
         ranked.groupBy(*by)
         .agg(
             *moments("value", "weight", "value"),
-            *_extremes(),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
             *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
         )
         .selectExpr(
@@ -55,10 +56,6 @@ def describe(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _extremes() -> list[Column]:
-    return [F.expr("min(value) AS min_value"), F.expr("max(value) AS max_value")]
-
-
 def _quantile(share: float) -> Column:
     position = f"double({share}) * (total_weight - 1)"
     below = f"max(IF(offset <= floor({position}), value, NULL))"
@@ -67,22 +64,24 @@ def _quantile(share: float) -> Column:
 
 
 def histogram(
-    samples: DataFrame, by: Sequence[str], split_by: Sequence[str] = (), bins: int | None = None
+    samples: DataFrame,
+    by: Sequence[str],
+    split_by: Sequence[str] = (),
+    bins: int | Column | None = None,
 ) -> DataFrame:
     """The ``count`` of values in each non-empty ``bin``, with its edges and the number of ``bins``.
 
     Each ``by`` group has equal bins from its least to its greatest value, the last one closed,
-    which its ``split_by`` subgroups share. Unless ``bins`` is given, their width is the smaller
-    of those that the Sturges and Freedman-Diaconis rules suggest.
+    which its ``split_by`` subgroups share. ``bins`` is their number, which may depend on ``by``.
+    Where it is null, the Sturges or the Freedman-Diaconis rule decides, whichever gives more.
     """
-    if bins is None:
-        summaries = describe(samples, by)
-        width = "least(span / (log2(n) + 1), 2 * nullif(p75 - p25, 0) / cbrt(n))"
-        bin_count = f"ceil(least(span / {width} - {_TOLERANCE}, {_MAX_BINS}))"
-    else:
-        summaries, bin_count = samples.groupBy(*by).agg(*_extremes()), f"{bins:d}"
-    grids = summaries.selectExpr("*", "max_value - min_value AS span").selectExpr(
-        *by, "min_value", "span", f"int(IF(span > 0, {bin_count}, 1)) AS bins"
+    width = "least(span / (log2(n) + 1), 2 * nullif(p75 - p25, 0) / cbrt(n))"
+    suggested = f"ceil(least(span / {width} - {_TOLERANCE}, {_MAX_BINS}))"
+    bin_count = f"int(IF(span > 0, coalesce(chosen, {suggested}), 1)) AS bins"
+    grids = (
+        describe(samples, by)
+        .withColumns({"span": F.expr("max_value - min_value"), "chosen": F.lit(bins)})
+        .selectExpr(*by, "min_value", "span", bin_count)
     )
     position = f"IF(span > 0, floor(bins * (value - min_value) / span + {_TOLERANCE}), 0)"
     return (

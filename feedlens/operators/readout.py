@@ -31,6 +31,9 @@ METRICS = (*USER_METRICS, "bucket_ctr", "bootstrap_ctr")
 
 _ARM = ("exp_group", "treated")
 
+# With so few values, the automatic rules would give the buckets too coarse a histogram.
+_BUCKET_CTR_BINS = 30
+
 
 def user_samples(cells: DataFrame, by: Sequence[str], max_comparisons: int) -> DataFrame:
     """Samples of the `USER_METRICS` per arm and side, from cells that keep ``posts`` apart."""
@@ -86,10 +89,11 @@ class Readout:
             _each_once(differences, by, "bootstrap_difference", "difference"),
             allowMissingColumns=True,
         )
+        bins = F.when(F.col("metric") == "bucket_ctr", _BUCKET_CTR_BINS)
         return {
             "unit_counts": self.cells.groupBy(*by, *_ARM).agg(total("weight").alias("units")),
             "summaries": describe(self.samples, [*by, "metric", *_ARM]),
-            "histograms": histogram(charted, [*by, "metric"], _ARM),
+            "histograms": histogram(charted, [*by, "metric"], _ARM, bins),
             "bootstrap_replicates": differences,
             "bootstrap_interval": difference_interval(self.cells, self.replicates, by),
         }

@@ -25,7 +25,7 @@ from feedlens.sources.tables import read_feed, read_messages
 
 def feed_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give feed users, views, likes and CTR for every quarter hour with events."""
-    return _labelled(feed_metrics(read_feed(spark, data_dir), quarter_hour(), users="feed_users"))
+    return _as_timeline(feed_metrics(read_feed(spark, data_dir), quarter_hour(), users="feed_users"))
 
 
 def user_messages_15m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,18 +47,18 @@ def message_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("messages_received").alias("max_received"),
         )
     )
-    return _labelled(per_quarter_hour)
+    return _as_timeline(per_quarter_hour)
 
 
-def _labelled(quarter_hours: DataFrame) -> DataFrame:
+def _as_timeline(quarter_hours: DataFrame) -> DataFrame:
     labels = time_label("ts").alias("hm"), F.to_date("ts").alias("day")
-    return quarter_hours.select("ts", *labels, *quarter_hours.drop("ts").columns)
+    return quarter_hours.select("ts", *labels, *quarter_hours.drop("ts").columns).orderBy("ts")
 
 
 def app_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put both services side by side for every quarter hour, a silent one showing zeros."""
     activity = app_activity(read_feed(spark, data_dir), read_messages(spark, data_dir))
-    return service_metrics(activity_per_user(activity, quarter_hour()), "ts")
+    return service_metrics(activity_per_user(activity, quarter_hour()), "ts").orderBy("ts")
 
 
 def read_monitored_points(

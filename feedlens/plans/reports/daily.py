@@ -125,7 +125,7 @@ def _publish_report(
         },
         folder,
     )
-    return report
+    return report.orderBy("day")
 
 
 def _dated(name: str, as_of: date) -> str:

@@ -41,6 +41,7 @@ def test_every_method_finds_a_planted_drop_and_its_evidence_is_published(spark,
     assert sizes == dict.fromkeys(METRICS, 600) | {"bucket_ctr": buckets, "bootstrap_ctr": 4000}
     binned = published("histograms").groupby("metric")["count"].sum().to_dict()
     assert binned == sizes | {"bootstrap_difference": 2000}
+    assert set(published("histograms").query("metric == 'bucket_ctr'").bins) == {30}
     assert (published("bootstrap_replicates").difference < 0).sum() == 2000
     [interval] = published("bootstrap_interval").itertuples()
     assert interval.ci_low < -0.15 < interval.ci_high < 0
