@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.statistics import SIGNIFICANCE_LEVEL, rejects, verdict
+from feedlens.operators.activity import signed_in
 from feedlens.operators.comparisons import cumulative_tests, split_balance
 from feedlens.operators.descriptive import QUARTILES
 from feedlens.operators.frames import broadcast_if_small, complete, for_each, to_long
@@ -30,9 +31,10 @@ def experiment_user_metrics(
     plans, feed = read_planned(spark, data_dir)
     units = plans.units_by_arm(feed)
     path = f"{output_folder(spark, output_dir)}/experiment_units"
-    replace_experiments(units, path)
+    replace_experiments(units, plans.experiments, path)
+    stored = signed_in(read_experiments(spark, path, units.schema))
     planned = broadcast_if_small(plans.experiments, plans.count)
-    return read_experiments(spark, path, units.schema).join(planned, "experiment", "left_semi")
+    return stored.join(planned, "experiment", "left_semi")
 
 
 def approx_arm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +148,7 @@ def experiment_readouts(
     folder = f"{output_folder(spark, output_dir)}/readouts"
 
     def publish(name: str, table: DataFrame) -> None:
-        # An experiment without results is stored as a row of nulls, which displaces its old rows.
-        replace_experiments(complete(table, plans.experiments), f"{folder}/{name}", small=True)
+        replace_experiments(table, plans.experiments, f"{folder}/{name}", small=True)
 
     def publish_tests() -> DataFrame:
         expected = for_each(plans.experiments, ["metric", "test"], product(METRICS, TESTS))

@@ -25,7 +25,8 @@ from feedlens.sources.tables import read_feed, read_messages
 
 def feed_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give feed users, views, likes and CTR for every quarter hour with events."""
-    return _as_timeline(feed_metrics(read_feed(spark, data_dir), quarter_hour(), users="feed_users"))
+    feed = read_feed(spark, data_dir)
+    return _as_timeline(feed_metrics(feed, quarter_hour(), users="feed_users"))
 
 
 def user_messages_15m(spark: SparkSession, data_dir: str) -> DataFrame:

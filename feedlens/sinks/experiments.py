@@ -6,9 +6,17 @@ from pyspark.sql.types import StructType
 from feedlens.sinks.datasets import read_dataset, replace_partitions
 
 
-def replace_experiments(rows: DataFrame, path: str, small: bool = False) -> None:
-    """Replace the experiments for which there are ``rows``."""
-    replace_partitions(rows, path, "experiment", small=small)
+def replace_experiments(
+    rows: DataFrame, planned: DataFrame, path: str, small: bool = False
+) -> None:
+    """Replace the stored rows of the ``planned`` experiments by ``rows``.
+
+    An experiment that had rows and now has none is left with one row of nulls in their place.
+    """
+    stored = read_experiments(rows.sparkSession, path, rows.schema).select("experiment").distinct()
+    emptied = stored.intersect(planned).subtract(rows.select("experiment").distinct())
+    replacement = rows.unionByName(emptied, allowMissingColumns=True)
+    replace_partitions(replacement, path, "experiment", small=small)
 
 
 def read_experiments(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

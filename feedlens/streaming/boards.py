@@ -79,7 +79,7 @@ def stream_experiment_monitor(
         cells = materialize(to_cells(all_units, SIDE))
         tests = raw_and_linearized_tests(cells, ["experiment"], plans.count)
         results = tests.withColumnsRenamed({"t_linearized": "t", "p_linearized": "p_value"})
-        replace_experiments(results.select(schema.names), path, small=True)
+        replace_experiments(results.select(schema.names), plans.experiments, path, small=True)
 
     writer = units.writeStream.outputMode("complete").foreachBatch(publish)
     run_streams(spark, {"experiments": writer}, folder, every)

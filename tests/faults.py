@@ -3,6 +3,7 @@
 from itertools import count
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 class InjectedFault(Exception):
@@ -20,3 +21,12 @@ def fail_after(monkeypatch: pytest.MonkeyPatch, owner, name: str, calls: range =
         return result
 
     monkeypatch.setattr(owner, name, faulty)
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Have Spark forget all shuffle output and cached blocks, as it does when executors die."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)

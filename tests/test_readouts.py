@@ -7,7 +7,7 @@ import numpy as np
 from feedlens.operators.readout import METRICS
 from feedlens.plans.experiments import sql
 from feedlens.plans.experiments.ab_tests import ab_test_scorecard, linearized_likes_test
-from feedlens.plans.experiments.planned import experiment_readouts
+from feedlens.plans.experiments.planned import experiment_readouts, experiment_user_metrics
 from tests.brute_force import hash_bucket
 from tests.builders import add_rows, data_files, unit_events
 from tests.compare import assert_matches_sql
@@ -91,3 +91,12 @@ def test_a_refresh_replaces_planned_experiments_and_keeps_finished_ones(spark, t
     assert data_files(f"{summaries}/experiment=old") == finished
     described = spark.read.parquet(summaries).where("n > 0").groupBy("experiment").count()
     assert described.collect() == [("old", 2 * len(METRICS))]
+
+
+def test_units_vanish_when_a_corrected_plan_has_none(spark, tmp_path, out):
+    feed = unit_events("03-03", user=1, arm=1, likes=1, views=2)
+    for name, arms, units in [("before", (1, 2), 1), ("after", (8, 9), 0)]:
+        data_dir = add_rows(tmp_path / name, feed=feed, plans=[("plan", *WEEK, *arms)])
+        assert experiment_user_metrics(spark, data_dir, out).count() == units
+        stored = spark.read.parquet(f"{out}/experiment_units")
+        assert stored.where("user_id IS NOT NULL").count() == units

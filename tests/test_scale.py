@@ -15,7 +15,8 @@ from feedlens.plans.experiments.sql import CUMULATIVE_TESTS_SQL
 from feedlens.plans.reports.sql import FEED_REPORT_ARCHIVE_SQL
 from feedlens.sources.schemas import FEED
 from feedlens.sources.tables import read_feed
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.faults import lose_executor_data
 
 UNPUBLISHED = [
     name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters
@@ -81,6 +82,14 @@ def test_tables_too_large_to_broadcast_give_the_same_result(spark, odd_dir, monk
     assert_matches_sql(JOBS[name](spark, odd_dir), sql, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["arm_resample", "bootstrap_difference", "cumulative_daily_tests"])
+def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, odd_dir, name):
+    result = JOBS[name](spark, odd_dir)
+    before = result.collect()
+    lose_executor_data(spark)
+    assert_same_rows(result.collect(), before)
+
+
 def test_rates_and_counts_spread_over_many_blocks(spark):
     for value in ("id / 100000", "id"):
         blocks = spark.range(100_000).groupBy(log_scale_block(value)).count()
