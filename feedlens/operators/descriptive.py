@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.measures import total, totals
 from feedlens.functions.statistics import moments
-from feedlens.operators.frames import to_long
+from feedlens.operators.frames import attach, to_long
 from feedlens.operators.ranking import log_scale_block, with_offsets
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -85,8 +85,7 @@ def histogram(
     )
     position = f"IF(span > 0, floor(bins * (value - min_value) / span + {_TOLERANCE}), 0)"
     return (
-        samples.where("value IS NOT NULL")
-        .join(grids, list(by))
+        attach(samples.where("value IS NOT NULL"), grids, by)
         .selectExpr("*", f"int(least({position}, bins - 1)) AS bin")
         .selectExpr("*", "min_value + bin * span / bins AS bin_low")
         .selectExpr("*", "bin_low + span / bins AS bin_high")

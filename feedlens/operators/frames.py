@@ -14,6 +14,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df.hint("broadcast" if max_rows <= BROADCAST_ROW_LIMIT else "merge")
 
 
+def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join each row to the one row of its group. A null key is a group like any other."""
+    renamed = {name: f"group_{name}" for name in by}
+    same_group = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return df.join(per_group.withColumnsRenamed(renamed), same_group).drop(*renamed.values())
+
+
 def for_each(df: DataFrame, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
     """Repeat every row once for each of a few ``rows`` of values or columns, called ``names``."""
     values = [F.lit(value) for row in rows for value in row]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.frames import attach
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of each group, with a ``rank`` from 1. ``order`` must break all ties.
@@ -54,7 +56,7 @@ def with_offsets(
     )
     offset = F.col("block_offset") + total_before("weight", [*by, "block"], order)
     return (
-        blocked.join(subtotals, [*by, "block"])
+        attach(blocked, subtotals, [*by, "block"])
         .withColumn("offset", offset)
         .drop("block", "block_weight", "block_offset")
     )

@@ -9,7 +9,7 @@ from feedlens.arguments import require_positive
 from feedlens.checkpoints import materialize
 from feedlens.functions.hashing import random_key
 from feedlens.functions.measures import totals
-from feedlens.operators.frames import broadcast_if_small, for_each
+from feedlens.operators.frames import attach, broadcast_if_small, for_each
 from feedlens.operators.ranking import total_before, with_offsets
 from feedlens.operators.significance import welch_test
 
@@ -75,10 +75,8 @@ def _strip_entries(
 ) -> DataFrame:
     block = F.pmod(F.xxhash64(*identity), _NUMBERING_BLOCKS)
     overlapped = f"sequence({_strip_at('offset')}, {_strip_at('offset + weight - 1')})"
-    return (
-        with_offsets(population, by, block, identity)
-        .join(lines, list(by))
-        .selectExpr(*population.drop(*by).columns, "offset", f"explode({overlapped}) AS strip")
+    return attach(with_offsets(population, by, block, identity), lines, by).selectExpr(
+        *population.drop(*by).columns, "offset", f"explode({overlapped}) AS strip"
     )
 
 

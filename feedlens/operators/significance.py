@@ -1,8 +1,8 @@
 """Two-sample tests, any number of them in one pass.
 
 A table of *samples* has the columns ``by``, which tell one test from another, ``treated`` and
-``value``. It may also have a ``weight``, the number of times that the value occurs. Null values
-are skipped. Results always describe the treatment relative to the control.
+``value``. It may also have a ``weight``, the number of times that the value occurs. Rows without a
+value or a side are skipped. Results always describe the treatment relative to the control.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ TESTS = ("welch", "mann_whitney")
 def side_moments(weight: str | None) -> list[Column]:
     """Aggregates over samples: the `moments` of the ``control`` and of the ``treatment``."""
     return [
-        *moments("IF(treated, NULL, value)", weight, "control"),
+        *moments("IF(NOT treated, value, NULL)", weight, "control"),
         *moments("IF(treated, value, NULL)", weight, "treatment"),
     ]
 

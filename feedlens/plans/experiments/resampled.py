@@ -82,10 +82,10 @@ def aa_pvalues(
     first, second = pair
     return _p_values(samples, tests, sample_size, seed).selectExpr(
         "replicate",
-        f"mean_control AS mean_{first}",
-        f"mean_treatment AS mean_{second}",
-        f"var_control AS var_{first}",
-        f"var_treatment AS var_{second}",
+        f"mean_control AS `mean_{first}`",
+        f"mean_treatment AS `mean_{second}`",
+        f"var_control AS `var_{first}`",
+        f"var_treatment AS `var_{second}`",
         "t",
         "p_value",
     )
@@ -143,10 +143,10 @@ def _rejection_rate(samples: DataFrame, p_values: DataFrame, pair: Pair, alpha:
         literal_rows(samples.sparkSession, PAIR, [pair]),
         zeros=[*SIZES, "tests", "rejected"],
     ).selectExpr(
-        f"n_control AS users_{first}",
-        f"n_treatment AS users_{second}",
-        f"mean_control AS mean_ctr_{first}",
-        f"mean_treatment AS mean_ctr_{second}",
+        f"n_control AS `users_{first}`",
+        f"n_treatment AS `users_{second}`",
+        f"mean_control AS `mean_ctr_{first}`",
+        f"mean_treatment AS `mean_ctr_{second}`",
         "tests",
         "rejected",
         "try_divide(100 * rejected, tests) AS rejection_pct",

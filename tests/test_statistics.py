@@ -110,6 +110,15 @@ def test_equal_values_share_one_bin(spark):
     assert histogram(samples_of(spark, ([2.0], [2.0])), ["id"]).collect() == [(0, 0, 1, 2, 2, 2)]
 
 
+def test_a_null_key_is_a_group_and_a_null_side_is_no_side(spark):
+    samples = samples_of(spark, TEXTBOOK).selectExpr(
+        "int(NULL) AS id", "IF(value = 10, NULL, treated) AS treated", "value", "weight"
+    )
+    assert describe(samples, ["id"]).first()[:2] == (None, 10)
+    assert sum(row["count"] for row in histogram(samples, ["id"]).collect()) == 10
+    assert [row[2:4] for row in both_tests(samples, ["id"]).collect()] == [(5, 4)] * 2
+
+
 def events_of(*units) -> list[dict]:
     """Events for ``(arm, likes, views)`` units, whose users are numbered from 0."""
     return [e for user, unit in enumerate(units) for e in unit_events("03-03", user, *unit)]
