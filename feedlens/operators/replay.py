@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize
 from feedlens.functions.measures import totals
 from feedlens.operators.frames import broadcast_if_small
 from feedlens.periods import Period
@@ -25,7 +26,7 @@ def standing_runs(log: DataFrame, job: str, slot: Column, days_back: int) -> Run
 
     ``days_back`` is how many whole days before its scheduled date a run of this job reads.
     """
-    runs = (
+    runs = materialize(
         log.where((F.col("job") == job) & (F.col("outcome") == "success"))
         .groupBy(slot.alias("slot"))
         .agg(F.max(F.struct("started_at", "run_id", "scheduled_at")).alias("run"))

@@ -26,7 +26,7 @@ from feedlens.operators.units import (
 from feedlens.plans.defaults import AB_END, AB_PAIR, AB_PAIRS, AB_START, REPLICATES, SEED
 from feedlens.plans.experiments.inputs import read_arms, read_pair_cells, read_pair_units
 from feedlens.session import run_together
-from feedlens.sinks.datasets import replace_datasets
+from feedlens.sinks.datasets import replace_dataset, replace_datasets
 
 SCORECARD_ROWS = (
     ("ctr", "welch"),
@@ -105,14 +105,18 @@ def linearized_likes_test(
         rejects("p_ctr", alpha).alias("reject_ctr"),
         (F.abs("t_linearized") > F.abs("t_ctr")).alias("linearized_stronger"),
     )
-    valued = with_control_totals(cells, PAIR, len(pairs)).select("*", ctr(), linearized_likes())
-    samples = to_samples(valued, [*PAIR, "exp_group"], ["ctr", "linearized_likes"])
-    histograms = histogram(materialize(samples), [*PAIR, "metric"], ["exp_group"])
-    published = replace_datasets(
-        {"comparison": comparison, "histograms": histograms},
-        f"{output_folder(spark, output_dir)}/linearized_likes",
+    folder = f"{output_folder(spark, output_dir)}/linearized_likes"
+
+    def publish_histograms() -> None:
+        valued = with_control_totals(cells, PAIR, len(pairs)).select("*", ctr(), linearized_likes())
+        samples = materialize(to_samples(valued, [*PAIR, "exp_group"], ["ctr", "linearized_likes"]))
+        binned = histogram(samples, [*PAIR, "metric"], ["exp_group"])
+        replace_dataset(binned, f"{folder}/histograms")
+
+    published, _ = run_together(
+        spark, lambda: replace_dataset(comparison, f"{folder}/comparison"), publish_histograms
     )
-    return published["comparison"]
+    return published
 
 
 def smoothing_strength_tests(

@@ -10,7 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedlens.session import is_single_machine
 from feedlens.sinks.datasets import replace_dataset
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _POLL_SECONDS = 1
 
 
@@ -29,7 +35,7 @@ def run_streams(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     queries = []
     try:
-        with _fitted_to_one_machine(spark):
+        with _state_defaults(spark):
             for name, writer in writers.items():
                 resumable = writer.option("checkpointLocation", checkpoint_of(folder, name))
                 queries.append(resumable.trigger(**trigger).start())
@@ -42,20 +48,25 @@ def run_streams(
 
 
 @contextmanager
-def _fitted_to_one_machine(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, start streams with a partition per core unless a number was chosen.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give the streams that start in this block better defaults than Spark's for their state.
 
-    Spark cannot merge the partitions of a stateful stream, and commits each in every batch. Its
-    default of 200 makes even an empty batch take many seconds there.
+    On a cluster, state goes to RocksDB so that it need not fit in the executors' heap. On a single
+    machine it gets a partition per core, since each is committed in every batch and the default
+    of 200 makes even an empty batch take many seconds. Whatever the session has set stands.
     """
-    applies = is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None
-    if applies:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if is_single_machine(spark):
+        defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    else:
+        defaults = _STATE_ON_DISK
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        if applies:
-            spark.conf.unset(_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)

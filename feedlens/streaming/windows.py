@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.checkpoints import materialize, output_folder
-from feedlens.functions.clock import quarter_hour, utc_instant
+from feedlens.functions.clock import minutes, quarter_hour, utc_instant
 from feedlens.functions.measures import ctr, likes, totals, views
 from feedlens.operators.isolation_forest import SCORE_COLUMNS, with_scores
 from feedlens.operators.quality import ALLOWED_LATENESS, IN_TIME
@@ -49,20 +49,16 @@ def closed_quarter_hours(events: DataFrame, counts: Sequence[Column]) -> DataFra
         .withColumn("clock", utc_instant(F.least("time", "loaded_at")))
         .withWatermark("clock", ALLOWED_LATENESS)
     )
-    # The watermark follows what has been loaded, but a row belongs to the window of its own time.
-    # Spark marks the event-time column in its metadata, so that mark is moved to the new column.
+    # The watermark follows what has been loaded, but must close each row's own quarter hour. Spark
+    # marks the event-time column in its metadata, so that mark is moved to the quarter hour's end.
     mark = watermarked.schema["clock"].metadata
-    event_time = utc_instant(F.col("ts")).alias("clock", metadata=mark)
-    per_user = (
-        watermarked.select(*events.columns, event_time)
-        .groupBy(F.window("clock", "15 minutes"), "ts", "user_id")
-        .agg(*counts)
-    )
+    end = utc_instant(F.col("ts") + minutes(15)).alias("end", metadata=mark)
+    per_user = watermarked.select(*events.columns, end).groupBy("end", "ts", "user_id").agg(*counts)
     count_names = per_user.columns[-len(counts) :]
     return (
-        per_user.groupBy("window", "ts")
+        per_user.groupBy("end", "ts")
         .agg(F.count("user_id").alias("feed_users"), *totals(*count_names))
-        .drop("window")
+        .drop("end")
     )
 
 

@@ -171,3 +171,10 @@ def test_one_machine_keeps_state_in_a_partition_per_core_by_default(spark, odd_d
     [state] = spark.read.format("state-metadata").load(checkpoint_of(out, "top_posts")).collect()
     assert state.numPartitions == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_a_cluster_keeps_state_in_rocksdb(spark, odd_dir, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("feedlens.streaming.runner.is_single_machine", lambda spark: False)
+    result = windows.stream_closed_windows(spark, odd_dir, out)
+    assert_matches_sql(result, sql.CLOSED_QUARTER_HOURS_SQL, odd_dir)
+    assert any(tmp_path.rglob("*.changelog"))
