@@ -97,7 +97,7 @@ def _path_lengths(
         low = np.take_along_axis(history, first, axis=1)
         high = np.take_along_axis(history, last, axis=1)
         splits = (level < depth_limit) & (low < high)
-        share = _uniform(keys[:, None], level * trees + np.arange(trees))
+        share = _cut_shares(keys, level, trees)
         cut = np.minimum(low + share * (high - low), np.nextafter(high, low))
         first_above = (history[:, None, :] <= cut[:, :, None]).sum(axis=2)
         goes_up = values[:, None] > cut
@@ -113,6 +113,17 @@ def _average_path(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes <= 2, sizes - 1, 2 * harmonic - 2 * (sizes - 1) / sizes)
 
 
+def _cut_shares(keys: np.ndarray, level: int, trees: int) -> np.ndarray:
+    """Where in its range each tree cuts at this level, from 0 to 1.
+
+    Every tree's cut is uniform, but the trees are dealt different equal parts of the range. That
+    leaves the expected path length as it is and makes a small forest's score less noisy.
+    """
+    steps = 2 * (level * trees + np.arange(trees))
+    parts = _uniform(keys[:, None], steps).argsort(axis=1)
+    return (parts + _uniform(keys[:, None], steps + 1)) / trees
+
+
 def _uniform(keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Numbers in [0, 1): the given steps of the SplitMix64 sequence that starts at each key."""
     bits = keys.astype(np.uint64) + steps.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

@@ -59,11 +59,7 @@ def anomaly_alert_run(
     points = read_monitored_points(spark, data_dir, Period.closed_quarters(as_of), services)
     newest = with_history(points, history=history).where("is_latest")
     scored = with_scores(newest, seed, trees=trees)
-    limit = F.lit(threshold)
-    if thresholds_dir is not None:
-        scored = scored.join(spark.read.parquet(thresholds_dir), "metric", "left")
-        limit = F.coalesce("threshold", limit)
-    judged = materialize(scored.withColumn("is_alert", exceeds(limit)))
+    judged = materialize(apply_thresholds(scored, thresholds_dir, threshold))
     publish_alerts(judged, output_folder(spark, output_dir))
     return judged.select(
         "metric",
@@ -78,6 +74,17 @@ def anomaly_alert_run(
     )
 
 
+def apply_thresholds(
+    scored: DataFrame, thresholds_dir: str | None, otherwise: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Set ``is_alert`` by each metric's stored threshold, or by ``otherwise`` if it has none."""
+    limit = F.lit(otherwise)
+    if thresholds_dir is not None:
+        scored = scored.join(scored.sparkSession.read.parquet(thresholds_dir), "metric", "left")
+        limit = F.coalesce("threshold", limit)
+    return scored.withColumn("is_alert", exceeds(limit))
+
+
 def publish_alerts(judged: DataFrame, folder: str) -> None:
     """Publish the text and the chart of each judged point that fired, once."""
     fired = judged.where("is_alert")
@@ -129,7 +136,7 @@ def calibrated_alerts(
 ) -> DataFrame:
     """Learn a threshold per metric at which about ``alert_rate`` of the points fire.
 
-    At the forest's own threshold nearly half of all ordinary points fire. Thresholds are learned
+    At the forest's own threshold about half of all ordinary points fire. Thresholds are learned
     from the points before ``training_end``, stored as ``alert_thresholds`` for later checks, and
     applied to the whole history.
     """

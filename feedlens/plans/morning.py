@@ -1,7 +1,7 @@
 """Everything that is due each morning, as one job that can be stopped and resumed."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 from time import sleep
@@ -28,6 +28,7 @@ def morning_run(
     output_dir: str | None = None,
     *,
     as_of: datetime = AS_OF,
+    thresholds_dir: str | None = None,
     seed: int = SEED,
     retries: int = 2,
     retry_delay_seconds: float = 30,
@@ -40,25 +41,34 @@ def morning_run(
     number of rows and a headline.
     """
     folder = output_folder(spark, output_dir)
+    check = partial(anomaly_alert_run, as_of=as_of, thresholds_dir=thresholds_dir, seed=seed)
+
+    def make(attempt: int) -> DataFrame:
+        outputs = {
+            "feed_report": partial(feed_daily_report, spark, data_dir, folder, as_of=as_of.date()),
+            **app_report_outputs(spark, data_dir, folder, as_of.date()),
+            "alert_check": partial(check, spark, data_dir, folder),
+        }
+        return _publish_what_is_missing(spark, outputs, folder, as_of, attempt)
+
     for attempt in range(1, retries + 1):
         try:
-            return _publish_what_is_missing(spark, data_dir, folder, as_of, seed, attempt)
+            return make(attempt)
         except SchemaError:
             raise
         except Exception:
             log.exception("Attempt %d failed; retrying in %s s", attempt, retry_delay_seconds)
             sleep(retry_delay_seconds)
-    return _publish_what_is_missing(spark, data_dir, folder, as_of, seed, retries + 1)
+    return make(retries + 1)
 
 
 def _publish_what_is_missing(
-    spark: SparkSession, data_dir: str, folder: str, as_of: datetime, seed: int, attempt: int
+    spark: SparkSession,
+    outputs: Mapping[str, Callable[[], DataFrame]],
+    folder: str,
+    as_of: datetime,
+    attempt: int,
 ) -> DataFrame:
-    outputs = {
-        "feed_report": partial(feed_daily_report, spark, data_dir, folder, as_of=as_of.date()),
-        **app_report_outputs(spark, data_dir, folder, as_of.date()),
-        "alert_check": partial(anomaly_alert_run, spark, data_dir, folder, as_of=as_of, seed=seed),
-    }
     receipts = {name: f"{folder}/morning_receipts/{as_of:%Y%m%dT%H%M%S}/{name}" for name in outputs}
 
     def ensure(name: str, publish: Callable[[], DataFrame]) -> None:

@@ -26,7 +26,7 @@ from feedlens.operators.series import (
     with_history,
 )
 from feedlens.plans.defaults import SEED
-from feedlens.plans.monitoring.alerts import publish_alerts
+from feedlens.plans.monitoring.alerts import apply_thresholds, publish_alerts
 from feedlens.session import run_together
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.schemas import FEED, MESSAGES
@@ -83,13 +83,14 @@ def stream_alerts(
     output_dir: str | None = None,
     *,
     services: Services = "both",
+    thresholds_dir: str | None = None,
     seed: int = SEED,
     every: str | None = None,
 ) -> DataFrame:
     """Judge the six monitored metrics of each quarter hour as it closes, and publish what fires.
 
-    Every judgement is kept in ``alert_scores``, which is returned. Alerts and their charts go where
-    `anomaly_alert_run` puts them.
+    Every judgement is kept in ``alert_scores``, which is returned. Thresholds, alerts and their
+    charts are as in `anomaly_alert_run`.
     """
     folder = output_folder(spark, output_dir)
     events = app_events(
@@ -97,12 +98,14 @@ def stream_alerts(
         read_stream(spark, data_dir, MESSAGES, whole_backlog=True),
     )
     points = monitored_points(closed_quarter_hours(events, app_counts()), services=services)
-    writer = points.writeStream.foreachBatch(partial(_judge_batch, folder=folder, seed=seed))
-    run_streams(spark, {"alerts": writer}, folder, every)
+    judge = partial(_judge_batch, folder=folder, thresholds_dir=thresholds_dir, seed=seed)
+    run_streams(spark, {"alerts": points.writeStream.foreachBatch(judge)}, folder, every)
     return _scores_table(spark, folder).read(StructType.fromDDL(_SCORES_SCHEMA))
 
 
-def _judge_batch(closed: DataFrame, batch_id: int, folder: str, seed: int) -> None:
+def _judge_batch(
+    closed: DataFrame, batch_id: int, folder: str, thresholds_dir: str | None, seed: int
+) -> None:
     history = Handover(checkpoint_of(folder, "alerts_history"))
     points = materialize(history.added_to(closed.withColumn("is_new", F.lit(True)), batch_id))
 
@@ -113,7 +116,8 @@ def _judge_batch(closed: DataFrame, batch_id: int, folder: str, seed: int) -> No
     if points.where("is_new").count() == 0:
         keep_history()
         return
-    judged = materialize(with_scores(with_history(points).where("is_new"), seed))
+    scored = with_scores(with_history(points).where("is_new"), seed)
+    judged = materialize(apply_thresholds(scored, thresholds_dir))
     scores = judged.select("metric", *SCORE_COLUMNS, F.to_date("ts").alias("day"))
     run_together(
         closed.sparkSession,

@@ -6,6 +6,8 @@ import pytest
 
 from feedlens.operators.isolation_forest import with_scores
 from feedlens.plans.monitoring import alerts, metrics, replay, sql
+from feedlens.plans.morning import morning_run
+from feedlens.streaming.windows import stream_alerts
 from tests.brute_force import assert_scores_points, infinite_forest_score
 from tests.builders import at, feed_event, message, run
 from tests.compare import assert_same_rows
@@ -121,11 +123,17 @@ def test_thresholds_are_the_smallest_that_one_percent_exceed(spark, data_dir, ou
         assert row.is_alert == (row.score is not None and row.score > row.threshold)
 
 
-def test_a_later_check_uses_the_stored_thresholds(spark, deliver, out):
+def test_every_kind_of_check_can_use_the_stored_thresholds(spark, deliver, out):
     deliver(**steady_morning())
-    data_dir = deliver(feed=[feed_event("03-17 10:50")] * 6)
+    closes_the_spike = feed_event("03-17 11:15")
+    data_dir = deliver(feed=[*[feed_event("03-17 10:50")] * 6, closes_the_spike])
     spark.createDataFrame([("views", 0.99)], "metric string, threshold double").write.parquet(out)
-    assert alerts.anomaly_alert_run(spark, data_dir, thresholds_dir=out).where("is_alert").isEmpty()
+
+    for job in (alerts.anomaly_alert_run, stream_alerts):
+        spike = job(spark, data_dir, thresholds_dir=out).where("value = 6").first()
+        assert spike.score > 0.5 and not spike.is_alert
+    receipts = morning_run(spark, data_dir, thresholds_dir=out).collect()
+    assert "0 of 6 metrics fired" in [receipt.headline for receipt in receipts]
 
 
 def test_charts_are_given_for_the_listed_metrics_only(spark, odd_dir):
