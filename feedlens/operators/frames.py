@@ -21,13 +21,18 @@ def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.join(per_group.withColumnsRenamed(renamed), same_group).drop(*renamed.values())
 
 
-def for_each(df: DataFrame, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
-    """Repeat every row once for each of a few ``rows`` of values or columns, called ``names``."""
+def for_each(df: DataFrame, names: str | Sequence[str], rows: Iterable) -> DataFrame:
+    """Repeat every row once for each of a few ``rows`` of constants or columns, called ``names``.
+
+    With a single name, ``rows`` are the values themselves.
+    """
+    if isinstance(names, str):
+        return for_each(df, [names], [(value,) for value in rows])
     values = [F.lit(value) for row in rows for value in row]
     return df.select("*", F.stack(F.lit(len(values) // len(names)), *values).alias(*names))
 
 
-def literal_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+def literal_rows(spark: SparkSession, names: str | Sequence[str], rows: Iterable) -> DataFrame:
     """A few constant rows, built in the JVM without starting Python workers."""
     return for_each(spark.range(0, 1, numPartitions=1), names, rows).drop("id")
 

@@ -87,7 +87,7 @@ def _positions(
     # The rows are few until they are exploded, so Spark must be told to use every core.
     cores = lines.sparkSession.sparkContext.defaultParallelism
     return (
-        for_each(lines, ["sample_size"], zip(sizes))
+        for_each(lines, "sample_size", sizes)
         .selectExpr("*", f"explode(sequence(0L, {replicates - 1:d})) AS replicate")
         .withColumn("sample_key", random_key(seed, *sample))
         .repartition(cores, "replicate")

@@ -28,7 +28,7 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
         F.hll_sketch_agg("user_id", _LOG2_REGISTERS).alias("sketch")
     )
     return (
-        for_each(per_service, ["service"], [(F.col("source"),), ("app",)])
+        for_each(per_service, "service", [F.col("source"), "app"])
         .groupBy("service", "day")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
@@ -46,5 +46,5 @@ def estimated_active_users(sketches: DataFrame) -> DataFrame:
         .groupBy("service", "day")
         .agg(*(active_in(days).alias(name) for name, days in ACTIVE_WINDOWS.items()))
     )
-    expected = for_each(every_day(sketches), ["service"], zip(SERVICES)).select("service", "day")
+    expected = for_each(every_day(sketches), "service", SERVICES).select("service", "day")
     return complete(estimates, expected, list(ACTIVE_WINDOWS))

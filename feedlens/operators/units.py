@@ -61,7 +61,7 @@ class Plans:
 
     def events(self, feed: DataFrame) -> DataFrame:
         """Feed events with their ``event_date``, once for each plan and side that they fit."""
-        sides = for_each(self.table, ["treated"], [(False,), (True,)])
+        sides = for_each(self.table, "treated", [False, True])
         arms = broadcast_if_small(sides.withColumn("exp_group", _arm_of_side()), 2 * self.count)
         return (
             feed.select("*", event_date())

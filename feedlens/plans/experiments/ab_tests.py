@@ -58,7 +58,7 @@ def ab_test_scorecard(
     """
     folder = f"{output_folder(spark, output_dir)}/ab_test"
     units = materialize(paired(read_pair_units(spark, data_dir, start, end, [pair]), [pair]))
-    readout = Readout.of(units, PAIR, 1, replicates, seed)
+    readout = Readout.of(units, PAIR, max_comparisons=1, replicates=replicates, seed=seed)
 
     def publish_tests() -> DataFrame:
         tests = materialize(readout.tests().drop(*PAIR))
@@ -130,9 +130,10 @@ def smoothing_strength_tests(
     significance: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
     """Show how the verdict on smoothed CTR depends on the smoothing strength ``alpha``."""
-    cells = with_arm_totals(read_pair_cells(spark, data_dir, start, end, [pair]), ["treated"], 2)
-    samples = for_each(cells, ["alpha"], zip(strengths)).withColumn("value", smoothed_ctr("alpha"))
-    tests = complete(welch_test(samples, ["alpha"]), literal_rows(spark, ["alpha"], zip(strengths)))
+    cells = read_pair_cells(spark, data_dir, start, end, [pair])
+    cells = with_arm_totals(cells, ["treated"], max_arms=2)
+    samples = for_each(cells, "alpha", strengths).withColumn("value", smoothed_ctr("alpha"))
+    tests = complete(welch_test(samples, ["alpha"]), literal_rows(spark, "alpha", strengths))
     return tests.select(
         "alpha", "mean_control", "mean_treatment", "t", "p_greater", "p_less", verdict(significance)
     )

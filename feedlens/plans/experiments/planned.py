@@ -88,7 +88,7 @@ def _unit_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """The samples of the four unit metrics, and every experiment and metric that needs a result."""
     plans, feed = read_planned(spark, data_dir)
     units = plans.units(feed)
-    expected = for_each(plans.experiments, ["metric"], zip(UNIT_METRICS))
+    expected = for_each(plans.experiments, "metric", UNIT_METRICS)
     return to_long(units, SIDE, UNIT_METRICS), expected
 
 
@@ -104,7 +104,7 @@ def bucket_ctr_tests(
     per_bucket = hash_buckets(plans.units(feed), SIDE, buckets)
     samples = materialize(per_bucket.selectExpr(*SIDE, "bucket_ctr AS value"))
     tests = both_tests(samples, ["experiment"])
-    expected = for_each(plans.experiments, ["test"], zip(TESTS))
+    expected = for_each(plans.experiments, "test", TESTS)
     return complete(tests, expected, SIZES).select("*", verdict(alpha))
 
 

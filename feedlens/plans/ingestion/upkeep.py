@@ -34,18 +34,25 @@ def event_quality_audit(
 
 
 def user_day_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, dates_per_step: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: date = date.min,
+    dates_per_step: int = 14,
 ) -> DataFrame:
     """Merge new loads of feed events, late ones included, into the table ``user_days``.
 
     A load is the rows that share a date of ``loaded_at``. Loads are applied oldest first. A backlog
     is worked off in at least two steps of at most ``dates_per_step`` loads, and progress is
     recorded after each, so a stop costs one step at most. A later run begins with the last load
-    that was applied, since that day may have been incomplete. Returns the stored table.
+    that was applied, as that day may have been incomplete, and need only look at the event dates
+    ``since`` the oldest that a new load can reach. Returns the stored table.
     """
     rollup = Rollup(spark, f"{output_folder(spark, output_dir)}/user_days", _fold_user_days)
     progress = f"{rollup.path}_applied"
-    events = signed_in(read_feed(spark, data_dir)).withColumn("load", F.to_date("loaded_at"))
+    feed = read_feed(spark, data_dir, Period.since(since))
+    events = signed_in(feed).withColumn("load", F.to_date("loaded_at"))
     if applied := files.children(spark, progress):
         events = events.where(Period.since(date.fromisoformat(applied[-1])).holds("loaded_at"))
 

@@ -58,7 +58,7 @@ def feed_daily_report(
     it has no events, because an empty day is news.
     """
     feed = read_feed(spark, data_dir, Period.days_before(as_of, days))
-    blank_event = literal_rows(spark, ["time"], [(moment(Period.days_before(as_of, 1).start),)])
+    blank_event = literal_rows(spark, "time", [moment(Period.days_before(as_of, 1).start)])
     kpis = daily_feed_kpis(feed.unionByName(blank_event, allowMissingColumns=True))
     folder = f"{output_folder(spark, output_dir)}/feed_report"
     return _publish_report(kpis, feed_summary(), FEED_CHART, folder, as_of)

@@ -17,10 +17,9 @@ from feedlens.sinks.datasets import no_rows, partitioned, replace_partitions
 class DatedTable:
     """A Parquet table with a folder for each value of ``date_column``.
 
-    Every operation lists and reads only the dates that it concerns, so its cost does not grow
-    with the table's age. There must be one writer at a time. Rows that are passed in may be
-    evaluated more than once; materialize them first if they are costly. See `partitioned` for
-    the meaning of ``small``.
+    Every operation opens only the folders of the dates that it concerns, however old the table
+    grows. There must be one writer at a time. Rows that are passed in may be evaluated more than
+    once, so materialize them first if they are costly. See `partitioned` for ``small``.
     """
 
     spark: SparkSession
@@ -62,8 +61,9 @@ class DatedTable:
         if self.dates():
             stored = self._same_dates_as(rows)
             merged = rows.unionByName(stored.join(rows, list(keys), "left_anti"))
-            changed = rows.exceptAll(stored).select(self.date_column).distinct()
-            rows = materialize(merged.join(F.broadcast(changed), self.date_column, "left_semi"))
+            one_row_per_date = rows.exceptAll(stored).select(self.date_column).distinct()
+            changed = merged.join(F.broadcast(one_row_per_date), self.date_column, "left_semi")
+            rows = materialize(changed)
         self.replace_dates(rows)
 
     def replace_dates(self, rows: DataFrame) -> None:

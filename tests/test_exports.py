@@ -1,7 +1,9 @@
 """Parsing and loading raw exports. The lines here, and the damage in them, are made up."""
 
+import random
+import re
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -72,6 +74,48 @@ def test_feed_lines_get_the_first_status_that_applies(spark, status):
     assert all((row.post_id is not None) == (status == "ok") for row in parsed)
 
 
+def parse_by_hand(text: str) -> tuple:
+    """The status and the values of a feed line that is no header."""
+    fields = text.removesuffix("\r").split("\t")
+    if len(fields) != 8:
+        return "bad_shape", *[None] * 8
+
+    def parse(field: str, kind):
+        if kind is datetime:
+            time = datetime.fromisoformat(field).replace(tzinfo=None, microsecond=0)
+            if time.isoformat(" ") == field:
+                return time
+        elif field == "\\N":
+            return None
+        elif kind is str:
+            return field
+        elif re.fullmatch("-?[0-9]+", field) and int(field) in kind:
+            return int(field)
+        raise ValueError(field)
+
+    int32, int64 = range(-(2**31), 2**31), range(-(2**63), 2**63)
+    try:
+        return "ok", *map(parse, fields, [int64, int64, str, datetime, int32, int32, str, int32])
+    except ValueError:
+        return "bad_value", *[None] * 8
+
+
+def test_randomly_damaged_lines_parse_as_they_do_by_hand(spark):
+    # Made-up lines, each corrupted on purpose at one or two random places.
+    rng = random.Random(6)
+    junk = [*"0123456789" * 3, *"-+ .:Te\t\r\n\0\x85\u2028٣😀", "", "\\N", "9" * 9]
+
+    def damage(text: str) -> str:
+        position = rng.randrange(len(text) + 1)
+        return text[:position] + rng.choice(junk) + text[position + rng.randrange(2) :]
+
+    texts = [damage(damage(line()) if number % 2 else line()) for number in range(20_000)]
+    rows = [(number, "file", text) for number, text in enumerate(texts)]
+    parsed = parse_feed_lines(spark.createDataFrame(rows, FEED_EXPORT_LINES.schema))
+    for row in parsed.drop("file_name", "raw_line").collect():
+        assert row[1:] == parse_by_hand(texts[row.line_id]), repr(texts[row.line_id])
+
+
 def test_message_fields_are_found_by_the_header_and_lines_keep_their_numbers(spark):
     body = "os\ttime\tbuild\treciever_id\tuser_id\r\n\r\n iOS\t2023-03-01 10:00:00\t9\t\\N\t1\r\n"
     batches = spark.createDataFrame([(1, body), (1, body)], MESSAGE_EXPORT_BATCHES.schema)
