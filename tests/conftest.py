@@ -8,6 +8,8 @@ from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
 
+JAVA_OPTIONS = "-Duser.timezone=UTC -XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +18,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

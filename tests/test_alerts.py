@@ -101,6 +101,21 @@ def test_hindsight_tells_what_late_data_did_to_an_alert(spark, deliver, in_time,
     assert found == [("views", in_time, in_time + late, outcome) for outcome in outcomes]
 
 
+def test_hindsight_agrees_with_the_replay_and_with_a_check_run_now(spark, odd_dir):
+    audit = replay.late_data_alerts(spark, odd_dir).collect()
+    fired_then = replay.alert_run_replay(spark, odd_dir).where("is_alert").collect()
+    assert_same_rows(
+        [(r.scheduled_at, r.metric, r.seen_score) for r in audit if r.outcome != "missed"],
+        [(r.scheduled_at, r.metric, r.score) for r in fired_then],
+    )
+    at_eleven = [row for row in audit if row.scheduled_at == at("03-17 11:00")]
+    fired_now = alerts.anomaly_alert_run(spark, odd_dir).where("is_alert").collect()
+    assert_same_rows(
+        [(r.metric, r.final_score) for r in at_eleven if r.outcome != "false_alarm"],
+        [(r.metric, r.score) for r in fired_now],
+    )
+
+
 def test_a_silent_service_fires_only_if_any_service_is_monitored(spark, deliver):
     data_dir = deliver(**steady_morning())
     skipped = alerts.anomaly_alert_run(spark, data_dir).where("metric = 'views'").first()

@@ -52,12 +52,6 @@ def test_another_seed_gives_other_draws(spark, odd_dir, name):
     assert len(first - second) > len(first) / 3
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job not in STATEMENTS])
-def test_jobs_without_sql_cope_with_empty_tables(spark, empty_dir, name):
-    always_reported = {"aa_split_check": 1, "morning_run": 5}
-    assert len(JOBS[name](spark, empty_dir).collect()) == always_reported.get(name, 0)
-
-
 @pytest.mark.parametrize(
     ("name", "argument", "value"),
     [

@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from feedlens.functions.clock import utc_instant
 from feedlens.periods import Period
-from feedlens.plans.ingestion.database import extract_sent_messages
+from feedlens.plans.ingestion.database import extract_sent_messages, import_events
 from feedlens.plans.ingestion.sql import SENT_MESSAGES_SQL
 from feedlens.plans.reports.daily import app_daily_report
 from feedlens.sources.database import read_query
@@ -54,16 +54,36 @@ def test_times_that_were_stored_with_a_zone_are_read_as_utc(spark, deliver, out)
 
 @pytest.fixture(scope="module")
 def connection(spark, odd_dir) -> dict[str, str]:
-    """The odd messages in a Derby database that is embedded in Spark's own process."""
+    """The odd events in a Derby database that is embedded in Spark's own process.
+
+    As in many real tables, numbers are stored narrowly and the time of loading is not kept.
+    """
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    columns = "user_id AS USER_ID", "receiver_id AS RECEIVER_ID", "string(time) AS TIME"
-    writer = read_messages(spark, odd_dir).selectExpr(*columns).write
-    writer.option("createTableColumnTypes", "TIME TIMESTAMP")
-    writer.jdbc(f"{url};create=true", "message_actions")
+    for table in (FEED, MESSAGES):
+        events = as_in_database(spark, odd_dir, table).drop("loaded_at")
+        texts = [f"{name.upper()} VARCHAR(50)" for name, kind in events.dtypes if kind == "string"]
+        types = ", ".join(["TIME TIMESTAMP", "AGE SMALLINT", *texts])
+        events = events.withColumn("time", F.col("time").cast("string"))
+        writer = events.toDF(*(name.upper() for name in events.columns)).write
+        writer.option("createTableColumnTypes", types).jdbc(f"{url};create=true", table.name)
     return {"url": url}
 
 
+def as_in_database(spark, data_dir: str, table):
+    # Spark cannot write a null into a VARCHAR column of Derby.
+    return read_table(spark, data_dir, table).fillna("").withColumn("loaded_at", F.col("time"))
+
+
+def test_imported_days_are_whole_and_importing_again_adds_nothing(spark, odd_dir, connection, out):
+    first, last = date(2023, 3, 15), date(2023, 3, 17)
+    for start in (first, last):
+        import_events(spark, connection, out, start=start, end=last, per_task=timedelta(hours=7))
+    for table in (FEED, MESSAGES):
+        expected = as_in_database(spark, odd_dir, table).where(Period.dates(first, last).holds())
+        assert_same_rows(read_table(spark, out, table).collect(), expected.collect())
+
+
 def test_the_database_extract_is_whole_and_keeps_64_bit_ids(spark, odd_dir, connection):
     assert_matches_sql(extract_sent_messages(spark, connection), SENT_MESSAGES_SQL, odd_dir)
 
