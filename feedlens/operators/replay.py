@@ -88,17 +88,14 @@ def _with_first_sighting(
     """
     first_starts = readings.groupBy(period).agg(F.expr("min(started_at) AS first_start"))
     gaps = readings.selectExpr(
-        f"{period} AS gap_period",
-        f"lag(started_at) OVER (PARTITION BY {period} ORDER BY started_at) AS gap_start",
-        "started_at AS gap_end",
-    )
-    in_gap = F.expr(
-        f"IF(loaded_at > first_start, {period}, NULL) = gap_period"
-        " AND loaded_at > gap_start AND loaded_at <= gap_end"
-    )
+        period,
+        "started_at AS seen_at",
+        f"lag(started_at) OVER (PARTITION BY {period} ORDER BY started_at) AS start_before",
+    ).selectExpr("*", "start_before IS NOT NULL AS is_late")
     return (
         events.join(broadcast_if_small(first_starts, max_readings), period)
-        .join(broadcast_if_small(gaps, max_readings), in_gap, "left")
-        .selectExpr(*events.columns, "IF(loaded_at > first_start, gap_end, first_start) AS seen_at")
-        .where("seen_at IS NOT NULL")
+        .selectExpr("*", "loaded_at > first_start AS is_late")
+        .join(broadcast_if_small(gaps, max_readings), [period, "is_late"])
+        .where("loaded_at <= seen_at AND (start_before IS NULL OR loaded_at > start_before)")
+        .select(*events.columns, "seen_at")
     )

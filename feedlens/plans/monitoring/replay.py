@@ -1,6 +1,6 @@
 """Past alert checks, replayed on the events that each of them could see."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from feedlens.operators.series import (
     with_both_services,
     with_history,
 )
+from feedlens.periods import Period
 from feedlens.plans.defaults import SEED
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.schemas import REPORT_RUNS
@@ -27,14 +28,19 @@ _QUARTERS_IN_TWO_DAYS = 2 * 24 * 4
 
 
 def alert_run_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: date = date.min,
+    seed: int = SEED,
 ) -> DataFrame:
     """Replay every scheduled check on the events it could see, to audit alerts from late data.
 
     ``replayed_alerts`` gets one row per check with the list of its alerts that fired, so replaying
-    a check replaces its earlier alerts even with none.
+    a check replaces its earlier alerts even with none. Checks before ``since`` are left alone.
     """
-    checks = _read_checks(spark, data_dir)
+    checks = _read_checks(spark, data_dir, since)
     judged = _replay(spark, data_dir, checks, seed)
     judged = materialize(judged.select("scheduled_at", "metric", "run_id", *SCORE_COLUMNS))
 
@@ -49,13 +55,15 @@ def alert_run_replay(
     return judged
 
 
-def late_data_alerts(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def late_data_alerts(
+    spark: SparkSession, data_dir: str, *, since: date = date.min, seed: int = SEED
+) -> DataFrame:
     """Find the alerts that late data caused or hid, by judging each check again in hindsight.
 
     There is a row per check and metric that fired on what the check saw, on all events loaded
     since, or on both; ``outcome`` calls these ``false_alarm``, ``missed`` and ``confirmed``.
     """
-    checks = _read_checks(spark, data_dir)
+    checks = _read_checks(spark, data_dir, since)
     end_of_time = moment(datetime.max)
     twice = checks.table.unionByName(checks.table.withColumn("started_at", end_of_time))
     judged = _replay(spark, data_dir, Runs(twice, 2 * checks.count, checks.period), seed)
@@ -79,8 +87,8 @@ def late_data_alerts(spark: SparkSession, data_dir: str, *, seed: int = SEED) ->
     )
 
 
-def _read_checks(spark: SparkSession, data_dir: str) -> Runs:
-    log = read_table(spark, data_dir, REPORT_RUNS)
+def _read_checks(spark: SparkSession, data_dir: str, since: date) -> Runs:
+    log = read_table(spark, data_dir, REPORT_RUNS).where(Period.since(since).holds("scheduled_at"))
     return standing_runs(log, "alert_check", slot=F.col("scheduled_at"), days_back=1)
 
 

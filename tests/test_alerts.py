@@ -1,6 +1,6 @@
 """Anomaly scores against an exactly computed infinite forest, and what gets published."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -81,10 +81,11 @@ def test_a_replay_withdraws_an_alert_that_late_data_caused(spark, deliver, out):
     deliver(**steady_morning(), runs=[run(1, "alert_check", "03-17 11:00")])
     late = [feed_event("03-17 10:50", loaded_at="03-17 12:00")] * 2
     replay.alert_run_replay(spark, deliver(feed=[feed_event("03-17 10:50"), *late]), out)
+    data_dir = deliver(runs=[run(2, "alert_check", "03-17 11:00", "03-17 12:00")])
+    replay.alert_run_replay(spark, data_dir, out, since=date(2023, 3, 18))
     assert stored_alerts() == ["views"]
 
-    rerun = run(2, "alert_check", "03-17 11:00", "03-17 12:00")
-    replay.alert_run_replay(spark, deliver(runs=[rerun]), out)
+    replay.alert_run_replay(spark, data_dir, out)
     assert stored_alerts() == []
 
 
