@@ -2,12 +2,14 @@
 
 
 def require_positive(**counts: float) -> None:
+    """Raise `ValueError` unless every named count is above zero."""
     for name, count in counts.items():
         if count <= 0:
             raise ValueError(f"{name} must be positive, not {count}")
 
 
 def require_share(**shares: float) -> None:
+    """Raise `ValueError` unless every named share is from 0 to 1, rather than a percentage."""
     for name, share in shares.items():
         if not 0 <= share <= 1:
             raise ValueError(f"{name} must be between 0 and 1, not {share}")

@@ -129,8 +129,3 @@ SELECT ts, count(*) FILTER (is_late) AS late_rows,
 FROM (SELECT *, {QUARTER_HOUR} AS ts, loaded_at >= ts + INTERVAL 30 MINUTES AS is_late
       FROM feed_actions)
 GROUP BY ts HAVING late_rows > 0"""
-
-SENT_MESSAGES_SQL = """
-SELECT time::DATE AS event_date, user_id, count(*) AS messages_sent,
-       count(DISTINCT receiver_id) AS users_sent
-FROM message_actions WHERE time::DATE BETWEEN '2023-03-09' AND '2023-03-16' GROUP BY ALL"""

@@ -66,6 +66,8 @@ MONITORED_SERIES_SQL = f"""
 SELECT metric, ts, position, value, previous, change_pct, history, is_latest
 FROM ({six_series()})"""
 
+BACKTESTED_POINTS_SQL = f"SELECT metric, ts, value, history FROM ({six_series()})"
+
 _CHECKED_SERIES = six_series(sees="time >= '2023-03-16' AND time < '2023-03-17 11:00:00'")
 
 CHECKED_POINTS_SQL = f"""

@@ -13,6 +13,7 @@ QUARTER_HOUR = "time_bucket(INTERVAL 15 MINUTES, time)"
 
 
 def change_pct(value: str, earlier: str) -> str:
+    """The unsigned percent change between two expressions."""
     return f"""CASE WHEN {value} IS NULL OR {earlier} IS NULL THEN NULL
                     WHEN {earlier} = 0 THEN 0
                     ELSE 100 * abs({value} - {earlier}) / {earlier} END"""

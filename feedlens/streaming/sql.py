@@ -1,6 +1,6 @@
 """What each streaming job has stored once it has read all events, in DuckDB SQL."""
 
-from feedlens.plans.monitoring.sql import six_series
+from feedlens.plans.monitoring.sql import APP_QUARTER_HOURS_SQL, six_series
 from feedlens.plans.sql import (
     ENGAGEMENT,
     FEED_DAYS,
@@ -34,6 +34,8 @@ SELECT event_date, user_id, coalesce(f.views, 0) AS views, coalesce(f.likes, 0)
        coalesce(f.views IS NOT NULL AND m.messages_sent > 0, false) AS uses_both
 FROM feed_days f FULL JOIN message_days m USING (event_date, user_id)"""
 
+LIVE_QUARTER_HOURS_SQL = APP_QUARTER_HOURS_SQL
+
 CLOSED_QUARTER_HOURS_SQL = f"""
 SELECT *
 FROM (SELECT {QUARTER_HOUR} AS ts, count(*) AS events, count(DISTINCT user_id) AS feed_users,

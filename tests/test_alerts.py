@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows
 POINTS = {
     alerts.anomaly_alert_run: sql.CHECKED_POINTS_SQL,
     replay.alert_run_replay: sql.REPLAYED_POINTS_SQL,
-    alerts.anomaly_backtest: f"SELECT metric, ts, value, history FROM ({sql.MONITORED_SERIES_SQL})",
+    alerts.anomaly_backtest: sql.BACKTESTED_POINTS_SQL,
     alerts.segment_anomaly_scores: sql.OS_POINTS_SQL,
     alerts.post_anomaly_scores: sql.POST_POINTS_SQL,
 }

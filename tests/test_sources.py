@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.functions.clock import utc_instant
+from feedlens.operators.activity import daily_correspondence
 from feedlens.periods import Period
 from feedlens.plans.ingestion.database import extract_sent_messages, import_events
-from feedlens.plans.ingestion.sql import SENT_MESSAGES_SQL
 from feedlens.plans.reports.daily import app_daily_report
 from feedlens.sources.database import read_query
 from feedlens.sources.schemas import FEED, MESSAGES, SchemaError
 from feedlens.sources.tables import read_feed, read_messages, read_stream, read_table
 from tests.builders import at, feed_event
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("read", [read_table, read_stream])
@@ -85,7 +85,10 @@ def test_imported_days_are_whole_and_importing_again_adds_nothing(spark, odd_dir
 
 
 def test_the_database_extract_is_whole_and_keeps_64_bit_ids(spark, odd_dir, connection):
-    assert_matches_sql(extract_sent_messages(spark, connection), SENT_MESSAGES_SQL, odd_dir)
+    extract = extract_sent_messages(spark, connection, as_of=date(2023, 3, 17), days=8)
+    messages = read_messages(spark, odd_dir, Period.dates(date(2023, 3, 9), date(2023, 3, 16)))
+    in_spark = daily_correspondence(messages).where("messages_sent > 0").select(extract.columns)
+    assert_same_rows(extract.collect(), in_spark.collect())
 
 
 @pytest.mark.parametrize("parts", [1, 5])
