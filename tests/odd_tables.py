@@ -77,9 +77,7 @@ def odd_tables() -> dict[str, list]:
     rng = random.Random(11)
     batches = list(enumerate(_MESSAGE_BODIES))
     return {
-        "feed": _with_repeats(rng, [_feed_event(rng) for _ in range(2500)])
-        + [feed_event("03-04 10:00", user, "like", arm=5) for user in (1, 2)]
-        + [feed_event(day, user=None) for day in ("01-20", "03-14")],
+        "feed": _with_repeats(rng, [_feed_event(rng) for _ in range(2500)]) + _corner_cases(),
         "messages": _with_repeats(rng, [_message(rng) for _ in range(700)])
         + [message("03-13 10:00", to=None), message("03-20 00:00")],
         "lines": [(n, f"file-{n % 2}.tsv", line) for n, line in enumerate(_FEED_LINES)],
@@ -89,6 +87,23 @@ def odd_tables() -> dict[str, list]:
     }
 
 
+def _corner_cases() -> list[dict]:
+    arm_without_views = [feed_event("03-04 10:00", user, "like", arm=5) for user in (1, 2)]
+    days_with_nobody_signed_in = [feed_event(day, user=None) for day in ("01-20", "03-14")]
+    loaded_as_a_run_starts = feed_event("03-01 23:30", loaded_at="03-02 11:00")
+    arms_and_profiles_at_one_instant = [
+        feed_event("03-10 09:00", user=3, arm=0, gender=1, age=20, os="ｉＯＳ"),
+        feed_event("03-10 09:00", user=3, arm=0, gender=1, age=20, os="😀"),
+        feed_event("03-10 09:00", user=3, arm=2, gender=None, age=99, os="😀😀"),
+    ]
+    return [
+        *arm_without_views,
+        *days_with_nobody_signed_in,
+        loaded_as_a_run_starts,
+        *arms_and_profiles_at_one_instant,
+    ]
+
+
 def _times(rng: random.Random) -> dict[str, datetime]:
     into_quarter = rng.choice([0, 899.999999, rng.uniform(0, 899), rng.randrange(900)])
     time = at(rng.choice(_BURSTS)) + timedelta(minutes=15 * rng.randrange(12), seconds=into_quarter)
