@@ -180,7 +180,8 @@ def _compare(
 
         forwards = _prefix_classes(np.hstack([cores, after]))[shifts, rows]
         backwards = _prefix_classes(np.hstack([cores, before]))[margin - shifts, rows]
-        _, examples, kinds, counts = np.unique_all(forwards * len(batch) + backwards)
+        identities = (shifts * len(batch) + forwards) * len(batch) + backwards
+        _, examples, kinds, counts = np.unique_all(identities)
 
         repeated = np.flatnonzero(counts[kinds] > 1)
         opens_block = starts_run(rows[repeated])
