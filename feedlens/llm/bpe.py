@@ -12,6 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def _encode_corpus(corpus: list[Texts], vocabulary: Vocabulary) -> Iterator[pa.A
     cut_corpus = [_cut_into_phrases(texts, vocabulary.pattern) for texts in corpus]
     phrases = pa.concat_arrays([cut.to_arrow() for cut in cut_corpus]).dictionary_encode()
     words, word_offsets = _split_into_words(phrases.dictionary, vocabulary.pattern)
-    word_ids = to_lists(*replay_merges(Texts.of(words.dictionary), vocabulary.merges))
+    word_ids = _encode_words(words.dictionary.cast(pa.binary()), vocabulary)
     phrase_ids = _concatenated(word_ids.take(words.indices), word_offsets)
     done = 0
     for texts, cut in zip(corpus, cut_corpus):
@@ -123,6 +124,13 @@ def _encode_corpus(corpus: list[Texts], vocabulary: Vocabulary) -> Iterator[pa.A
         done += len(cut)
 
 
+def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """A word that is a token itself is that token, whether or not merges would lead to it."""
+    whole = pc.index_in(words, vocabulary.tokens)
+    merged = to_lists(*replay_merges(Texts.of(words), vocabulary.merges))
+    return pc.if_else(whole.is_valid(), to_lists(whole, np.arange(len(words) + 1)), merged)
+
+
 def _cut_into_phrases(texts: Texts, pattern: str) -> Texts:
     """Cut texts where a word is sure to begin, so that the pattern runs once per distinct phrase.
 
