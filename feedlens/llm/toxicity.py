@@ -5,9 +5,9 @@ the loss on unlabelled text less that share of the loss on toxic text. A model t
 examples drives this estimate below zero; non-negative positive-unlabelled learning (Kiryo and
 others, 2017) steps back whenever that happens.
 
-The model is linear in the presence of cues: words and word stems that the confirmed texts use much
-more often than the corpus does. Cues only ever raise a score, so abuse cannot be hidden by padding
-it with harmless text.
+The model has a weight for each cue: a word or word stem that the confirmed texts use much more often
+than the corpus does. A text's margin is a soft maximum of its cues' weights. One clear insult is
+thus enough, padding cannot hide it, and a long harmless text cannot add weak cues up to a verdict.
 """
 
 from collections.abc import Iterator
@@ -24,11 +24,13 @@ from feedlens.llm.execution import map_texts, settle, use_small_batches, utf8
 from feedlens.llm.linear import SparseRows, known_labels, sample_ids, sigmoid
 from feedlens.llm.words import LETTERS_ONLY, Words, hash_spans
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 # A cue occurs in so many confirmed texts, with at least this log-likelihood ratio against chance,
 # and multiplies the odds that a text is toxic by at least this factor.
 _MIN_CONFIRMED, _MIN_EVIDENCE, _MIN_ODDS_RATIO = 3, 8.0, 3.0
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.05, 1e-5
+# The soft maximum is the norm of this order.
+_POOLING = 8
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class ToxicityModel:
         """From 0 for clean to 1 for toxic. A null or empty text gets the lowest score."""
 
         def scores(texts: Texts) -> pa.Array:
-            return pa.array(sigmoid(_cues_in(texts, self.cues).dot(self.weights) + self.intercept))
+            margins = _pooled(_cues_in(texts, self.cues), self.weights)
+            return pa.array(sigmoid(margins + self.intercept))
 
         return map_texts(scores, "double", text)
 
@@ -63,8 +66,8 @@ def train_toxicity_model(
     confirmed texts are counted in every document. The weights are fitted on hash samples of at most
     ``max_examples`` confirmed and as many unlabelled documents.
 
-    Null labels and ids are ignored, and a repeated document is as many examples. Without confirmed
-    examples nothing is toxic. The model does not depend on how the input is ordered or split.
+    Null labels and ids are ignored, and a repeated document is as many examples. Without any cue,
+    every text scores 0. The model does not depend on how the input is ordered or split.
     """
     require_positive(max_examples=max_examples, max_cues=max_cues)
     if prior is not None and not 0 < prior < 1:
@@ -80,30 +83,35 @@ def train_toxicity_model(
         return texts.join(F.broadcast(chosen), "doc_id", "left_semi")
 
     confirmed = sample(known.where("label = 1"))
-    cues = _select_cues(confirmed, texts, prior, max_cues)
+    cues, log_odds_ratios = _select_cues(confirmed, texts, prior, max_cues)
+    if not len(cues):
+        return ToxicityModel(cues, log_odds_ratios, -np.inf)
     positive, unlabelled = (_cue_sets(side, cues) for side in (confirmed, sample(docs)))
-    return ToxicityModel(cues, *minimise_pu_risk(positive, unlabelled, prior, len(cues)))
+    return ToxicityModel(cues, *minimise_pu_risk(positive, unlabelled, prior, log_odds_ratios))
 
 
 def minimise_pu_risk(
     positive: tuple[SparseRows, np.ndarray],
     unlabelled: tuple[SparseRows, np.ndarray],
     prior: float,
-    width: int,
+    start: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """The weights and intercept that minimise the non-negative risk under the sigmoid loss.
 
-    Each side is its distinct rows of ``width`` features, and the share of the side that each has.
+    Each side is its distinct sets of cues, and the share of the side that each has. The search goes
+    from the weights ``start`` with Adam.
     """
 
     def loss_as_clean(rows: SparseRows, shares: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows.dot(model) + model[-1])
+        margins = _pooled(rows, model[:-1])
+        scores = sigmoid(margins + model[-1])
         slopes = shares * scores * (1 - scores)
-        gradient = np.bincount(rows.columns, slopes[rows.rows] * rows.values, width)
-        return shares @ scores, np.append(gradient, slopes.sum())
+        pulls = slopes / np.maximum(margins, 1e-9) ** (_POOLING - 1)
+        gradient = np.bincount(rows.columns, pulls[rows.rows], len(start))
+        return shares @ scores, np.append(gradient * model[:-1] ** (_POOLING - 1), slopes.sum())
 
-    model = np.append(np.zeros(width), np.log(prior / (1 - prior)))
-    momentum, power = np.zeros((2, width + 1))
+    model = np.append(start, _log_odds(prior))
+    momentum, power = np.zeros((2, len(model)))
     for step in range(1, _STEPS + 1):
         positive_loss, positive_gradient = loss_as_clean(*positive)
         unlabelled_loss, unlabelled_gradient = loss_as_clean(*unlabelled)
@@ -122,6 +130,14 @@ def minimise_pu_risk(
     return model[:-1], float(model[-1])
 
 
+def _pooled(cue_sets: SparseRows, weights: np.ndarray) -> np.ndarray:
+    return cue_sets.dot(weights**_POOLING) ** (1 / _POOLING)
+
+
+def _log_odds(probability: np.ndarray | float) -> np.ndarray:
+    return np.log(probability / (1 - probability))
+
+
 def _words_and_stems(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word and stem, and the number of its text."""
     words = Words.of(texts, LETTERS_ONLY)
@@ -148,8 +164,10 @@ def _cues_in(texts: Texts, cues: np.ndarray) -> SparseRows:
     return counts._replace(values=np.ones(len(counts.values)))
 
 
-def _select_cues(confirmed: DataFrame, corpus: DataFrame, prior: float, limit: int) -> np.ndarray:
-    """The sorted hashes of the words and stems that set the confirmed texts apart."""
+def _select_cues(
+    confirmed: DataFrame, corpus: DataFrame, prior: float, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of what sets the confirmed texts apart, and a cautious weight for each."""
     candidates = (
         _text_frequencies(confirmed)
         .where(F.col("texts") >= _MIN_CONFIRMED)
@@ -160,7 +178,7 @@ def _select_cues(confirmed: DataFrame, corpus: DataFrame, prior: float, limit: i
     )
     cues, hits = candidates["cue"].to_numpy(), candidates["texts"].to_numpy()
     if not len(cues):
-        return cues
+        return cues, np.zeros(0)
     uses = _text_frequencies(corpus, cues).toArrow().sort_by("cue")["texts"].to_numpy()
     by_chance = uses * confirmed.count() / corpus.count()
     misses = uses - hits
@@ -168,7 +186,10 @@ def _select_cues(confirmed: DataFrame, corpus: DataFrame, prior: float, limit: i
     evidence += misses * np.log((misses + 1e-9) / (uses - by_chance + 1e-9))
     toxic_share = prior * hits / by_chance
     is_strong = toxic_share * (1 - prior) >= _MIN_ODDS_RATIO * prior * (1 - toxic_share)
-    return cues[is_strong & (evidence >= _MIN_EVIDENCE)]
+    # One standard error off the hits keeps a rare cue from starting out as a sure one.
+    cautious = np.clip(toxic_share * (1 - 0.5 / np.sqrt(hits)) ** 2, prior, 1 - (1 - prior) / 100)
+    is_cue = is_strong & (evidence >= _MIN_EVIDENCE)
+    return cues[is_cue], _log_odds(cautious[is_cue]) - _log_odds(prior)
 
 
 def _text_frequencies(docs: DataFrame, cues: np.ndarray | None = None) -> DataFrame:
