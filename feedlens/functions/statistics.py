@@ -11,17 +11,17 @@ SIGNIFICANCE_LEVEL = 0.05
 def moments(value: str, weight: str | None, label: str) -> list[Column]:
     """Aggregates ``n_<label>``, ``mean_<label>`` and ``var_<label>`` of the non-null values.
 
-    A row with a whole-number ``weight`` stands for that many equal values. The variance is the
-    sample variance: null for fewer than two values, and exactly 0 if all of them are equal.
+    A row with a whole-number ``weight`` stands for that many equal values, and needs its group's
+    ``centre`` (see `with_centre`). The variance is the sample variance: null for fewer than two
+    values, and exactly 0 if all of them are equal.
     """
     n, mean, variance = f"count({value})", f"avg({value})", f"var_samp({value})"
     if weight is not None:
-        rows, n = n, f"coalesce(sum(IF(isnull({value}), 0, {weight})), 0)"
+        n = f"coalesce(sum(IF(isnull({value}), 0, {weight})), 0)"
+        shift = f"try_divide(sum({weight} * ({value} - centre)), {n})"
+        squares = f"sum({weight} * pow({value} - centre, 2)) - {n} * pow({shift}, 2)"
         mean = f"try_divide(sum({weight} * {value}), {n})"
-        # Sums of squares are precise enough for per-user metrics, which spread about as far as
-        # their mean. Bucket and bootstrap ratios barely spread, but they come without repeats.
-        squares = f"sum({weight} * {value} * {value}) - {n} * pow({mean}, 2)"
-        variance = f"IF({n} = {rows}, {variance}, abs({squares}) / ({n} - 1))"
+        variance = f"greatest({squares}, 0) / ({n} - 1)"
     variance = f"IF({n} < 2, NULL, IF(min({value}) = max({value}), 0, {variance}))"
     named = {"n": n, "mean": mean, "var": variance}
     return [F.expr(f"{formula} AS {name}_{label}") for name, formula in named.items()]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.distributions import log_beta
 from feedlens.functions.measures import total, totals
-from feedlens.operators.frames import to_long
+from feedlens.operators.fitting import clamped, climb
+from feedlens.operators.frames import for_each, to_long
 from feedlens.operators.ranking import log_scale_block
 from feedlens.session import ship_with_tasks
 
@@ -19,33 +20,52 @@ ship_with_tasks(__name__)
 PRIOR_CTR_RANGE = (0.001, 0.999)
 STRENGTH_RANGE = (0.1, 10_000.0)
 
-# Counts below this stay apart; larger ones are merged with those within about 1 / 64 of them.
-_RESOLUTION = 64
+# To find a start, counts above this are merged with those within about 1 / 64 of them.
+_START_RESOLUTION = 64
+_STEP_SIZES = (0.001, 0.004, 0.016, 0.064, 0.25, 1.0)
+_RELATIVE_GAIN_TO_CLIMB_ON = 1e-8
 
 
 def fit_beta_binomial(trials: DataFrame) -> DataFrame:
     """Per ``exp_group``, the best ``prior_ctr`` and strength ``alpha``, from `to_trials`.
 
     The likelihood is a sum of three terms that depend only on how often each count of hits, of
-    misses and of views occurs. Spark builds those histograms on a log scale, which bounds them at
-    a few thousand rows per arm whatever the data; the search runs on them, and Spark then computes
-    the exact ``log_likelihood`` of the result over all the trials.
+    misses and of views occurs. A global search on log-scale histograms of these, which have a few
+    thousand rows per arm whatever the data, finds a start. From there Spark climbs the likelihood
+    of the exact trials until no neighbour is better.
     """
     counts = trials.selectExpr("*", "hits + misses AS views")
-    priors = (
+    rough = (
         to_long(counts, ["exp_group", "weight"], ["hits", "misses", "views"])
-        .groupBy("exp_group", "metric", log_scale_block("value", _RESOLUTION).alias("block"))
+        .groupBy("exp_group", "metric", log_scale_block("value", _START_RESOLUTION).alias("block"))
         .agg(F.expr("sum(weight * value) / sum(weight) AS value"), *totals("weight"))
         .groupBy("exp_group")
         .applyInPandas(_best_prior, "exp_group int, prior_ctr double, alpha double")
     )
+    starts = _neighbours(rough.withColumn("to_beat", F.lit(-math.inf)))
+    best = climb(trials, starts, _likelihoods, _neighbours, _RELATIVE_GAIN_TO_CLIMB_ON)
+    return best.select("exp_group", "users", "prior_ctr", "alpha", "log_likelihood")
+
+
+def _likelihoods(tried: DataFrame) -> DataFrame:
+    return (
+        tried.selectExpr("*", "prior_ctr * alpha AS a", "(1 - prior_ctr) * alpha AS b")
+        .withColumn("posterior", log_beta("hits + a", "misses + b"))
+        .groupBy("exp_group", "prior_ctr", "alpha", "a", "b", "to_beat")
+        .agg(total("weight").alias("users"), total("weight * posterior").alias("posterior"))
+        .withColumn("log_likelihood", F.col("posterior") - F.col("users") * log_beta("a", "b"))
+    )
+
+
+def _neighbours(priors: DataFrame) -> DataFrame:
+    """A prior itself, and others at several distances in eight directions."""
+    moves = {(x * size, y * size) for size in _STEP_SIZES for x in (-1, 0, 1) for y in (-1, 0, 1)}
+    rate = clamped("prior_ctr * (1 + (1 - prior_ctr) * across / 5)", *PRIOR_CTR_RANGE)
+    strength = clamped("alpha * exp(along)", *STRENGTH_RANGE)
     return (
-        trials.join(priors, "exp_group")
-        .selectExpr("*", "prior_ctr * alpha AS a", "(1 - prior_ctr) * alpha AS b")
-        .withColumn("per_user", log_beta("hits + a", "misses + b") - log_beta("a", "b"))
-        .groupBy(priors.columns)
-        .agg(total("weight").alias("users"), total("weight * per_user").alias("log_likelihood"))
-        .select("exp_group", "users", "prior_ctr", "alpha", "log_likelihood")
+        for_each(priors, ["across", "along"], sorted(moves))
+        .select("exp_group", rate.alias("prior_ctr"), strength.alias("alpha"), "to_beat")
+        .distinct()
     )
 
 

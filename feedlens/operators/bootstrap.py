@@ -66,21 +66,17 @@ def replicate_differences(replicates: DataFrame, by: Sequence[str]) -> DataFrame
     return _differences(counts, [*by, "replicate"], weight="1")
 
 
-def difference_interval(cells: DataFrame, replicates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The observed difference in pooled CTR, with its bootstrap median and 95% interval.
+def difference_interval(cells: DataFrame, differences: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The observed difference in pooled CTR, and the median and 95% interval of its replicates.
 
     Comparisons in which a side has no views are left out.
     """
     # A group holds one value per replicate, so exact percentiles are safe here.
-    spread = (
-        replicate_differences(replicates, by)
-        .groupBy(*by)
-        .agg(
-            F.expr("median(difference) AS median_diff"),
-            F.expr("percentile(difference, 0.025) AS ci_low"),
-            F.expr("percentile(difference, 0.975) AS ci_high"),
-            F.expr("avg(int(difference > 0)) AS share_positive"),
-        )
+    spread = differences.groupBy(*by).agg(
+        F.expr("median(difference) AS median_diff"),
+        F.expr("percentile(difference, 0.025) AS ci_low"),
+        F.expr("percentile(difference, 0.975) AS ci_high"),
+        F.expr("avg(int(difference > 0)) AS share_positive"),
     )
     return (
         _differences(cells, by, "weight")

@@ -17,7 +17,6 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # Keeps a number that is whole on paper from being rounded the wrong way.
 _TOLERANCE = 1e-9
-_MAX_BINS = 2**31 - 1
 
 
 def to_samples(df: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -27,32 +26,34 @@ def to_samples(df: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> Data
     return values.groupBy(*by, "metric", "value").agg(*totals("weight"))
 
 
+def with_centre(samples: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each group's mean as ``centre``. Squares that are taken around it do not cancel."""
+    mean = F.try_divide(total("weight * value"), total("weight", where="value IS NOT NULL"))
+    return attach(samples, samples.groupBy(*by).agg(mean.alias("centre")), by)
+
+
 def describe(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and linearly interpolated quartiles per group.
 
     Spark's exact ``percentile`` would hold all of a group's values in one task's memory. Here each
     value learns its rank from `with_offsets`, and the quartiles are picked out while aggregating.
     """
+    centred = with_centre(samples, by)
+    return _order_statistics(centred, by, *moments("value", "weight", "value")).selectExpr(
+        *by, "n", "mean_value", "sqrt(var_value) AS std_dev", "min_value", *QUARTILES, "max_value"
+    )
+
+
+def _order_statistics(samples: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
     ranked = with_offsets(
         samples.where("value IS NOT NULL"), by, log_scale_block("value"), ["value"]
     )
-    return (
-        ranked.groupBy(*by)
-        .agg(
-            *moments("value", "weight", "value"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-        )
-        .selectExpr(
-            *by,
-            "n_value AS n",
-            "mean_value",
-            "sqrt(var_value) AS std_dev",
-            "min_value",
-            *QUARTILES,
-            "max_value",
-        )
+    return ranked.groupBy(*by).agg(
+        total("weight").alias("n"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+        *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+        *also,
     )
 
 
@@ -76,17 +77,18 @@ def histogram(
     Where it is null, the Sturges or the Freedman-Diaconis rule decides, whichever gives more.
     """
     width = "least(span / (log2(n) + 1), 2 * nullif(p75 - p25, 0) / cbrt(n))"
-    suggested = f"ceil(least(span / {width} - {_TOLERANCE}, {_MAX_BINS}))"
-    bin_count = f"int(IF(span > 0, coalesce(chosen, {suggested}), 1)) AS bins"
+    exact = f"span / {width} - {_TOLERANCE}"
+    suggested = f"IF({exact} < pow(2, 63), ceil({exact}), raise_error('Too many bins to number'))"
+    bin_count = f"bigint(IF(span > 0, coalesce(chosen, {suggested}), 1)) AS bins"
     grids = (
-        describe(samples, by)
+        _order_statistics(samples, by)
         .withColumns({"span": F.expr("max_value - min_value"), "chosen": F.lit(bins)})
         .selectExpr(*by, "min_value", "span", bin_count)
     )
     position = f"IF(span > 0, floor(bins * (value - min_value) / span + {_TOLERANCE}), 0)"
     return (
         attach(samples.where("value IS NOT NULL"), grids, by)
-        .selectExpr("*", f"int(least({position}, bins - 1)) AS bin")
+        .selectExpr("*", f"least({position}, bins - 1) AS bin")
         .selectExpr("*", "min_value + bin * span / bins AS bin_low")
         .selectExpr("*", "bin_low + span / bins AS bin_high")
         .groupBy(*by, *split_by, "bin", "bins", "bin_low", "bin_high")

@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 # With the narrow rows that are broadcast here, this stays under about 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+_SALTS = 256
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a join side known to have at most ``max_rows`` rows, or shuffle it if too many."""
     return df.hint("broadcast" if max_rows <= BROADCAST_ROW_LIMIT else "merge")
 
 
+def join_small(df: DataFrame, small: DataFrame, on: Sequence[str], max_rows: int) -> DataFrame:
+    """Join on keys with few values, such as arms, to a side with at most ``max_rows`` rows.
+
+    If that is too many to broadcast, the keys are salted so that none of them lands in one task.
+    """
+    if max_rows <= BROADCAST_ROW_LIMIT:
+        return df.join(F.broadcast(small), list(on))
+    salted = df.withColumn("salt", F.pmod(F.hash("*"), F.lit(_SALTS)))
+    copies = small.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*on, "salt"]).drop("salt")
+
+
 def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join each row to the one row of its group. A null key is a group like any other."""
     renamed = {name: f"group_{name}" for name in by}

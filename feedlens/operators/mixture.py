@@ -7,7 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.checkpoints import materialize
 from feedlens.functions.measures import total, totals
+from feedlens.operators.fitting import clamped, climb
+from feedlens.operators.frames import for_each, join_small
 from feedlens.operators.ranking import log_scale_block
 from feedlens.session import ship_with_tasks
 
@@ -16,9 +19,11 @@ ship_with_tasks(__name__)
 CTR_RANGE = (0.001, 0.999)
 
 _MODEL = "exp_group int, low_share double, low_ctr double, high_ctr double"
+_RANGES = {"low_share": (0, 1), "low_ctr": CTR_RANGE, "high_ctr": CTR_RANGE}
+_RELATIVE_GAIN_TO_CLIMB_ON = 1e-8
 
-# Counts below this stay apart; larger ones are merged with those within about 1 / 24 of them.
-_RESOLUTION = 24
+# To find starts, counts above this are merged with those within about 1 / 24 of them.
+_START_RESOLUTION = 24
 _START_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 _MAX_STEPS = 500
 _RELATIVE_GAIN_TO_GO_ON = 1e-9
@@ -28,76 +33,97 @@ def fit_two_populations(trials: DataFrame) -> DataFrame:
     """Per ``exp_group``, the best ``low_share``, ``low_ctr`` and ``high_ctr``, from `to_trials`.
 
     EM finds only a local maximum and may take hundreds of steps, each of which would be a Spark
-    job. So Spark first merges near-equal trials on a log-scale grid, whose size is bounded whatever
-    the data, and EM runs there from many starts. The winner takes one more step over the exact
-    trials, over which its ``log_likelihood`` is computed as well.
+    job. So it gets good starts: the best of many fits to a log-scale grid of the trials, whose size
+    is bounded whatever the data, and splits of the exact trials, which show what the grid blurs.
+    From there it runs on the exact trials until it has converged.
     """
     counts = ("hits", "misses")
-    blocks = [log_scale_block(name, _RESOLUTION).alias(f"{name}_block") for name in counts]
+    blocks = [log_scale_block(name, _START_RESOLUTION).alias(f"{name}_block") for name in counts]
     means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in counts]
-    rough = (
+    rough = materialize(
         trials.groupBy("exp_group", *blocks)
         .agg(*means, *totals("weight"))
         .groupBy("exp_group")
         .applyInPandas(_best_of_many_starts, _MODEL)
     )
-    models = _exact_step(trials, rough)
+    starts = rough.union(_splits(trials, rough)).distinct().withColumn("to_beat", F.lit(-np.inf))
+    return climb(trials, starts, _exact_step, _strides, _RELATIVE_GAIN_TO_CLIMB_ON).selectExpr(
+        "exp_group",
+        "users",
+        "IF(low_ctr <= high_ctr, low_share, 1 - low_share) AS low_share",
+        "least(low_ctr, high_ctr) AS low_ctr",
+        "greatest(low_ctr, high_ctr) AS high_ctr",
+        "log_likelihood",
+    )
+
+
+def _splits(trials: DataFrame, models: DataFrame) -> DataFrame:
+    """Models that part the users at each rate of an arm's model, and at the mean of the two."""
+    rates = ["low_ctr", "high_ctr", "low_share * low_ctr + (1 - low_share) * high_ctr"]
+    cuts = for_each(models, "cut", map(F.expr, rates))
     return (
-        _with_likelihood(trials, models)
-        .groupBy(models.columns)
-        .agg(total("weight").alias("users"), total("weight * log_any").alias("log_likelihood"))
-        .select("exp_group", "users", "low_share", "low_ctr", "high_ctr", "log_likelihood")
+        join_small(trials, cuts, ["exp_group"], cuts.count())
+        .withColumn("in_low", F.expr("IF(hits <= cut * (hits + misses), weight, 0)"))
+        .withColumn("in_high", F.expr("weight - in_low"))
+        .groupBy("exp_group", "cut")
+        .agg(*_maximisation(prefix=""))
+        .drop("cut")
     )
 
 
-def _with_likelihood(trials: DataFrame, models: DataFrame) -> DataFrame:
+def _with_likelihood(tried: DataFrame) -> DataFrame:
     """Add a trial's log-probability with each population, and with either (``log_any``)."""
 
     def log_joint(share: str, rate: str) -> str:
         log_share = f"coalesce(ln({share}), double('-inf'))"
         return f"{log_share} + hits * ln({rate}) + misses * log1p(-{rate})"
 
-    return (
-        trials.join(models, "exp_group")
-        .selectExpr(
-            "*",
-            f"{log_joint('low_share', 'low_ctr')} AS log_low",
-            f"{log_joint('1 - low_share', 'high_ctr')} AS log_high",
-        )
-        .selectExpr(
-            "*", "greatest(log_low, log_high) + log1p(exp(-abs(log_low - log_high))) AS log_any"
-        )
+    return tried.selectExpr(
+        "*",
+        f"{log_joint('low_share', 'low_ctr')} AS log_low",
+        f"{log_joint('1 - low_share', 'high_ctr')} AS log_high",
+    ).selectExpr(
+        "*", "greatest(log_low, log_high) + log1p(exp(-abs(log_low - log_high))) AS log_any"
     )
 
 
-def _exact_step(trials: DataFrame, models: DataFrame) -> DataFrame:
-    def rate(members: str, current: str) -> Column:
-        pooled = f"try_divide(sum({members} * hits), sum({members} * (hits + misses)))"
-        least, most = CTR_RANGE
-        return F.expr(f"least(greatest(coalesce({pooled}, max({current})), {least}), {most})")
-
+def _exact_step(tried: DataFrame) -> DataFrame:
+    """Each candidate's likelihood, and the parameters to which a step of EM would take it."""
     return (
-        _with_likelihood(trials, models)
+        _with_likelihood(tried)
         .selectExpr(
             "*",
             "weight * exp(log_low - log_any) AS in_low",
             "weight * exp(log_high - log_any) AS in_high",
         )
-        .groupBy("exp_group")
+        .groupBy("exp_group", *_RANGES, "to_beat")
         .agg(
-            F.expr("least(sum(in_low) / sum(weight), 1) AS share"),
-            rate("in_low", "low_ctr").alias("one"),
-            rate("in_high", "high_ctr").alias("other"),
-        )
-        .selectExpr(
-            "exp_group",
-            "IF(one <= other, share, 1 - share) AS low_share",
-            "least(one, other) AS low_ctr",
-            "greatest(one, other) AS high_ctr",
+            total("weight").alias("users"),
+            total("weight * log_any").alias("log_likelihood"),
+            *_maximisation(prefix="next_"),
         )
     )
 
 
+def _maximisation(prefix: str) -> list[Column]:
+    """Aggregates: the best parameters for the memberships ``in_low`` and ``in_high``."""
+    estimates = {"low_share": "sum(in_low) / sum(weight)"}
+    for side in ("low", "high"):
+        pooled = f"try_divide(sum(in_{side} * hits), sum(in_{side} * (hits + misses)))"
+        estimates[f"{side}_ctr"] = f"coalesce({pooled}, max({side}_ctr))"
+    return [clamped(estimates[name], *_RANGES[name]).alias(prefix + name) for name in _RANGES]
+
+
+def _strides(best: DataFrame) -> DataFrame:
+    """The step of EM and some multiples of it, which cross flat stretches in far fewer jobs."""
+    moved = [
+        clamped(f"{name} + stride * (next_{name} - {name})", *bounds).alias(name)
+        for name, bounds in _RANGES.items()
+    ]
+    strides = for_each(best, "stride", [1, 4, 16, 64])
+    return strides.select("exp_group", *moved, "to_beat").distinct()
+
+
 def _best_of_many_starts(grid: pd.DataFrame) -> pd.DataFrame:
     columns = ["hits", "misses", "weight"]
     hits, misses, weight = grid.sort_values(columns)[columns].to_numpy(float).T

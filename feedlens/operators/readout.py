@@ -56,7 +56,7 @@ class Readout:
     by: Sequence[str]
     cells: DataFrame
     samples: DataFrame
-    replicates: DataFrame
+    differences: DataFrame
 
     @classmethod
     def of(
@@ -70,12 +70,13 @@ class Readout:
             buckets = _each_once(hash_buckets(units, side), side, "bucket_ctr", "bucket_ctr")
             return materialize(user_samples(cells, by, max_comparisons).unionByName(buckets))
 
-        def bootstrapped() -> DataFrame:
-            return materialize(bootstrap_ctr(cells, side, replicates, seed))
+        def bootstrapped() -> tuple[DataFrame, DataFrame]:
+            drawn = materialize(bootstrap_ctr(cells, side, replicates, seed))
+            return drawn, materialize(replicate_differences(drawn, by))
 
-        samples, resampled = run_together(units.sparkSession, observed, bootstrapped)
+        samples, (resampled, differences) = run_together(units.sparkSession, observed, bootstrapped)
         samples = samples.unionByName(_each_once(resampled, side, "bootstrap_ctr", "ctr"))
-        return cls(by, cells, samples, resampled)
+        return cls(by, cells, samples, differences)
 
     def tests(self) -> DataFrame:
         """`both_tests` of each of the `METRICS`."""
@@ -83,8 +84,7 @@ class Readout:
 
     def supporting_tables(self) -> dict[str, DataFrame]:
         """What an analyst reads beside the tests, by name."""
-        by = self.by
-        differences = replicate_differences(self.replicates, by)
+        by, differences = self.by, self.differences
         charted = self.samples.unionByName(
             _each_once(differences, by, "bootstrap_difference", "difference"),
             allowMissingColumns=True,
@@ -95,7 +95,7 @@ class Readout:
             "summaries": describe(self.samples, [*by, "metric", *_ARM]),
             "histograms": histogram(charted, [*by, "metric"], _ARM, bins),
             "bootstrap_replicates": differences,
-            "bootstrap_interval": difference_interval(self.cells, self.replicates, by),
+            "bootstrap_interval": difference_interval(self.cells, differences, by),
         }
 
 

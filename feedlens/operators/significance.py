@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.distributions import normal_tail, student_t_two_sided
 from feedlens.functions.measures import total, totals
 from feedlens.functions.statistics import moments
+from feedlens.operators.descriptive import with_centre
 from feedlens.operators.ranking import log_scale_block, total_before
 
 SIZES = ("n_control", "n_treatment")
@@ -34,6 +35,8 @@ def welch_test(samples: DataFrame, by: Sequence[str], *also: Column) -> DataFram
     last five are null if a side has under two values or if neither side varies.
     """
     weight = "weight" if "weight" in samples.columns else None
+    if weight:
+        samples = with_centre(samples, [*by, "treated"])
     return (
         samples.groupBy(*by)
         .agg(*side_moments(weight), *also)

@@ -57,7 +57,7 @@ def bootstrap_difference(
     """Give a 95% bootstrap interval for the difference in pooled CTR within each pair of arms."""
     cells = read_pair_cells(spark, data_dir, start, end, pairs)
     resampled = bootstrap_ctr(cells, [*PAIR, "treated"], replicates, seed)
-    return difference_interval(cells, resampled, PAIR)
+    return difference_interval(cells, replicate_differences(resampled, PAIR), PAIR)
 
 
 def bootstrap_replicate_tests(

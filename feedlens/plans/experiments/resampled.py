@@ -134,7 +134,8 @@ def aa_split_check(
 
 def _rejection_rate(samples: DataFrame, p_values: DataFrame, pair: Pair, alpha: float) -> DataFrame:
     first, second = pair
-    arms = samples.groupBy(*PAIR).agg(*side_moments("weight"))
+    # Only sizes and means are shown, for which any centre will do.
+    arms = samples.withColumn("centre", F.lit(0)).groupBy(*PAIR).agg(*side_moments("weight"))
     outcomes = p_values.groupBy(*PAIR).agg(
         F.count("*").alias("tests"), F.count_if(F.col("p_value") <= alpha).alias("rejected")
     )

@@ -115,11 +115,11 @@ grids AS (
     SELECT metric, count(*) AS n, min(value) AS low, max(value) - low AS span,
            quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS interquartile,
            least(span / (log2(n) + 1), 2 * nullif(interquartile, 0) / cbrt(n)) AS width,
-           if(span = 0, 1, ceil(span / width - 1e-9))::INT AS bins
+           if(span = 0, 1, ceil(span / width - 1e-9))::BIGINT AS bins
     FROM samples GROUP BY metric)
 SELECT metric, exp_group, bin, bins, low + bin * span / bins AS bin_low,
        low + bin * span / bins + span / bins AS bin_high, count(*) AS users
-FROM (SELECT *, if(span = 0, 0, least(bins - 1, floor(bins * (value - low) / span + 1e-9)))::INT
+FROM (SELECT *, if(span = 0, 0, least(bins - 1, floor(bins * (value - low) / span + 1e-9)))::BIGINT
                   AS bin
       FROM samples JOIN grids USING (metric))
 GROUP BY ALL"""

@@ -99,6 +99,8 @@ def test_extreme_arms_are_fitted_too(spark, fit, check):
         (views * 100, views * 500),
         (np.append(hits, 90_000_000), np.append(views, 100_000_000)),
         (np.append(hits, 0), np.append(views, 900)),
+        (np.repeat([14_523, 15_135], 100), np.full(200, 29_658)),
+        (rng.binomial(40_000, rng.beta(4000, 4000, 200)), np.full(200, 40_000)),
     ]
     for found, arm in zip(fit_arms(spark, fit, arms), arms, strict=True):
         check(found, *arm)

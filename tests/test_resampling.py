@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -176,3 +177,18 @@ def test_tests_on_replicates_follow_from_the_replicates(spark, sample_dir):
     error = np.hypot(welch.sd_control, welch.sd_treatment) / np.sqrt(2000)
     assert welch.statistic == pytest.approx((welch.mean_treatment - welch.mean_control) / error)
     assert ranks.statistic / 2000**2 == pytest.approx((treatment > control).mean(), abs=0.05)
+
+
+def test_p_values_on_replicates_follow_from_their_statistics(spark, deliver):
+    feed = [e for n in range(40) for e in unit_events("03-03", n, 1 + n % 2, n // 2 % 5, views=6)]
+    tests = bootstrapped.bootstrap_replicate_tests(spark, deliver(feed=feed), replicates=60)
+    ranks, welch = sorted(tests.collect())
+
+    a, b = welch.sd_control**2, welch.sd_treatment**2
+    [p_value] = brute_force.two_sided_p(welch.statistic, 59 * (a + b) ** 2 / (a * a + b * b))
+    upper = p_value / 2 if welch.statistic > 0 else 1 - p_value / 2
+    assert (welch.p_greater, welch.p_less) == pytest.approx((upper, 1 - upper))
+    by_chance = NormalDist(60 * 60 / 2, np.sqrt(60 * 60 * 121 / 12))
+    tails = 1 - by_chance.cdf(ranks.statistic - 0.5), by_chance.cdf(ranks.statistic + 0.5)
+    assert (ranks.p_greater, ranks.p_less) == pytest.approx(tails, abs=1e-3)
+    assert 0.001 < upper < 0.999

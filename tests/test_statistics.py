@@ -56,10 +56,13 @@ def test_tests_are_undefined_without_enough_values_or_any_variation(spark):
     assert [row[-3:] for row in results] == [(None, None, None)] * 6
 
 
-def test_values_that_barely_spread_keep_their_precision(spark):
-    control, treatment = 0.2 + np.arange(50) * 1e-9, 0.2 + np.arange(50) * 2e-9
-    [test] = welch_test(samples_of(spark, (control.tolist(), treatment.tolist())), ["id"]).collect()
-    assert test.var_control == pytest.approx(control.var(ddof=1), rel=1e-6, abs=0)
+@pytest.mark.parametrize("weight", [1, 2])
+def test_values_that_barely_spread_keep_their_precision(spark, weight):
+    control, treatment = ([(0.2 + n * step, weight) for n in range(50)] for step in (1e-9, 2e-9))
+    samples, variance = samples_of(spark, (control, treatment)), repeated(control).var(ddof=1)
+    [test] = welch_test(samples, ["id"]).collect()
+    [summary] = describe(samples.where("NOT treated"), ["id"]).collect()
+    assert [test.var_control, summary.std_dev**2] == pytest.approx([variance] * 2, rel=1e-6, abs=0)
 
 
 def test_rank_sums_of_billions_of_users_do_not_overflow(spark):
@@ -106,6 +109,13 @@ def test_both_sides_are_binned_on_the_edges_numpy_picks_for_them_together(spark,
         assert row["count"] == np.histogram(sides[row.treated], edges)[0][row.bin]
 
 
+def test_the_number_of_bins_may_exceed_32_bits(spark):
+    a_billion_and_an_outlier = [(0.0, 500_000_000), (1.0, 499_999_999)], [1e7]
+    rows = histogram(samples_of(spark, a_billion_and_an_outlier), ["id"]).orderBy("bin").collect()
+    assert {row.bins for row in rows} == {5_000_000_000}
+    assert [row.bin for row in rows] == [0, 500, 4_999_999_999]
+
+
 def test_equal_values_share_one_bin(spark):
     assert histogram(samples_of(spark, ([2.0], [2.0])), ["id"]).collect() == [(0, 0, 1, 2, 2, 2)]
 
