@@ -4,12 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.session import is_single_machine
+from feedlens.session import is_single_machine, run_together
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -40,11 +40,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_on_demand(df: DataFrame) -> Callable[[], DataFrame]:
-    """A function that materializes ``df`` when first called; all callers share the result."""
-    lock, compute = Lock(), cache(lambda: materialize(df))
+def materialize_on_demand(*dfs: DataFrame) -> Callable[[], list[DataFrame]]:
+    """A function that materializes all of ``dfs`` when first called; callers share the results."""
+    actions = [partial(materialize, df) for df in dfs]
+    lock, compute = Lock(), cache(lambda: run_together(dfs[0].sparkSession, *actions))
 
-    def shared() -> DataFrame:
+    def shared() -> list[DataFrame]:
         with lock:
             return compute()
 

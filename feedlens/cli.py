@@ -56,11 +56,13 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _default_of(option: inspect.Parameter) -> dict[str, object]:
-    """A scheduled command must not fall back on fixed dates: it runs as of now, or names them."""
+    """A scheduled command must not fall back on fixed dates or on a throwaway folder."""
     if option.name == "as_of":
         now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
         default = now if option.annotation is datetime else now.date()
         return {"default": default, "help": "in UTC; default: now"}
+    if option.name == "output_dir":
+        return {"required": True, "help": "where to publish, and where a stream keeps its progress"}
     if option.name in _REQUIRED_DATES:
         return {"required": True, "help": "YYYY-MM-DD"}
     return {"default": option.default, "help": f"default: {option.default}"}

@@ -9,8 +9,9 @@ from feedlens.sources.schemas import PROFILE
 
 ALLOWED_LATENESS = "15 minutes"
 
-# Whether a row was loaded before the allowance after the end of its quarter hour `ts` ran out.
-IN_TIME = f"loaded_at < ts + (INTERVAL 15 minutes + INTERVAL {ALLOWED_LATENESS})"
+# When the allowance after the end of the quarter hour `ts` runs out, and whether a row beat it.
+DEADLINE = f"ts + (INTERVAL 15 minutes + INTERVAL {ALLOWED_LATENESS})"
+IN_TIME = f"loaded_at < {DEADLINE}"
 
 
 def audit_feed(feed: DataFrame) -> DataFrame:

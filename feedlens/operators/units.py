@@ -20,7 +20,7 @@ from feedlens.functions.clock import event_date
 from feedlens.functions.hashing import hash_bucket
 from feedlens.functions.measures import ctr, likes, total, totals, views
 from feedlens.operators.activity import signed_in
-from feedlens.operators.frames import broadcast_if_small, for_each
+from feedlens.operators.frames import broadcast_if_small, for_each, join_small
 from feedlens.periods import Period
 
 # The control arm and the treatment arm, and the columns that name them.
@@ -61,13 +61,14 @@ class Plans:
 
     def events(self, feed: DataFrame) -> DataFrame:
         """Feed events with their ``event_date``, once for each plan and side that they fit."""
+        return self.fitting(feed.select("user_id", "post_id", "action", "exp_group", event_date()))
+
+    def fitting(self, rows: DataFrame) -> DataFrame:
+        """Rows with an ``exp_group`` and ``event_date``, once for each plan and side they fit."""
         sides = for_each(self.table, "treated", [False, True])
-        arms = broadcast_if_small(sides.withColumn("exp_group", _arm_of_side()), 2 * self.count)
-        return (
-            feed.select("*", event_date())
-            .join(arms, "exp_group")
-            .where("event_date BETWEEN start_date AND end_date")
-        )
+        arms = sides.withColumn("exp_group", _arm_of_side())
+        joined = join_small(rows, arms, ["exp_group"], 2 * self.count)
+        return joined.where("event_date BETWEEN start_date AND end_date")
 
     def named(self, df: DataFrame) -> DataFrame:
         """Replace the ``plan`` column by ``experiment``."""

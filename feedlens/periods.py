@@ -46,6 +46,10 @@ class Period:
         still_open = as_of.replace(minute=as_of.minute // 15 * 15, second=0, microsecond=0)
         return cls(_midnight(as_of) - timedelta(days=1), still_open)
 
+    def includes(self, day: date) -> bool:
+        """Whether a date begins in the period."""
+        return self.start <= _midnight(day) < self.end
+
     def holds(self, time_column: str = "time") -> Column:
         """Whether a timestamp is in the period, as a plain range that sources can push down."""
         return (F.col(time_column) >= moment(self.start)) & (F.col(time_column) < moment(self.end))

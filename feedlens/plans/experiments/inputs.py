@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.checkpoints import materialize
 from feedlens.operators.units import Pair, Plans, experiment_units, paired, to_cells
 from feedlens.periods import Period
-from feedlens.sources.schemas import EXPERIMENT_PLANS
+from feedlens.sources.schemas import EXPERIMENT_PLANS, FEED
 from feedlens.sources.tables import read_feed, read_table
 
 
@@ -19,7 +19,7 @@ def read_arms(
     """The feed events of some arms, or of all, from ``start`` through ``end``."""
     arm = F.col("exp_group")
     in_arms = arm.isNotNull() if arms is None else arm.isin(sorted(set(arms)))
-    return read_feed(spark, data_dir, Period.dates(start, end)).where(in_arms)
+    return read_table(spark, data_dir, FEED, Period.dates(start, end), {"exp_group": in_arms})
 
 
 def read_pair_units(

@@ -4,18 +4,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedlens import files
 from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import event_date
 from feedlens.functions.measures import ctr, likes, totals, views
-from feedlens.operators.activity import USER_DAY, signed_in
+from feedlens.operators.activity import USER_DAY, on_posts, signed_in
 from feedlens.operators.quality import audit_feed, audit_messages, first_and_final_metrics
 from feedlens.periods import Period
-from feedlens.sinks.datasets import replace_partitions
+from feedlens.sinks.datasets import partitioned, replace_partitions
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sinks.rollup import Rollup
-from feedlens.sources.tables import read_feed, read_messages
+from feedlens.sources.schemas import FEED
+from feedlens.sources.tables import read_feed, read_messages, read_table
+
+_USER_DAYS = """event_date date, user_id bigint, views bigint, likes bigint, posts bigint,
+    ctr double, loads bigint, last_loaded_at timestamp_ntz,
+    last_load_views bigint, last_load_likes bigint"""
 
 
 def event_quality_audit(
@@ -34,65 +39,59 @@ def event_quality_audit(
 
 
 def user_day_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    since: date = date.min,
-    dates_per_step: int = 14,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, dates_per_step: int = 14
 ) -> DataFrame:
     """Merge new loads of feed events, late ones included, into the table ``user_days``.
 
     A load is the rows that share a date of ``loaded_at``. Loads are applied oldest first. A backlog
     is worked off in at least two steps of at most ``dates_per_step`` loads, and progress is
     recorded after each, so a stop costs one step at most. A later run begins with the last load
-    that was applied, as that day may have been incomplete, and need only look at the event dates
-    ``since`` the oldest that a new load can reach. Returns the stored table.
+    that was applied, as that day may have been incomplete. Returns the stored table.
     """
-    rollup = Rollup(spark, f"{output_folder(spark, output_dir)}/user_days", _fold_user_days)
-    progress = f"{rollup.path}_applied"
-    feed = read_feed(spark, data_dir, Period.since(since))
-    events = signed_in(feed).withColumn("load", F.to_date("loaded_at"))
-    if applied := files.children(spark, progress):
-        events = events.where(Period.since(date.fromisoformat(applied[-1])).holds("loaded_at"))
-
-    touched_by = _event_dates_by_load(events)
-    pending = sorted(touched_by)
+    path = f"{output_folder(spark, output_dir)}/user_days"
+    schema = StructType.fromDDL(_USER_DAYS)
+    rollup = Rollup(spark, path, schema, USER_DAY, _fold_user_days, counters=["posts"])
+    reopened = Period.since(date.fromisoformat(rollup.resume() or str(date.min)))
+    events = read_table(spark, data_dir, FEED, where={"loaded_at": reopened.holds("loaded_at")})
+    per_post = (
+        signed_in(events)
+        .groupBy(F.to_date("loaded_at").alias("load"), event_date(), "user_id", "post_id")
+        .agg(views(), likes(), F.max("loaded_at").alias("last_loaded_at"))
+    )
+    # The source is read once; each step then opens only the folders of its own loads.
+    backlog = DatedTable(spark, f"{path}_staging/loads", "load")
+    partitioned(per_post, ["load"], small=False).option("partitionOverwriteMode", "static").parquet(
+        backlog.path, mode="overwrite"
+    )
+    pending = backlog.dates()
     step = max(1, min(dates_per_step, (len(pending) + 1) // 2))
     for start in range(0, len(pending), step):
         loads = pending[start : start + step]
-        loaded = events.where(Period.dates(loads[0], loads[-1]).holds("loaded_at"))
-        touched = {day for load in loads for day in touched_by[load]}
-        rollup.merge(_partial_user_days(loaded), touched)
-        files.touch(spark, f"{progress}/{loads[-1]}")
-    return rollup.table.read(_fold_user_days(_partial_user_days(events)).schema)
-
-
-def _event_dates_by_load(events: DataFrame) -> dict[date, list[date]]:
-    """The event dates in each load. The calendar bounds both, however many events there are."""
-    pairs = events.select("load", event_date()).distinct()
-    return dict(pairs.groupBy("load").agg(F.collect_list("event_date")).collect())
+        rows = backlog.read(per_post.schema, loads)
+        increments = rows.groupBy(*USER_DAY, "load").agg(
+            *totals("views", "likes"), F.max("last_loaded_at").alias("last_loaded_at")
+        )
+        posts = on_posts(rows).selectExpr(*USER_DAY, "'posts' AS counter", "post_id AS member")
+        rollup.merge(str(loads[-1]), increments, posts)
+    return rollup.read().drop("last_load_views", "last_load_likes")
 
 
-def _partial_user_days(events: DataFrame) -> DataFrame:
-    # Posts stay rows rather than a set per user, so no user's history has to fit in one value.
-    return events.groupBy(event_date(), "load", "user_id", "post_id").agg(
-        views(), likes(), F.max("loaded_at").alias("last_loaded_at")
-    )
-
+def _fold_user_days(rows: DataFrame) -> DataFrame:
+    """Add up a stored row, which has no ``load``, and one increment per load.
 
-def _fold_user_days(partials: DataFrame) -> DataFrame:
-    # Two distinct counts in one aggregation would have Spark shuffle every partial in full.
-    user_days = partials.groupBy(*USER_DAY)
-    posts = user_days.agg(F.count_distinct("post_id").alias("posts"))
-    the_rest = user_days.agg(
-        *totals("views", "likes"),
-        F.count_distinct("load").alias("loads"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
-    return posts.join(the_rest, list(USER_DAY)).select(
-        *USER_DAY, "views", "likes", "posts", ctr(), "loads", "last_loaded_at"
-    )
+    A stored row remembers what its last load gave, so that this load can come again in full.
+    """
+    stored = "FILTER (WHERE load IS NULL)"
+    comes_again = f"to_date(max(last_loaded_at) {stored}) <=> min(load)"
+    counts = ("views", "likes")
+    formulas = [
+        *(f"sum({n}) - IF({comes_again}, max(last_load_{n}) {stored}, 0) AS {n}" for n in counts),
+        *(f"max_by({n}, load) AS last_load_{n}" for n in counts),
+        f"coalesce(max(loads), 0) + count(load) - int({comes_again}) AS loads",
+        "max(last_loaded_at) AS last_loaded_at",
+    ]
+    folded = rows.groupBy(*USER_DAY).agg(*map(F.expr, formulas), *totals("posts"))
+    return folded.withColumn("ctr", ctr())
 
 
 def late_bucket_repair(

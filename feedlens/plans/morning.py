@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from feedlens import files
 from feedlens.checkpoints import output_folder
 from feedlens.functions.clock import moment
+from feedlens.operators.isolation_forest import TREES
+from feedlens.operators.series import HISTORY_POINTS
 from feedlens.plans.defaults import AS_OF, SEED
 from feedlens.plans.monitoring.alerts import anomaly_alert_run
 from feedlens.plans.reports.daily import app_report_outputs, feed_daily_report
 from feedlens.session import run_together
-from feedlens.sinks.datasets import replace_dataset
-from feedlens.sources.schemas import SchemaError
+from feedlens.sources.tables import is_schema_failure
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,8 @@ def morning_run(
     output_dir: str | None = None,
     *,
     as_of: datetime = AS_OF,
+    history: int = HISTORY_POINTS,
+    trees: int = TREES,
     thresholds_dir: str | None = None,
     seed: int = SEED,
     retries: int = 2,
@@ -41,7 +44,8 @@ def morning_run(
     number of rows and a headline.
     """
     folder = output_folder(spark, output_dir)
-    check = partial(anomaly_alert_run, as_of=as_of, thresholds_dir=thresholds_dir, seed=seed)
+    detector = {"history": history, "trees": trees, "thresholds_dir": thresholds_dir, "seed": seed}
+    check = partial(anomaly_alert_run, as_of=as_of, **detector)
 
     def make(attempt: int) -> DataFrame:
         outputs = {
@@ -54,9 +58,9 @@ def morning_run(
     for attempt in range(1, retries + 1):
         try:
             return make(attempt)
-        except SchemaError:
-            raise
-        except Exception:
+        except Exception as error:
+            if is_schema_failure(error):
+                raise
             log.exception("Attempt %d failed; retrying in %s s", attempt, retry_delay_seconds)
             sleep(retry_delay_seconds)
     return make(retries + 1)
@@ -82,7 +86,7 @@ def _publish_what_is_missing(
             F.count("*").alias("row_count"),
             _headline(name).alias("headline"),
         )
-        replace_dataset(receipt, receipts[name])
+        receipt.write.parquet(receipts[name], mode="overwrite")
         files.touch(spark, finished)
 
     run_together(spark, *(partial(ensure, name, publish) for name, publish in outputs.items()))

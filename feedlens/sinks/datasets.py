@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,17 @@ from feedlens import files
 from feedlens.session import run_together
 
 
+class Edition(NamedTuple):
+    """The folder ``<column>=<name>`` of a dataset, which a run replaces as a whole."""
+
+    column: str
+    name: str
+
+
+# The one edition of a dataset that keeps no earlier ones.
+CURRENT = Edition("edition", "current")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -24,19 +36,40 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def replace_dataset(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet dataset at ``path`` and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def replace_dataset(df: DataFrame, path: str, edition: Edition = CURRENT) -> DataFrame:
+    """Replace one edition of the Parquet dataset at ``path``, and return it as stored."""
+    return _replace_edition(df, path, edition, "parquet")
 
 
-def replace_datasets(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def replace_datasets(
+    datasets: Mapping[str, DataFrame], folder: str, edition: Edition = CURRENT
+) -> dict[str, DataFrame]:
     """Replace several named datasets in ``folder`` side by side, and return them as stored."""
     spark = next(iter(datasets.values())).sparkSession
-    writes = [partial(replace_dataset, df, f"{folder}/{name}") for name, df in datasets.items()]
+    writes = [
+        partial(replace_dataset, df, f"{folder}/{name}", edition) for name, df in datasets.items()
+    ]
     return dict(zip(datasets, run_together(spark, *writes)))
 
 
+def _replace_edition(
+    df: DataFrame, path: str, edition: Edition, file_format: str, **options: bool
+) -> DataFrame:
+    """Spark writes a partition's new files aside and moves them in only once all have succeeded.
+
+    A plain overwrite would delete first, and a failure would leave nothing.
+    """
+    spark, folder = df.sparkSession, f"{path}/{edition.column}={edition.name}"
+    old_files = files.children(spark, folder)
+    df.withColumn(edition.column, F.lit(edition.name)).write.save(
+        path, file_format, "overwrite", edition.column, partitionOverwriteMode="dynamic", **options
+    )
+    if files.children(spark, folder) == old_files:
+        # There were no rows, and so no partition to move in.
+        no_rows(spark, df.schema).write.save(folder, file_format, "overwrite", **options)
+    return spark.read.load(folder, file_format, df.schema, **options)
+
+
 def partitioned(df: DataFrame, columns: Sequence[str], small: bool) -> DataFrameWriter:
     """A writer that splits ``df`` into a folder for each value of ``columns``.
 
@@ -61,10 +94,10 @@ def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     new.hint("rebalance").write.mode("append").parquet(path)
 
 
-def replace_ranking_csv(ranking: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with one CSV file of a top-k list, with a header and in rank order.
+def replace_ranking_csv(ranking: DataFrame, path: str, edition: Edition = CURRENT) -> DataFrame:
+    """Replace an edition with one CSV file of a top-k list, with a header and in rank order.
 
     Returns the rows as they read back from that file.
     """
-    ranking.repartition(1).sortWithinPartitions("rank").write.csv(path, "overwrite", header=True)
-    return ranking.sparkSession.read.csv(path, ranking.schema, header=True)
+    in_order = ranking.repartition(1).sortWithinPartitions("rank")
+    return _replace_edition(in_order, path, edition, "csv", header=True)

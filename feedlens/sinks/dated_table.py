@@ -36,22 +36,29 @@ class DatedTable:
             if name.startswith(prefix)
         ]
 
+    def folder(self, day: date) -> str:
+        """Where the rows of one date are."""
+        return f"{self.path}/{self.date_column}={day}"
+
     def read(self, schema: StructType, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``dates``, or of all dates. A table not yet written has no rows."""
         stored = self.dates()
         wanted = stored if dates is None else sorted(set(dates).intersection(stored))
         if not wanted:
             return no_rows(self.spark, schema)
-        folders = [f"{self.path}/{self.date_column}={day}" for day in wanted]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(schema.names)
+        return reader.parquet(*map(self.folder, wanted)).select(schema.names)
+
+    def append(self, rows: DataFrame) -> None:
+        """Append ``rows``, whatever is stored."""
+        partitioned(rows, [self.date_column], self.small).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose ``keys`` are not stored yet, and leave stored rows as they are."""
         if self.dates():
             new = rows.join(self._same_dates_as(rows), list(keys), "left_anti")
             rows = new.select(rows.columns)
-        partitioned(rows, [self.date_column], self.small).mode("append").parquet(self.path)
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows with new ``keys`` and let the others take the stored rows' place.

@@ -1,25 +1,44 @@
 """Tables split by experiment: a run replaces the planned experiments and keeps finished ones."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedlens.sinks.datasets import read_dataset, replace_partitions
+from feedlens import files
+from feedlens.checkpoints import materialize
+from feedlens.operators.frames import literal_rows
+from feedlens.sinks.datasets import no_rows, read_dataset, replace_partitions
+
+# Spark's folder for an empty name, which it reads back as null.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_experiments(
     rows: DataFrame, planned: DataFrame, path: str, small: bool = False
 ) -> None:
-    """Replace the stored rows of the ``planned`` experiments by ``rows``.
-
-    An experiment that had rows and now has none is left with one row of nulls in their place.
-    """
-    stored = read_experiments(rows.sparkSession, path, rows.schema).select("experiment").distinct()
-    emptied = stored.intersect(planned).subtract(rows.select("experiment").distinct())
-    replacement = rows.unionByName(emptied, allowMissingColumns=True)
-    replace_partitions(replacement, path, "experiment", small=small)
+    """Replace the stored rows of the ``planned`` experiments by ``rows``, even by none."""
+    spark = rows.sparkSession
+    stored = _stored_folders(spark, path)
+    if stored:
+        rows = materialize(rows)
+    replace_partitions(rows, path, "experiment", small=small)
+    if stored:
+        emptied = planned.subtract(rows.select("experiment").distinct())
+        folders = literal_rows(spark, ["experiment", "folder"], stored).join(emptied, "experiment")
+        nothing = no_rows(spark, rows.drop("experiment").schema)
+        for _, folder in folders.collect():
+            nothing.write.parquet(f"{path}/{folder}", mode="overwrite")
 
 
 def read_experiments(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of all stored experiments. A table not yet written has none."""
-    # The folder of an experiment with an empty name reads back as null.
     return read_dataset(spark, path, schema).fillna({"experiment": ""})
+
+
+def _stored_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Each stored experiment's name and folder, without opening a file."""
+    prefix = "experiment="
+    folders = [name for name in files.children(spark, path) if name.startswith(prefix)]
+    names = [unquote(folder.removeprefix(prefix)) for folder in folders]
+    return [("" if name == _EMPTY_NAME else name, folder) for name, folder in zip(names, folders)]

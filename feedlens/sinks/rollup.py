@@ -1,38 +1,149 @@
-"""A table of daily aggregates that stays exact while loads arrive late, twice or out of order."""
+"""A table of aggregates that takes in each load once, however late its events are."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedlens.sinks.datasets import replace_partitions
-from feedlens.sinks.dated_table import DatedTable
+from feedlens import files
+from feedlens.operators.frames import broadcast_if_small
+from feedlens.session import run_together
+from feedlens.sinks.dated_table import DatedTable, distinct_dates
+from feedlens.sinks.handover import Handover
+
+# The members of a date are compacted when so many loads have added files to them.
+MAX_APPENDS = 16
+
+_STAGED, _PUBLISHED, _COMPACTS = "staged ", "published", "compacts"
+_APPENDED = "_APPENDED"
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """Aggregates split by ``event_date``, kept current from partial aggregates of each load.
+    """Aggregates with one row per ``keys``, the first of which is ``event_date``.
+
+    A load brings increments. ``fold`` gets them together with the stored rows of the same keys, and
+    returns the new rows; other rows are copied, and other dates left alone. For the distinct counts
+    named in ``counters``, the members that were counted are kept beside the table, and only unseen
+    ones are added. Nothing is ever aggregated twice.
 
-    The partial aggregates are stored beside the table, by date and ``load``, and ``fold``
-    combines those of a date into its rows. Merging a load replaces that load's partials and then
-    folds the dates that it touches. Both steps give the same result however often they run, so
-    an interrupted merge is repaired by running it again. History lives in files rather than in
-    a state store, so an event may be any amount late without state growing in the executors.
+    All that a load changes is staged before any of it is published, so an interrupted merge either
+    never happened or can be finished by `resume`. History lives in files rather than in a state
+    store, so an event may be any amount late without state growing in the executors.
     """
 
     spark: SparkSession
     path: str
+    schema: StructType
+    keys: Sequence[str]
     fold: Callable[[DataFrame], DataFrame]
+    counters: Sequence[str] = ()
 
     @property
     def table(self) -> DatedTable:
         return DatedTable(self.spark, self.path, "event_date")
 
-    def merge(self, partials: DataFrame, touched: Collection[date]) -> None:
-        """Merge the ``partials`` of whole loads, which fall on the ``touched`` event dates."""
-        if not touched:
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The stored rows of ``dates``, or of all dates."""
+        return self.table.read(self.schema, dates)
+
+    def resume(self) -> str | None:
+        """Finish a merge that was interrupted, and return the name of the last load merged."""
+        step = self._staged_rows.newest_step()
+        if step < 0:
+            return None
+        notes = self._staged_rows.notes(step)
+        if _PUBLISHED not in notes:
+            self._publish(step)
+        return next(note.removeprefix(_STAGED) for note in notes if note.startswith(_STAGED))
+
+    def merge(self, load: str, increments: DataFrame, members: DataFrame | None = None) -> None:
+        """Merge one load, after `resume`. Both inputs are read more than once.
+
+        ``members`` has the keys, the name of a ``counter`` and a whole-number ``member``. Each of
+        its keys must also have an increment.
+        """
+        sizes = dict(increments.groupBy("event_date").count().collect())
+        if not sizes:
             return
-        ledger = DatedTable(self.spark, f"{self.path}_partials", "event_date")
-        replace_partitions(partials, ledger.path, "event_date", "load")
-        self.table.replace_dates(self.fold(ledger.read(partials.schema, touched)))
+        step, keys = self._staged_rows.newest_step() + 1, list(self.keys)
+        changed = broadcast_if_small(increments.select(keys), sum(sizes.values()))
+        if self.counters:
+            counts = [F.count_if(F.col("counter") == name).alias(name) for name in self.counters]
+            unseen = self._stage_members(members, list(sizes), step).groupBy(keys).agg(*counts)
+            increments = increments.unionByName(unseen, allowMissingColumns=True)
+        stored = self.read(sizes)
+        before = stored.join(changed, keys, "left_semi")
+        after = self.fold(before.unionByName(increments, allowMissingColumns=True))
+        self._staged_rows.leave(stored.join(changed, keys, "left_anti").unionByName(after), step)
+        self._staged_rows.note(step, _STAGED + load)
+        self._publish(step)
+
+    def merge_batch(
+        self, batch_id: int, increments: DataFrame, members: DataFrame | None = None
+    ) -> None:
+        """Merge a micro-batch, unless an earlier attempt at it got as far as that."""
+        last = int(self.resume() or -1)
+        if batch_id < last:
+            raise RuntimeError(f"{self.path} is ahead of its stream, whose checkpoint was lost")
+        if batch_id > last:
+            self.merge(str(batch_id), increments, members)
+
+    @property
+    def _members(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.path}_members", "event_date")
+
+    @property
+    def _member_schema(self) -> StructType:
+        keys = StructType([self.schema[name] for name in self.keys])
+        return keys.add("counter", "string").add("member", "long")
+
+    @property
+    def _staged_rows(self) -> Handover:
+        return Handover(self.spark, f"{self.path}_staging/rows")
+
+    @property
+    def _staged_members(self) -> Handover:
+        return Handover(self.spark, f"{self.path}_staging/members")
+
+    def _stage_members(self, members: DataFrame, dates: list[date], step: int) -> DataFrame:
+        """Stage and return the unseen members. Dates due for compaction are staged whole."""
+        columns = self._member_schema.names
+        unseen = members.select(columns).distinct()
+        if stored_dates := set(dates).intersection(self._members.dates()):
+            asked = broadcast_if_small(unseen, members.count())
+            stored = self._members.read(self._member_schema, stored_dates)
+            unseen = unseen.join(stored.join(asked, columns, "left_semi"), columns, "left_anti")
+        crowded = [day for day in stored_dates if self._appends(day) >= MAX_APPENDS]
+        rows = unseen.withColumn("is_new", F.lit(True)).unionByName(
+            self._members.read(self._member_schema, crowded), allowMissingColumns=True
+        )
+        rows = rows.withColumn("is_whole", F.col("event_date").isin(crowded))
+        staged = self._staged_members.leave(rows, step)
+        if crowded:
+            self._staged_members.note(step, _COMPACTS)
+        return staged.where("is_new")
+
+    def _appends(self, day: date) -> int:
+        names = files.children(self.spark, self._members.folder(day))
+        return sum(name.startswith(_APPENDED) for name in names)
+
+    def _publish(self, step: int) -> None:
+        writes = [lambda: self.table.replace_dates(self._staged_rows.read(self.schema, step))]
+        if self.counters:
+            writes.append(lambda: self._publish_members(step))
+        run_together(self.spark, *writes)
+        self._staged_rows.note(step, _PUBLISHED)
+
+    def _publish_members(self, step: int) -> None:
+        """Members are only ever looked up, so those that a second attempt repeats do no harm."""
+        staged = self._staged_members.read(self._member_schema.add("is_whole", "boolean"), step)
+        if _COMPACTS in self._staged_members.notes(step):
+            self._members.replace_dates(staged.where("is_whole").drop("is_whole"))
+        added = staged.where("NOT is_whole").drop("is_whole")
+        self._members.append(added)
+        for day in distinct_dates(added, "event_date"):
+            files.touch(self.spark, f"{self._members.folder(day)}/{_APPENDED}_{step}")

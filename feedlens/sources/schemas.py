@@ -28,10 +28,14 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet file or folder called ``<name>.parquet`` in a data folder."""
+    """A Parquet file or folder called ``<name>.parquet`` in a data folder.
+
+    Its ``optional`` columns are needed only by the jobs that use them.
+    """
 
     name: str
     schema: StructType
+    optional: tuple[str, ...] = ()
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -49,6 +53,7 @@ FEED = Table(
     .add("os", StringType())
     .add("exp_group", IntegerType())
     .add("loaded_at", TimestampNTZType(), nullable=False),
+    optional=("post_id", *PROFILE, "exp_group", "loaded_at"),
 )
 
 MESSAGES = Table(
@@ -61,6 +66,7 @@ MESSAGES = Table(
     .add("age", IntegerType())
     .add("os", StringType())
     .add("loaded_at", TimestampNTZType(), nullable=False),
+    optional=(*PROFILE, "loaded_at"),
 )
 
 FEED_EXPORT_LINES = Table(
@@ -98,11 +104,15 @@ REPORT_RUNS = Table(
 )
 
 
+def spellings(name: str) -> list[str]:
+    """A declared column's name, followed by the others under which it is accepted."""
+    return [name, *(alias for alias, declared in COLUMN_ALIASES.items() if declared == name)]
+
+
 def check_schema(stored: StructType, declared: StructType, source: str) -> StructType:
     """Return the declared columns as ``stored`` spells them, or raise `SchemaError`.
 
-    Spark reads a column that a file lacks as nulls, which would turn a renamed column into a
-    report full of zeros. Extra columns are ignored.
+    Extra columns are ignored.
     """
     by_alias = {COLUMN_ALIASES.get(field.name): field for field in stored}
     by_name = by_alias | {field.name: field for field in stored}

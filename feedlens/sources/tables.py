@@ -1,15 +1,39 @@
-"""Batch and streaming readers for the Parquet tables of a data folder."""
+"""Batch and streaming readers for the Parquet tables of a data folder.
+
+Spark reads a column that a file lacks as nulls, which would turn one renamed column into a report
+full of zeros. These readers instead declare a default that no real value takes. The executors fill
+it in wherever a file's footer lacks the column, and reading it stops the job. Columns that a job
+does not use are pruned together with their check.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from feedlens import files
 from feedlens.periods import Period
-from feedlens.sources.schemas import COLUMN_ALIASES, FEED, MESSAGES, Table, check_schema
+from feedlens.sources.schemas import FEED, MESSAGES, SchemaError, Table, check_schema, spellings
+
+log = logging.getLogger(__name__)
 
 MAX_BYTES_PER_BATCH = 2**38
 
+# By type, the value that stands for a column which a file lacks.
+_ABSENT = {
+    "bigint": "-9223372019674906621L",
+    "int": "-2147470303",
+    "string": "'absent-column-6f1c0b7e'",
+    "date": "DATE '0001-02-03'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-02-03 04:05:06.070809'",
+}
+_MISSING = " is missing from the file "
+_MISTYPED = "PARQUET_COLUMN_DATA_TYPE_MISMATCH"
+
 
 def read_feed(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Feed events, optionally only those of ``period``."""
@@ -22,43 +46,80 @@ def read_messages(spark: SparkSession, data_dir: str, period: Period | None = No
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, table: Table, period: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    period: Period | None = None,
+    where: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Read a table with its declared schema, stopping on missing or mistyped columns.
 
+    ``where`` has conditions on single columns, which reach the scan ahead of the checks.
+
     If the table is split by ``event_date``, as the event archive is, only the folders of ``period``
     are read. Large tables should be: Spark 4.1 hands the filter on ``time`` to the Parquet reader,
     but that reader skips no row groups for timestamps without a zone.
     """
     path = table.path(data_dir)
-    schema = check_schema(spark.read.parquet(path).schema, table.schema, path)
-    rows = spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(_schema_to_read(spark, path, table)).parquet(path)
+    conditions = dict(where or {})
     if period is not None:
-        rows = rows.where(period.holds("time"))
+        conditions["time"] = period.holds("time")
         if "event_date" in rows.columns:
             rows = rows.where(period.touches("event_date"))
-    return _declared_columns(rows, table)
+        else:
+            _warn_of_full_scan(path)
+    for name, condition in conditions.items():
+        field = table.schema[name]
+        rows = rows.where(condition | _is_absent(name, field)).where(_checked(field).isNotNull())
+    return rows.select([_checked(field).alias(field.name) for field in table.schema])
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, table: Table, *, whole_backlog: bool = False
-) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Follow a table as a stream: each micro-batch takes files added since the last one.
 
-    A backlog is worked off in batches of bounded size. Streams with a watermark must take the
-    ``whole_backlog`` at once instead, or the first files would make those left behind look late.
+    A backlog is worked off in batches of bounded size, oldest files first.
     """
     path = table.path(data_dir)
-    schema = check_schema(_stored_schema(spark, path) or table.schema, table.schema, path)
+    reader = spark.readStream.schema(_schema_to_read(spark, path, table))
     if files.is_file(spark, path):
         # File streams accept a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{table.name}}}.parquet"
-    limit = {} if whole_backlog else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    return _declared_columns(spark.readStream.schema(schema).options(**limit).parquet(path), table)
+    rows = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    return rows.select([_checked(field).alias(field.name) for field in table.schema])
+
+
+def require_columns(spark: SparkSession, data_dir: str, table: Table, names: Sequence[str]) -> None:
+    """Read the named columns of every file now, and raise `SchemaError` if that fails."""
+    try:
+        read_table(spark, data_dir, table).select(*names).write.save(None, "noop", "append")
+    except Exception as error:
+        if is_schema_failure(error):
+            raise SchemaError(str(error)) from error
+        raise
+
+
+def is_schema_failure(error: Exception) -> bool:
+    """Whether a job failed on a missing or mistyped column, which no retry will mend."""
+    return isinstance(error, SchemaError) or _MISSING in str(error) or _MISTYPED in str(error)
+
+
+def _schema_to_read(spark: SparkSession, path: str, table: Table) -> StructType:
+    """Every spelling of the declared columns, once one file has passed a check at no cost."""
+    stored = _stored_schema(spark, path) or table.schema
+    expected = [f for f in table.schema if f.name in stored.names or f.name not in table.optional]
+    check_schema(stored, StructType(expected), path)
+    return StructType(
+        [
+            StructField(name, field.dataType, metadata={"EXISTS_DEFAULT": _absent_value(field)})
+            for field in table.schema
+            for name in spellings(field.name)
+        ]
+    )
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The schema of the files at ``path``; None for a folder that is still empty."""
+    """The schema of one of the files at ``path``; None for a folder that is still empty."""
     try:
         return spark.read.parquet(path).schema
     except AnalysisException as error:
@@ -67,5 +128,22 @@ def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
         return None
 
 
-def _declared_columns(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumnsRenamed(COLUMN_ALIASES).select(table.schema.names)
+def _absent_value(field: StructField) -> str:
+    return _ABSENT[field.dataType.simpleString()]
+
+
+def _is_absent(name: str, field: StructField) -> Column:
+    return F.expr(f"{name} = {_absent_value(field)}")
+
+
+def _checked(field: StructField) -> Column:
+    """A column under the first of its spellings that the row's file has."""
+    value = f"raise_error('{field.name}{_MISSING}' || _metadata.file_path)"
+    for name in reversed(spellings(field.name)):
+        value = f"IF({name} = {_absent_value(field)}, {value}, {name})"
+    return F.expr(value)
+
+
+@cache
+def _warn_of_full_scan(path: str) -> None:
+    log.warning("%s is not split by event_date, so reading a period scans all of it", path)

@@ -1,25 +1,29 @@
-"""Live boards on the feed stream. Running counts are kept in Spark's state store."""
+"""Live boards on the feed stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.checkpoints import materialize, output_folder
-from feedlens.functions.measures import ctr, likes, views
+from feedlens.checkpoints import cached, materialize, output_folder
+from feedlens.functions.clock import event_date
+from feedlens.functions.measures import ctr, likes, totals, views
 from feedlens.operators.activity import feed_per_user, on_posts
 from feedlens.operators.comparisons import raw_and_linearized_tests
-from feedlens.operators.frames import complete
+from feedlens.operators.frames import for_each
 from feedlens.operators.leaders import most_liked
 from feedlens.operators.significance import SIZES
-from feedlens.operators.units import SIDE, to_cells
+from feedlens.operators.units import PAIR, SIDE, Plans, to_cells
 from feedlens.plans.defaults import TOP_K
-from feedlens.plans.experiments.inputs import read_plans
-from feedlens.sinks.datasets import read_dataset, replace_dataset
-from feedlens.sinks.experiments import read_experiments, replace_experiments
-from feedlens.sources.schemas import FEED
-from feedlens.sources.tables import read_stream
-from feedlens.streaming.runner import Handover, checkpoint_of, run_streams
+from feedlens.sinks.datasets import no_rows, read_dataset, replace_dataset, replace_partitions
+from feedlens.sinks.experiments import read_experiments
+from feedlens.sinks.handover import Handover
+from feedlens.sinks.rollup import Rollup
+from feedlens.sources.schemas import EXPERIMENT_PLANS, FEED
+from feedlens.sources.tables import read_stream, read_table
+from feedlens.streaming.runner import checkpoint_of, run_streams
 
+_ARM_USER_DAY = ("event_date", "exp_group", "user_id")
+_ARM_USER_DAYS = "event_date date, exp_group int, user_id bigint, views bigint, likes bigint"
 _POST_BOARD = (
     "rank int, post_id bigint, views bigint, likes bigint, ctr double, last_time timestamp_ntz"
 )
@@ -42,7 +46,7 @@ def stream_top_posts(
     """
     folder = output_folder(spark, output_dir)
     path = f"{folder}/live_top_posts"
-    last_board = Handover(checkpoint_of(folder, "top_posts_board"))
+    last_board = Handover(spark, checkpoint_of(folder, "top_posts_board"))
     posts = (
         on_posts(read_stream(spark, data_dir, FEED))
         .groupBy("post_id")
@@ -67,20 +71,47 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep ``live_experiments`` current: arm sizes, pooled CTR and the linearized-likes test.
 
-    The plans are read when the job starts, and apply to the events that it reads from then on.
+    The stream keeps counts by date, arm and user, which do not depend on the plans. A plan can
+    therefore be added or edited at any time, and still covers all its events. Only experiments
+    whose plan has changed, or whose dates and arms a batch touches, are tested again.
     """
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_ARM_USER_DAY).agg(*totals("views", "likes"))
+
     folder = output_folder(spark, output_dir)
-    path = f"{folder}/live_experiments"
-    schema = StructType.fromDDL(_EXPERIMENT_BOARD)
-    plans = read_plans(spark, data_dir)
-    units = feed_per_user(plans.events(read_stream(spark, data_dir, FEED)), *SIDE)
-
-    def publish(all_units: DataFrame, _batch_id: int) -> None:
-        cells = materialize(to_cells(all_units, SIDE))
-        tests = raw_and_linearized_tests(cells, ["experiment"], plans.count)
-        results = tests.withColumnsRenamed({"t_linearized": "t", "p_linearized": "p_value"})
-        replace_experiments(results.select(schema.names), plans.experiments, path, small=True)
-
-    writer = units.writeStream.outputMode("complete").foreachBatch(publish)
+    path, schema = f"{folder}/live_experiments", StructType.fromDDL(_ARM_USER_DAYS)
+    counts = Rollup(spark, f"{path}_counts", schema, _ARM_USER_DAY, fold)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(feed_per_user(batch, event_date(), "exp_group")) as increments:
+            counts.merge_batch(batch_id, increments)
+            _refresh_experiments(data_dir, counts, increments, path)
+
+    # Spark prunes no columns across the start of a batch function.
+    events = read_stream(spark, data_dir, FEED).select("time", "exp_group", "user_id", "action")
+    writer = events.where("exp_group IS NOT NULL").writeStream.foreachBatch(merge)
     run_streams(spark, {"experiments": writer}, folder, every)
-    return complete(read_experiments(spark, path, schema), plans.experiments, SIZES)
+    _refresh_experiments(data_dir, counts, no_rows(spark, schema), path)
+    board = read_experiments(spark, path, StructType.fromDDL(_EXPERIMENT_BOARD))
+    return board.join(read_table(spark, data_dir, EXPERIMENT_PLANS), "experiment", "left_semi")
+
+
+def _refresh_experiments(data_dir: str, counts: Rollup, changes: DataFrame, path: str) -> None:
+    """Test the experiments that are due, and store each result together with its plan."""
+    spark = counts.spark
+    planned = read_table(spark, data_dir, EXPERIMENT_PLANS)
+    tested = read_experiments(spark, path, EXPERIMENT_PLANS.schema)
+    followed = planned.union(tested.join(planned, "experiment", "left_anti"))
+    arms = for_each(followed, "arm", [F.col(name) for name in PAIR])
+    is_touched = F.expr("arm = exp_group AND event_date BETWEEN start_date AND end_date")
+    touched = arms.join(changes.select("exp_group", "event_date").distinct(), is_touched, "semi")
+    due = Plans.of(planned.subtract(tested).union(touched.drop("arm")).distinct())
+    if not due.count:
+        return
+    days = counts.read(filter(due.period.includes, counts.table.dates()))
+    units = due.fitting(days).groupBy(*SIDE, "user_id").agg(*totals("views", "likes"))
+    tests = raw_and_linearized_tests(materialize(to_cells(units, SIDE)), ["experiment"], due.count)
+    results = tests.withColumnsRenamed({"t_linearized": "t", "p_linearized": "p_value"})
+    rows = due.table.drop("plan").join(results.drop("t_ctr", "p_ctr"), "experiment", "left")
+    replace_partitions(rows.fillna(0, list(SIZES)), path, "experiment", small=True)

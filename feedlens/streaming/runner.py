@@ -2,13 +2,12 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedlens import files
 from feedlens.session import is_single_machine
-from feedlens.sinks.datasets import replace_dataset
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,6 +19,10 @@ _STATE_ON_DISK = {
 _POLL_SECONDS = 1
 
 
+class OvertakenRowsError(RuntimeError):
+    """Rows loaded in time reached a stream only after it had closed their quarter hour."""
+
+
 def checkpoint_of(folder: str, name: str) -> str:
     """Where the stream called ``name`` keeps its progress within an output folder."""
     return f"{folder}/_checkpoints/{name}"
@@ -30,23 +33,35 @@ def run_streams(
 ) -> None:
     """Run named streams until they have caught up or, given an interval, until they are stopped.
 
-    If one of them fails, the others are stopped and its error is raised.
+    If one of them fails, or a watermark drops rows, all are stopped and the error is raised.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    queries = []
+    queries = {}
     try:
         with _state_defaults(spark):
             for name, writer in writers.items():
                 resumable = writer.option("checkpointLocation", checkpoint_of(folder, name))
-                queries.append(resumable.trigger(**trigger).start())
-        running = queries
+                queries[name] = resumable.trigger(**trigger).start()
+        running = list(queries.values())
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            for name, query in queries.items():
+                _raise_on_dropped_rows(spark, query, f"{folder}/_overtaken/{name}")
     finally:
-        for query in queries:
+        for query in queries.values():
             query.stop()
 
 
+def _raise_on_dropped_rows(spark: SparkSession, query: StreamingQuery, record: str) -> None:
+    """Jobs filter out the rows that are too late themselves, so what a watermark drops is lost."""
+    for progress in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            files.touch(spark, f"{record}/batch-{progress.batchId}")
+            raise OvertakenRowsError(
+                f"Batch {progress.batchId} had rows for closed quarter hours; see {record}"
+            )
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Give the streams that start in this block better defaults than Spark's for their state.
@@ -67,28 +82,3 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-@dataclass(frozen=True)
-class Handover:
-    """A small table that each micro-batch leaves for the next.
-
-    Batches write to two folders in turn. One that is run again after a failure therefore still
-    finds what its predecessor left, and the space that is used stays constant.
-    """
-
-    path: str
-
-    def added_to(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """``rows`` together with the rows, in the same columns, that the batch before left."""
-        if batch_id == 0:
-            return rows
-        left = rows.sparkSession.read.schema(rows.schema).parquet(self._folder(batch_id - 1))
-        return rows.unionByName(left)
-
-    def leave(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Leave ``rows`` for the next batch, and return them as stored."""
-        return replace_dataset(rows, self._folder(batch_id))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"

@@ -1,23 +1,21 @@
 """Tables that follow both event streams and take in every event, however late it comes."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.checkpoints import cached, output_folder
 from feedlens.functions.clock import event_date, quarter_hour
-from feedlens.functions.measures import totals
+from feedlens.functions.measures import pooled_ctr, totals
 from feedlens.operators.activity import (
     ACTIVITY_COUNTS,
     USER_DAY,
     activity_per_user,
     app_activity,
-    service_metrics,
     signed_in,
     uses_both,
 )
-from feedlens.sinks.dated_table import distinct_dates
+from feedlens.operators.frames import for_each
 from feedlens.sinks.rollup import Rollup
 from feedlens.sources.schemas import FEED, MESSAGES
 from feedlens.sources.tables import read_stream
@@ -25,6 +23,12 @@ from feedlens.streaming.runner import run_streams
 
 _SOURCES = {"feed": FEED, "messenger": MESSAGES}
 
+_USER_DAYS = """event_date date, user_id bigint, views bigint, likes bigint, messages_sent bigint,
+    messages_received bigint, feed_events bigint, uses_both boolean"""
+_QUARTER_HOURS = """event_date date, ts timestamp_ntz, feed_users bigint, views bigint,
+    likes bigint, ctr double, message_users bigint, messages_sent bigint,
+    messages_received bigint"""
+
 
 def stream_event_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
@@ -70,50 +74,51 @@ def stream_app_user_days(
 ) -> DataFrame:
     """Keep ``live_user_days`` current: each user's daily activity in the feed and the messenger."""
 
-    def partials(activity: DataFrame) -> DataFrame:
-        return activity_per_user(signed_in(activity), event_date())
-
     def fold(rows: DataFrame) -> DataFrame:
-        user_days = rows.groupBy(*USER_DAY).agg(*totals(*ACTIVITY_COUNTS))
-        return user_days.select("*", uses_both()).drop("feed_events")
+        return rows.groupBy(*USER_DAY).agg(*totals(*ACTIVITY_COUNTS)).select("*", uses_both())
+
+    folder, schema = output_folder(spark, output_dir), StructType.fromDDL(_USER_DAYS)
+    rollup = Rollup(spark, f"{folder}/live_user_days", schema, USER_DAY, fold)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(activity_per_user(signed_in(batch), event_date())) as increments:
+            rollup.merge_batch(batch_id, increments)
 
-    return _keep_current(spark, data_dir, output_dir, "live_user_days", partials, fold, every)
+    writer = _activity(spark, data_dir).writeStream.foreachBatch(merge)
+    run_streams(spark, {"live_user_days": writer}, folder, every)
+    return rollup.read().drop("feed_events")
 
 
 def stream_metrics_15m(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep ``live_quarter_hours`` current: both services' metrics, with exact user counts."""
-
-    def partials(activity: DataFrame) -> DataFrame:
-        return activity_per_user(activity, quarter_hour()).withColumn("event_date", F.to_date("ts"))
+    keys, counts = ("event_date", "ts"), ("views", "likes", "messages_sent", "messages_received")
+    users = {
+        "feed_users": F.expr("feed_events > 0"),
+        "message_users": F.expr("messages_sent + messages_received > 0"),
+    }
 
     def fold(rows: DataFrame) -> DataFrame:
-        per_user = rows.groupBy("event_date", "ts", "user_id").agg(*totals(*ACTIVITY_COUNTS))
-        return service_metrics(per_user, "event_date", "ts")
-
-    table = _keep_current(spark, data_dir, output_dir, "live_quarter_hours", partials, fold, every)
-    return table.drop("event_date")
-
+        return rows.groupBy(*keys).agg(*totals(*counts, *users), pooled_ctr())
 
-def _keep_current(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    name: str,
-    partials: Callable[[DataFrame], DataFrame],
-    fold: Callable[[DataFrame], DataFrame],
-    every: str | None,
-) -> DataFrame:
-    """Merge each micro-batch of both streams into the `Rollup` called ``name``, and return it."""
-    folder = output_folder(spark, output_dir)
-    rollup = Rollup(spark, f"{folder}/{name}", fold)
-    activity = app_activity(*(read_stream(spark, data_dir, table) for table in (FEED, MESSAGES)))
+    folder, schema = output_folder(spark, output_dir), StructType.fromDDL(_QUARTER_HOURS)
+    rollup = Rollup(spark, f"{folder}/live_quarter_hours", schema, keys, fold, list(users))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(partials(batch)) as rows:
-            touched = distinct_dates(rows, "event_date")
-            rollup.merge(rows.withColumn("load", F.lit(batch_id)), touched)
-
-    run_streams(spark, {name: activity.writeStream.foreachBatch(merge)}, folder, every)
-    return rollup.table.read(fold(partials(activity)).schema)
+        dated = activity_per_user(batch, quarter_hour()).withColumn("event_date", F.to_date("ts"))
+        with cached(dated) as per_user:
+            members = for_each(signed_in(per_user), ["counter", "is_member"], users.items())
+            rollup.merge_batch(
+                batch_id,
+                per_user.groupBy(*keys).agg(*totals(*counts)),
+                members.where("is_member").withColumnRenamed("user_id", "member"),
+            )
+
+    writer = _activity(spark, data_dir).writeStream.foreachBatch(merge)
+    run_streams(spark, {"live_quarter_hours": writer}, folder, every)
+    return rollup.read().drop("event_date")
+
+
+def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return app_activity(*(read_stream(spark, data_dir, table) for table in (FEED, MESSAGES)))

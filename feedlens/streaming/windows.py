@@ -1,41 +1,21 @@
-"""Quarter hours that are emitted once, when they have closed, and live alerts on them.
+"""The feed's quarter hours, each emitted once when it has closed.
 
 Files must arrive in the order of ``loaded_at``. Rows that are loaded more than the allowed lateness
 after their quarter hour ends are left out; `late_bucket_repair` accounts for those.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from feedlens.checkpoints import materialize, output_folder
+from feedlens.checkpoints import output_folder
 from feedlens.functions.clock import minutes, quarter_hour, utc_instant
 from feedlens.functions.measures import ctr, likes, totals, views
-from feedlens.operators.isolation_forest import SCORE_COLUMNS, with_scores
 from feedlens.operators.quality import ALLOWED_LATENESS, IN_TIME
-from feedlens.operators.ranking import top_k
-from feedlens.operators.series import (
-    HISTORY_POINTS,
-    Services,
-    app_counts,
-    app_events,
-    monitored_points,
-    with_history,
-)
-from feedlens.plans.defaults import SEED
-from feedlens.plans.monitoring.alerts import apply_thresholds, publish_alerts
-from feedlens.session import run_together
-from feedlens.sinks.dated_table import DatedTable
-from feedlens.sources.schemas import FEED, MESSAGES
+from feedlens.sources.schemas import FEED
 from feedlens.sources.tables import read_stream
-from feedlens.streaming.runner import Handover, checkpoint_of, run_streams
-
-_SCORES_SCHEMA = (
-    "metric string, ts timestamp_ntz, value double, n_history int, score double, is_alert boolean"
-)
+from feedlens.streaming.runner import run_streams
 
 
 def closed_quarter_hours(events: DataFrame, counts: Sequence[Column]) -> DataFrame:
@@ -65,67 +45,16 @@ def closed_quarter_hours(events: DataFrame, counts: Sequence[Column]) -> DataFra
 def stream_closed_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Append each quarter hour's feed metrics to ``closed_quarter_hours`` once it has closed."""
+    """Append each quarter hour's feed metrics to ``closed_quarter_hours`` once it has closed.
+
+    If a file comes out of order with rows for a closed quarter hour, the run ends in an error.
+    """
     folder = output_folder(spark, output_dir)
     path = f"{folder}/closed_quarter_hours"
-    events = read_stream(spark, data_dir, FEED, whole_backlog=True).select("*", quarter_hour())
+    events = read_stream(spark, data_dir, FEED).select("*", quarter_hour())
     closed = closed_quarter_hours(events, [F.count("*").alias("events"), views(), likes()]).select(
         "ts", "events", "feed_users", "views", "likes", ctr()
     )
     writer = closed.writeStream.format("parquet").option("path", path)
     run_streams(spark, {"closed_quarter_hours": writer}, folder, every)
     return spark.read.schema(closed.schema).parquet(path)
-
-
-def stream_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    services: Services = "both",
-    thresholds_dir: str | None = None,
-    seed: int = SEED,
-    every: str | None = None,
-) -> DataFrame:
-    """Judge the six monitored metrics of each quarter hour as it closes, and publish what fires.
-
-    Every judgement is kept in ``alert_scores``, which is returned. Thresholds, alerts and their
-    charts are as in `anomaly_alert_run`.
-    """
-    folder = output_folder(spark, output_dir)
-    events = app_events(
-        read_stream(spark, data_dir, FEED, whole_backlog=True),
-        read_stream(spark, data_dir, MESSAGES, whole_backlog=True),
-    )
-    points = monitored_points(closed_quarter_hours(events, app_counts()), services=services)
-    judge = partial(_judge_batch, folder=folder, thresholds_dir=thresholds_dir, seed=seed)
-    run_streams(spark, {"alerts": points.writeStream.foreachBatch(judge)}, folder, every)
-    return _scores_table(spark, folder).read(StructType.fromDDL(_SCORES_SCHEMA))
-
-
-def _judge_batch(
-    closed: DataFrame, batch_id: int, folder: str, thresholds_dir: str | None, seed: int
-) -> None:
-    history = Handover(checkpoint_of(folder, "alerts_history"))
-    points = materialize(history.added_to(closed.withColumn("is_new", F.lit(True)), batch_id))
-
-    def keep_history() -> None:
-        newest = top_k(points, [F.desc("ts")], HISTORY_POINTS, ["metric"]).drop("rank")
-        history.leave(newest.withColumn("is_new", F.lit(False)), batch_id)
-
-    if points.where("is_new").count() == 0:
-        keep_history()
-        return
-    scored = with_scores(with_history(points).where("is_new"), seed)
-    judged = materialize(apply_thresholds(scored, thresholds_dir))
-    scores = judged.select("metric", *SCORE_COLUMNS, F.to_date("ts").alias("day"))
-    run_together(
-        closed.sparkSession,
-        keep_history,
-        lambda: _scores_table(closed.sparkSession, folder).append_new(scores, ["metric", "ts"]),
-        lambda: publish_alerts(judged, folder),
-    )
-
-
-def _scores_table(spark: SparkSession, folder: str) -> DatedTable:
-    return DatedTable(spark, f"{folder}/alert_scores", "day", small=True)

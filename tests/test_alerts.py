@@ -7,7 +7,7 @@ import pytest
 from feedlens.operators.isolation_forest import with_scores
 from feedlens.plans.monitoring import alerts, metrics, replay, sql
 from feedlens.plans.morning import morning_run
-from feedlens.streaming.windows import stream_alerts
+from feedlens.streaming.alerts import stream_alerts
 from tests.brute_force import assert_scores_points, infinite_forest_score
 from tests.builders import at, feed_event, message, run
 from tests.compare import assert_same_rows
@@ -127,7 +127,7 @@ def test_a_silent_service_fires_only_if_any_service_is_monitored(spark, deliver)
 
 def test_thresholds_are_the_smallest_that_one_percent_exceed(spark, data_dir, out):
     rows = alerts.calibrated_alerts(spark, data_dir, out).collect()
-    thresholds = dict(spark.read.parquet(f"{out}/alert_thresholds").collect())
+    thresholds = dict(spark.read.parquet(f"{out}/alert_thresholds").drop("edition").collect())
 
     assert len(thresholds) == 6
     for metric, threshold in thresholds.items():

@@ -11,6 +11,7 @@ from feedlens.catalog import JOBS
 from tests.builders import at
 
 WEEK = "--start 2023-03-02 --end 2023-03-08"
+FOLDERS = "in --output-dir out"
 
 
 def parse(command: str):
@@ -19,13 +20,18 @@ def parse(command: str):
 
 def test_dates_come_from_the_clock_or_the_caller_but_never_from_a_constant():
     before = datetime.now(UTC).date()
-    assert before <= parse("feed_daily_report in").as_of <= datetime.now(UTC).date()
+    assert before <= parse(f"feed_daily_report {FOLDERS}").as_of <= datetime.now(UTC).date()
     with pytest.raises(SystemExit, match="2"):
-        parse("ab_test_scorecard in")
+        parse(f"ab_test_scorecard {FOLDERS}")
+
+
+def test_a_job_that_publishes_must_be_told_where():
+    with pytest.raises(SystemExit, match="2"):
+        parse("stream_alerts in")
 
 
 def test_options_are_parsed_by_the_types_of_the_job_arguments():
-    options = parse(f"linearized_likes_test in {WEEK} --pairs 4,0 1,3 --alpha 0.01")
+    options = parse(f"linearized_likes_test {FOLDERS} {WEEK} --pairs 4,0 1,3 --alpha 0.01")
     assert (options.start, options.alpha) == (date(2023, 3, 2), 0.01)
     assert options.pairs == [(4, 0), (1, 3)]
     options = parse("alert_context in --as-of 2023-03-01T10:15 --metrics ctr likes")

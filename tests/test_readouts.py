@@ -89,7 +89,7 @@ def test_a_refresh_replaces_planned_experiments_and_keeps_finished_ones(spark, t
     experiment_readouts(spark, corrected_to_empty_arms, out, replicates=50)
 
     assert data_files(f"{summaries}/experiment=old") == finished
-    described = spark.read.parquet(summaries).where("n > 0").groupBy("experiment").count()
+    described = spark.read.parquet(summaries).groupBy("experiment").count()
     assert described.collect() == [("old", 2 * len(METRICS))]
 
 
@@ -98,5 +98,4 @@ def test_units_vanish_when_a_corrected_plan_has_none(spark, tmp_path, out):
     for name, arms, units in [("before", (1, 2), 1), ("after", (8, 9), 0)]:
         data_dir = add_rows(tmp_path / name, feed=feed, plans=[("plan", *WEEK, *arms)])
         assert experiment_user_metrics(spark, data_dir, out).count() == units
-        stored = spark.read.parquet(f"{out}/experiment_units")
-        assert stored.where("user_id IS NOT NULL").count() == units
+        assert spark.read.parquet(f"{out}/experiment_units").count() == units

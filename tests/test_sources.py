@@ -4,7 +4,9 @@ import os
 import uuid
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,11 +14,18 @@ from feedlens.functions.clock import utc_instant
 from feedlens.operators.activity import daily_correspondence
 from feedlens.periods import Period
 from feedlens.plans.ingestion.database import extract_sent_messages, import_events
-from feedlens.plans.reports.daily import app_daily_report
+from feedlens.plans.reports.daily import app_daily_report, feed_daily_report
 from feedlens.sources.database import read_query
 from feedlens.sources.schemas import FEED, MESSAGES, SchemaError
-from feedlens.sources.tables import read_feed, read_messages, read_stream, read_table
-from tests.builders import at, feed_event
+from feedlens.sources.tables import (
+    is_schema_failure,
+    read_feed,
+    read_messages,
+    read_stream,
+    read_table,
+)
+from feedlens.streaming.boards import stream_top_posts
+from tests.builders import at, feed_event, message
 from tests.compare import assert_same_rows
 
 
@@ -36,6 +45,52 @@ def test_a_job_publishes_nothing_if_any_input_is_wrong(spark, odd_dir, deliver,
     assert not os.path.exists(out)
 
 
+def alter_second_file(data_dir: str, table, change) -> None:
+    file = f"{table.path(data_dir)}/part-001.parquet"
+    pq.write_table(change(pq.read_table(file)), file)
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda rows: rows.drop_columns("action"),
+        lambda rows: rows.drop_columns("time"),
+        lambda rows: rows.drop_columns("post_id"),
+        lambda rows: rows.set_column(0, "user_id", rows["user_id"].cast("string")),
+    ],
+    ids=["action", "time", "post_id", "mistyped"],
+)
+def test_a_fault_in_any_one_file_stops_a_job_before_it_publishes(spark, deliver, out, damage):
+    for _ in range(2):
+        data_dir = deliver(feed=[feed_event("03-16")], messages=[message("03-16")])
+    alter_second_file(data_dir, FEED, damage)
+    with pytest.raises(Exception, match="part-001") as failure:
+        app_daily_report(spark, data_dir, out)
+    assert is_schema_failure(failure.value)
+    assert not os.path.exists(out)
+
+
+def test_a_stream_checks_the_files_that_come_later(spark, deliver, out):
+    stream_top_posts(spark, deliver(feed=[feed_event("03-16")]), out)
+    data_dir = deliver(feed=[feed_event("03-17")])
+    alter_second_file(data_dir, FEED, lambda rows: rows.drop_columns("action"))
+    with pytest.raises(StreamingQueryException, match="action is missing"):
+        stream_top_posts(spark, data_dir, out)
+
+
+def test_a_job_needs_only_the_columns_that_it_uses(spark, odd_dir, out):
+    read_feed(spark, odd_dir).select("user_id", "action", "time").write.parquet(FEED.path(out))
+    assert feed_daily_report(spark, out).collect() == feed_daily_report(spark, odd_dir).collect()
+
+
+def test_files_may_spell_the_recipient_differently(spark, deliver):
+    *_, data_dir = (deliver(messages=[message("03-16", to=to)]) for to in (2, 3, None))
+    alter_second_file(
+        data_dir, MESSAGES, lambda rows: rows.rename_columns({"receiver_id": "reciever_id"})
+    )
+    assert {row.receiver_id for row in read_messages(spark, data_dir).collect()} == {2, 3, None}
+
+
 def test_the_other_spelling_and_extra_columns_are_accepted(spark, odd_dir, out):
     messages = read_messages(spark, odd_dir)
     respelled = messages.withColumnRenamed("receiver_id", "reciever_id")

@@ -2,20 +2,23 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedlens.sinks import rollup
-from feedlens.sources.schemas import FEED
+from feedlens.plans.monitoring.alerts import anomaly_backtest
+from feedlens.sinks.dated_table import DatedTable
+from feedlens.sinks.handover import Handover
+from feedlens.sources.schemas import EXPERIMENT_PLANS, FEED
 from feedlens.sources.tables import read_feed
-from feedlens.streaming import boards, sql, tables, windows
-from feedlens.streaming.runner import checkpoint_of
+from feedlens.streaming import alerts, boards, sql, tables, windows
+from feedlens.streaming.runner import OvertakenRowsError, checkpoint_of
 from tests.brute_force import assert_scores_points
-from tests.builders import at, data_files, feed_event, message
+from tests.builders import add_rows, at, data_files, feed_event, message, unit_events
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.faults import fail_after
+from tests.faults import InjectedFault, fail_after
 from tests.odd_tables import odd_tables
 
 
@@ -47,20 +50,21 @@ def run_through(spark, job, deliveries, deliver, out, fault=None):
         if fault and number == 1:
             with pytest.MonkeyPatch.context() as patch:
                 fail_after(patch, *fault)
-                with pytest.raises(StreamingQueryException, match="InjectedFault"):
+                with pytest.raises((StreamingQueryException, InjectedFault)) as failure:
                     job(spark, data_dir, out)
+                assert f"InjectedFault: {fault[1]}" in failure.exconly()
         result = job(spark, data_dir, out)
     return result
 
 
-LEDGER_WRITE = rollup, "replace_partitions"
+TABLE_WRITE = DatedTable, "replace_dates"
 BOARD_WRITE = boards, "replace_dataset"
-RESULT_WRITE = boards, "replace_experiments"
+RESULT_WRITE = boards, "replace_partitions"
 
 CASES = {
     tables.stream_event_archive: (sql.ARCHIVE_COUNTS_SQL, in_any_order, None),
-    tables.stream_app_user_days: (sql.LIVE_USER_DAYS_SQL, in_any_order, LEDGER_WRITE),
-    tables.stream_metrics_15m: (sql.LIVE_QUARTER_HOURS_SQL, in_any_order, LEDGER_WRITE),
+    tables.stream_app_user_days: (sql.LIVE_USER_DAYS_SQL, in_any_order, TABLE_WRITE),
+    tables.stream_metrics_15m: (sql.LIVE_QUARTER_HOURS_SQL, in_any_order, TABLE_WRITE),
     boards.stream_top_posts: (sql.LIVE_TOP_POSTS_SQL, in_any_order, BOARD_WRITE),
     boards.stream_experiment_monitor: (sql.LIVE_EXPERIMENTS_SQL, in_any_order, RESULT_WRITE),
     windows.stream_closed_windows: (sql.CLOSED_QUARTER_HOURS_SQL, in_load_order, None),
@@ -75,11 +79,11 @@ def test_restarts_and_failures_lose_and_double_nothing(spark, odd_dir, deliver,
 
 
 def test_live_alerts_keep_their_history_and_fire_once(spark, odd_dir, deliver, out):
-    fault = windows, "publish_alerts"
-    result = run_through(spark, windows.stream_alerts, in_load_order(), deliver, out, fault)
+    fault = alerts, "publish_alerts"
+    result = run_through(spark, alerts.stream_alerts, in_load_order(), deliver, out, fault)
 
     assert_scores_points(result, sql.CLOSED_POINTS_SQL, odd_dir)
-    assert_same_rows(result.collect(), windows.stream_alerts(spark, odd_dir).collect())
+    assert_same_rows(result.collect(), alerts.stream_alerts(spark, odd_dir).collect())
     fired = result.where("is_alert").select("metric", "ts").collect()
     assert_same_rows(spark.read.parquet(f"{out}/alerts").select("metric", "ts").collect(), fired)
     charts = spark.read.parquet(f"{out}/alert_charts").groupBy("metric", "alert_ts").count()
@@ -87,6 +91,72 @@ def test_live_alerts_keep_their_history_and_fire_once(spark, odd_dir, deliver, o
     assert {row["count"] for row in charts.where("alert_ts >= '2023-03-01'").collect()} == {20}
 
 
+def steady_traffic(quarters: range) -> dict[str, list]:
+    """Punctual events of both services, whose number varies from one quarter hour to the next."""
+    times = [(at("03-01 22:01") + timedelta(minutes=15 * n), n * n % 7 + 1) for n in quarters]
+    return {
+        "feed": [feed_event(time, user) for time, users in times for user in range(users)],
+        "messages": [message(time) for time, _ in times],
+    }
+
+
+def test_a_lagging_table_loses_no_alerts_silently(spark, tmp_path, deliver, out):
+    patient = {"output_dir": str(tmp_path / "patient"), "closing": "both"}
+    data_dir = deliver(feed=steady_traffic(range(12))["feed"])
+    deliver(messages=steady_traffic(range(6))["messages"])
+    alerts.stream_alerts(spark, data_dir, out)
+    alerts.stream_alerts(spark, data_dir, **patient)
+
+    deliver(messages=steady_traffic(range(6, 12))["messages"])
+    with pytest.raises(StreamingQueryException, match="4 rows came after"):
+        alerts.stream_alerts(spark, data_dir, out)
+    assert alerts.stream_alerts(spark, data_dir, out, overtaken="skip").count() == 6 * 6
+    assert alerts.stream_alerts(spark, data_dir, **patient).count() == 10 * 6
+
+
+def test_an_uneven_backlog_in_bounded_batches_equals_the_backtest(spark, deliver, out, monkeypatch):
+    monkeypatch.setattr("feedlens.sources.tables.MAX_BYTES_PER_BATCH", 1)
+    for name, cuts in {"feed": (0, 3, 9, 16), "messages": (0, 12, 16)}.items():
+        for quarters in map(range, cuts, cuts[1:]):
+            data_dir = deliver(**{name: steady_traffic(quarters)[name]})
+            sleep(0.02)
+    detector = {"history": 5, "trees": 40, "seed": 1}
+    live = alerts.stream_alerts(spark, data_dir, out, **detector)
+    closed = anomaly_backtest(spark, data_dir, **detector).where("ts < '2023-03-02 01:30'")
+    assert_same_rows(live.collect(), closed.collect())
+    assert Handover(spark, checkpoint_of(out, "alerts_open")).newest_step() == 2
+
+
+def test_rows_that_a_watermark_drops_end_the_run_in_an_error(spark, deliver, out):
+    windows.stream_closed_windows(spark, deliver(feed=[feed_event("03-01 12:00")]), out)
+    with pytest.raises(OvertakenRowsError):
+        windows.stream_closed_windows(spark, deliver(feed=[feed_event("03-01 10:00")]), out)
+
+
+def test_plans_that_are_added_or_edited_cover_earlier_events(spark, tmp_path, deliver, out):
+    def set_plans(name: str, *plans) -> None:
+        link = tmp_path / EXPERIMENT_PLANS.path("data")
+        link.unlink(missing_ok=True)
+        link.symlink_to(EXPERIMENT_PLANS.path(add_rows(tmp_path / name, plans=plans)))
+
+    def events_on(day: str) -> list[dict]:
+        return [e for user in range(9) for e in unit_events(day, user, user % 3, user // 2, 5)]
+
+    first, second = date(2023, 3, 1), date(2023, 3, 2)
+    data_dir = deliver(feed=events_on("03-01") + events_on("03-02"))
+    finished, running = ("finished", first, first, 0, 1), ("running", first, date.max, 1, 2)
+    set_plans("before", finished, running, ("edited", first, first, 0, 1))
+    boards.stream_experiment_monitor(spark, data_dir, out)
+    untouched = data_files(f"{out}/live_experiments/experiment=finished")
+
+    changed = [("edited", first, second, 0, 2), ("added", second, second, 2, 1)]
+    set_plans("after", finished, running, *changed)
+    for delivery in ({}, {"feed": events_on("03-03")}):
+        result = boards.stream_experiment_monitor(spark, deliver(**delivery), out)
+        assert_matches_sql(result, sql.LIVE_EXPERIMENTS_SQL, data_dir)
+    assert data_files(f"{out}/live_experiments/experiment=finished") == untouched != set()
+
+
 def test_a_quarter_hour_closes_on_loaded_time_and_never_changes(spark, deliver, out):
     def closed_after(*events) -> list:
         rows = windows.stream_closed_windows(spark, deliver(feed=events), out).collect()
@@ -126,8 +196,7 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, odd_dir, deliver, out
     *_, data_dir = (deliver(**delivery) for delivery in in_any_order())
     result = tables.stream_app_user_days(spark, data_dir, out)
     assert_matches_sql(result, sql.LIVE_USER_DAYS_SQL, odd_dir)
-    batches = spark.read.parquet(f"{out}/live_user_days_partials").select("load").distinct()
-    assert batches.count() == 3
+    assert Handover(spark, f"{out}/live_user_days_staging/rows").newest_step() == 2
 
 
 def test_a_batch_rewrites_only_the_dates_that_it_touches(spark, deliver, out):
