@@ -40,12 +40,7 @@ def standing_runs(log: DataFrame, job: str, slot: Column, days_back: int) -> Run
 
 
 def metrics_as_seen(
-    events: DataFrame,
-    readings: DataFrame,
-    period: str,
-    *counts: Column,
-    users: str,
-    max_readings: int,
+    events: DataFrame, runs: Runs, readings: DataFrame, period: str, *counts: Column, users: str
 ) -> DataFrame:
     """Add to each reading the distinct ``users`` and the ``counts`` of the events that it saw.
 
@@ -55,7 +50,7 @@ def metrics_as_seen(
     Events are not repeated for every run. Each is credited to the first start that saw it, each
     user to the first start that saw any of their events, and running totals do the rest.
     """
-    seen = _with_first_sighting(events, readings, period, max_readings)
+    seen = _with_first_sighting(events, runs)
     partials = seen.groupingSets(
         [[period, "user_id"], [period, "seen_at"]], period, "user_id", "seen_at"
     ).agg(
@@ -78,24 +73,19 @@ def metrics_as_seen(
     )
 
 
-def _with_first_sighting(
-    events: DataFrame, readings: DataFrame, period: str, max_readings: int
-) -> DataFrame:
-    """Add ``seen_at``, the earliest start that saw each event, dropping those that none saw.
+def _with_first_sighting(events: DataFrame, runs: Runs) -> DataFrame:
+    """Add ``seen_at``: a time that exactly those runs have reached which saw the event.
 
-    Most events arrive before their period is first read and cost one lookup. Only the others
-    search the gaps between later starts.
+    That is the next start within the hour of loading or, failing one, the last instant of the hour.
+    The lookup thus has one value per run, however many periods each of them reads.
     """
-    first_starts = readings.groupBy(period).agg(F.expr("min(started_at) AS first_start"))
-    gaps = readings.selectExpr(
-        period,
-        "started_at AS seen_at",
-        f"lag(started_at) OVER (PARTITION BY {period} ORDER BY started_at) AS start_before",
-    ).selectExpr("*", "start_before IS NOT NULL AS is_late")
+    starts = runs.table.groupBy(F.window("started_at", "1 hour").end.alias("hour_end")).agg(
+        F.sort_array(F.collect_set("started_at")).alias("starts")
+    )
+    next_start = "get(filter(starts, start -> start >= loaded_at), 0)"
     return (
-        events.join(broadcast_if_small(first_starts, max_readings), period)
-        .selectExpr("*", "loaded_at > first_start AS is_late")
-        .join(broadcast_if_small(gaps, max_readings), [period, "is_late"])
-        .where("loaded_at <= seen_at AND (start_before IS NULL OR loaded_at > start_before)")
+        events.withColumn("hour_end", F.window("loaded_at", "1 hour").end)
+        .join(broadcast_if_small(starts, runs.count), "hour_end", "left")
+        .withColumn("seen_at", F.expr(f"coalesce({next_start}, hour_end - INTERVAL 1 MICROSECOND)"))
         .select(*events.columns, "seen_at")
     )

@@ -131,8 +131,9 @@ def calibrated_alerts(
     *,
     training_end: datetime = CALIBRATION_END,
     alert_rate: float = 0.01,
-    seed: int = SEED,
+    history: int = HISTORY_POINTS,
     trees: int = TREES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Learn a threshold per metric at which about ``alert_rate`` of the points fire.
 
@@ -141,7 +142,7 @@ def calibrated_alerts(
     applied to the whole history.
     """
     scores = materialize(
-        anomaly_backtest(spark, data_dir, seed=seed, trees=trees).withColumn(
+        anomaly_backtest(spark, data_dir, history=history, trees=trees, seed=seed).withColumn(
             "is_training", F.col("ts") < moment(training_end)
         )
     )

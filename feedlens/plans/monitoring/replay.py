@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import minutes, moment
-from feedlens.operators.isolation_forest import SCORE_COLUMNS, with_scores
+from feedlens.operators.isolation_forest import SCORE_COLUMNS, TREES, with_scores
 from feedlens.operators.ranking import top_k
 from feedlens.operators.replay import Runs, metrics_as_seen, standing_runs
 from feedlens.operators.series import (
@@ -24,8 +24,6 @@ from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.schemas import REPORT_RUNS
 from feedlens.sources.tables import read_feed, read_messages, read_table
 
-_QUARTERS_IN_TWO_DAYS = 2 * 24 * 4
-
 
 def alert_run_replay(
     spark: SparkSession,
@@ -33,6 +31,8 @@ def alert_run_replay(
     output_dir: str | None = None,
     *,
     since: date = date.min,
+    history: int = HISTORY_POINTS,
+    trees: int = TREES,
     seed: int = SEED,
 ) -> DataFrame:
     """Replay every scheduled check on the events it could see, to audit alerts from late data.
@@ -41,7 +41,7 @@ def alert_run_replay(
     a check replaces its earlier alerts even with none. Checks before ``since`` are left alone.
     """
     checks = _read_checks(spark, data_dir, since)
-    judged = _replay(spark, data_dir, checks, seed)
+    judged = _replay(spark, data_dir, checks, history, trees, seed)
     judged = materialize(judged.select("scheduled_at", "metric", "run_id", *SCORE_COLUMNS))
 
     alert = F.when(F.col("is_alert"), F.struct("metric", "ts", "value", "score"))
@@ -56,7 +56,13 @@ def alert_run_replay(
 
 
 def late_data_alerts(
-    spark: SparkSession, data_dir: str, *, since: date = date.min, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = date.min,
+    history: int = HISTORY_POINTS,
+    trees: int = TREES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Find the alerts that late data caused or hid, by judging each check again in hindsight.
 
@@ -66,7 +72,8 @@ def late_data_alerts(
     checks = _read_checks(spark, data_dir, since)
     end_of_time = moment(datetime.max)
     twice = checks.table.unionByName(checks.table.withColumn("started_at", end_of_time))
-    judged = _replay(spark, data_dir, Runs(twice, 2 * checks.count, checks.period), seed)
+    both_views = Runs(twice, 2 * checks.count, checks.period)
+    judged = _replay(spark, data_dir, both_views, history, trees, seed)
     side_by_side = [
         F.expr(f"max({name}) FILTER (WHERE {view}) AS {prefix}_{name}")
         for prefix, view in (("seen", "NOT in_hindsight"), ("final", "in_hindsight"))
@@ -92,22 +99,18 @@ def _read_checks(spark: SparkSession, data_dir: str, since: date) -> Runs:
     return standing_runs(log, "alert_check", slot=F.col("scheduled_at"), days_back=1)
 
 
-def _replay(spark: SparkSession, data_dir: str, checks: Runs, seed: int) -> DataFrame:
+def _replay(
+    spark: SparkSession, data_dir: str, checks: Runs, history: int, trees: int, seed: int
+) -> DataFrame:
     """Score the newest point of each metric that each of ``checks`` saw."""
     start_of_yesterday = F.date_sub(F.to_date("scheduled_at"), 1).cast("timestamp_ntz")
     closed = F.sequence(start_of_yesterday, F.col("scheduled_at") - minutes(15), minutes(15))
     events = app_events(
         read_feed(spark, data_dir, checks.period), read_messages(spark, data_dir, checks.period)
     )
-    seen = metrics_as_seen(
-        events,
-        checks.table.withColumn("ts", F.explode(closed)),
-        "ts",
-        *app_counts(),
-        users="feed_users",
-        max_readings=checks.count * _QUARTERS_IN_TWO_DAYS,
-    )
+    readings = checks.table.withColumn("ts", F.explode(closed))
+    seen = metrics_as_seen(events, checks, readings, "ts", *app_counts(), users="feed_users")
     check = checks.table.columns
-    newest = top_k(with_both_services(seen), [F.desc("ts")], HISTORY_POINTS + 1, by=check)
-    points = with_history(monitored_points(newest, check), [*check, "metric"])
-    return with_scores(points.where("is_latest"), seed)
+    newest = top_k(with_both_services(seen), [F.desc("ts")], history + 1, by=check)
+    points = with_history(monitored_points(newest, check), [*check, "metric"], history)
+    return with_scores(points.where("is_latest"), seed, trees=trees)
