@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from feedlens.plans import morning
+from feedlens.plans import morning, raw_reports
 from feedlens.plans.dashboards import feed, services
 from feedlens.plans.experiments import ab_tests, arms, bootstrapped, models, planned, resampled
 from feedlens.plans.ingestion import exports, upkeep
 from feedlens.plans.monitoring import alerts, metrics, replay
 from feedlens.plans.reports import activity, daily, rankings
+from feedlens.streaming import alerts as live_alerts
 from feedlens.streaming import boards, tables, windows
 
 Job = Callable[..., DataFrame]
@@ -21,8 +22,10 @@ _ALL = (
     upkeep.user_day_upsert,
     upkeep.late_bucket_repair,
     morning.morning_run,
+    raw_reports.raw_exports_to_reports,
     daily.feed_daily_report,
     daily.app_daily_report,
+    daily.app_period_summary,
     daily.report_chart_series,
     daily.feed_kpi_changes,
     daily.feed_report_reruns,
@@ -33,9 +36,11 @@ _ALL = (
     activity.post_daily_stats,
     activity.approx_post_coverage,
     activity.user_day_feed,
+    activity.user_day_sent,
     activity.user_day_messages,
     activity.approx_correspondents,
     activity.app_user_days,
+    activity.app_visits,
     activity.user_period_totals,
     activity.app_kpis_any_service,
     activity.custom_user_metric,
@@ -97,7 +102,7 @@ _ALL = (
     tables.stream_app_user_days,
     tables.stream_metrics_15m,
     windows.stream_closed_windows,
-    windows.stream_alerts,
+    live_alerts.stream_alerts,
     boards.stream_top_posts,
     boards.stream_experiment_monitor,
 )

@@ -37,6 +37,22 @@ def app_summary() -> Column:
     )
 
 
+def period_summary() -> Column:
+    """Several days of both services, with CTR as a percentage."""
+    return F.format_string(
+        "Feed and messenger from %s to %s\nUsers: %d\nMean DAU: %s\n"
+        "Views: %d\nLikes: %d\nCTR: %s\nMessages: %d",
+        F.col("first_day").cast("string"),
+        F.col("last_day").cast("string"),
+        "users",
+        two_decimals(F.col("mean_dau")),
+        "views",
+        "likes",
+        two_decimals(100 * F.col("ctr"), "%"),
+        "messages_sent",
+    )
+
+
 def alert_message() -> Column:
     """What fired and when; empty for a point that is no alert."""
     message = F.format_string(

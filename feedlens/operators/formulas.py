@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -12,10 +13,19 @@ from feedlens.functions.measures import pooled_ctr
 Formula = str | Callable[[Column, Column, Column], Column]
 
 
+def pandas_formula(function: Callable[[pd.Series, pd.Series, pd.Series], pd.Series]) -> Formula:
+    """Make a formula of a function on whole pandas columns, such as one that uses NumPy."""
+
+    def on_batch(likes: pd.Series, views: pd.Series, day_ctr: pd.Series) -> pd.Series:
+        return pd.Series(function(likes, views, day_ctr), dtype="float64")
+
+    return F.pandas_udf(on_batch, DoubleType())
+
+
 def python_formula(function: Callable[[int, int, float], float | None]) -> Formula:
     """Make a formula of a function on plain numbers, for logic that columns cannot express.
 
-    It is called row by row on batches sent through Arrow, so prefer SQL or a column function.
+    It is called row by row on batches sent through Arrow, so prefer any other kind of formula.
     """
 
     def guarded(likes, views, day_ctr):

@@ -11,21 +11,32 @@ from feedlens.session import run_together
 from feedlens.sinks.datasets import append_new_rows
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.exports import HEADER, OK, parse_feed_lines, parse_message_batches
-from feedlens.sources.schemas import FEED_EXPORT_LINES, MESSAGE_EXPORT_BATCHES
+from feedlens.sources.schemas import (
+    FEED,
+    FEED_EXPORT_LINES,
+    MESSAGE_EXPORT_BATCHES,
+    MESSAGES,
+    Table,
+)
 from feedlens.sources.tables import read_table
 
 
+def loaded_events(output_dir: str) -> str:
+    """The data folder that the loaders fill. It serves every job that needs no ``loaded_at``."""
+    return f"{output_dir}/events"
+
+
 def feed_export_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load raw feed export lines into a typed table, setting bad lines aside with a reason.
 
-    Good rows go to ``feed_exports/events``, split by event date, and bad lines to
-    ``feed_exports/quarantine``. Lines that were loaded before add no rows. Returns every line's
+    Good rows go to the feed table in `loaded_events`, split by event date, and bad lines to
+    ``quarantine/feed_actions``. Lines that were loaded before add no rows. Returns every line's
     status and values.
     """
     parsed = materialize(parse_feed_lines(read_table(spark, data_dir, FEED_EXPORT_LINES)))
-    _store(parsed, f"{output_folder(spark, output_dir)}/feed_exports", ["line_id", "file_name"])
+    _store(parsed, output_folder(spark, output_dir), FEED, ["line_id", "file_name"])
     return parsed.drop("file_name", "raw_line")
 
 
@@ -34,23 +45,24 @@ def message_export_load(
 ) -> DataFrame:
     """Load raw message exports, whose headers vary, into one typed table.
 
-    Good rows go to ``message_exports/events``, split by event date; bad lines and null bodies go to
-    ``message_exports/quarantine``. A batch that is delivered again adds no rows. Returns every
+    Good rows go to the message table in `loaded_events`; bad lines and null bodies go to
+    ``quarantine/message_actions``. A batch that is delivered again adds no rows. Returns every
     line's status and values.
     """
     parsed = materialize(parse_message_batches(read_table(spark, data_dir, MESSAGE_EXPORT_BATCHES)))
-    _store(parsed, f"{output_folder(spark, output_dir)}/message_exports", ["batch_id", "line_no"])
+    _store(parsed, output_folder(spark, output_dir), MESSAGES, ["batch_id", "line_no"])
     return parsed.where(F.col("line_no") > 0).drop("raw_line")
 
 
-def _store(parsed: DataFrame, folder: str, line_keys: Sequence[str]) -> None:
+def _store(parsed: DataFrame, folder: str, table: Table, line_keys: Sequence[str]) -> None:
     spark, status = parsed.sparkSession, F.col("status")
     good = parsed.where(status == OK).drop("status", "raw_line").select("*", event_date())
     bad = parsed.where(~status.isin(OK, HEADER)).selectExpr(
         *line_keys, "raw_line", "status AS reason"
     )
+    events = DatedTable(spark, table.path(loaded_events(folder)), "event_date")
     run_together(
         spark,
-        lambda: DatedTable(spark, f"{folder}/events", "event_date").append_new(good, line_keys),
-        lambda: append_new_rows(bad, f"{folder}/quarantine", line_keys),
+        lambda: events.append_new(good, line_keys),
+        lambda: append_new_rows(bad, f"{folder}/quarantine/{table.name}", line_keys),
     )

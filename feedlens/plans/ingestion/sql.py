@@ -1,5 +1,6 @@
 """The results of the ingestion jobs at their default arguments, in DuckDB SQL."""
 
+from feedlens.plans.reports.sql import APP_REPORT_SQL, FEED_REPORT_SQL
 from feedlens.plans.sql import ENGAGEMENT, LIKES, QUARTER_HOUR, VIEWS
 
 
@@ -78,6 +79,12 @@ FROM (SELECT *, CASE
           ELSE 'ok' END AS status
       FROM parsed)"""
 
+REPORTS_OF_EXPORTS_SQL = f"""
+WITH feed_actions AS (FROM ({PARSED_FEED_EXPORT_SQL}) WHERE status = 'ok'),
+message_actions AS (FROM ({PARSED_MESSAGE_EXPORT_SQL}) WHERE status = 'ok')
+SELECT 'app' AS report, day, dau, views, likes, ctr, messages_sent FROM ({APP_REPORT_SQL})
+UNION ALL SELECT 'feed', day, dau, views, likes, ctr, NULL FROM ({FEED_REPORT_SQL})"""
+
 
 def _audit(source: str, table: str, target: str, no_arm: str, no_action: str, odd: str) -> str:
     no_profile = "gender IS NULL OR age IS NULL OR os IS NULL"

@@ -25,6 +25,7 @@ from feedlens.operators.activity import (
 )
 from feedlens.operators.formulas import Formula, apply_formula
 from feedlens.operators.sketches import estimated_distinct
+from feedlens.operators.visits import visits
 from feedlens.periods import Period
 from feedlens.plans.defaults import APP_REPORT_DAYS, REPORT_DATE
 from feedlens.sources.schemas import PROFILE
@@ -57,6 +58,17 @@ def user_day_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_profile.select(*USER_DAY, *PROFILE, "views", "likes")
 
 
+def user_day_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count messages and recipients per day, sender and profile; two systems are two rows."""
+    return (
+        read_messages(spark, data_dir)
+        .groupBy(event_date(), "user_id", *PROFILE)
+        .agg(
+            F.count("*").alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent")
+        )
+    )
+
+
 def user_day_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's messages and correspondents per day, sent beside received."""
     return daily_correspondence(read_messages(spark, data_dir))
@@ -105,6 +117,11 @@ def app_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def app_visits(spark: SparkSession, data_dir: str, *, gap_minutes: int = 30) -> DataFrame:
+    """Cut each user's events in both services into visits, with where each began and ended."""
+    return visits(read_feed(spark, data_dir), read_messages(spark, data_dir), gap_minutes)
+
+
 def user_period_totals(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, days: int = APP_REPORT_DAYS
 ) -> DataFrame:

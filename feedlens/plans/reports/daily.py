@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from feedlens.checkpoints import materialize, materialize_on_demand, output_folder
 from feedlens.functions.clock import event_date, moment
-from feedlens.functions.measures import change_pct, ctr, likes, views
-from feedlens.functions.text import app_summary, feed_summary
+from feedlens.functions.measures import change_pct, ctr, likes, pooled_ctr, totals, views
+from feedlens.functions.text import app_summary, feed_summary, period_summary
 from feedlens.operators.activity import (
     USER_DAY,
     combined_user_days,
     daily_app_kpis,
     daily_feed_kpis,
+    feed_per_user,
     sent_per_user,
+    users_of_both,
 )
 from feedlens.operators.frames import for_each, literal_rows, to_long
 from feedlens.operators.replay import metrics_as_seen, standing_runs
@@ -23,7 +25,7 @@ from feedlens.periods import Period
 from feedlens.plans.defaults import APP_REPORT_DAYS, FEED_REPORT_DAYS, REPORT_DATE, TOP_K
 from feedlens.plans.reports.rankings import top_users, yesterdays_top_posts
 from feedlens.session import run_together
-from feedlens.sinks.datasets import replace_datasets, replace_ranking_csv
+from feedlens.sinks.datasets import Edition, replace_dataset, replace_datasets, replace_ranking_csv
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.schemas import REPORT_RUNS
 from feedlens.sources.tables import read_feed, read_messages, read_table
@@ -95,41 +97,75 @@ def app_report_outputs(
     folder = f"{output_dir}/app_report"
     period = Period.days_before(as_of, days)
     feed, messages = read_feed(spark, data_dir, period), read_messages(spark, data_dir, period)
-    user_days = materialize_on_demand(combined_user_days(feed, messages))
+    # Every output waits for all reading to be done, so that faulty input publishes none of them.
+    inputs = materialize_on_demand(
+        combined_user_days(feed, messages), yesterdays_top_posts(spark, data_dir, as_of, k)
+    )
 
     def report() -> DataFrame:
-        return _publish_report(daily_app_kpis(user_days()), app_summary(), APP_CHART, folder, as_of)
+        user_days, _ = inputs()
+        return _publish_report(daily_app_kpis(user_days), app_summary(), APP_CHART, folder, as_of)
 
     def users() -> DataFrame:
-        ranking = top_users(user_days(), k)
-        return replace_ranking_csv(ranking, f"{folder}/{_dated('top_users', as_of)}")
+        user_days, _ = inputs()
+        return replace_ranking_csv(top_users(user_days, k), f"{folder}/top_users", _dated(as_of))
 
     def posts() -> DataFrame:
-        ranking = yesterdays_top_posts(spark, data_dir, as_of, k)
-        return replace_ranking_csv(ranking, f"{folder}/{_dated('top_posts', as_of)}")
+        _, ranking = inputs()
+        return replace_ranking_csv(ranking, f"{folder}/top_posts", _dated(as_of))
 
     return {"app_report": report, "top_users": users, "top_posts": posts}
 
 
+def app_period_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = REPORT_DATE,
+    days: int = APP_REPORT_DAYS,
+) -> DataFrame:
+    """Sum up the whole period of the combined report in one text, counting each user once.
+
+    Publishes the text in ``app_report/period_summary``, even for a period without any activity.
+    """
+    period = Period.days_before(as_of, days)
+    user_days = users_of_both(
+        feed_per_user(read_feed(spark, data_dir, period), event_date()),
+        sent_per_user(read_messages(spark, data_dir, period), event_date()),
+    )
+    figures = user_days.agg(
+        F.lit(as_of).alias("report_date"),
+        F.lit(period.start.date()).alias("first_day"),
+        F.lit(_day_before(as_of)).alias("last_day"),
+        F.count_distinct("user_id").alias("users"),
+        F.count("*").alias("user_days"),
+        (F.count("*") / days).alias("mean_dau"),
+        *totals("views", "likes", "messages_sent"),
+        pooled_ctr(),
+    )
+    summary = materialize(figures.withColumn("summary", period_summary()))
+    path = f"{output_folder(spark, output_dir)}/app_report/period_summary"
+    replace_dataset(summary.select("first_day", "last_day", "summary"), path, _dated(as_of))
+    return summary
+
+
 def _publish_report(
     kpis: DataFrame, text: Column, chart: Chart, folder: str, as_of: date
 ) -> DataFrame:
     is_yesterday = F.col("day") == _day_before(as_of)
     report_date = F.lit(as_of).alias("report_date")
     report = materialize(kpis.select(report_date, "*", F.when(is_yesterday, text).alias("summary")))
-    # Writing to the date's own folder replaces an earlier run even when this one has no rows.
-    replace_datasets(
-        {
-            _dated("summary", as_of): report.where(is_yesterday).select("day", "summary"),
-            _dated("chart_series", as_of): _chart_series(report, chart),
-        },
-        folder,
-    )
+    datasets = {
+        "summary": report.where(is_yesterday).select("day", "summary"),
+        "chart_series": _chart_series(report, chart),
+    }
+    replace_datasets(datasets, folder, _dated(as_of))
     return report.orderBy("day")
 
 
-def _dated(name: str, as_of: date) -> str:
-    return f"{name}/report_date={as_of}"
+def _dated(as_of: date) -> Edition:
+    return Edition("report_date", str(as_of))
 
 
 def _day_before(as_of: date) -> date:
@@ -207,9 +243,8 @@ def feed_report_reruns(
         "day", F.explode(covered)
     )
     feed = read_feed(spark, data_dir, runs.period).withColumn("day", event_date())
-    reports = metrics_as_seen(
-        feed, readings, "day", views(), likes(), users="dau", max_readings=runs.count * days
-    ).select("report_date", "day", "run_id", "dau", "views", "likes", ctr())
+    seen = metrics_as_seen(feed, runs, readings, "day", views(), likes(), users="dau")
+    reports = seen.select("report_date", "day", "run_id", "dau", "views", "likes", ctr())
 
     folder = f"{output_folder(spark, output_dir)}/feed_report_archive"
     archive = DatedTable(spark, folder, "report_date", small=True)

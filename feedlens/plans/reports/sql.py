@@ -158,3 +158,42 @@ SELECT *, (likes + 5 * day_ctr) / (views + 5) AS metric
 FROM (SELECT event_date, user_id, likes, views,
              sum(likes) OVER same_day / nullif(sum(views) OVER same_day, 0) AS day_ctr
       FROM feed_days WINDOW same_day AS (PARTITION BY event_date))"""
+
+PERIOD_SUMMARY_SQL = rf"""
+WITH {_BOTH_DAYS},
+figures AS (
+    SELECT DATE '2023-03-17' AS report_date, DATE '2023-03-09' AS first_day,
+           DATE '2023-03-16' AS last_day, count(DISTINCT user_id) AS users, count(*) AS user_days,
+           count(*) / 8 AS mean_dau, coalesce(sum(views), 0)::BIGINT AS views,
+           coalesce(sum(likes), 0)::BIGINT AS likes,
+           coalesce(sum(messages_sent), 0)::BIGINT AS messages_sent
+    FROM report_days)
+SELECT *, likes / nullif(views, 0) AS ctr,
+       printf(e'Feed and messenger from %s to %s\nUsers: %d\nMean DAU: %.2f\n',
+              first_day::TEXT, last_day::TEXT, users, mean_dau)
+       || printf(e'Views: %d\nLikes: %d\nCTR: %s\nMessages: %d', views, likes,
+                 coalesce(printf('%.2f%%', 100 * ctr), 'n/a'), messages_sent) AS summary
+FROM figures"""
+
+USER_DAY_SENT_SQL = """
+SELECT time::DATE AS event_date, user_id, gender, age, os,
+       count(*) AS messages_sent, count(DISTINCT receiver_id) AS users_sent
+FROM message_actions GROUP BY ALL"""
+
+VISITS_SQL = f"""
+WITH own_events AS (
+    SELECT user_id, time, action, 'feed' AS service FROM feed_actions WHERE user_id IS NOT NULL
+    UNION ALL SELECT user_id, time, NULL, 'messenger' FROM message_actions),
+marked AS (
+    SELECT *, time >= lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTES
+                AS begins,
+           if(count(DISTINCT service) OVER (PARTITION BY user_id, time) = 2, 'both', service)
+                AS services
+    FROM own_events)
+SELECT user_id, min(time) AS first_time, max(time) AS last_time,
+       count(*) FILTER (service = 'feed') AS feed_events, {VIEWS} AS views, {LIKES} AS likes,
+       count(*) FILTER (service = 'messenger') AS messages_sent,
+       arg_min(services, time) AS first_service, arg_max(services, time) AS last_service
+FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY user_id ORDER BY time) AS visit
+      FROM marked)
+GROUP BY user_id, visit"""

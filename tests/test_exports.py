@@ -8,8 +8,9 @@ from datetime import date, datetime
 import pytest
 
 from feedlens.plans.ingestion.exports import feed_export_load, message_export_load
+from feedlens.plans.raw_reports import raw_exports_to_reports
 from feedlens.sources.exports import parse_feed_lines, parse_message_batches
-from feedlens.sources.schemas import FEED_EXPORT_LINES, MESSAGE_EXPORT_BATCHES
+from feedlens.sources.schemas import FEED_EXPORT_LINES, MESSAGE_EXPORT_BATCHES, SchemaError
 from tests.builders import at, data_files
 
 GOOD_FIELDS = {
@@ -125,7 +126,7 @@ def test_message_fields_are_found_by_the_header_and_lines_keep_their_numbers(spa
 
 
 def test_feed_files_are_split_quarantined_and_never_loaded_twice(spark, deliver, out):
-    events, quarantine = f"{out}/feed_exports/events", f"{out}/feed_exports/quarantine"
+    events, quarantine = f"{out}/events/feed_actions.parquet", f"{out}/quarantine/feed_actions"
     other_day = line(time="2023-03-02 00:00:00")
     first = [(1, "a", line()), (2, "a", line()), (3, "a", "cut\r"), (4, "a", other_day)]
     feed_export_load(spark, deliver(lines=[(0, "a", "\t".join(GOOD_FIELDS)), *first]), out)
@@ -148,12 +149,30 @@ def test_a_message_batch_that_is_delivered_again_adds_no_rows(spark, deliver, ou
     for delivery in (batches, [*batches, (4, body)]):
         message_export_load(spark, deliver(batches=delivery), out)
 
-    events = spark.read.parquet(f"{out}/message_exports/events")
+    events = spark.read.parquet(f"{out}/events/message_actions.parquet")
     assert sorted(events.select("batch_id", "line_no").collect()) == [(1, 2), (4, 2)]
-    quarantine = spark.read.parquet(f"{out}/message_exports/quarantine").drop("raw_line")
+    quarantine = spark.read.parquet(f"{out}/quarantine/message_actions").drop("raw_line")
     assert sorted(quarantine.collect()) == [
         (1, 3, "bad_value"),
         (2, 0, "null_body"),
         (3, 2, "bad_header"),
         (4, 3, "bad_value"),
     ]
+
+
+def test_loaded_exports_feed_the_reports_unless_a_stored_file_is_faulty(spark, deliver, out):
+    body = "user_id\treciever_id\ttime\n5000000001\t2\t2023-03-16 10:00:00"
+    data_dir = deliver(lines=[(1, "a", line(time="2023-03-16 09:00:00"))], batches=[(1, body)])
+    for _ in range(2):
+        assert sorted(raw_exports_to_reports(spark, data_dir, out).collect()) == [
+            ("app", date(2023, 3, 16), 1, 1, 0, 0.0, 1),
+            ("feed", date(2023, 3, 16), 1, 1, 0, 0.0, None),
+        ]
+    published = data_files(f"{out}/feed_report") | data_files(f"{out}/app_report")
+
+    messages = f"{out}/events/message_actions.parquet"
+    faulty = spark.read.parquet(messages).drop("receiver_id", "event_date")
+    faulty.write.parquet(f"{messages}/event_date=2024-01-01")
+    with pytest.raises(SchemaError, match="receiver_id is missing"):
+        raw_exports_to_reports(spark, data_dir, out)
+    assert set() < published < data_files(out)

@@ -5,19 +5,20 @@ import math
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from feedlens.operators.formulas import python_formula
+from feedlens.operators.formulas import pandas_formula, python_formula
 from feedlens.plans.dashboards.feed import dashboard_feed, dashboard_today
 from feedlens.plans.dashboards.services import dashboard_services
 from feedlens.plans.experiments.planned import experiment_user_metrics
 from feedlens.plans.reports import activity, daily, rankings
-from tests.builders import data_files, feed_event, message, run, unit_events
+from tests.builders import at, data_files, feed_event, message, run, unit_events
 from tests.compare import assert_same_rows
 
 
 def read_csv(folder: str) -> list[dict]:
-    [file] = Path(folder).glob("*.csv")
+    [file] = Path(folder).rglob("*.csv")
     return list(csv.DictReader(file.read_text().splitlines()))
 
 
@@ -135,8 +136,9 @@ def test_mean_ctr_weighs_days_equally_and_pooled_ctr_weighs_views(spark, deliver
         "ceil(likes - day_ctr * views)",
         lambda likes, views, day_ctr: likes - day_ctr * views,
         python_formula(lambda likes, views, day_ctr: math.ceil(likes - day_ctr * views)),
+        pandas_formula(lambda likes, views, day_ctr: np.ceil(likes - day_ctr * views)),
     ],
-    ids=["sql", "columns", "python"],
+    ids=["sql", "columns", "python", "pandas"],
 )
 def test_any_kind_of_formula_can_define_a_metric(spark, deliver, formula):
     feed = [
@@ -146,3 +148,32 @@ def test_any_kind_of_formula_can_define_a_metric(spark, deliver, formula):
     ]
     rows = activity.custom_user_metric(spark, deliver(feed=feed), formula=formula).collect()
     assert {row.user_id: row.metric for row in rows} == {1: 1.0, 2: -1.0, 3: None}
+
+
+def test_the_period_summary_counts_a_user_once_and_keeps_other_dates(spark, deliver, out):
+    days = ("03-14", "03-16")
+    feed = [event for day in days for event in unit_events(day, user=1, arm=1, likes=1, views=3)]
+    data_dir = deliver(feed=[*feed, feed_event("03-16", user=2)], messages=map(message, days))
+    for as_of in (date(2023, 3, 15), date(2023, 3, 17), date(2023, 3, 17)):
+        daily.app_period_summary(spark, data_dir, out, as_of=as_of)
+    stored = spark.read.parquet(f"{out}/app_report/period_summary").orderBy("report_date")
+    earlier, later = (row.summary.splitlines() for row in stored.collect())
+    assert earlier[0] == "Feed and messenger from 2023-03-07 to 2023-03-14"
+    assert later[1:] == [
+        "Users: 1",
+        "Mean DAU: 0.25",
+        "Views: 6",
+        "Likes: 2",
+        "CTR: 33.33%",
+        "Messages: 2",
+    ]
+
+
+def test_a_visit_ends_at_exactly_the_gap_and_not_at_midnight(spark, deliver):
+    feed = [feed_event(time) for time in ("03-01 23:55", "03-02 00:01:59.999999", "03-02 00:09")]
+    messages = [message("03-01 23:55"), message("03-02 00:08:59.999999")]
+    found = activity.app_visits(spark, deliver(feed=feed, messages=messages), gap_minutes=7)
+    assert sorted(found.collect()) == [
+        (1, at("03-01 23:55"), at("03-02 00:01:59.999999"), 2, 2, 0, 1, "both", "feed"),
+        (1, at("03-02 00:08:59.999999"), at("03-02 00:09"), 1, 1, 0, 1, "messenger", "feed"),
+    ]
