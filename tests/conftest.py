@@ -6,13 +6,13 @@ from feedlens.session import build_session
 from tests.builders import TABLES, add_rows
 from tests.odd_tables import odd_tables
 
-pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
+pytest.register_assert_rewrite("tests.compare", "tests.brute_force", "tests.plans")
 
 JAVA_OPTIONS = "-Duser.timezone=UTC -XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "feedlens tests",
         {
@@ -21,6 +21,7 @@ def spark():
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # Not UTC on purpose: its clocks change on 2023-03-12, and no result may notice.
             "spark.sql.session.timeZone": "America/New_York",

@@ -11,6 +11,7 @@ from feedlens.session import run_together
 from tests.builders import add_rows
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_tables
+from tests.plans import only_scalable_plans
 from tests.test_exact_results import STATEMENTS
 
 
@@ -23,6 +24,9 @@ def with_few_draws(job):
 
 
 SEEDED = [name for name, job in JOBS.items() if takes(job, "seed") and job not in STATEMENTS]
+NEITHER_EXACT_NOR_SEEDED = [
+    name for name, job in JOBS.items() if job not in STATEMENTS and name not in SEEDED
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,13 +43,19 @@ def reordered_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", SEEDED)
 def test_a_seed_fixes_the_rows_however_the_input_is_split(spark, odd_dir, reordered_dir, name):
     job = with_few_draws(JOBS[name])
-    first, second = run_together(
-        spark, lambda: job(spark, odd_dir).collect(), lambda: job(spark, reordered_dir).collect()
-    )
+    runs = [lambda path=path: job(spark, path).collect() for path in (odd_dir, reordered_dir)]
+    with only_scalable_plans(spark):
+        first, second = run_together(spark, *runs)
     assert first
     assert_same_rows(first, second)
 
 
+@pytest.mark.parametrize("name", NEITHER_EXACT_NOR_SEEDED)
+def test_the_remaining_jobs_run_only_scalable_plans(spark, odd_dir, name):
+    with only_scalable_plans(spark):
+        JOBS[name](spark, odd_dir).collect()
+
+
 @pytest.mark.parametrize("name", ["anomaly_backtest", "arm_resample", "poisson_bootstrap"])
 def test_another_seed_gives_other_draws(spark, odd_dir, name):
     first, second = (set(JOBS[name](spark, odd_dir, seed=seed).collect()) for seed in (1, 2))

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from feedlens.plans import raw_reports
 from feedlens.plans.dashboards import feed, services
 from feedlens.plans.dashboards import sql as dashboard_sql
 from feedlens.plans.experiments import ab_tests, arms, planned
@@ -18,6 +19,7 @@ from feedlens.session import run_together
 from feedlens.streaming import boards, tables, windows
 from feedlens.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
+from tests.plans import only_scalable_plans
 
 STATEMENTS = {
     exports.feed_export_load: ingestion_sql.PARSED_FEED_EXPORT_SQL,
@@ -27,6 +29,8 @@ STATEMENTS = {
     upkeep.late_bucket_repair: ingestion_sql.REPAIRED_QUARTER_HOURS_SQL,
     daily.feed_daily_report: report_sql.FEED_REPORT_SQL,
     daily.app_daily_report: report_sql.APP_REPORT_SQL,
+    daily.app_period_summary: report_sql.PERIOD_SUMMARY_SQL,
+    raw_reports.raw_exports_to_reports: ingestion_sql.REPORTS_OF_EXPORTS_SQL,
     daily.report_chart_series: report_sql.CHART_SERIES_SQL,
     daily.feed_kpi_changes: report_sql.KPI_CHANGES_SQL,
     daily.feed_report_reruns: report_sql.FEED_REPORT_ARCHIVE_SQL,
@@ -36,6 +40,8 @@ STATEMENTS = {
     rankings.top_posts_backfill: report_sql.DAILY_TOP_POSTS_SQL,
     activity.post_daily_stats: report_sql.POST_DAYS_SQL,
     activity.user_day_feed: report_sql.USER_DAY_FEED_SQL,
+    activity.user_day_sent: report_sql.USER_DAY_SENT_SQL,
+    activity.app_visits: report_sql.VISITS_SQL,
     activity.user_day_messages: report_sql.USER_DAY_MESSAGES_SQL,
     activity.app_user_days: report_sql.APP_USER_DAYS_SQL,
     activity.user_period_totals: report_sql.USER_TOTALS_SQL,
@@ -88,4 +94,5 @@ def test_job_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, job):
     def check(data_dir: str) -> None:
         assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
-    run_together(spark, *(partial(check, folder) for folder in (sample_dir, odd_dir, empty_dir)))
+    with only_scalable_plans(spark):
+        run_together(spark, *(partial(check, path) for path in (sample_dir, odd_dir, empty_dir)))

@@ -1,7 +1,7 @@
 """What keeps the jobs working at scale: their plans, their joins, and where they checkpoint."""
 
-import inspect
 import re
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -15,13 +15,10 @@ from feedlens.plans.experiments.sql import CUMULATIVE_TESTS_SQL
 from feedlens.plans.reports.sql import FEED_REPORT_ARCHIVE_SQL
 from feedlens.sources.schemas import FEED
 from feedlens.sources.tables import read_feed
+from tests.builders import at, feed_event, message, run
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import lose_executor_data
 
-UNPUBLISHED = [
-    name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters
-]
-
 
 @pytest.fixture
 def plan_of(spark, capsys):
@@ -34,12 +31,18 @@ def plan_of(spark, capsys):
     return explained
 
 
-@pytest.mark.parametrize("name", UNPUBLISHED)
-def test_no_plan_pairs_all_rows_or_calls_python_per_row(spark, odd_dir, monkeypatch, plan_of, name):
-    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df: df)
-    plan = plan_of(JOBS[name](spark, odd_dir))
-    assert "FileScan parquet" in plan
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+def test_a_year_of_checks_shuffles_no_raw_events(spark, deliver, plan_of):
+    slots = [at("03-01") + timedelta(minutes=15 * number) for number in range(365 * 96)]
+    runs = [run(number, "alert_check", slot) for number, slot in enumerate(slots)]
+    data_dir = deliver(feed=[feed_event("03-02")], messages=[message("03-02")], runs=runs)
+    plan = plan_of(JOBS["late_data_alerts"](spark, data_dir))
+    assert re.findall(r"(\w+Join) \[(\w+)", plan) == [("BroadcastHashJoin", "hour_end")]
+
+
+def test_events_are_never_shuffled_by_their_arm_alone(spark, odd_dir, monkeypatch, plan_of):
+    monkeypatch.setattr(frames, "BROADCAST_ROW_LIMIT", 0)
+    plan = plan_of(JOBS["split_balance_check"](spark, odd_dir))
+    assert set(re.findall(r"hashpartitioning\(exp_group#\d+, (\w+)", plan)) == {"salt"}
 
 
 def test_dates_arms_and_columns_are_pushed_down_to_the_scan(spark, odd_dir, plan_of):
