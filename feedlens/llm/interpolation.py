@@ -38,7 +38,7 @@ _TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class Scoring:
-    """The ``scores`` of the documents, and the mixture ``weights`` of each bucket, uniform first."""
+    """The documents' ``scores``, and the mixture ``weights`` of each bucket, uniform first."""
 
     scores: DataFrame
     weights: np.ndarray
@@ -50,23 +50,25 @@ def score_documents(
     order: int = 3,
     deleted_share: float = 0.1,
     chunk_tokens: int = 800_000,
+    waves: int = 2,
 ) -> Scoring:
     """Learn a model from the rows of ``docs`` for which ``is_training`` holds, and score all rows.
 
     The scores have ``doc_id``, ``n_tokens`` (words and an end mark), ``n_known`` (those seen in
     training), ``train_tokens``, the model's log10 probability as ``score``, and for comparison that
     of an add-half unigram model as ``base_score``. Scoring uses the counts of all training text, so
-    it flatters the documents in it. ``chunk_tokens`` sizes a task's memory.
+    it flatters the documents in it. ``chunk_tokens`` sizes a task's memory, and more ``waves`` of
+    counting need less disk at a time.
 
     A null or empty text is an end mark alone, a null ``is_training`` is false, and repeated rows
     count again. Equal texts are deleted together, lest they predict each other. Without training
     text every token is unknown, and every score is 0.
     """
-    require_positive(order=order, chunk_tokens=chunk_tokens)
+    require_positive(order=order, chunk_tokens=chunk_tokens, waves=waves)
     require_share(deleted_share=deleted_share)
     is_deleted = F.crc32(utf8("text")) < deleted_share * 2**32
     role = F.when(is_training, F.when(is_deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)
-    counts = NgramCounts(docs, role, order, chunk_tokens)
+    counts = NgramCounts(docs, role, order, chunk_tokens, waves)
     weights = _learn_weights(counts, chunk_tokens)
     training, vocabulary = counts.training, counts.vocabulary
 

@@ -10,6 +10,7 @@ is pruned or broadcast. N-grams are told apart by 63 bits of hash.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 _CHUNK_SCHEMA = (
     "chunk long, role long, doc_ids array<long>, lengths array<long>, words binary, tokens binary"
 )
+_ANSWER_SCHEMA = "shard int, chunk long, training binary, retained binary, new_words long"
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,9 @@ class NgramCounts:
     that reach back before a document are padded with start marks.
     """
 
-    def __init__(self, docs: DataFrame, role: Column, order: int, chunk_tokens: int) -> None:
+    def __init__(
+        self, docs: DataFrame, role: Column, order: int, chunk_tokens: int, waves: int
+    ) -> None:
         spark = docs.sparkSession
         use_small_batches(spark)
         self.order = order
@@ -65,24 +69,35 @@ class NgramCounts:
                 lambda batches: _to_chunks(batches, chunk_tokens), _CHUNK_SCHEMA
             )
         )
-        lengths = self._chunks.select("role", F.explode("lengths").alias("length"))
-        sizes = np.zeros((3, 2), np.int64)
-        for number, *size in lengths.groupBy("role").agg(F.count("*"), F.sum("length")).collect():
-            sizes[number] = size
+        lengths = self._chunks.select("chunk", "role", F.explode("lengths").alias("length"))
+        by_role = lengths.groupBy("role").agg(F.max("chunk"), F.count("*"), F.sum("length"))
+        sizes, self._splits = np.zeros((3, 2), np.int64), 1
+        for number, last_chunk, *size in by_role.collect():
+            sizes[number], self._splits = size, max(self._splits, (last_chunk >> 32) + 1)
         self.retained = Totals(*sizes[RETAINED].tolist())
         self.training = Totals(*(sizes[RETAINED] + sizes[DELETED]).tolist())
 
-        shards = max(shuffle_partitions(spark), math.ceil(sizes[:, 1].sum() / chunk_tokens))
+        needed = max(shuffle_partitions(spark), sizes[:, 1].sum() / chunk_tokens)
+        shards = math.ceil(needed / waves)
+        answers = [self._wave(wave, waves, shards) for wave in range(waves)]
+        self._answers = reduce(DataFrame.union, answers)
+        self.vocabulary = self._answers.agg(F.sum("new_words")).first()[0] or 0
+
+    def _wave(self, wave: int, waves: int, shards: int) -> DataFrame:
+        """The answers for one part of the hashes. Its questions are freed once it is done."""
+        order, width = self.order, 2**64 // (waves * shards) + 1
+        # The highest hash of each shard, after that of the shard before the first.
+        bounds = [min(n * width, 2**64) - 1 for n in range(wave * shards, (wave + 1) * shards + 1)]
         questions = self._chunks.mapInArrow(
-            lambda batches: _ask(batches, order, shards),
-            "shard long, chunk long, role long, grams binary, counts binary",
+            lambda batches: _ask(batches, order, bounds),
+            "shard int, chunk long, role long, grams binary, counts binary",
         )
-        self._answers = settle(
-            questions.groupBy("shard").applyInArrow(
-                _answer, "shard long, chunk long, training binary, retained binary, words long"
-            )
+        answers = (
+            questions.repartitionById(shards, "shard")
+            .groupBy("shard")
+            .applyInArrow(_answer, _ANSWER_SCHEMA)
         )
-        self.vocabulary = self._answers.agg(F.sum("words")).first()[0] or 0
+        return settle(answers.withColumn("shard", F.col("shard") + wave * shards))
 
     def map_all(self, compute: Callable[[CountedChunk], pa.Table], schema: str) -> DataFrame:
         """Apply ``compute`` to every chunk, with the counts of all training text."""
@@ -95,16 +110,24 @@ class NgramCounts:
     def _map(self, chunks: DataFrame, source: str, compute: Callable, schema: str) -> DataFrame:
         order = self.order
 
-        def with_counts(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-            lengths, grams = _grams(chunk, 0, order)
-            answered = [unpack(blob.as_py()) for blob in answers.sort_by("shard")[source]]
+        def with_counts(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("shard")
+            lengths, grams = _grams(rows, 0, order)
+            answered = [unpack(blob.as_py()) for blob in rows[source][1:]]
             _, places = np.unique(grams, return_inverse=True)
             counts = np.concatenate(answered).view(np.int64)[places].reshape(grams.shape)
-            return compute(CountedChunk(chunk["doc_ids"][0].values, lengths, counts))
+            return compute(CountedChunk(rows["doc_ids"][0].values, lengths, counts))
 
+        # Chunks differ in size, but going back to the splits that they came from evens tasks out.
         answers = self._answers.select("chunk", "shard", source).dropna()
-        together = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-        return together.applyInArrow(with_counts, schema)
+        return (
+            chunks.withColumn("shard", F.lit(-1))
+            .unionByName(answers, allowMissingColumns=True)
+            .withColumn("split", F.shiftright("chunk", 32).cast("int"))
+            .repartitionById(self._splits, "split")
+            .groupBy("split", "chunk")
+            .applyInArrow(with_counts, schema)
+        )
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -170,7 +193,9 @@ def _gather(batches: Iterator[pa.RecordBatch], chunk_tokens: int) -> Iterator[tu
     yield from waiting.items()
 
 
-def _grams(chunks: pa.RecordBatch | pa.Table, row: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _grams(
+    chunks: pa.RecordBatch | pa.Table, row: int, order: int
+) -> tuple[np.ndarray, np.ndarray]:
     """A chunk's document lengths, and its n-gram hashes by order. Only unigrams' hashes are odd."""
     lengths = chunks["lengths"][row].values.to_numpy()
     tokens = _unpack_sorted(chunks["words"][row].as_py())[unpack(chunks["tokens"][row].as_py())]
@@ -183,28 +208,31 @@ def _grams(chunks: pa.RecordBatch | pa.Table, row: int, order: int) -> tuple[np.
     return lengths, grams
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Cut each chunk's sorted, distinct n-grams into a row per shard."""
-    lowest_hashes = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+def _ask(
+    batches: Iterator[pa.RecordBatch], order: int, bounds: list[int]
+) -> Iterator[pa.RecordBatch]:
+    """Cut each chunk's sorted, distinct n-grams within the ``bounds`` into a row per shard."""
     for batch in batches:
         for row in range(len(batch)):
-            grams, counts = np.unique(_grams(batch, row, order)[1], return_counts=True)
-            cuts = np.append(np.searchsorted(grams, lowest_hashes), len(grams))
+            _, grams = _grams(batch, row, order)
+            grams = grams[(grams > bounds[0]) & (grams <= bounds[-1])]
+            grams, counts = np.unique(grams, return_counts=True)
+            cuts = np.append(0, np.searchsorted(grams, np.array(bounds[1:], np.uint64), "right"))
             asked = np.flatnonzero(np.diff(cuts))
             parts = [slice(cuts[shard], cuts[shard + 1]) for shard in asked]
             yield pa.record_batch(
                 {
-                    "shard": asked,
+                    "shard": asked.astype(np.int32),
                     "chunk": pa.repeat(batch["chunk"][row], len(asked)),
                     "role": pa.repeat(batch["role"][row], len(asked)),
-                    "grams": [_pack_sorted(grams[part]) for part in parts],
-                    "counts": [pack(counts[part]) for part in parts],
+                    "grams": pa.array([_pack_sorted(grams[part]) for part in parts], pa.binary()),
+                    "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
                 }
             )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """Total one shard's counts. Its first answer also says how many training ``words`` it owns."""
+    """Total one shard's counts. Its first answer also says how many training words it owns."""
     counts = [unpack(blob.as_py()).view(np.int64) for blob in questions["counts"]]
     grams, places = np.unique(
         np.concatenate([_unpack_sorted(blob.as_py()) for blob in questions["grams"]]),
@@ -228,6 +256,6 @@ def _answer(questions: pa.Table) -> pa.Table:
             "chunk": questions["chunk"],
             "training": [pack(training[where]) for where in asked],
             "retained": pa.array(retained, pa.binary()),
-            "words": words,
+            "new_words": words,
         }
     )
