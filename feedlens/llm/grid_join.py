@@ -7,7 +7,7 @@ shortens distances, so then no link can be lost. Spark joins run this recursion
 tasks carry it on inside each pair of blocks.
 
 The result is exact. How much is skipped depends on the data: vectors that spread evenly over many
-axes fall into adjacent cells on all of them, and then the work grows with the square of their number.
+axes fall into adjacent cells on all of them, and then the work grows quadratically.
 """
 
 import math
@@ -37,8 +37,8 @@ def near_duplicate_vectors(
     """Link every two rows whose ``embedding`` has a cosine of ``min_cosine`` or more.
 
     Each row gives its ``vec_id``, the ``n_links`` to other rows, the smallest id it can reach as
-    ``component_id``, and whether it is ``kept`` for having that id. The grid uses ``axes`` principal
-    axes and a task holds two blocks of ``block_size`` vectors; neither affects the result.
+    ``component_id``, and whether it is ``kept`` for having that id. The number of the grid's
+    ``axes`` and the ``block_size`` of a task's two blocks do not affect the result.
 
     Equal vectors, repeated rows among them, are joined once and link with each other. A row links
     with nothing if its id is null, or its vector is null, empty or zero or has a null or non-finite
@@ -219,14 +219,13 @@ def _join_blocks(batch: pa.RecordBatch, row: int, grid: _Grid) -> pa.RecordBatch
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
             unite(roots, i, j)
-    found = links > 0
-    return pa.record_batch({"node": nodes[found], "root": nodes[roots[found]], "links": links[found]})
+    return pa.record_batch({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
 def close_intervals(
     points: np.ndarray, first: slice, second: slice, epsilon: float
 ) -> Iterator[tuple[slice, slice]]:
-    """Short intervals that cover every point of ``first`` with each later, close one of ``second``."""
+    """Short intervals that pair each point of ``first`` with later, close ones of ``second``."""
     a, b = points[first], points[second]
     gaps = np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0))
     if first.start >= second.stop or np.linalg.norm(gaps[gaps > 0]) > epsilon:

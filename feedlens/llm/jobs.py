@@ -119,7 +119,9 @@ def tokenized(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests by which both can be audited."""
     docs = read_table(spark, data_dir, "documents")
     return tokenized(docs, read_vocabulary(tokenizer_dir)).drop("packed_ids")

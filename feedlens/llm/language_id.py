@@ -104,7 +104,7 @@ def train_text_model(docs: DataFrame) -> TextModel:
 
 
 def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.0) -> DataFrame:
-    """Give each row of ``page_id``, ``url`` and ``html`` its ``lang`` and that one's ``probability``.
+    """Give each row of ``page_id``, ``url`` and ``html`` a ``lang`` and its ``probability``.
 
     Beside them stand the ``host``, the ``declared_lang`` and the ``text_lang`` that the text alone
     suggests. Each level of the prior counts as ``smoothing`` pages at the level below, and a page
@@ -135,8 +135,8 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     country = _number_of(F.try_element_at(countries, page_parts.suffix("host")), model)
     levels = ["suffix_votes", "domain_votes", "host_votes"]
     posterior = _fusion(by_declared, smoothing)("by_text", declared, country, *levels)
-    fused = evidence.join(_site_votes(tallies, width), "host", "left").withColumn("fused", posterior)
-    return fused.select(
+    located = evidence.join(_site_votes(tallies, width), "host", "left")
+    return located.withColumn("fused", posterior).select(
         "page_id",
         _likeliest("fused", model).alias("lang"),
         F.array_max("fused").alias("probability"),

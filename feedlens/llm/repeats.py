@@ -73,7 +73,7 @@ def settle_ties(
     """Find the repeats among the ``suffixes`` that `SuffixIndex.add` returned.
 
     ``docs`` must hold the documents of earlier batches too. Each comes back as the struct ``doc``,
-    with the ``start`` and ``end`` of every maximal run of ``removed`` bytes, and the ``kept`` bytes.
+    with the ``start`` and ``end`` of every maximal run of ``removed`` bytes, and those ``kept``.
     A run can begin or end inside a character, unless it is widened to ``whole_characters``.
     """
     margin = min(_MAX_MARGIN, min_length // 2)
@@ -134,7 +134,7 @@ def _blocks(batch: pa.RecordBatch, min_length: int, margin: int) -> pa.RecordBat
     owners, offsets, firsts, lasts = _fields(batch["suffixes"])
     nearest, farthest = ((offsets - starts) // (margin + 1) for starts in (lasts, firsts))
     counts = farthest - nearest + 1
-    owners, offsets, firsts, lasts = (np.repeat(a, counts) for a in (owners, offsets, firsts, lasts))
+    owners, offsets, firsts, lasts = np.repeat([owners, offsets, firsts, lasts], counts, axis=1)
     starts = offsets - ranges(nearest, counts) * (margin + 1) - margin
     firsts, lasts = np.maximum(firsts - starts, 0), np.minimum(lasts - starts, margin)
 

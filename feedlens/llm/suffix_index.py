@@ -142,7 +142,7 @@ class SuffixIndex:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows shards only of named tables. They are external, so their files outlive them."""
+        """Spark knows shards only of named tables. Dropping these leaves their files."""
         name = f"suffixes_{uuid.uuid4().hex}"
         try:
             yield name
@@ -174,7 +174,8 @@ def _merge_scan(new: DataFrame, old: DataFrame) -> DataFrame:
         array.where("leads AND salt = 0").select(*_KEY, F.struct(*SUFFIX).alias(name))
         for array, name in ((new, "new"), (old, "old"))
     )
-    return new.join(old.hint("merge"), _KEY).select("prefix", F.array("new", "old").alias("suffixes"))
+    suffixes = F.array("new", "old").alias("suffixes")
+    return new.join(old.hint("merge"), _KEY).select("prefix", suffixes)
 
 
 def _sorted_suffixes(

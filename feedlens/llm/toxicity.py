@@ -5,7 +5,7 @@ the loss on unlabelled text less that share of the loss on toxic text. A model t
 examples drives this estimate below zero; non-negative positive-unlabelled learning (Kiryo and
 others, 2017) steps back whenever that happens.
 
-The model has a weight for each cue: a word or word stem that the confirmed texts use much more often
+The model has a weight for each cue: a word or stem that the confirmed texts use much more often
 than the corpus does. A text's margin is a soft maximum of its cues' weights. One clear insult is
 thus enough, padding cannot hide it, and a long harmless text cannot add weak cues up to a verdict.
 """

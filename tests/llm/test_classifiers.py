@@ -106,7 +106,8 @@ def test_the_risk_on_clean_text_is_not_driven_below_zero():
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]], ids=["empty", "unlabelled"])
 def test_models_without_examples_are_defined(spark, rows):
     docs, labels = documents(spark, rows), labels_of(spark, [])
-    quality, toxicity = train_quality_model(docs, labels, rounds=1), train_toxicity_model(docs, labels)
+    quality = train_quality_model(docs, labels, rounds=1)
+    toxicity = train_toxicity_model(docs, labels)
     assert scores(spark, quality, ["anything"]) == [0.5]
     assert scores(spark, toxicity, ["anything"]) == [0]
     assert scores(spark, quality, []) == scores(spark, toxicity, []) == []

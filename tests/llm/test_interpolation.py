@@ -22,7 +22,7 @@ class PlainModel:
     """N-gram counts in dictionaries."""
 
     def __init__(self, texts, order: int) -> None:
-        every = [gram[skip:] for text in texts for gram in grams(text, order) for skip in range(order)]
+        every = [gram[n:] for text in texts for gram in grams(text, order) for n in range(order)]
         self.counts, self.contexts = Counter(every), Counter(gram[:-1] for gram in every)
         self.words = [gram[0] for gram in self.counts if len(gram) == 1]
 

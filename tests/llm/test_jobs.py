@@ -29,7 +29,8 @@ def test_classifiers_find_both_kinds_of_held_out_documents(spark, job, label, le
 
 
 def test_embedding_groups_match_their_sql(spark, sample_dir):
-    assert_matches_sql(jobs.embedding_groups(spark, sample_dir), sql.EMBEDDING_GROUPS_SQL, sample_dir)
+    groups = jobs.embedding_groups(spark, sample_dir)
+    assert_matches_sql(groups, sql.EMBEDDING_GROUPS_SQL, sample_dir)
 
 
 def test_source_sizes_match_their_sql(spark, sample_dir):

@@ -58,7 +58,8 @@ def test_odd_rows_are_mixed_unchanged_and_alike_in_any_layout(spark):
         row for row in rows for _ in range(wanted[row[2]])
     )
     short = docs.where("length(text) < 5000")
-    one, other = (mixing.mix_sources(d, weigh, 0.3).collect() for d in (short, short.repartition(5)))
+    layouts = short, short.repartition(5)
+    one, other = (mixing.mix_sources(layout, weigh, 0.3).collect() for layout in layouts)
     assert one and Counter(one) == Counter(other)
 
 

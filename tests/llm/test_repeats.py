@@ -87,8 +87,8 @@ def test_levels_merge_like_a_binary_counter_and_outlive_the_session_object(spark
         ties = index.add(documents(spark, rows[start:end]), batches)
         shapes.append([level.batches for level in index.levels])
     assert shapes == [[2], [2, 1], [4]]
-    newest = [row for row in outcomes(settle_ties(documents(spark, rows), ties, 60)) if row[0] >= 40]
-    assert sorted(newest) == by_counting(rows, 60)[40:]
+    found = outcomes(settle_ties(documents(spark, rows), ties, 60))
+    assert sorted(found)[40:] == by_counting(rows, 60)[40:]
     with pytest.raises(ValueError, match="another min_length"):
         SuffixIndex(spark, out, min_length=400)
 

@@ -70,7 +70,7 @@ def test_components_are_joined_across_tasks(spark):
     path = random.Random(0).sample(range(300), 300)
     links = [*zip(path[:39], path[1:40]), *((path[40], leaf) for leaf in path[40:])]
     table = spark.createDataFrame(links, "node long, root long").repartition(4)
-    expected = {(node, root) for node, root in smallest_reachable(path, links).items() if node != root}
+    expected = [pair for pair in smallest_reachable(path, links).items() if pair[0] != pair[1]]
     assert sorted(connected_components(table, links_per_task=80).collect()) == sorted(expected)
 
 

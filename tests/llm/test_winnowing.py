@@ -67,7 +67,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_found_where_it_is(spark):
 
 def test_resemblance_follows_the_share_of_common_text(spark):
     half = prose(1, 2000)
-    rows = [(half + prose(2, 2000), other) for other in (half + prose(3, 2000), prose(4, 900), None)]
+    others = half + prose(3, 2000), prose(4, 900), None
+    rows = [(half + prose(2, 2000), other) for other in others]
     pairs = spark.createDataFrame(rows, "a string, b string")
     found = [value for (value,) in pairs.select(resemblance(winnow("a"), winnow("b"))).collect()]
     assert found == pytest.approx([1 / 3, 0, 0], abs=0.03)
