@@ -6,7 +6,6 @@ that the stage before kept, and the data folder. All but the last return documen
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens import files
 from feedlens.checkpoints import output_folder
