@@ -76,6 +76,28 @@ def settle_ties(
     with the ``start`` and ``end`` of every maximal run of ``removed`` bytes, and those ``kept``.
     A run can begin or end inside a character, unless it is widened to ``whole_characters``.
     """
+    suffixes = settle(suffixes)
+    periodic = suffixes.where("periodic > 0").selectExpr(*_DOCUMENT, "offset", "offset + periodic")
+    spans = (
+        _repeated_spans(docs, suffixes, min_length)
+        .union(periodic)
+        .groupBy(_DOCUMENT)
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    )
+
+    @F.arrow_udf("struct<removed: array<struct<start: int, end: int>>, kept: binary>")
+    def cut(column: pa.Array, spans_of_texts: pa.Array) -> pa.Array:
+        return _cut(Texts.of(column), spans_of_texts, whole_characters)
+
+    rows = docs.select(*document_key(), F.struct("*").alias("doc"))
+    joined = rows.join(spans.hint("merge"), _DOCUMENT, "left")
+    # The mark keeps Spark from running the function once more for a filter on its result.
+    outcome = cut.asNondeterministic()(utf8("doc.text"), "spans")
+    return joined.select("doc", outcome.alias("outcome")).select("doc", "outcome.*")
+
+
+def _repeated_spans(docs: DataFrame, suffixes: DataFrame, min_length: int) -> DataFrame:
+    """Spans from ``start`` to ``end``, which may overlap, of the suffixes' repeated strings."""
     margin = min(_MAX_MARGIN, min_length // 2)
     texts = docs.select(*document_key(), utf8("text").alias("text"))
     wanted = suffixes.groupBy(_DOCUMENT).agg(
@@ -101,22 +123,7 @@ def settle_ties(
         .where("batches > 1")
         .drop("batches")
     )
-    spans = (
-        found.where("string IS NULL")
-        .union(across_batches)
-        .groupBy(_DOCUMENT)
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
-
-    @F.arrow_udf("struct<removed: array<struct<start: int, end: int>>, kept: binary>")
-    def cut(column: pa.Array, spans_of_texts: pa.Array) -> pa.Array:
-        return _cut(Texts.of(column), spans_of_texts, whole_characters)
-
-    rows = docs.select(*document_key(), F.struct("*").alias("doc"))
-    joined = rows.join(spans.hint("merge"), _DOCUMENT, "left")
-    # The mark keeps Spark from running the function once more for a filter on its result.
-    outcome = cut.asNondeterministic()(utf8("doc.text"), "spans")
-    return joined.select("doc", outcome.alias("outcome")).select("doc", "outcome.*")
+    return found.where("string IS NULL").union(across_batches).drop("string")
 
 
 def _fields(lists: pa.Array) -> tuple[np.ndarray, ...]:

@@ -30,16 +30,17 @@ from feedlens import files
 from feedlens.arguments import require_positive
 from feedlens.llm.arrays import Texts, rows_as_strings, rows_to_binary, scramble, starts_run
 from feedlens.llm.execution import releasing_shuffles, shuffle_partitions, use_small_batches, utf8
-from feedlens.llm.winnowing import window_minima
+from feedlens.llm.winnowing import Minima, window_minima
 from feedlens.operators.frames import literal_rows
 
-# A suffix stands for the strings of min_length bytes that start from `first` to `last`.
-SUFFIX = ["doc_id", "checksum", "offset", "first", "last"]
+# A suffix stands for the strings of min_length bytes that start from `first` to `last`. If it opens
+# a long stretch that repeats itself, `periodic` is the length of that.
+SUFFIX = ["doc_id", "checksum", "offset", "first", "last", "periodic"]
 
 _KEY = ["prefix", "salt"]
 _ENTRY_SCHEMA = (
     "prefix binary, salt int, doc_id long, checksum int, offset int, first int, last int,"
-    " tied boolean"
+    " periodic int, tied boolean"
 )
 
 
@@ -192,7 +193,8 @@ def _sorted_suffixes(
         if not len(picked.positions):
             continue
         prefixes = sliding_window_view(texts.data, depth)[picked.positions]
-        order = np.argsort(rows_as_strings(prefixes), kind="stable")
+        periodic, needed = _thin_periodic_stretches(picked, prefixes, min_length)
+        order = needed[np.argsort(rows_as_strings(prefixes[needed]), kind="stable")]
         prefixes, owners = prefixes[order], picked.owners[order]
         leads = starts_run(rows_as_strings(prefixes))
         salts = (scramble(picked.positions[order].astype(np.uint64)) >> 34) + 1
@@ -207,7 +209,27 @@ def _sorted_suffixes(
                 "offset": offset,
                 "first": first,
                 "last": last,
+                "periodic": periodic[order].astype(np.int32),
                 "tied": ~(leads & np.append(leads[1:], True)),
                 "batch": chunk["batch"].take(owners),
             }
         )
+
+
+def _thin_periodic_stretches(
+    picked: Minima, prefixes: np.ndarray, min_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each suffix's ``periodic`` length, and the numbers of the suffixes that are needed.
+
+    In a text like "ha ha ha" winnowing picks a suffix in every period, and equal prefixes overlap
+    by half or more. A long such stretch is repeated throughout, and every string in its middle also
+    occurs at its start, so only the suffixes near its ends are kept.
+    """
+    positions, depth = picked.positions, prefixes.shape[1]
+    opens = starts_run(rows_as_strings(prefixes)) | starts_run(picked.owners)
+    opens[1:] |= 2 * np.diff(positions) > depth
+    stretch = np.cumsum(opens) - 1
+    behind = positions - positions[opens][stretch]
+    ahead = positions[np.roll(opens, -1)][stretch] - positions
+    periodic = np.where(opens & (ahead > 2 * min_length), ahead + depth, 0)
+    return periodic, np.flatnonzero(np.minimum(behind, ahead) <= min_length)

@@ -60,6 +60,8 @@ def test_repeats_of_production_length_equal_a_count_of_every_string(spark, tiny_
         "a" * 400,
         "b" * 401,
         "ab " * 3000,
+        "c" * 2_000_000,
+        *(f"{prose(n, 70)}{'ha ' * n}{prose(n % 2, 40)}" for n in (134, 270, 283, 284, 285, 600)),
         prose(5000, 90) * 2,
         *(f"{prose(i, i % 9)} {prose(6000, 80)} {prose(-i, 3)}" for i in range(7000, 7060)),
     ]
@@ -74,6 +76,7 @@ def test_repeats_of_production_length_equal_a_count_of_every_string(spark, tiny_
 def test_short_repeats_over_two_letters_equal_a_count_of_every_string(spark):
     rng = random.Random(0)
     rows = [(i, "".join(rng.choices("a\x00", k=rng.randrange(120)))) for i in range(150)]
+    rows += [(200 + n, rows[n][1][:20] + "a\x00a"[: n % 3 + 1] * n + "\x00") for n in range(60)]
     found = find_repeats(documents(spark, rows), min_length=17, batches=1)
     assert Counter(outcomes(found)) == Counter(by_counting(rows, 17))
 
