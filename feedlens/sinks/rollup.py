@@ -73,8 +73,9 @@ class Rollup:
         changed = broadcast_if_small(increments.select(keys), sum(sizes.values()))
         if self.counters:
             counts = [F.count_if(F.col("counter") == name).alias(name) for name in self.counters]
-            unseen = self._stage_members(members, list(sizes), step).groupBy(keys).agg(*counts)
-            increments = increments.unionByName(unseen, allowMissingColumns=True)
+            unseen = self._stage_members(members, changed, list(sizes), step)
+            added = unseen.groupBy(keys).agg(*counts)
+            increments = increments.unionByName(added, allowMissingColumns=True)
         stored = self.read(sizes)
         before = stored.join(changed, keys, "left_semi")
         after = self.fold(before.unionByName(increments, allowMissingColumns=True))
@@ -109,14 +110,17 @@ class Rollup:
     def _staged_members(self) -> Handover:
         return Handover(self.spark, f"{self.path}_staging/members")
 
-    def _stage_members(self, members: DataFrame, dates: list[date], step: int) -> DataFrame:
+    def _stage_members(
+        self, members: DataFrame, changed: DataFrame, dates: list[date], step: int
+    ) -> DataFrame:
         """Stage and return the unseen members. Dates due for compaction are staged whole."""
         columns = self._member_schema.names
         unseen = members.select(columns).distinct()
         if stored_dates := set(dates).intersection(self._members.dates()):
             asked = broadcast_if_small(unseen, members.count())
             stored = self._members.read(self._member_schema, stored_dates)
-            unseen = unseen.join(stored.join(asked, columns, "left_semi"), columns, "left_anti")
+            seen = stored.join(changed, list(self.keys), "semi").join(asked, columns, "semi")
+            unseen = unseen.join(seen, columns, "left_anti")
         crowded = [day for day in stored_dates if self._appends(day) >= MAX_APPENDS]
         rows = unseen.withColumn("is_new", F.lit(True)).unionByName(
             self._members.read(self._member_schema, crowded), allowMissingColumns=True
