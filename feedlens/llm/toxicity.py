@@ -22,13 +22,17 @@ from feedlens.arguments import require_positive
 from feedlens.llm.arrays import Texts, from_lists, run_numbers, to_lists
 from feedlens.llm.execution import map_texts, settle, use_small_batches, utf8
 from feedlens.llm.linear import SparseRows, known_labels, sample_ids, sigmoid
-from feedlens.llm.words import LETTERS_ONLY, Words, hash_spans
+from feedlens.llm.words import LETTERS_ONLY, Words, extend_grams, hash_spans
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# A cue occurs in so many confirmed texts, with at least this log-likelihood ratio against chance,
-# and multiplies the odds that a text is toxic by at least this factor.
-_MIN_CONFIRMED, _MIN_EVIDENCE, _MIN_ODDS_RATIO = 3, 8.0, 3.0
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.05, 1e-5
+# A cue occurs in so many unrelated confirmed texts, with at least this log-likelihood ratio against
+# chance, and multiplies the odds that a text is toxic by at least this factor.
+_MIN_CONFIRMED, _MIN_EVIDENCE, _MIN_ODDS_RATIO = 3, 6.0, 3.0
+# The log odds against any one word being a real cue, which its evidence has to overcome.
+_DOUBT = 11.0
+# How firmly a cue's margin is held to where it started, in units of the loss on one text.
+_STIFFNESS = 0.1
+_STEPS, _LEARNING_RATE = 400, 0.05
 # The soft maximum is the norm of this order.
 _POOLING = 8
 
@@ -79,10 +83,10 @@ def train_toxicity_model(
         prior = known.agg(F.expr("(count_if(label = 1) + 0.5D) / (count(*) + 2)")).first()[0]
 
     def sample(ids: DataFrame) -> DataFrame:
-        chosen = sample_ids(ids.select("doc_id"), max_examples, seed)
+        chosen = sample_ids(ids.select("doc_id").dropna(), max_examples, seed)
         return texts.join(F.broadcast(chosen), "doc_id", "left_semi")
 
-    confirmed = sample(known.where("label = 1"))
+    confirmed = settle(sample(known.where("label = 1")).hint("rebalance"))
     cues, log_odds_ratios = _select_cues(confirmed, texts, prior, max_cues)
     if not len(cues):
         return ToxicityModel(cues, log_odds_ratios, -np.inf)
@@ -98,12 +102,12 @@ def minimise_pu_risk(
 ) -> tuple[np.ndarray, float]:
     """The weights and intercept that minimise the non-negative risk under the sigmoid loss.
 
-    Each side is its distinct sets of cues, and the share of the side that each has. The search goes
-    from the weights ``start`` with Adam.
+    Each side is its distinct sets of cues, and how many texts have each. The search goes from the
+    weights ``start`` with Adam.
     """
 
-    def loss_as_clean(rows: SparseRows, shares: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = _pooled(rows, model[:-1])
+    def loss_as_clean(rows: SparseRows, counts: np.ndarray) -> tuple[float, np.ndarray]:
+        shares, margins = counts / counts.sum(), _pooled(rows, model[:-1])
         scores = sigmoid(margins + model[-1])
         slopes = shares * scores * (1 - scores)
         pulls = slopes / np.maximum(margins, 1e-9) ** (_POOLING - 1)
@@ -121,7 +125,8 @@ def minimise_pu_risk(
         else:
             # The sigmoid loss as toxic is one less the loss as clean, hence the second term.
             gradient = clean_gradient - prior * positive_gradient
-        gradient[:-1] += _WEIGHT_DECAY * model[:-1]
+        drift = model[:-1] + model[-1] - start - _log_odds(prior)
+        gradient[:-1] += _STIFFNESS * drift / unlabelled[1].sum()
         momentum += 0.1 * (gradient - momentum)
         power += 0.001 * (gradient**2 - power)
         adam_step = momentum / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.999**step)) + 1e-9)
@@ -169,27 +174,47 @@ def _select_cues(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of what sets the confirmed texts apart, and a cautious weight for each."""
     candidates = (
-        _text_frequencies(confirmed)
+        _text_frequencies(_one_per_family(confirmed))
         .where(F.col("texts") >= _MIN_CONFIRMED)
         .orderBy(F.desc("texts"), "cue")
         .limit(limit)
         .toArrow()
         .sort_by("cue")
     )
-    cues, hits = candidates["cue"].to_numpy(), candidates["texts"].to_numpy()
+    cues, families = candidates["cue"].to_numpy(), candidates["texts"].to_numpy()
     if not len(cues):
         return cues, np.zeros(0)
-    uses = _text_frequencies(corpus, cues).toArrow().sort_by("cue")["texts"].to_numpy()
-    by_chance = uses * confirmed.count() / corpus.count()
-    misses = uses - hits
+    hits, uses = (
+        _text_frequencies(docs, cues).toArrow().sort_by("cue")["texts"].to_numpy()
+        for docs in (confirmed, corpus)
+    )
+    by_chance, misses = uses * confirmed.count() / corpus.count(), uses - hits
     evidence = hits * np.log(hits / by_chance)
     evidence += misses * np.log((misses + 1e-9) / (uses - by_chance + 1e-9))
-    toxic_share = prior * hits / by_chance
-    is_strong = toxic_share * (1 - prior) >= _MIN_ODDS_RATIO * prior * (1 - toxic_share)
-    # One standard error off the hits keeps a rare cue from starting out as a sure one.
-    cautious = np.clip(toxic_share * (1 - 0.5 / np.sqrt(hits)) ** 2, prior, 1 - (1 - prior) / 100)
+    # Otherwise every harmless word of a much copied toxic text would look like a sure cue.
+    evidence *= families / hits
+    toxic_share = np.clip(prior * hits / by_chance, prior, 1 - (1 - prior) / 100)
+    is_strong = _log_odds(toxic_share) - _log_odds(prior) >= np.log(_MIN_ODDS_RATIO)
     is_cue = is_strong & (evidence >= _MIN_EVIDENCE)
-    return cues[is_cue], _log_odds(cautious[is_cue]) - _log_odds(prior)
+    expected_share = prior + sigmoid(evidence - _DOUBT) * (toxic_share - prior)
+    return cues[is_cue], _log_odds(expected_share[is_cue]) - _log_odds(prior)
+
+
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """One of each set of texts with the same least hash of a word trigram, as near copies have."""
+
+    def least_hashes(texts: Texts) -> pa.Array:
+        words = Words.of(texts, LETTERS_ONLY)
+        hashes, owners = words.hashes(), words.owners()
+        trigrams = extend_grams(extend_grams(hashes[:-2], hashes[1:-1]), hashes[2:])
+        is_inside = owners[:-2] == owners[2:]
+        least = hash_spans(texts.data, texts.offsets[:-1], np.diff(texts.offsets))
+        np.minimum.at(least, owners[2:][is_inside], trigrams[is_inside])
+        return pa.array(least.view(np.int64))
+
+    families = sample.select("doc_id", map_texts(least_hashes, "long", "text").alias("family"))
+    firsts = families.groupBy("family").agg(F.min("doc_id").alias("doc_id"))
+    return sample.join(F.broadcast(firsts), "doc_id", "left_semi")
 
 
 def _text_frequencies(docs: DataFrame, cues: np.ndarray | None = None) -> DataFrame:
@@ -215,7 +240,7 @@ def _text_frequencies(docs: DataFrame, cues: np.ndarray | None = None) -> DataFr
 
 
 def _cue_sets(docs: DataFrame, cues: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The distinct sets of cues in a bounded sample, and the share of the sample that each has."""
+    """The distinct sets of cues in a bounded sample, and how many texts have each."""
 
     def cue_numbers(texts: Texts) -> pa.Array:
         found = _cues_in(texts, cues)
@@ -225,6 +250,5 @@ def _cue_sets(docs: DataFrame, cues: np.ndarray) -> tuple[SparseRows, np.ndarray
     sets = numbered.groupBy("cues").count().withColumn("order", F.xxhash64("cues")).toArrow()
     sets = sets.sort_by("order")
     columns, offsets = from_lists(sets["cues"].combine_chunks())
-    counts = sets["count"].to_numpy()
     rows = SparseRows(len(sets), run_numbers(offsets), columns, np.ones(len(columns)))
-    return rows, counts / max(counts.sum(), 1)
+    return rows, sets["count"].to_numpy()

@@ -98,7 +98,7 @@ def test_the_risk_on_clean_text_is_not_driven_below_zero():
     own = np.arange(20)
     positive = SparseRows(20, own, own, np.ones(20))
     unlabelled = SparseRows(1, own[:0], own[:0], np.ones(0))
-    sides = (positive, np.full(20, 0.05)), (unlabelled, np.ones(1))
+    sides = (positive, np.ones(20)), (unlabelled, np.full(1, 10_000))
     weights, intercept = minimise_pu_risk(*sides, prior=0.3, start=np.full(20, 0.1))
     assert sigmoid(intercept) - 0.3 * sigmoid(weights + intercept).mean() > -0.02
 

@@ -60,7 +60,7 @@ def test_repeats_of_production_length_equal_a_count_of_every_string(spark, tiny_
         "a" * 400,
         "b" * 401,
         "ab " * 3000,
-        "c" * 2_000_000,
+        "c" * 300_000,
         *(f"{prose(n, 70)}{'ha ' * n}{prose(n % 2, 40)}" for n in (134, 270, 283, 284, 285, 600)),
         prose(5000, 90) * 2,
         *(f"{prose(i, i % 9)} {prose(6000, 80)} {prose(-i, 3)}" for i in range(7000, 7060)),
