@@ -1,14 +1,16 @@
 """Loading raw exports into typed tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens import files
 from feedlens.checkpoints import materialize, output_folder
 from feedlens.functions.clock import event_date
+from feedlens.operators.frames import broadcast_if_small
 from feedlens.session import run_together
-from feedlens.sinks.datasets import append_new_rows
+from feedlens.sinks.datasets import append_new_rows, read_dataset
 from feedlens.sinks.dated_table import DatedTable
 from feedlens.sources.exports import HEADER, OK, parse_feed_lines, parse_message_batches
 from feedlens.sources.schemas import (
@@ -35,8 +37,8 @@ def feed_export_load(
     ``quarantine/feed_actions``. Lines that were loaded before add no rows. Returns every line's
     status and values.
     """
-    parsed = materialize(parse_feed_lines(read_table(spark, data_dir, FEED_EXPORT_LINES)))
-    _store(parsed, output_folder(spark, output_dir), FEED, ["line_id", "file_name"])
+    lines, folder = read_table(spark, data_dir, FEED_EXPORT_LINES), output_folder(spark, output_dir)
+    parsed = _load(lines, "file_name", parse_feed_lines, ["line_id", "file_name"], folder, FEED)
     return parsed.drop("file_name", "raw_line")
 
 
@@ -49,11 +51,40 @@ def message_export_load(
     ``quarantine/message_actions``. A batch that is delivered again adds no rows. Returns every
     line's status and values.
     """
-    parsed = materialize(parse_message_batches(read_table(spark, data_dir, MESSAGE_EXPORT_BATCHES)))
-    _store(parsed, output_folder(spark, output_dir), MESSAGES, ["batch_id", "line_no"])
+    batches = read_table(spark, data_dir, MESSAGE_EXPORT_BATCHES)
+    line_keys, folder = ["batch_id", "line_no"], output_folder(spark, output_dir)
+    parsed = _load(batches, "batch_id", parse_message_batches, line_keys, folder, MESSAGES)
     return parsed.where(F.col("line_no") > 0).drop("raw_line")
 
 
+def _load(
+    raw: DataFrame,
+    delivery: str,
+    parse: Callable[[DataFrame], DataFrame],
+    line_keys: Sequence[str],
+    folder: str,
+    table: Table,
+) -> DataFrame:
+    """Store each ``delivery`` that is new or has grown, and return all parsed lines.
+
+    A stored delivery leaves a receipt with a checksum of its ids. Its text is not read again unless
+    the result is.
+    """
+    spark, ledger = raw.sparkSession, f"{folder}/receipts/{table.name}"
+    receipts = raw.groupBy(delivery).agg(
+        F.count("*").alias("rows"), F.bit_xor(F.xxhash64(line_keys[0])).alias("checksum")
+    )
+    new, known = raw, raw.limit(0)
+    if files.exists(spark, ledger):
+        receipts = materialize(receipts.subtract(read_dataset(spark, ledger, receipts.schema)))
+        changed = broadcast_if_small(receipts, receipts.count())
+        new, known = (raw.join(changed, delivery, how) for how in ("left_semi", "left_anti"))
+    parsed = materialize(parse(new))
+    _store(parsed, folder, table, line_keys)
+    receipts.write.parquet(ledger, mode="append")
+    return parsed.unionByName(parse(known))
+
+
 def _store(parsed: DataFrame, folder: str, table: Table, line_keys: Sequence[str]) -> None:
     spark, status = parsed.sparkSession, F.col("status")
     good = parsed.where(status == OK).drop("status", "raw_line").select("*", event_date())

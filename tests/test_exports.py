@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
+from feedlens.plans.ingestion import exports
 from feedlens.plans.ingestion.exports import feed_export_load, message_export_load
 from feedlens.plans.raw_reports import raw_exports_to_reports
 from feedlens.sources.exports import parse_feed_lines, parse_message_batches
@@ -143,6 +144,15 @@ def test_feed_files_are_split_quarantined_and_never_loaded_twice(spark, deliver,
     ]
 
 
+def test_only_new_or_grown_files_are_parsed_for_storing(spark, deliver, out, monkeypatch):
+    feed_export_load(spark, deliver(lines=[(1, "a", line()), (2, "b", line())]), out)
+    stored = []
+    monkeypatch.setattr(exports, "_store", lambda parsed, *_: stored.extend(parsed.collect()))
+    result = feed_export_load(spark, deliver(lines=[(3, "b", line()), (4, "c", "cut")]), out)
+    assert sorted(row.line_id for row in stored) == [2, 3, 4]
+    assert sorted(row.line_id for row in result.collect()) == [1, 2, 3, 4]
+
+
 def test_a_message_batch_that_is_delivered_again_adds_no_rows(spark, deliver, out):
     body = "user_id\treceiver_id\ttime\n1\t2\t2023-03-01 10:00:00\nx\t2\t2023-03-01 10:00:00"
     batches = [(1, body), (2, None), (3, "user_id\ttime\n1\t2023-03-01 10:00:00")]
