@@ -11,7 +11,6 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.checkpoints import materialize
 from feedlens.functions.clock import minutes, moment, quarter_hour, seconds_between, time_label
 from feedlens.functions.measures import change_pct, ctr, likes, totals, views
 from feedlens.operators.frames import for_each, to_long
@@ -101,15 +100,13 @@ def with_history(
 def with_history_since(points: DataFrame, series: Sequence[str], start: datetime) -> DataFrame:
     """`with_history` for the points from ``start`` on, without building the others' histories.
 
-    Series that end earlier are dropped first, as are points too old to be in a wanted history.
+    Points that are too old to be in a wanted history are dropped first.
     """
     wanted = F.col("ts") >= moment(start)
     newest_first = Window.partitionBy(*series).orderBy(F.desc("ts"))
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, 0)
-    points = materialize(points)
-    ongoing = points.join(points.where(wanted).select(*series).distinct(), list(series), "semi")
     needed = F.count_if(~wanted).over(so_far) <= HISTORY_POINTS
-    relevant = ongoing.withColumn("needed", needed).where("needed").drop("needed")
+    relevant = points.withColumn("needed", needed).where("needed").drop("needed")
     return with_history(relevant, series).where(wanted)
 
 

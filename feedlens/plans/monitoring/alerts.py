@@ -177,11 +177,15 @@ def post_anomaly_scores(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, seed: int = SEED
 ) -> DataFrame:
     """Score today's hourly views of every post against its own history, to find sudden surges."""
+
+    def views_in(period: Period) -> DataFrame:
+        return on_posts(read_feed(spark, data_dir, period)).where("action = 'view'")
+
     hourly_views = (
-        on_posts(read_feed(spark, data_dir, Period(datetime.min, as_of)))
-        .where("action = 'view'")
+        views_in(Period(datetime.min, as_of))
         .groupBy("post_id", clock_hour())
         .agg(F.count("*").alias("value"))
+        .join(views_in(Period.today(as_of)).select("post_id").distinct(), "post_id", "left_semi")
     )
     today = with_history_since(hourly_views, ["post_id"], Period.today(as_of).start)
     return with_scores(today, seed, ["post_id"]).select(
