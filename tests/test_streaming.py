@@ -3,6 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from pathlib import Path
 from time import sleep
 
 import pytest
@@ -14,7 +15,7 @@ from feedlens.sinks.handover import Handover
 from feedlens.sources.schemas import EXPERIMENT_PLANS, FEED
 from feedlens.sources.tables import read_feed
 from feedlens.streaming import alerts, boards, sql, tables, windows
-from feedlens.streaming.runner import OvertakenRowsError, checkpoint_of
+from feedlens.streaming.runner import OvertakenRowsError, checkpoint_of, run_streams
 from tests.brute_force import assert_scores_points
 from tests.builders import add_rows, at, data_files, feed_event, message, unit_events
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -127,6 +128,27 @@ def test_an_uneven_backlog_in_bounded_batches_equals_the_backtest(spark, deliver
     assert Handover(spark, checkpoint_of(out, "alerts_open")).newest_step() == 2
 
 
+def test_running_alerts_judge_each_batch_at_once(spark, deliver, out, monkeypatch):
+    def one_more_batch(session, writers, folder, every) -> None:
+        if every:
+            deliver(**steady_traffic(range(4, 7)))
+        run_streams(session, writers, folder, None)
+
+    monkeypatch.setattr(alerts, "run_streams", one_more_batch)
+    judged = alerts.stream_alerts(spark, deliver(**steady_traffic(range(4))), out, every="1 minute")
+    assert judged.count() == 5 * 6
+
+
+def test_closed_windows_take_a_backlog_in_batches(spark, odd_dir, deliver, out, monkeypatch):
+    monkeypatch.setattr("feedlens.sources.tables.MAX_BYTES_PER_BATCH", 1)
+    for delivery in in_load_order():
+        data_dir = deliver(**delivery)
+        sleep(0.02)
+    result = windows.stream_closed_windows(spark, data_dir, out)
+    assert_matches_sql(result, sql.CLOSED_QUARTER_HOURS_SQL, odd_dir)
+    assert Path(checkpoint_of(out, "closed_quarter_hours"), "commits", "3").exists()
+
+
 def test_rows_that_a_watermark_drops_end_the_run_in_an_error(spark, deliver, out):
     windows.stream_closed_windows(spark, deliver(feed=[feed_event("03-01 12:00")]), out)
     with pytest.raises(OvertakenRowsError):
