@@ -150,7 +150,7 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 def _links(vectors: DataFrame, grid: _Grid, block_size: int) -> DataFrame:
     """Per pair of blocks: each linked ``node``, its ``links`` and the ``root`` of its set there."""
     blocks, count = _blocks_in_grid_order(vectors, grid, block_size)
-    pairs = close_blocks(blocks.select("block", "low", "high"), count, grid)
+    pairs = _close_blocks(blocks.select("block", "low", "high"), count, grid)
     for side in ("left", "right"):
         members = blocks.selectExpr(f"block AS {side}", f"members AS {side}_members")
         pairs = pairs.join(members.hint("merge"), side)
@@ -181,7 +181,7 @@ def _blocks_in_grid_order(vectors: DataFrame, grid: _Grid, size: int) -> tuple[D
     return settle(blocks), math.ceil(total / size)
 
 
-def close_blocks(boxes: DataFrame, count: int, grid: _Grid) -> DataFrame:
+def _close_blocks(boxes: DataFrame, count: int, grid: _Grid) -> DataFrame:
     """The ``left`` and ``right`` blocks, in that order, whose boxes are within epsilon.
 
     Only blocks whose enclosing intervals are that close are looked at, and so on upwards.
@@ -190,7 +190,7 @@ def close_blocks(boxes: DataFrame, count: int, grid: _Grid) -> DataFrame:
         return boxes.selectExpr("block AS left", "block AS right")
     boxes = settle(boxes.withColumn("interval", F.expr(f"block DIV {_FAN_OUT}")))
     intervals = boxes.groupBy(F.col("interval").alias("block")).agg(*grid.box("low", "high"))
-    pairs = close_blocks(intervals, math.ceil(count / _FAN_OUT), grid)
+    pairs = _close_blocks(intervals, math.ceil(count / _FAN_OUT), grid)
     pairs = pairs.toDF("left_interval", "right_interval")
     for side in ("left", "right"):
         parts = boxes.toDF(side, f"{side}_low", f"{side}_high", f"{side}_interval")
