@@ -3,8 +3,13 @@
 Toxic documents go, then near copies, then long repeated passages. What is left is mixed to the
 target weights of its sources and encoded. Each stage is a function of the session, the documents
 that the stage before kept, and the data folder. All but the last return documents.
+
+Every stage takes a null text as an empty one and a null source as a source, passes extra columns
+on unchanged, and turns an empty table into an empty one. Repeated rows are copies of each other.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens import files
@@ -55,14 +60,22 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to a folder's documents, keeping each stage's result as a Parquet table.
 
     A run into the ``output_dir`` of one that was interrupted goes on after its last whole stage.
+    Every attempt at a stage has a folder of its own, so nothing is ever overwritten.
     """
     folder = output_folder(spark, output_dir)
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for number, (name, stage) in enumerate(STAGES, 1):
-        path = f"{folder}/{number}_{name}"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            result = stage(spark, docs, sf_dir)
+    for name, stage in STAGES:
+        path = finished_result(spark, folder, name)
+        if path is None:
+            path, result = f"{folder}/{name}/{uuid.uuid4().hex}", stage(spark, docs, sf_dir)
             with releasing_shuffles(spark):
-                result.write.parquet(path, mode="overwrite")
+                result.write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def finished_result(spark: SparkSession, output_dir: str, stage: str) -> str | None:
+    """Where the named stage's table is, if an attempt at it has succeeded."""
+    folder = f"{output_dir}/{stage}"
+    attempts = (f"{folder}/{name}" for name in files.children(spark, folder))
+    return next((path for path in attempts if files.exists(spark, f"{path}/_SUCCESS")), None)
