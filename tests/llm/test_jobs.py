@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from corpus_pipeline import STAGES
 from feedlens.llm import jobs, sql
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import documents, odd_rows, prose
@@ -67,8 +68,8 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_p
     folder = write_folder(spark, tmp_path, rows, [(i, int(i % 5 == 0)) for i in range(250)])
     encoded = corpus_pipeline.run(spark, folder, out).collect()
 
-    stages = enumerate(corpus_pipeline.STAGES[:-1], 1)
-    tables = [spark.read.parquet(f"{out}/{number}_{name}") for number, (name, _) in stages]
+    paths = [corpus_pipeline.finished_result(spark, out, name) for name, _ in STAGES[:-1]]
+    tables = [spark.read.parquet(path) for path in paths]
     assert all(t.dtypes == jobs.read_table(spark, folder, "documents").dtypes for t in tables)
     clean, distinct, cut, _ = ({row.doc_id: row.text for row in t.collect()} for t in tables)
     assert {row[0] for row in rows} - clean.keys() == set(range(0, 300, 5))
