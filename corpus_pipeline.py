@@ -17,6 +17,9 @@ from feedlens.checkpoints import output_folder
 from feedlens.llm import jobs, mixing, repeats, simhash
 from feedlens.llm.execution import releasing_shuffles
 
+# Fifty words of ordinary prose. Training text should repeat no passage longer than that.
+MIN_PASSAGE_BYTES = 300
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the folder's toxicity classifier does not reject."""
@@ -33,7 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without a repeat stay exactly as they are, null and empty ones included.
     """
-    return repeats.remove_repeats(docs, jobs.MIN_REPEAT_BYTES)
+    return repeats.remove_repeats(docs, MIN_PASSAGE_BYTES)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
