@@ -18,7 +18,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.checkpoints import output_folder
 from feedlens.llm.arrays import (
     Texts,
     offsets_of,
@@ -28,7 +27,7 @@ from feedlens.llm.arrays import (
     starts_run,
     to_lists,
 )
-from feedlens.llm.execution import settle, utf8
+from feedlens.llm.execution import scratch_folder, settle, utf8
 from feedlens.llm.suffix_index import SuffixIndex, document_key
 
 _DOCUMENT = ["doc_id", "checksum"]
@@ -41,13 +40,12 @@ def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> Da
 
     All occurrences count, also within one text and where they overlap, and no string crosses from
     one text to the next. The corpus is indexed in the checkpoint folder as ``batches`` batches,
-    which does not affect the result. See `settle_ties` for the columns.
+    which does not affect the result. See `resolve_ties` for the columns.
 
     A null, empty or short text has no repeats. Repeated rows are copies of each other, and rows are
     judged by their texts even if their ids are null or the same.
     """
-    index = SuffixIndex(docs.sparkSession, output_folder(docs.sparkSession, None), min_length)
-    return settle_ties(docs, index.add(docs, batches), min_length)
+    return resolve_ties(docs, _ties(docs, min_length, batches), min_length)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
@@ -56,8 +54,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) ->
     A character goes if any of its bytes does. Documents of which nothing is left are dropped, and
     those without a repeat stay exactly as they are.
     """
-    index = SuffixIndex(docs.sparkSession, output_folder(docs.sparkSession, None), min_length)
-    found = settle_ties(docs, index.add(docs, batches), min_length, whole_characters=True)
+    found = resolve_ties(docs, _ties(docs, min_length, batches), min_length, whole_characters=True)
     is_cut, text = F.size("removed") > 0, F.col("kept").cast("string")
     changes = {"text": text, "n_chars": F.length(text)}
     columns = {name: F.col("doc")[name] for name in docs.columns}
@@ -67,7 +64,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) ->
     return remaining.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def settle_ties(
+def resolve_ties(
     docs: DataFrame, suffixes: DataFrame, min_length: int, whole_characters: bool = False
 ) -> DataFrame:
     """Find the repeats among the ``suffixes`` that `SuffixIndex.add` returned.
@@ -76,7 +73,6 @@ def settle_ties(
     with the ``start`` and ``end`` of every maximal run of ``removed`` bytes, and those ``kept``.
     A run can begin or end inside a character, unless it is widened to ``whole_characters``.
     """
-    suffixes = settle(suffixes)
     periodic = suffixes.where("periodic > 0").selectExpr(*_DOCUMENT, "offset", "offset + periodic")
     spans = (
         _repeated_spans(docs, suffixes, min_length)
@@ -96,6 +92,12 @@ def settle_ties(
     return joined.select("doc", outcome.alias("outcome")).select("doc", "outcome.*")
 
 
+def _ties(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
+    """The tied suffixes of a corpus, from an index that is not kept."""
+    with scratch_folder(docs.sparkSession) as folder:
+        return settle(SuffixIndex(docs.sparkSession, folder, min_length).add(docs, batches))
+
+
 def _repeated_spans(docs: DataFrame, suffixes: DataFrame, min_length: int) -> DataFrame:
     """Spans from ``start`` to ``end``, which may overlap, of the suffixes' repeated strings."""
     margin = min(_MAX_MARGIN, min_length // 2)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from feedlens.llm.repeats import find_repeats, remove_repeats, settle_ties
+from feedlens.llm.repeats import find_repeats, remove_repeats, resolve_ties
 from feedlens.llm.suffix_index import SuffixIndex
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -90,7 +90,7 @@ def test_levels_merge_like_a_binary_counter_and_outlive_the_session_object(spark
         ties = index.add(documents(spark, rows[start:end]), batches)
         shapes.append([level.batches for level in index.levels])
     assert shapes == [[2], [2, 1], [4]]
-    found = outcomes(settle_ties(documents(spark, rows), ties, 60))
+    found = outcomes(resolve_ties(documents(spark, rows), ties, 60))
     assert sorted(found)[40:] == by_counting(rows, 60)[40:]
     with pytest.raises(ValueError, match="another min_length"):
         SuffixIndex(spark, out, min_length=400)
