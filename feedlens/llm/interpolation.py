@@ -19,16 +19,8 @@ from pyspark.sql import functions as F
 from feedlens.arguments import require_positive, require_share
 from feedlens.llm.arrays import offsets_of
 from feedlens.llm.execution import settle, utf8
-from feedlens.llm.ngram_counts import (
-    DELETED,
-    RETAINED,
-    UNSEEN,
-    CountedChunk,
-    NgramCounts,
-    Totals,
-    pack,
-    unpack,
-)
+from feedlens.llm.ngram_counts import DELETED, RETAINED, UNSEEN, CountedChunk, NgramCounts, Totals
+from feedlens.llm.packing import pack, unpack
 
 _BUCKETS_PER_ORDER = 48
 _LOCAL_STEPS, _MAX_STEPS = 20, 100
@@ -151,7 +143,7 @@ def _learn_weights(counts: NgramCounts, chunk_tokens: int) -> np.ndarray:
     if not deleted_tokens:
         return weights
     deleted = counts.map_deleted(
-        lambda chunk: pa.table({"lengths": [pack(chunk.lengths)], "counts": [pack(chunk.counts)]}),
+        lambda chunk: pa.table({"lengths": pack(chunk.lengths), "counts": pack(chunk.counts)}),
         "lengths binary, counts binary",
     )
     deleted = settle(deleted).coalesce(math.ceil(2 * deleted_tokens / chunk_tokens))
@@ -183,8 +175,9 @@ def _sum_over(rows: DataFrame, compute: Callable[..., np.ndarray], size: int) ->
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
-            for blobs in zip(*batch.columns):
-                total += compute(*(unpack(blob.as_py()).view(np.int64) for blob in blobs))
+            for row in range(len(batch)):
+                columns = batch.slice(row, 1).columns
+                total += compute(*(unpack(column)[0].view(np.int64) for column in columns))
         yield pa.record_batch({"place": np.arange(size), "part": total})
 
     parts = rows.mapInArrow(add_up, "place long, part double")

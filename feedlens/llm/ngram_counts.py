@@ -4,7 +4,7 @@ A row per n-gram would shuffle many times the corpus, so this join works on pack
 Documents are gathered into chunks of about a million tokens. Each chunk sends its distinct n-grams,
 with their counts, to the shards that own their hashes; a shard adds the counts up and answers every
 chunk in the order it was asked. However common an n-gram is, it travels once per chunk, and nothing
-is pruned or broadcast. N-grams are told apart by 63 bits of hash.
+is pruned or broadcast. N-grams are told apart by 62 bits of hash.
 """
 
 import math
@@ -14,13 +14,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.arrays import Texts, offsets_of
-from feedlens.llm.execution import settle, shuffle_partitions, use_small_batches, utf8
+from feedlens.llm.arrays import Texts, offsets_of, starts_run
+from feedlens.llm.execution import settle, use_small_batches, utf8
+from feedlens.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from feedlens.llm.words import BY_SPACES, Words, extend_grams
 
 # A document's role. The first two are the training text; only the first is counted for the second.
@@ -77,27 +78,23 @@ class NgramCounts:
         self.retained = Totals(*sizes[RETAINED].tolist())
         self.training = Totals(*(sizes[RETAINED] + sizes[DELETED]).tolist())
 
-        needed = max(shuffle_partitions(spark), sizes[:, 1].sum() / chunk_tokens)
-        shards = math.ceil(needed / waves)
-        answers = [self._wave(wave, waves, shards) for wave in range(waves)]
+        tasks = max(self._splits, spark.sparkContext.defaultParallelism)
+        shards = tasks * max(1, math.ceil(sizes[:, 1].sum() / chunk_tokens / waves / tasks))
+        answers = [self._wave(wave, waves, shards, tasks) for wave in range(waves)]
         self._answers = reduce(DataFrame.union, answers)
         self.vocabulary = self._answers.agg(F.sum("new_words")).first()[0] or 0
 
-    def _wave(self, wave: int, waves: int, shards: int) -> DataFrame:
-        """The answers for one part of the hashes. Its questions are freed once it is done."""
-        order, width = self.order, 2**64 // (waves * shards) + 1
-        # The highest hash of each shard, after that of the shard before the first.
-        bounds = [min(n * width, 2**64) - 1 for n in range(wave * shards, (wave + 1) * shards + 1)]
+    def _wave(self, wave: int, waves: int, shards: int, tasks: int) -> DataFrame:
+        """The answers of the next so many ``shards``. Their questions are freed once it is done."""
+        order, asked = self.order, range(wave * shards, (wave + 1) * shards)
+        # An even width, so that a hash within its shard still tells whether it is a unigram's.
+        width = 2 * (2**62 // (waves * shards) + 1)
         questions = self._chunks.mapInArrow(
-            lambda batches: _ask(batches, order, bounds),
+            lambda batches: _ask(batches, order, asked, width),
             "shard int, chunk long, role long, grams binary, counts binary",
         )
-        answers = (
-            questions.repartitionById(shards, "shard")
-            .groupBy("shard")
-            .applyInArrow(_answer, _ANSWER_SCHEMA)
-        )
-        return settle(answers.withColumn("shard", F.col("shard") + wave * shards))
+        by_shard = questions.repartitionById(tasks, "shard").groupBy("shard")
+        return settle(by_shard.applyInArrow(_answer, _ANSWER_SCHEMA))
 
     def map_all(self, compute: Callable[[CountedChunk], pa.Table], schema: str) -> DataFrame:
         """Apply ``compute`` to every chunk, with the counts of all training text."""
@@ -112,10 +109,10 @@ class NgramCounts:
 
         def with_counts(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("shard")
-            lengths, grams = _grams(rows, 0, order)
-            answered = [unpack(blob.as_py()) for blob in rows[source][1:]]
+            lengths, grams = _grams(rows.slice(0, 1), order)
+            answered, _ = unpack(rows[source][1:])
             _, places = np.unique(grams, return_inverse=True)
-            counts = np.concatenate(answered).view(np.int64)[places].reshape(grams.shape)
+            counts = answered.view(np.int64)[places].reshape(grams.shape)
             return compute(CountedChunk(rows["doc_ids"][0].values, lengths, counts))
 
         # Chunks differ in size, but going back to the splits that they came from evens tasks out.
@@ -130,40 +127,13 @@ class NgramCounts:
         )
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress integers that are not negative, with bytes of equal significance side by side."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.astype("<u8").reshape(-1, 1).view(np.uint8)[:, :width].T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    # A block per plane lets each have its own code lengths.
-    blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    ]
-    return b"".join([bytes([width]), *blocks, stream.flush()])
-
-
-def unpack(blob: bytes) -> np.ndarray:
-    """The unsigned 64-bit integers that `pack` compressed."""
-    planes = np.frombuffer(zstandard.decompress(blob[1:]), np.uint8).reshape(blob[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : blob[0]] = planes.T
-    return values.view("<u8").ravel()
-
-
-def _pack_sorted(values: np.ndarray) -> bytes:
-    return pack(np.diff(values, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(blob: bytes) -> np.ndarray:
-    return np.cumsum(unpack(blob))
-
-
 def _to_chunks(batches: Iterator[pa.RecordBatch], chunk_tokens: int) -> Iterator[pa.RecordBatch]:
     first_number = TaskContext.get().partitionId() << 32
     for number, (role, parts) in enumerate(_gather(batches, chunk_tokens), first_number):
         doc_ids, lengths, tokens = zip(*parts)
-        words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        words, _, places, counts = np.unique_all(np.concatenate(tokens))
+        # Common words get small numbers, which pack into one byte.
+        by_count = np.argsort(-counts)
         doc_ids = pa.concat_arrays(doc_ids)
         yield pa.record_batch(
             {
@@ -171,8 +141,8 @@ def _to_chunks(batches: Iterator[pa.RecordBatch], chunk_tokens: int) -> Iterator
                 "role": [role],
                 "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                 "lengths": [np.concatenate(lengths)],
-                "words": [_pack_sorted(words)],
-                "tokens": [pack(places)],
+                "words": pack(words[by_count]),
+                "tokens": pack(np.argsort(by_count)[places]),
             }
         )
 
@@ -193,69 +163,59 @@ def _gather(batches: Iterator[pa.RecordBatch], chunk_tokens: int) -> Iterator[tu
     yield from waiting.items()
 
 
-def _grams(
-    chunks: pa.RecordBatch | pa.Table, row: int, order: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _grams(chunk: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     """A chunk's document lengths, and its n-gram hashes by order. Only unigrams' hashes are odd."""
-    lengths = chunks["lengths"][row].values.to_numpy()
-    tokens = _unpack_sorted(chunks["words"][row].as_py())[unpack(chunks["tokens"][row].as_py())]
+    lengths = chunk["lengths"][0].values.to_numpy()
+    tokens = unpack(chunk["words"])[0][unpack(chunk["tokens"])[0]]
     grams = np.empty((order, len(tokens)), np.uint64)
-    grams[0] = tokens | np.uint64(1)
+    grams[0] = tokens >> 1 | 1
     for shorter, longer in zip(grams, grams[1:]):
         contexts = np.roll(shorter, 1)
         contexts[offsets_of(lengths)[:-1]] = _START
-        longer[:] = extend_grams(contexts, shorter) & ~np.uint64(1)
+        longer[:] = extend_grams(contexts, shorter) >> 2 << 1
     return lengths, grams
 
 
 def _ask(
-    batches: Iterator[pa.RecordBatch], order: int, bounds: list[int]
+    batches: Iterator[pa.RecordBatch], order: int, asked: range, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut each chunk's sorted, distinct n-grams within the ``bounds`` into a row per shard."""
+    """Cut each chunk's sorted, distinct n-grams into a row for each of the ``asked`` shards."""
     for batch in batches:
         for row in range(len(batch)):
-            _, grams = _grams(batch, row, order)
-            grams = grams[(grams > bounds[0]) & (grams <= bounds[-1])]
+            _, grams = _grams(batch.slice(row, 1), order)
+            grams = grams[(grams >= asked.start * width) & (grams < asked.stop * width)]
             grams, counts = np.unique(grams, return_counts=True)
-            cuts = np.append(0, np.searchsorted(grams, np.array(bounds[1:], np.uint64), "right"))
-            asked = np.flatnonzero(np.diff(cuts))
-            parts = [slice(cuts[shard], cuts[shard + 1]) for shard in asked]
+            shards, within_shard = np.divmod(grams, np.uint64(width))
+            firsts = np.flatnonzero(starts_run(shards))
+            offsets = np.append(firsts, len(grams))
             yield pa.record_batch(
                 {
-                    "shard": asked.astype(np.int32),
-                    "chunk": pa.repeat(batch["chunk"][row], len(asked)),
-                    "role": pa.repeat(batch["role"][row], len(asked)),
-                    "grams": pa.array([_pack_sorted(grams[part]) for part in parts], pa.binary()),
-                    "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
+                    "shard": shards[firsts].astype(np.int32),
+                    "chunk": pa.repeat(batch["chunk"][row], len(firsts)),
+                    "role": pa.repeat(batch["role"][row], len(firsts)),
+                    "grams": pack_ascending(within_shard, offsets),
+                    "counts": pack(counts, offsets),
                 }
             )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Total one shard's counts. Its first answer also says how many training words it owns."""
-    counts = [unpack(blob.as_py()).view(np.int64) for blob in questions["counts"]]
-    grams, places = np.unique(
-        np.concatenate([_unpack_sorted(blob.as_py()) for blob in questions["grams"]]),
-        return_inverse=True,
+    counts, offsets = unpack(questions["counts"])
+    grams, places = np.unique(unpack_ascending(questions["grams"])[0], return_inverse=True)
+    roles = questions["role"].to_numpy()
+    retained, training = (
+        np.bincount(places, counts * np.repeat(is_counted, np.diff(offsets)))
+        for is_counted in (roles == RETAINED, roles != UNSEEN)
     )
-    asked = np.split(places, offsets_of([len(part) for part in counts])[1:-1])
-    roles = questions["role"].to_pylist()
-    totals = np.zeros((3, len(grams)), np.int64)
-    for role, where, part in zip(roles, asked, counts):
-        totals[role, where] += part
-    training = totals[RETAINED] + totals[DELETED]
-    retained = [
-        pack(totals[RETAINED, where]) if role == DELETED else None
-        for role, where in zip(roles, asked)
-    ]
-    words = np.zeros(len(asked), np.int64)
+    words = np.zeros(len(questions), np.int64)
     words[0] = np.count_nonzero(training[grams % 2 == 1])
     return pa.table(
         {
             "shard": questions["shard"],
             "chunk": questions["chunk"],
-            "training": [pack(training[where]) for where in asked],
-            "retained": pa.array(retained, pa.binary()),
+            "training": pack(training[places], offsets),
+            "retained": pc.if_else(roles == DELETED, pack(retained[places], offsets), None),
             "new_words": words,
         }
     )

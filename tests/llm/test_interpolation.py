@@ -5,10 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedlens.llm.arrays import offsets_of, to_lists
 from feedlens.llm.interpolation import bucket_of, score_documents
-from feedlens.llm.ngram_counts import pack, unpack
+from feedlens.llm.packing import pack_ascending, unpack_ascending
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows
 
@@ -89,6 +92,9 @@ def test_without_training_text_everything_is_unknown(spark):
     assert score_documents(documents(spark, []), F.lit(True)).scores.collect() == []
 
 
-@pytest.mark.parametrize("values", [[0], [255, 256], [2**64 - 1, 0, 2**40]])
-def test_packed_integers_come_back(values):
-    assert unpack(pack(np.array(values, np.uint64))).tolist() == values
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1), min_size=1).map(sorted)))
+def test_packed_integers_come_back(runs):
+    values = np.array([value for run in runs for value in run], np.uint64)
+    packed = pack_ascending(values, offsets_of([len(run) for run in runs]))
+    assert to_lists(*unpack_ascending(packed)).to_pylist() == runs
