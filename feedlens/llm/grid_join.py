@@ -151,10 +151,16 @@ def _links(vectors: DataFrame, grid: _Grid, block_size: int) -> DataFrame:
     """Per pair of blocks: each linked ``node``, its ``links`` and the ``root`` of its set there."""
     blocks, count = _blocks_in_grid_order(vectors, grid, block_size)
     pairs = _close_blocks(blocks.select("block", "low", "high"), count, grid)
-    for side in ("left", "right"):
+    # A block may be close to all others, so it meets them in bands rather than in one task.
+    pairs = settle(pairs.withColumn("band", F.expr(f"left DIV {_FAN_OUT}")))
+
+    def with_members(rows: DataFrame, side: str) -> DataFrame:
         members = blocks.selectExpr(f"block AS {side}", f"members AS {side}_members")
-        pairs = pairs.join(members.hint("merge"), side)
-    return pairs.mapInArrow(
+        return rows.join(members.hint("merge"), side)
+
+    rights = with_members(pairs.select("right", "band").distinct(), "right")
+    loaded = with_members(pairs, "left").join(rights.hint("merge"), ["right", "band"])
+    return loaded.mapInArrow(
         lambda batches: (_join_blocks(b, row, grid) for b in batches for row in range(len(b))),
         "node long, root long, links long",
     )
