@@ -6,6 +6,7 @@ bits at most. Each case has its own keys of 33 to 36 bits, made of codeword indi
 so near fingerprints are certain to share a key and unrelated ones hardly ever do.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -25,6 +26,7 @@ MAX_DISTANCE = 3
 
 _SHINGLE_SEED = 42
 _SHINGLES_PER_STEP = 1 << 15
+_FINGERPRINTS_PER_TASK = 40_000
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
@@ -80,7 +82,10 @@ def group_fingerprints(
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
     require_positive(slice_size=slice_size)
     fingerprints = settle(fingerprints.select(F.col("doc_id").cast("long"), "fingerprint"))
-    nodes = settle(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna())
+    # Spark would size tasks by these narrow rows, not by the keys that each of them becomes.
+    tasks = math.ceil(max(1, fingerprints.count()) / _FINGERPRINTS_PER_TASK)
+    nodes = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna()
+    nodes = settle(nodes.repartition(tasks))
     links = _tiles(nodes, slice_size).mapInArrow(
         lambda batches: _verify(batches, max_distance), "node long, root long"
     )
