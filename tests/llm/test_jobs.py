@@ -10,6 +10,7 @@ import corpus_pipeline
 from corpus_pipeline import STAGES
 from feedlens.llm import jobs, sql
 from tests.compare import assert_matches_sql
+from tests.faults import lose_executor_data
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.test_classifiers import abuse
 
@@ -56,6 +57,26 @@ def write_folder(spark, folder, docs, labels) -> str:
     return str(folder)
 
 
+def sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
+def test_digest_columns_are_right_and_survive_the_loss_of_executors(spark, tmp_path):
+    long_text = "é" + "ab" * 300
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate([None, "!", long_text])]
+    folder = write_folder(spark, tmp_path, rows, [])
+    expected = {
+        jobs.simhash_groups: (0, "0" * 16, 0),
+        jobs.token_digests: (1, 1, sha256(bytes(4)), sha256(b"!")),
+        jobs.repeated_passages: (2, 602, 600, 1, sha256("é".encode())),
+    }
+    for job, row in expected.items():
+        result = job(spark, folder)
+        before = sorted(result.collect())
+        lose_executor_data(spark)
+        assert sorted(result.collect()) == before and before[row[0]] == row
+
+
 def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_path, out):
     passage, original = prose(2000, 100), prose(2001, 4000)
     texts = [(i, abuse(i) if i % 5 == 0 else prose(i, 60)) for i in range(300)]
@@ -78,7 +99,7 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_p
     mixed = [(row.doc_id, (row.text or "").encode()) for row in tables[-1].collect()]
     assert len(cut) < len(mixed) <= 2 * len(cut)
     assert sorted((row.doc_id, row.decoded_sha256) for row in encoded) == sorted(
-        (doc_id, hashlib.sha256(text).hexdigest()) for doc_id, text in mixed
+        (doc_id, sha256(text)) for doc_id, text in mixed
     )
     assert corpus_pipeline.run(spark, folder, out).count() == len(encoded)
 
