@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.checkpoints import checkpoint_dir, materialize
 from feedlens.llm.arrays import Texts
+from feedlens.session import is_single_machine
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,5 +77,8 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's partitions per shuffle. On one machine, its cores stand in for the default."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_single_machine(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
