@@ -26,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+_LETTER_OR_NUMBER = regex.compile(r"[\p{L}\p{N}]")
 _BYTES_PER_REPLAY = 12 << 20
 _PHRASES_PER_STEP = 1 << 15
 
@@ -59,7 +60,8 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A text's token ids, as an array of integers; a null or empty text has none.
 
     There are no special tokens, and bytes that are not UTF-8 count as U+FFFD. The ids depend on the
-    text alone. Of several pairs with the same rank, the leftmost merges first.
+    text alone. Of several pairs with the same rank, the leftmost merges first. A character that is
+    newer than Arrow's Unicode tables is neither letter nor number.
     """
     use_small_batches(SparkSession.active())
 
@@ -145,16 +147,32 @@ def _cut_into_phrases(texts: Texts, pattern: str) -> Texts:
 
 
 def _split_into_words(phrases: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
-    find_words = regex.compile(pattern).findall
     words, counts = [pa.array([], pa.string())], []
     for first in range(0, len(phrases), _PHRASES_PER_STEP):
         some = Texts.of(phrases[first : first + _PHRASES_PER_STEP])
-        found = [find_words(phrase.decode(errors="replace")) for phrase in some]
+        found = _find_words([phrase.decode(errors="replace") for phrase in some], pattern)
         words.append(pa.array(list(chain.from_iterable(found)), pa.string()))
         counts += map(len, found)
     return pa.concat_arrays(words).dictionary_encode(), offsets_of(np.array(counts, np.int64))
 
 
+def _find_words(phrases: list[str], pattern: str) -> list[list[str]]:
+    """The matches in each phrase, with characters that tiktoken does not know yet as symbols.
+
+    ``regex`` takes up new Unicode versions sooner than tiktoken, whose tables agree with Arrow's.
+    """
+    rule = regex.compile(pattern)
+    used = pa.array(_LETTER_OR_NUMBER.findall("".join(set("".join(phrases)))), pa.string())
+    too_new = used.filter(pc.invert(pc.utf8_is_alnum(used))).to_pylist()
+    if not too_new:
+        return [rule.findall(phrase) for phrase in phrases]
+    as_symbols = str.maketrans(dict.fromkeys(too_new, "\N{REPLACEMENT CHARACTER}"))
+    return [
+        [phrase[slice(*word.span())] for word in rule.finditer(phrase.translate(as_symbols))]
+        for phrase in phrases
+    ]
+
+
 def _concatenated(lists: pa.Array, groups: np.ndarray) -> pa.Array:
     """Join the lists from ``groups[i]`` to ``groups[i + 1]`` into list ``i``."""
     values, offsets = from_lists(lists)

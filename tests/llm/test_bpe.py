@@ -64,6 +64,15 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, vocab
         assert row == (expected, raw, (struct.pack(f"<{len(expected)}I", *expected), raw))
 
 
+def test_every_character_splits_words_as_it_does_in_tiktoken(spark, vocabulary):
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    probes = [f"{chr(point)}'s" for point in points]
+    texts = [" ".join(probes[first : first + 4096]) for first in range(0, len(probes), 4096)]
+    coded = documents(spark, list(enumerate(texts))).select(bpe.encode("text", vocabulary))
+    expected = encoder_of(vocabulary.tokens.to_pylist()).encode_ordinary_batch(texts)
+    assert [ids == right for (ids,), right in zip(coded.collect(), expected)] == [True] * len(texts)
+
+
 def test_a_word_that_is_a_token_stays_whole_even_if_no_merges_lead_to_it(spark):
     tokens, text = [*BYTES, b"x y", b"ab"], "x y,abab,x yx y"
     own = bpe.Vocabulary.of({token: rank for rank, token in enumerate(tokens)}, "[^,]+|,")
