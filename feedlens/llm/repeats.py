@@ -10,6 +10,7 @@ precedes. Two strings are equal if they share a run of long enough common prefix
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,28 @@ from feedlens.llm.arrays import (
 )
 from feedlens.llm.execution import scratch_folder, settle, utf8
 from feedlens.llm.suffix_index import SuffixIndex, document_key
+from feedlens.llm.words import BY_SPACES, Words
 
 _DOCUMENT = ["doc_id", "checksum"]
 _DIGEST_BYTES = 16
 _MAX_MARGIN = 63
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """The repeats that may stay: maximal runs within both ``max_words`` and ``max_bytes``."""
+
+    max_words: int
+    max_bytes: int
+
+    def allows(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each run may stay. A word counts if any of its bytes is in the run."""
+        words = Words.of(texts, BY_SPACES)
+        ended_before = np.searchsorted(words.starts + words.lengths, starts, side="right")
+        touched = np.searchsorted(words.starts, ends) - ended_before
+        return (touched <= self.max_words) & (ends - starts <= self.max_bytes)
+
+
 def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
     """Find each byte that lies in a string of ``min_length`` bytes that also starts elsewhere.
 
@@ -48,13 +65,16 @@ def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> Da
     return resolve_ties(docs, _ties(docs, min_length, batches), min_length)
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, batches: int = 4, tolerance: Tolerance | None = None
+) -> DataFrame:
     """Cut what `find_repeats` finds out of each ``text``, and correct ``n_chars`` if there is one.
 
     A character goes if any of its bytes does. Documents of which nothing is left are dropped, and
-    those without a repeat stay exactly as they are.
+    those without a repeat beyond the ``tolerance`` stay exactly as they are.
     """
-    found = resolve_ties(docs, _ties(docs, min_length, batches), min_length, whole_characters=True)
+    ties = _ties(docs, min_length, batches)
+    found = resolve_ties(docs, ties, min_length, whole_characters=True, tolerance=tolerance)
     is_cut, text = F.size("removed") > 0, F.col("kept").cast("string")
     changes = {"text": text, "n_chars": F.length(text)}
     columns = {name: F.col("doc")[name] for name in docs.columns}
@@ -65,7 +85,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) ->
 
 
 def resolve_ties(
-    docs: DataFrame, suffixes: DataFrame, min_length: int, whole_characters: bool = False
+    docs: DataFrame,
+    suffixes: DataFrame,
+    min_length: int,
+    whole_characters: bool = False,
+    tolerance: Tolerance | None = None,
 ) -> DataFrame:
     """Find the repeats among the ``suffixes`` that `SuffixIndex.add` returned.
 
@@ -83,7 +107,7 @@ def resolve_ties(
 
     @F.arrow_udf("struct<removed: array<struct<start: int, end: int>>, kept: binary>")
     def cut(column: pa.Array, spans_of_texts: pa.Array) -> pa.Array:
-        return _cut(Texts.of(column), spans_of_texts, whole_characters)
+        return _cut(Texts.of(column), spans_of_texts, whole_characters, tolerance)
 
     rows = docs.select(*document_key(), F.struct("*").alias("doc"))
     joined = rows.join(spans.hint("merge"), _DOCUMENT, "left")
@@ -230,7 +254,9 @@ def _spans(
     )
 
 
-def _cut(texts: Texts, spans: pa.Array, whole_characters: bool) -> pa.Array:
+def _cut(
+    texts: Texts, spans: pa.Array, whole_characters: bool, tolerance: Tolerance | None
+) -> pa.Array:
     """Merge each text's spans where they overlap or touch, and take them out."""
     owners, starts, ends = _fields(spans)
     order = np.lexsort((starts, owners))
@@ -243,6 +269,9 @@ def _cut(texts: Texts, spans: pa.Array, whole_characters: bool) -> pa.Array:
             starts, reach = starts - is_inside[starts], reach + is_inside[reach]
     opens_run = starts_run(owners) | (starts > np.roll(reach, 1))
     owners, starts, ends = owners[opens_run], starts[opens_run], reach[np.roll(opens_run, -1)]
+    if tolerance and len(owners):
+        goes = ~tolerance.allows(texts, starts, ends)
+        owners, starts, ends = owners[goes], starts[goes], ends[goes]
 
     lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.data))
     is_kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
