@@ -17,8 +17,11 @@ from feedlens.checkpoints import output_folder
 from feedlens.llm import jobs, mixing, repeats, simhash
 from feedlens.llm.execution import releasing_shuffles
 
-# Fifty words of ordinary prose. Training text should repeat no passage longer than that.
-MIN_PASSAGE_BYTES = 300
+# Training text should repeat no passage of over fifty words. The limit in bytes is for scripts that
+# are written without spaces.
+TOLERATED_REPEATS = repeats.Tolerance(max_words=50, max_bytes=jobs.MIN_REPEAT_BYTES - 1)
+# The shortest repeat that is looked for: fifty words of three letters.
+MIN_PASSAGE_BYTES = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long repeats out of the texts, and drop the documents of which that leaves nothing.
 
-    Documents without a repeat stay exactly as they are, null and empty ones included.
+    Documents without a long repeat stay exactly as they are, null and empty ones included.
     """
-    return repeats.remove_repeats(docs, MIN_PASSAGE_BYTES)
+    return repeats.remove_repeats(docs, MIN_PASSAGE_BYTES, tolerance=TOLERATED_REPEATS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
