@@ -104,5 +104,21 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_p
     assert corpus_pipeline.run(spark, folder, out).count() == len(encoded)
 
 
+def test_the_pipeline_cuts_passages_by_their_words_however_short_those_are(spark):
+    def numbered(stem: str, words: int) -> str:
+        return " ".join(f"{stem}{number:02}" for number in range(words))
+
+    unspaced = "".join(map(chr, range(0x4E00, 0x5000)))
+    going = [numbered("a", 51), unspaced[:134]]
+    staying = [numbered("b", 50), numbered("long", 50), unspaced[200:333]]
+    passages = [(passage, mark) for passage in going + staying for mark in "<>"]
+    rows = [(i, f"{mark}{passage}{mark}") for i, (passage, mark) in enumerate(passages)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), "unused")
+    assert sorted(cut.select("doc_id", "text").collect()) == [
+        *enumerate(["<<", ">>", "<<", ">>"]),
+        *rows[4:],
+    ]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
