@@ -4,7 +4,7 @@ Unit vectors with cosine ``c`` are ``sqrt(2 - 2c)`` apart, which is the epsilon.
 by their cells in a grid of that width on the leading principal axes. Two intervals of this sequence
 are joined by splitting them, unless their bounding boxes are over epsilon apart: a projection only
 shortens distances, so then no link can be lost. Spark joins run this recursion down to blocks, and
-tasks carry it on inside each pair of blocks.
+tasks carry it on among the blocks that are close.
 
 The result is exact. How much is skipped depends on the data: vectors that spread evenly over many
 axes fall into adjacent cells on all of them, and then the work grows quadratically.
@@ -13,7 +13,8 @@ axes fall into adjacent cells on all of them, and then the work grows quadratica
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from feedlens.llm.execution import settle, use_small_batches
 
 _FAN_OUT = 16
 _LEAF_SIZE = 256
-# Widens epsilon by more than rounding can move a coordinate.
+_BAND_BYTES = 16 << 20
+# More than rounding can move a coordinate, even in single precision.
 _SLACK = 1e-6
 
 
@@ -38,7 +40,7 @@ def near_duplicate_vectors(
 
     Each row gives its ``vec_id``, the ``n_links`` to other rows, the smallest id it can reach as
     ``component_id``, and whether it is ``kept`` for having that id. The number of the grid's
-    ``axes`` and the ``block_size`` of a task's two blocks do not affect the result.
+    ``axes`` and the ``block_size`` in which vectors travel do not affect the result.
 
     Equal vectors, repeated rows among them, are joined once and link with each other. A row links
     with nothing if its id is null, or its vector is null, empty or zero or has a null or non-finite
@@ -148,21 +150,30 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def _links(vectors: DataFrame, grid: _Grid, block_size: int) -> DataFrame:
-    """Per pair of blocks: each linked ``node``, its ``links`` and the ``root`` of its set there."""
+    """Per pair of bands: each linked ``node``, its ``links`` and the ``root`` of its set there.
+
+    A band is a run of blocks. A block travels once for each band in which it has a close partner,
+    rather than once for each partner.
+    """
     blocks, count = _blocks_in_grid_order(vectors, grid, block_size)
-    pairs = _close_blocks(blocks.select("block", "low", "high"), count, grid)
-    # A block may be close to all others, so it meets them in bands rather than in one task.
-    pairs = settle(pairs.withColumn("band", F.expr(f"left DIV {_FAN_OUT}")))
-
-    def with_members(rows: DataFrame, side: str) -> DataFrame:
-        members = blocks.selectExpr(f"block AS {side}", f"members AS {side}_members")
-        return rows.join(members.hint("merge"), side)
-
-    rights = with_members(pairs.select("right", "band").distinct(), "right")
-    loaded = with_members(pairs, "left").join(rights.hint("merge"), ["right", "band"])
-    return loaded.mapInArrow(
-        lambda batches: (_join_blocks(b, row, grid) for b in batches for row in range(len(b))),
-        "node long, root long, links long",
+    fitting = _BAND_BYTES // (8 * len(grid.axes) * block_size)
+    # With this many bands, there are two pairs of them for each core.
+    least_bands = 2 * math.sqrt(vectors.sparkSession.sparkContext.defaultParallelism)
+    band = max(1, min(fitting, math.ceil(count / least_bands)))
+    needed = settle(
+        _close_blocks(blocks.select("block", "low", "high"), count, grid)
+        .selectExpr(
+            f"left DIV {band} AS left_band",
+            f"right DIV {band} AS right_band",
+            "explode(array(left, right)) AS block",
+        )
+        .distinct()
+    )
+    return (
+        needed.join(blocks.select("block", "members").hint("merge"), "block")
+        .withColumn("is_left", F.expr(f"block DIV {band} = left_band"))
+        .groupBy("left_band", "right_band")
+        .applyInArrow(lambda loaded: _join_bands(loaded, grid), "node long, root long, links long")
     )
 
 
@@ -209,39 +220,65 @@ def _close_blocks(boxes: DataFrame, count: int, grid: _Grid) -> DataFrame:
     return close.select("left", "right")
 
 
-def _join_blocks(batch: pa.RecordBatch, row: int, grid: _Grid) -> pa.RecordBatch:
-    left, right = batch["left_members"][row].values, batch["right_members"][row].values
-    members = left if batch["left"][row] == batch["right"][row] else pa.concat_arrays([left, right])
+def _join_bands(blocks: pa.Table, grid: _Grid) -> pa.Table:
+    """Join the left blocks to the others, or to themselves if there are no others."""
+    blocks = blocks.sort_by("block")
+    lists = blocks["members"].combine_chunks()
+    members = lists.flatten()
     nodes, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
-    units = _matrix(members.field("unit"))
+    left = slice(0, int(lists.value_lengths().to_numpy()[blocks["is_left"].to_numpy()].sum()))
+    right = left if left.stop == len(nodes) else slice(left.stop, len(nodes))
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    intervals = slice(0, len(left)), slice(len(nodes) - len(right), len(nodes))
-    for first, second in close_intervals(units @ grid.axes, *intervals, grid.epsilon):
-        is_linked = units[first] @ units[second].T >= grid.min_cosine
-        if is_linked.any():
-            # Each pair counts once, from its earlier member.
-            i, j = np.nonzero(np.triu(is_linked, first.start - second.start + 1))
-            i, j = i + first.start, j + second.start
-            np.add.at(links, i, copies[j])
-            np.add.at(links, j, copies[i])
-            unite(roots, i, j)
-    return pa.record_batch({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+    for i, j in _linked_pairs(_matrix(members.field("unit")), left, right, grid):
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        unite(roots, i, j)
+    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+
+
+def _linked_pairs(
+    units: np.ndarray, left: slice, right: slice, grid: _Grid
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of linked vectors, each pair once and from its earlier member.
+
+    A cosine is at most what it would be if both vectors pointed the same way off the grid's axes.
+    That bound is cheap, and the full vectors are compared only where it allows a link.
+    """
+    points = units @ grid.axes
+    off_axes = np.sqrt(np.maximum(1 - np.square(points).sum(axis=1), 0))
+    outlines = np.column_stack([points, off_axes]).astype(np.float32)
+    least_bound = grid.min_cosine - _SLACK * outlines.shape[1]
+    for first, second in close_intervals(points, left, right, grid.epsilon):
+        may_link = outlines[first] @ outlines[second].T >= least_bound
+        if may_link.any():
+            rows = first.start + np.flatnonzero(may_link.any(axis=1))
+            columns = second.start + np.flatnonzero(may_link.any(axis=0))
+            is_linked = units[rows] @ units[columns].T >= grid.min_cosine
+            i, j = np.nonzero(is_linked & (rows[:, None] < columns))
+            yield rows[i], columns[j]
 
 
 def close_intervals(
     points: np.ndarray, first: slice, second: slice, epsilon: float
 ) -> Iterator[tuple[slice, slice]]:
     """Short intervals that pair each point of ``first`` with later, close ones of ``second``."""
-    a, b = points[first], points[second]
-    gaps = np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0))
-    if first.start >= second.stop or np.linalg.norm(gaps[gaps > 0]) > epsilon:
-        return
-    if max(len(a), len(b)) <= _LEAF_SIZE:
-        yield first, second
-        return
-    for first_half in _halves(first):
-        for second_half in _halves(second):
-            yield from close_intervals(points, first_half, second_half, epsilon)
+
+    @cache
+    def box(start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        return points[start:stop].min(axis=0), points[start:stop].max(axis=0)
+
+    def descend(a: slice, b: slice) -> Iterator[tuple[slice, slice]]:
+        (a_low, a_high), (b_low, b_high) = box(a.start, a.stop), box(b.start, b.stop)
+        gaps = np.maximum(np.maximum(a_low - b_high, b_low - a_high), 0)
+        if a.start >= b.stop or gaps @ gaps > epsilon**2:
+            return
+        if max(a.stop - a.start, b.stop - b.start) <= _LEAF_SIZE:
+            yield a, b
+            return
+        for halves in product(_halves(a), _halves(b)):
+            yield from descend(*halves)
+
+    return descend(first, second)
 
 
 def _halves(interval: slice) -> list[slice]:

@@ -27,6 +27,17 @@ def test_the_join_equals_comparing_all_pairs(spark, width, min_cosine, block_siz
     assert_same_rows(found.collect(), all_pairs(vectors, min_cosine))
 
 
+@pytest.mark.parametrize("axes", [2, 48])
+def test_pairs_on_either_side_of_the_threshold_are_told_apart(spark, axes):
+    rng, vectors = np.random.default_rng(0), []
+    for cosine in [0.95 + 1e-12, 0.95 - 1e-12] * 150:
+        along, across = np.linalg.qr(rng.normal(size=(48, 2))).Q.T
+        vectors += [along, cosine * along + np.sqrt(1 - cosine**2) * across]
+    table = documents(spark, list(enumerate(np.array(vectors).tolist())), SCHEMA)
+    found = near_duplicate_vectors(table, axes=axes, block_size=50)
+    assert [row.n_links for row in sorted(found.collect())] == [1, 1, 0, 0] * 150
+
+
 def test_distant_intervals_are_skipped():
     line = np.linspace(0, 100, 16_384)[:, None]
     everything = slice(0, len(line))
