@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.checkpoints import materialize
+from feedlens.functions.clock import event_date
 from feedlens.functions.distributions import chi_square_tail
 from feedlens.functions.measures import ctr, pooled_ctr, total, totals
 from feedlens.operators.activity import by_segment, feed_per_user, signed_in
 from feedlens.operators.frames import broadcast_if_small, to_long
 from feedlens.operators.significance import welch_test
-from feedlens.operators.units import linearized_likes, with_control_totals, with_views
+from feedlens.operators.units import Plans, linearized_likes, with_control_totals, with_views
 from feedlens.sources.schemas import PROFILE
 
 
@@ -48,16 +49,17 @@ def raw_and_linearized_tests(
     )
 
 
-def cumulative_tests(events: DataFrame) -> DataFrame:
-    """`raw_and_linearized_tests` per ``plan`` and ``day``, on `Plans.events` through that day.
+def cumulative_tests(feed: DataFrame, plans: Plans) -> DataFrame:
+    """`raw_and_linearized_tests` per ``plan`` and ``day``, on the plan's events through that day.
 
-    A unit's running counts hold from one of its active days until the next. Units that agree in
-    counts and in both days are merged before those spans are spread over the days.
+    Events are counted per user and day once, however many plans they fit. A unit's running counts
+    hold from one of its active days until the next. Units that agree in counts and in both days are
+    merged before those spans are spread over the days.
     """
     unit = Window.partitionBy("plan", "treated", "user_id").orderBy("event_date")
     running = {name: F.sum(name).over(unit) for name in ("likes", "views")}
     spans = materialize(
-        feed_per_user(events, "plan", "treated", "event_date")
+        plans.fitting(feed_per_user(feed, "exp_group", event_date()))
         .withColumns({**running, "next_date": F.lead("event_date").over(unit)})
         .groupBy("plan", "treated", "event_date", "next_date", "likes", "views")
         .agg(F.count("*").alias("weight"))

@@ -114,7 +114,7 @@ def cumulative_daily_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     The p-values are not corrected for looking repeatedly.
     """
     plans, feed = read_planned(spark, data_dir)
-    return plans.named(cumulative_tests(plans.events(feed))).drop("control_ctr", "treatment_ctr")
+    return plans.named(cumulative_tests(feed, plans)).drop("control_ctr", "treatment_ctr")
 
 
 def split_balance_check(
