@@ -9,6 +9,7 @@ from feedlens.functions.clock import event_date
 from feedlens.functions.measures import ctr, likes, pooled_ctr, total, totals, views
 from feedlens.operators.frames import for_each
 from feedlens.sources.schemas import PROFILE
+from feedlens.task_size import materialize_in_small_tasks
 
 USER_DAY = ("event_date", "user_id")
 
@@ -20,12 +21,12 @@ APP_COUNTS = ("views", "likes", "messages_sent", "users_sent", "users_received")
 
 
 def feed_metrics(feed: DataFrame, *by: Column | str, users: str) -> DataFrame:
-    """Views, likes, CTR and the exact number of users, in a column called ``users``, per group."""
-    return (
-        feed.groupBy(*by)
-        .agg(F.count_distinct("user_id").alias(users), views(), likes())
-        .withColumn("ctr", ctr())
-    )
+    """Views, likes, CTR and the exact number of users, in a column called ``users``, per group.
+
+    The counts are computed at once, in small tasks: each holds all its pairs of group and user.
+    """
+    counts = feed.groupBy(*by).agg(F.count_distinct("user_id").alias(users), views(), likes())
+    return materialize_in_small_tasks(counts, feed).withColumn("ctr", ctr())
 
 
 def daily_feed_kpis(feed: DataFrame) -> DataFrame:

@@ -99,7 +99,9 @@ def app_report_outputs(
     feed, messages = read_feed(spark, data_dir, period), read_messages(spark, data_dir, period)
     # Every output waits for all reading to be done, so that faulty input publishes none of them.
     inputs = materialize_on_demand(
-        combined_user_days(feed, messages), yesterdays_top_posts(spark, data_dir, as_of, k)
+        spark,
+        lambda: combined_user_days(feed, messages),
+        lambda: yesterdays_top_posts(spark, data_dir, as_of, k),
     )
 
     def report() -> DataFrame:
