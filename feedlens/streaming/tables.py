@@ -20,6 +20,7 @@ from feedlens.sinks.rollup import Rollup
 from feedlens.sources.schemas import FEED, MESSAGES
 from feedlens.sources.tables import read_stream
 from feedlens.streaming.runner import run_streams
+from feedlens.task_size import materialize_in_small_tasks, small_tasks
 
 _SOURCES = {"feed": FEED, "messenger": MESSAGES}
 
@@ -45,7 +46,9 @@ def stream_event_archive(
         events = read_stream(spark, data_dir, table).select("*", event_date())
         writer = events.writeStream.format("parquet").partitionBy("event_date")
         writers[f"archive_{source}"] = writer.option("path", table.path(archive))
-    run_streams(spark, writers, folder, every)
+    # Each task sorts all the rows that it reads by date before it writes them.
+    with small_tasks(spark):
+        run_streams(spark, writers, folder, every)
     return _archive_counts(spark, archive)
 
 
@@ -56,17 +59,15 @@ def _archive_counts(spark: SparkSession, archive: str) -> DataFrame:
         .select(F.lit(source).alias("source"), event_date(), "user_id", "time", "loaded_at")
         for source, table in _SOURCES.items()
     )
-    return (
-        feed.unionByName(messages)
-        .groupBy("source", "event_date")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("user_id").alias("users"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+    events = feed.unionByName(messages)
+    counts = events.groupBy("source", "event_date").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
+    return materialize_in_small_tasks(counts, events)
 
 
 def stream_app_user_days(

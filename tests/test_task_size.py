@@ -8,8 +8,10 @@ from feedlens.plans.morning import morning_run
 from feedlens.plans.reports import daily
 from feedlens.plans.reports.activity import post_daily_stats
 from feedlens.plans.reports.sql import POST_DAYS_SQL
+from feedlens.streaming.sql import ARCHIVE_COUNTS_SQL
+from feedlens.streaming.tables import stream_event_archive
 from feedlens.task_size import small_tasks
-from tests.builders import feed_event
+from tests.builders import data_files, feed_event
 from tests.compare import assert_matches_sql
 from tests.faults import InjectedFault, fail_after
 
@@ -53,6 +55,14 @@ def test_every_stage_of_counting_a_posts_users_grows_with_the_input(session, man
     assert session.conf.getAll == settings
 
 
+def test_a_backlog_is_archived_by_tasks_of_bounded_size(session, many_files, out):
+    settings = session.conf.getAll
+    counts = stream_event_archive(session, many_files, out)
+    assert_matches_sql(counts, ARCHIVE_COUNTS_SQL, many_files)
+    assert len(data_files(f"{out}/archive")) == FILES // FILES_PER_TASK
+    assert session.conf.getAll == settings
+
+
 def test_the_last_block_to_end_restores_the_settings_even_on_failure(session):
     session.conf.set(SCAN_BYTES, "1g")
     with pytest.raises(InjectedFault), small_tasks(session):
