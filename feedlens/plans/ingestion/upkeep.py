Stop user_day_upsert from recomputing each load

Symptom: user_day_upsert read 53.3 million rows to merge 7 million feed events.
Evidence: A step scanned its loads up to seven times: four to rebuild the same increments, one to count posts and two to deduplicate them. Posts of new dates also went through the lookup of posts already counted.
Fix: Compute a step's increments once, look up only keys and posts of dates that are stored, deduplicate once, and take the touched dates from the staged rows rather than from all staged posts.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1170 -> 1113 s, shuffle 5.62 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.70 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6589 -> 4847 s, shuffle 34.99 -> 27.78 GB, spill 3.90 -> 1.98 GB, read 21.10 -> 16.01 GB, longest task 36 -> 41 s, peak JVM execution memory of a task 1191 -> 1174 MB; with hot keys, at 1 GB of input CPU 1398 -> 913 s, shuffle 4.90 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.38 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -50,7 +50,7 @@ def user_day_upsert(
     """
     path = f"{output_folder(spark, output_dir)}/user_days"
     schema = StructType.fromDDL(_USER_DAYS)
-    rollup = Rollup(spark, path, schema, USER_DAY, _fold_user_days, counters=["posts"])
+    rollup = Rollup(spark, path, schema, USER_DAY, _fold_user_days, ["posts"], small_keys=True)
     reopened = Period.since(date.fromisoformat(rollup.resume() or str(date.min)))
     events = read_table(spark, data_dir, FEED, where={"loaded_at": reopened.holds("loaded_at")})
     per_post = (
@@ -72,7 +72,7 @@ def user_day_upsert(
             *totals("views", "likes"), F.max("last_loaded_at").alias("last_loaded_at")
         )
         posts = on_posts(rows).selectExpr(*USER_DAY, "'posts' AS counter", "post_id AS member")
-        rollup.merge(str(loads[-1]), increments, posts)
+        rollup.merge(str(loads[-1]), materialize(increments), posts)
     return rollup.read().drop("last_load_views", "last_load_likes")
 
 

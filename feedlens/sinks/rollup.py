@@ -30,6 +30,9 @@ class Rollup:
     named in ``counters``, the members that were counted are kept beside the table, and only unseen
     ones are added. Nothing is ever aggregated twice.
 
+    Say ``small_keys`` if a key usually has few members, as a user-day has few posts. A lookup then
+    shuffles all members of the touched keys, instead of reading the load twice more to narrow them.
+
     All that a load changes is staged before any of it is published, so an interrupted merge either
     never happened or can be finished by `resume`. History lives in files rather than in a state
     store, so an event may be any amount late without state growing in the executors.
@@ -41,6 +44,7 @@ class Rollup:
     keys: Sequence[str]
     fold: Callable[[DataFrame], DataFrame]
     counters: Sequence[str] = ()
+    small_keys: bool = False
 
     @property
     def table(self) -> DatedTable:
@@ -61,22 +65,25 @@ class Rollup:
         return next(note.removeprefix(_STAGED) for note in notes if note.startswith(_STAGED))
 
     def merge(self, load: str, increments: DataFrame, members: DataFrame | None = None) -> None:
-        """Merge one load, after `resume`. Both inputs are read more than once.
+        """Merge one load, after `resume`. The ``increments`` are read several times.
 
         ``members`` has the keys, the name of a ``counter`` and a whole-number ``member``. Each of
-        its keys must also have an increment.
+        its keys must also have an increment. It is read once for new and once for stored dates.
         """
         sizes = dict(increments.groupBy("event_date").count().collect())
         if not sizes:
             return
         step, keys = self._staged_rows.newest_step() + 1, list(self.keys)
-        changed = broadcast_if_small(increments.select(keys), sum(sizes.values()))
+        stored_dates = set(sizes).intersection(self.table.dates())
+        changed = broadcast_if_small(
+            _on_dates(increments, stored_dates).select(keys), sum(map(sizes.get, stored_dates))
+        )
         if self.counters:
             counts = [F.count_if(F.col("counter") == name).alias(name) for name in self.counters]
-            unseen = self._stage_members(members, changed, list(sizes), step)
+            unseen = self._stage_members(members, changed, set(sizes), step)
             added = unseen.groupBy(keys).agg(*counts)
             increments = increments.unionByName(added, allowMissingColumns=True)
-        stored = self.read(sizes)
+        stored = self.read(stored_dates)
         before = stored.join(changed, keys, "left_semi")
         after = self.fold(before.unionByName(increments, allowMissingColumns=True))
         self._staged_rows.leave(stored.join(changed, keys, "left_anti").unionByName(after), step)
@@ -111,18 +118,23 @@ class Rollup:
         return Handover(self.spark, f"{self.path}_staging/members")
 
     def _stage_members(
-        self, members: DataFrame, changed: DataFrame, dates: list[date], step: int
+        self, members: DataFrame, changed: DataFrame, dates: set[date], step: int
     ) -> DataFrame:
         """Stage and return the unseen members. Dates due for compaction are staged whole."""
         columns = self._member_schema.names
-        unseen = members.select(columns).distinct()
-        if stored_dates := set(dates).intersection(self._members.dates()):
-            asked = broadcast_if_small(unseen, members.count())
+        stored_dates = dates.intersection(self._members.dates())
+        # Nothing was counted on a new date yet, so its members need no lookup.
+        unseen = _on_dates(members, dates - stored_dates).select(columns)
+        if stored_dates:
+            asked = _on_dates(members, stored_dates).select(columns)
             stored = self._members.read(self._member_schema, stored_dates)
-            seen = stored.join(changed, list(self.keys), "semi").join(asked, columns, "semi")
-            unseen = unseen.join(seen, columns, "left_anti")
+            seen = stored.join(changed, list(self.keys), "semi")
+            if not self.small_keys:
+                seen = seen.join(broadcast_if_small(asked, asked.count()), columns, "semi")
+            unseen = unseen.unionByName(asked.join(seen, columns, "left_anti"))
         crowded = [day for day in stored_dates if self._appends(day) >= MAX_APPENDS]
-        rows = unseen.withColumn("is_new", F.lit(True)).unionByName(
+        new = unseen.distinct().withColumn("is_new", F.lit(True))
+        rows = new.unionByName(
             self._members.read(self._member_schema, crowded), allowMissingColumns=True
         )
         rows = rows.withColumn("is_whole", F.col("event_date").isin(crowded))
@@ -131,9 +143,11 @@ class Rollup:
             self._staged_members.note(step, _COMPACTS)
         return staged.where("is_new")
 
+    def _member_files(self, day: date) -> list[str]:
+        return files.children(self.spark, self._members.folder(day))
+
     def _appends(self, day: date) -> int:
-        names = files.children(self.spark, self._members.folder(day))
-        return sum(name.startswith(_APPENDED) for name in names)
+        return sum(name.startswith(_APPENDED) for name in self._member_files(day))
 
     def _publish(self, step: int) -> None:
         writes = [lambda: self.table.replace_dates(self._staged_rows.read(self.schema, step))]
@@ -147,7 +161,13 @@ class Rollup:
         staged = self._staged_members.read(self._member_schema.add("is_whole", "boolean"), step)
         if _COMPACTS in self._staged_members.notes(step):
             self._members.replace_dates(staged.where("is_whole").drop("is_whole"))
-        added = staged.where("NOT is_whole").drop("is_whole")
-        self._members.append(added)
-        for day in distinct_dates(added, "event_date"):
-            files.touch(self.spark, f"{self._members.folder(day)}/{_APPENDED}_{step}")
+        touched = distinct_dates(self._staged_rows.read(self.schema, step), "event_date")
+        old_files = {day: self._member_files(day) for day in touched}
+        self._members.append(staged.where("NOT is_whole").drop("is_whole"))
+        for day, names in old_files.items():
+            if self._member_files(day) != names:
+                files.touch(self.spark, f"{self._members.folder(day)}/{_APPENDED}_{step}")
+
+
+def _on_dates(rows: DataFrame, dates: Iterable[date]) -> DataFrame:
+    return rows.where(F.col("event_date").isin(*dates))

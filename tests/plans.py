@@ -3,12 +3,22 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
 _RECENT = 400
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, after the block, Spark's records of the stages that the block ran."""
+    last, stages = next((stage.stageId() for stage in _stages(spark)), -1), []
+    yield stages
+    newer = takewhile(lambda stage: stage.stageId() > last, _stages(spark))
+    stages.extend(stage for stage in newer if stage.numCompleteTasks())
+
+
 @contextmanager
 def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
     """Assert that no plan run within the block pairs all rows or calls Python row by row."""
@@ -29,3 +39,12 @@ def _executed(spark: SparkSession, count: int) -> Iterator:
     store = spark._jsparkSession.sharedState().statusStore()
     records = store.executionsList(max(0, store.executionsCount() - count), count)
     return (records.apply(index) for index in reversed(range(records.size())))
+
+
+def _stages(spark: SparkSession) -> Iterator:
+    """Spark's records of its recent stages, newest first."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    no_quantiles = context._gateway.new_array(spark._jvm.double, 0)
+    records = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
+    return (records.apply(index) for index in range(records.size()))

@@ -87,6 +87,16 @@ def test_files_stay_few_over_many_loads(spark, tmp_path, out, monkeypatch):
     assert len({file.parent for file in data_files(tmp_path)}) == 6
 
 
+def test_loads_without_new_members_bring_no_compaction(spark, out, monkeypatch):
+    monkeypatch.setattr(rollup, "MAX_APPENDS", 2)
+    counts, member_files = Counts(spark, out), []
+    for number in range(3):
+        counts.merge(number, events=2, key="1", user="id")
+        member_files.append(data_files(f"{out}_members"))
+    assert counts.of(1) == (6, 2)
+    assert member_files[0] == member_files[-1]
+
+
 @pytest.mark.parametrize(
     "step",
     [(Handover, "leave"), (Handover, "note"), (DatedTable, "append")],
