@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
@@ -48,10 +50,20 @@ def time_label(time: Column | str) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return (end - start).cast("long")
+    """Whole seconds from ``start`` to ``end``.
+
+    Subtracting timestamps goes through the calendar for every row; from the epoch, it is skipped.
+    """
+    from_epoch = start == moment(_EPOCH)
+    return F.when(from_epoch, F.unix_timestamp(end)).otherwise((end - start).cast("long"))
+
 
+def utc_instant(time: Column, plus: Column | None = None) -> Column:
+    """``time`` read as UTC, to the second, in the zoned type that watermarks need.
 
-def utc_instant(time: Column) -> Column:
-    """``time`` read as UTC, to the second, in the zoned type that watermarks need."""
-    return F.timestamp_seconds(seconds_between(moment(datetime(1970, 1, 1)), time))
+    The interval ``plus`` is added as seconds, which is cheaper than adding it to a timestamp.
+    """
+    seconds = seconds_between(moment(_EPOCH), time)
+    if plus is not None:
+        seconds += plus.cast("interval second").cast("long")
+    return F.timestamp_seconds(seconds)

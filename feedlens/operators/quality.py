@@ -8,10 +8,13 @@ from feedlens.functions.measures import likes, total, totals, views
 from feedlens.sources.schemas import PROFILE
 
 ALLOWED_LATENESS = "15 minutes"
+_OPEN_FOR = f"(INTERVAL 15 minutes + INTERVAL {ALLOWED_LATENESS})"
 
 # When the allowance after the end of the quarter hour `ts` runs out, and whether a row beat it.
-DEADLINE = f"ts + (INTERVAL 15 minutes + INTERVAL {ALLOWED_LATENESS})"
-IN_TIME = f"loaded_at < {DEADLINE}"
+# Whole seconds settle that for punctual rows; only the others pay for adding to a timestamp.
+DEADLINE = f"ts + {_OPEN_FOR}"
+IN_TIME = f"""(unix_timestamp(loaded_at) - unix_timestamp(ts) < bigint({_OPEN_FOR}::INTERVAL SECOND)
+    OR loaded_at < {DEADLINE})"""
 
 
 def audit_feed(feed: DataFrame) -> DataFrame:

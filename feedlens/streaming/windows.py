@@ -32,7 +32,7 @@ def closed_quarter_hours(events: DataFrame, counts: Sequence[Column]) -> DataFra
     # The watermark follows what has been loaded, but must close each row's own quarter hour. Spark
     # marks the event-time column in its metadata, so that mark is moved to the quarter hour's end.
     mark = watermarked.schema["clock"].metadata
-    end = utc_instant(F.col("ts") + minutes(15)).alias("end", metadata=mark)
+    end = utc_instant(F.col("ts"), plus=minutes(15)).alias("end", metadata=mark)
     per_user = watermarked.select(*events.columns, end).groupBy("end", "ts", "user_id").agg(*counts)
     count_names = per_user.columns[-len(counts) :]
     return (

@@ -1,16 +1,24 @@
 """Column expressions, against hand-computed values and independent implementations."""
 
 import math
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.clock import moment, quarter_hour, time_label, utc_instant
+from feedlens.functions.clock import (
+    minutes,
+    moment,
+    quarter_hour,
+    seconds_between,
+    time_label,
+    utc_instant,
+)
 from feedlens.functions.distributions import chi_square_tail, normal_tail, student_t_two_sided
 from feedlens.functions.hashing import hash_bucket
 from feedlens.functions.measures import change_pct, ctr
 from feedlens.functions.text import two_decimals
+from feedlens.operators.quality import IN_TIME
 from feedlens.periods import Period
 from tests import brute_force
 from tests.builders import at
@@ -53,6 +61,35 @@ def test_a_time_that_the_session_zone_skips_is_not_shifted(evaluate):
     assert seconds == [skipped.replace(tzinfo=UTC).timestamp()]
 
 
+def test_an_instant_needs_no_calendar_arithmetic(spark):
+    times = spark.createDataFrame([(at("03-12 02:30"),)], "time timestamp_ntz")
+    instants = times.select(utc_instant(F.col("time"), plus=minutes(15)).alias("instant"))
+    plan = instants._jdf.queryExecution().optimizedPlan().expressions().head().toJSON()
+    assert "SubtractTimestamps" not in plan and "TimestampAdd" not in plan
+    [(seconds,)] = instants.select(F.unix_seconds("instant")).collect()
+    assert seconds == at("03-12 02:45").replace(tzinfo=UTC).timestamp()
+
+
+def test_fractions_of_a_second_are_cut_alike_from_any_start(evaluate):
+    spans = [
+        (start, start + timedelta(seconds=seconds))
+        for start in (datetime(1970, 1, 1), at("03-12 01:59:59.7"))
+        for seconds in (-1.5, 0.5, 1.5)
+    ]
+    column = seconds_between(F.col("a"), F.col("b"))
+    found = evaluate(column, "a timestamp_ntz, b timestamp_ntz", *spans, (None, at("03-01")))
+    assert found == [-1, 0, 1, -1, 0, 1, None]
+
+
+@pytest.mark.parametrize("ts", [at("03-12 01:45"), at("11-05 01:45"), datetime(1969, 12, 31, 23)])
+def test_a_row_is_in_time_until_the_last_microsecond(evaluate, ts):
+    deadline = ts + timedelta(minutes=30)
+    loads = [ts - timedelta(days=1), deadline - timedelta.resolution, deadline, None]
+    rows = [(ts, loaded_at) for loaded_at in loads]
+    found = evaluate(F.expr(IN_TIME), "ts timestamp_ntz, loaded_at timestamp_ntz", *rows)
+    assert found == [True, True, False, None]
+
+
 def test_ctr_is_null_without_views_and_may_exceed_one(evaluate):
     assert evaluate(ctr(), "likes long, views long", (1, 0), (0, 0), (3, 2)) == [None, None, 1.5]
 
