@@ -268,3 +268,19 @@ def test_a_cluster_keeps_state_in_rocksdb(spark, odd_dir, tmp_path, out, monkeyp
     result = windows.stream_closed_windows(spark, odd_dir, out)
     assert_matches_sql(result, sql.CLOSED_QUARTER_HOURS_SQL, odd_dir)
     assert any(tmp_path.rglob("*.changelog"))
+
+
+def test_a_cluster_looks_up_each_row_of_state_once(spark, deliver, out, monkeypatch):
+    def note_lookups(session, query, record) -> None:
+        for progress in query.recentProgress:
+            metrics = [operator.customMetrics for operator in progress.stateOperators]
+            lookups[progress.batchId] = sum(metric["rocksdbGetCount"] for metric in metrics)
+
+    lookups, users = {}, [None, *range(100)]
+    monkeypatch.setattr("feedlens.streaming.runner.is_single_machine", lambda spark: False)
+    monkeypatch.setattr("feedlens.streaming.runner._raise_on_dropped_rows", note_lookups)
+    feed = [feed_event("03-01 10:00", user, action) for user in users for action in ("view", None)]
+    data_dir = deliver(feed=[*feed, *feed, feed_event("03-01 11:00")])
+    closed = windows.stream_closed_windows(spark, data_dir, out)
+    assert closed.collect() == [(at("03-01 10:00"), 404, 100, 202, 0, 0.0)]
+    assert len(users) <= sum(lookups.values()) < 2 * len(users)
