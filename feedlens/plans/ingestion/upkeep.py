Find the repeats of event_quality_audit in small tasks

Symptom: event_quality_audit spilled 1023 MB on 1.1 GB of events under Spark's default settings, and one task held 1040 MB.
Evidence: Repeats are found by grouping on all columns but loaded_at, and 99% of the rows are distinct. Each task therefore keeps nearly its whole input in a hash table, and the number of shuffle partitions did not follow the input.
Fix: Scan in tasks of 8 MB of files, with at least as many shuffle partitions as scan tasks. Copies are still merged before the shuffle, so a much repeated row does not land in one task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 811 -> 671 s, shuffle 2.73 -> 2.83 GB, spill 0.99 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 52 -> 8 s, peak JVM execution memory of a task 973 -> 84 MB; at 6 GB of input CPU 3482 -> 2851 s, shuffle 16.47 -> 17.67 GB, spill 7.10 -> 0.00 GB, read 5.43 -> 5.43 GB, longest task 75 -> 8 s, peak JVM execution memory of a task 738 -> 84 MB; with hot keys, at 1 GB of input CPU 842 -> 704 s, shuffle 2.67 -> 2.77 GB, spill 1.09 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 43 -> 9 s, peak JVM execution memory of a task 1007 -> 118 MB.

@@ -17,6 +17,7 @@ from feedlens.sinks.dated_table import DatedTable
 from feedlens.sinks.rollup import Rollup
 from feedlens.sources.schemas import FEED
 from feedlens.sources.tables import read_feed, read_messages, read_table
+from feedlens.task_size import WHOLE_ROW_TASK_BYTES, materialize_in_small_tasks
 
 _USER_DAYS = """event_date date, user_id bigint, views bigint, likes bigint, posts bigint,
     ctr double, loads bigint, last_loaded_at timestamp_ntz,
@@ -30,9 +31,14 @@ def event_quality_audit(
 
     The days ``since`` the given one are audited, replaced in ``event_quality`` and returned.
     """
-    feed = audit_feed(read_feed(spark, data_dir, Period.since(since)))
-    messages = audit_messages(read_messages(spark, data_dir, Period.since(since)))
-    audit = materialize(feed.unionByName(messages))
+    feed = read_feed(spark, data_dir, Period.since(since))
+    messages = read_messages(spark, data_dir, Period.since(since))
+    # To find repeats, a task holds all its distinct rows, both before and after the shuffle.
+    audit = materialize_in_small_tasks(
+        audit_feed(feed).unionByName(audit_messages(messages)),
+        events=feed.unionByName(messages, allowMissingColumns=True),
+        limits=WHOLE_ROW_TASK_BYTES,
+    )
     path = f"{output_folder(spark, output_dir)}/event_quality"
     replace_partitions(audit, path, "day", small=True)
     return audit

@@ -5,7 +5,7 @@ With its defaults, one such task takes gigabytes. No result depends on the setti
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -17,6 +17,8 @@ MAX_TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 16 << 20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
 }
+# For steps that keep every column of nearly every event in a hash table.
+WHOLE_ROW_TASK_BYTES = MAX_TASK_BYTES | {"spark.sql.files.maxPartitionBytes": 8 << 20}
 _PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _lock = Lock()
@@ -25,14 +27,14 @@ _own_settings: dict[SparkSession, dict[str, str | None]] = {}
 
 
 @contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
-    """Hold the session to `MAX_TASK_BYTES` for the length of a block; lower limits stand.
+def small_tasks(spark: SparkSession, limits: Mapping[str, int] = MAX_TASK_BYTES) -> Iterator[None]:
+    """Hold the session to ``limits`` for the length of a block; lower limits stand.
 
     Blocks may overlap in several threads. The last to end gives the session its settings back.
     """
     with _lock:
-        if spark not in _open_blocks:
-            _own_settings[spark] = _lower_limits(spark)
+        before = _lower_limits(spark, limits)
+        _own_settings.setdefault(spark, before)
         _open_blocks[spark] += 1
     try:
         yield
@@ -44,13 +46,15 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
                 _restore(spark, _own_settings.pop(spark))
 
 
-def materialize_in_small_tasks(aggregate: DataFrame, events: DataFrame) -> DataFrame:
+def materialize_in_small_tasks(
+    aggregate: DataFrame, events: DataFrame, limits: Mapping[str, int] = MAX_TASK_BYTES
+) -> DataFrame:
     """Compute an ``aggregate`` of ``events`` so that more events make more tasks, not larger ones.
 
     Its shuffles get at least as many partitions as the scan has, and Spark merges the small ones.
     """
     spark = events.sparkSession
-    with small_tasks(spark):
+    with small_tasks(spark, limits):
         scan_tasks = events.select("*").rdd.getNumPartitions()
         with _lock:
             usual = spark.conf.get("spark.sql.shuffle.partitions")
@@ -59,11 +63,11 @@ def materialize_in_small_tasks(aggregate: DataFrame, events: DataFrame) -> DataF
         return materialize(aggregate)
 
 
-def _lower_limits(spark: SparkSession) -> dict[str, str | None]:
-    """Apply `MAX_TASK_BYTES`, and return what the session had set before."""
+def _lower_limits(spark: SparkSession, limits: Mapping[str, int]) -> dict[str, str | None]:
+    """Apply ``limits``, and return what the session had set before."""
     own = {name: spark.conf.get(name, None) for name in (*MAX_TASK_BYTES, _PARTITIONS_SETTING)}
     in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    for name, limit in MAX_TASK_BYTES.items():
+    for name, limit in limits.items():
         if own[name] is None or in_bytes(own[name]) > limit:
             spark.conf.set(name, limit)
     return own

@@ -4,16 +4,19 @@ from pathlib import Path
 
 import pytest
 
+from feedlens.plans.ingestion.sql import EVENT_QUALITY_SQL
+from feedlens.plans.ingestion.upkeep import event_quality_audit
 from feedlens.plans.morning import morning_run
 from feedlens.plans.reports import daily
 from feedlens.plans.reports.activity import post_daily_stats
 from feedlens.plans.reports.sql import POST_DAYS_SQL
 from feedlens.streaming.sql import ARCHIVE_COUNTS_SQL
 from feedlens.streaming.tables import stream_event_archive
-from feedlens.task_size import small_tasks
-from tests.builders import data_files, feed_event
+from feedlens.task_size import WHOLE_ROW_TASK_BYTES, small_tasks
+from tests.builders import data_files, feed_event, message
 from tests.compare import assert_matches_sql
 from tests.faults import InjectedFault, fail_after
+from tests.plans import stages_run
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -63,6 +66,29 @@ def test_a_backlog_is_archived_by_tasks_of_bounded_size(session, many_files, out
     assert session.conf.getAll == settings
 
 
+def test_the_audit_finds_repeats_across_tasks_of_bounded_size(session, many_files, deliver):
+    blank = feed_event("03-01", user=None, action=None, post=None, arm=None, os=None)
+    for _ in range(4):
+        deliver(feed=[blank, blank | {"os": ""}], messages=[message("03-01", to=None)])
+    settings = session.conf.getAll
+    with stages_run(session) as stages:
+        audit = event_quality_audit(session, many_files)
+    assert_matches_sql(audit, EVENT_QUALITY_SQL, many_files)
+    assert {row.source: row.repeats for row in audit.collect()} == {"feed": 6, "messenger": 3}
+
+    scan = max(stages, key=lambda stage: stage.inputRecords())
+    merge = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    assert min(scan.numTasks(), merge.numTasks()) >= 2 * FILES // FILES_PER_TASK
+    assert session.conf.getAll == settings
+
+
+def test_a_block_within_another_gets_its_own_lower_limits(session):
+    settings = session.conf.getAll
+    with small_tasks(session), small_tasks(session, WHOLE_ROW_TASK_BYTES), small_tasks(session):
+        assert session.conf.get(SCAN_BYTES) == str(8 << 20)
+    assert session.conf.getAll == settings
+
+
 def test_the_last_block_to_end_restores_the_settings_even_on_failure(session):
     session.conf.set(SCAN_BYTES, "1g")
     with pytest.raises(InjectedFault), small_tasks(session):
