Record how often user_day_upsert reads its loads

Symptom: The notes had no figures for user_day_upsert, and Rollup.merge understated its reads for large keys.
Evidence: In single local runs on 70 million events, the new merge reads 315 instead of 522 million rows and shuffles 4700 instead of 6188 MB, with equal checksums and the same largest task of 101 MB.
Fix: Add the figures to the notes and correct the docstring.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1170 -> 1113 s, shuffle 5.62 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.70 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6589 -> 4847 s, shuffle 34.99 -> 27.78 GB, spill 3.90 -> 1.98 GB, read 21.10 -> 16.01 GB, longest task 36 -> 41 s, peak JVM execution memory of a task 1191 -> 1174 MB; with hot keys, at 1 GB of input CPU 1398 -> 913 s, shuffle 4.90 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.38 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -68,7 +68,8 @@ class Rollup:
         """Merge one load, after `resume`. The ``increments`` are read several times.
 
         ``members`` has the keys, the name of a ``counter`` and a whole-number ``member``. Each of
-        its keys must also have an increment. It is read once for new and once for stored dates.
+        its keys must also have an increment. It is read once for new dates, and for stored dates
+        once with ``small_keys`` or three times without.
         """
         sizes = dict(increments.groupBy("event_date").count().collect())
         if not sizes:
